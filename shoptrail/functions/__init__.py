@@ -1 +1,5 @@
-"""Column expressions. All are built-in Spark functions, so they run in the JVM."""
+"""Column expressions. All are built-in Spark functions, so they run in the JVM.
+
+Arguments of type ``str`` are column names or SQL expressions. Nearly every query uses these expressions, and
+one SQL fragment is far cheaper to hand to the JVM than the dozens of ``Column`` calls that it replaces.
+"""

@@ -8,46 +8,49 @@ NO_ID = -1
 
 CLICK, ORDER, PAY, SEARCH, OTHER = "click", "order", "pay", "search", "other"
 
-
-def kind_evidence() -> dict[str, Column]:
-    """What marks a raw row as each kind of action, in order of precedence."""
-    return {
-        CLICK: F.col("click_category_id") != NO_ID,
-        ORDER: F.col("order_category_ids").isNotNull(),
-        PAY: F.col("pay_category_ids").isNotNull(),
-        SEARCH: F.col("search_keyword").isNotNull(),
-    }
+# What marks a raw row as each kind of action, in order of precedence.
+KIND_EVIDENCE = {
+    CLICK: f"click_category_id != {NO_ID}",
+    ORDER: "order_category_ids IS NOT NULL",
+    PAY: "pay_category_ids IS NOT NULL",
+    SEARCH: "search_keyword IS NOT NULL",
+}
 
 
 def action_kind() -> Column:
     """The one kind that a raw row counts as, even if it fills the columns of several."""
-    return F.coalesce(*(F.when(marked, kind) for kind, marked in kind_evidence().items()), F.lit(OTHER))
+    cases = " ".join(f"WHEN {evidence} THEN '{kind}'" for kind, evidence in KIND_EVIDENCE.items())
+    return F.expr(f"CASE {cases} ELSE '{OTHER}' END")
 
 
 def is_kind(kind: str) -> Column:
-    return F.col("kind") == kind
+    return F.expr(f"kind = '{kind}'")
 
 
 def kind_counts(*kinds: str) -> list[Column]:
     """Aggregates named ``<kind>_count``."""
-    return [F.count_if(is_kind(kind)).alias(f"{kind}_count") for kind in kinds]
+    return [F.expr(f"count_if(kind = '{kind}') AS {kind}_count") for kind in kinds]
+
+
+def clicked_id(raw_id: str) -> Column:
+    return F.expr(f"nullif({raw_id}, {NO_ID})")
 
 
-def id_tokens(id_list: Column | str) -> Column:
+def id_tokens(id_list: str) -> Column:
     """The non-empty pieces of a comma-separated list: verbatim, in order and with repeats."""
-    return F.array_remove(F.split(id_list, ","), "")
+    return F.expr(f"array_remove(split({id_list}, ','), '')")
 
 
 def touched_ids(subject: str) -> Column:
     """The ids, as text, that a typed action counts for; ``subject`` is ``category`` or ``product``."""
-    clicked = F.col(f"click_{subject}_id")
-    return (
-        F.when(is_kind(CLICK) & clicked.isNotNull(), F.array(clicked.cast("string")))
-        .when(is_kind(ORDER), F.col(f"order_{subject}_ids"))
-        .when(is_kind(PAY), F.col(f"pay_{subject}_ids"))
+    return F.expr(
+        f"""CASE WHEN kind = '{CLICK}' AND click_{subject}_id IS NOT NULL THEN array(string(click_{subject}_id))
+                 WHEN kind = '{ORDER}' THEN order_{subject}_ids
+                 WHEN kind = '{PAY}' THEN pay_{subject}_ids
+            END"""
     )
 
 
-def search_term(typed: Column | str) -> Column:
-    """A keyword in lower case with its white space tidied; null if nothing else is left."""
-    return F.nullif(F.trim(F.regexp_replace(F.lower(typed), r"\p{IsWhite_Space}+", " ")), F.lit(""))
+def search_term(typed: str) -> Column:
+    """A keyword in lower case, with each run of white space made one space and the ends trimmed."""
+    return F.expr(rf"trim(regexp_replace(lower({typed}), r'\p{{IsWhite_Space}}+', ' '))")

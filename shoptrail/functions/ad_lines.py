@@ -7,21 +7,21 @@ TEXT_FIELDS = ("area", "city", "user_id", "ad_id")
 FIELD_COUNT = 1 + len(TEXT_FIELDS)
 
 
-def is_click(line: Column) -> Column:
+def is_click(line: str) -> Column:
     """Whether a line starts with a time and four non-empty fields, separated by single spaces."""
-    return line.isNotNull() & line.rlike(r"\A[0-9]{1,13} [^ ]++ [^ ]++ [^ ]++ [^ ]")
+    return F.expr(f"{line} IS NOT NULL AND {line} RLIKE '^[0-9]{{1,13}} [^ ]++ [^ ]++ [^ ]++ [^ ]'")
 
 
-def line_fields(line: Column) -> Column:
+def line_fields(line: str) -> Column:
     """The five fields of a line, followed by any extra text in one piece."""
-    return F.split(line, " ", FIELD_COUNT + 1)
+    return F.expr(f"split({line}, ' ', {FIELD_COUNT + 1})")
 
 
-def reject_reason(line: Column) -> Column:
+def reject_reason(line: str) -> Column:
     """The first fault of a line that is not a click."""
     fields = line_fields(line)
     return (
-        F.when(line.isNull() | (line == ""), "no_line")
+        F.when(F.expr(f"{line} IS NULL OR {line} = ''"), "no_line")
         .when(F.size(fields) < FIELD_COUNT, "too_few_fields")
         .when(F.array_contains(F.slice(fields, 1, FIELD_COUNT), ""), "empty_field")
         .otherwise("bad_time")
@@ -30,10 +30,4 @@ def reject_reason(line: Column) -> Column:
 
 def counter_field(*keys: str) -> Column:
     """The name of a counter in the key-value store: its keys joined by underscores."""
-    return F.concat_ws("_", *(F.col(key).cast("string") for key in keys))
-
-
-def registered_user_id(user: Column) -> Column:
-    """The shop's numeric id for an ad user; null for guests and for variants such as ``007``."""
-    number = user.try_cast("long")
-    return F.when(number.cast("string") == user, number)
+    return F.concat_ws("_", *keys)

@@ -13,20 +13,30 @@ def evaluated_once(value: Column) -> Column:
     return F.explode(F.array(value))
 
 
-def percent(part: Column | str, whole: Column | str) -> Column:
+def percent(part: str, whole: str) -> Column:
     """``part / whole * 100``; null where ``whole`` is 0."""
-    return F.try_divide(part, whole) * 100
+    return F.expr(f"try_divide({part}, {whole}) * 100")
 
 
-def quotient(total: Column, count: Column) -> Column:
-    """Integer division, exact over the whole range of bigint."""
-    return F.call_function("div", total, count)
+def or_zero(value: str) -> Column:
+    return F.expr(f"coalesce({value}, 0)")
 
 
-def or_zero(value: Column | str) -> Column:
-    return F.coalesce(value, F.lit(0))
+def sums(*names: str) -> list[Column]:
+    """The sum of each named column, under its own name."""
+    return [F.expr(f"sum({name}) AS {name}") for name in names]
 
 
 def sum_where(condition: Column, value: str) -> Column:
-    """The sum of column ``value`` over the rows that meet ``condition``; 0 if none does."""
-    return or_zero(F.sum(F.when(condition, F.col(value))))
+    """The sum of ``value`` over the rows that meet ``condition``; 0 if none does."""
+    return F.coalesce(F.sum(F.when(condition, F.expr(value))), F.lit(0))
+
+
+def exact_number(text: str) -> Column:
+    """The bigint whose decimal form is exactly ``text``; null for other text, such as ``007`` or ``+7``."""
+    return F.expr(f"CASE WHEN CAST(try_cast({text} AS bigint) AS string) = {text} THEN try_cast({text} AS bigint) END")
+
+
+def most_frequent(value: str, count: str) -> Column:
+    """An aggregate: the ``value`` with the highest ``count``, the lowest one on ties."""
+    return F.expr(f"min_by({value}, struct(-{count}, {value}))")

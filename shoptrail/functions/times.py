@@ -11,44 +11,48 @@ _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _CLOCK = "(?:[01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]"
 
 
-def parse_date(text: Column) -> Column:
+def parse_date(text: str) -> Column:
     """The date that ``text`` names as exactly ``yyyy-MM-dd``, else null."""
-    return F.when(text.rlike(rf"\A{_DATE}\z"), text.try_cast("date"))
+    return F.expr(rf"CASE WHEN {text} RLIKE r'\A{_DATE}\z' THEN try_cast({text} AS date) END")
 
 
-def parse_second(text: Column) -> Column:
+def parse_second(text: str) -> Column:
     """The epoch second that ``text`` names as exactly ``yyyy-MM-dd HH:mm:ss``, else null."""
-    hours, minutes, seconds = (text.substr(position, 2).try_cast("int") for position in (12, 15, 18))
-    second = day_start(text.try_cast("date")) + hours * HOUR + minutes * MINUTE + seconds
-    return F.when(text.rlike(rf"\A{_DATE} {_CLOCK}\z"), second)
+    return F.expr(
+        rf"""CASE WHEN {text} RLIKE r'\A{_DATE} {_CLOCK}\z' THEN
+                 unix_date(try_cast({text} AS date)) * {DAY}L
+                 + try_cast(substr({text}, 12, 2) AS int) * {HOUR}
+                 + try_cast(substr({text}, 15, 2) AS int) * {MINUTE}
+                 + try_cast(substr({text}, 18, 2) AS int)
+             END"""
+    )
 
 
-def slot_number(instant: Column, length: int) -> Column:
+def slot_number(instant: str, length: int) -> Column:
     """The number of the epoch-aligned slot that holds ``instant``; both are in the same unit."""
-    return F.floor(instant / length)
+    return F.expr(f"floor(({instant}) / {length})")
 
 
-def slot_start(instant: Column, length: int) -> Column:
+def slot_start(instant: str, length: int) -> Column:
     """The start of the epoch-aligned slot that holds ``instant``; both are in the same unit."""
-    return instant - F.pmod(instant, F.lit(length))
+    return F.expr(f"floor(({instant}) / {length}) * {length}")
 
 
-def day_of(second: Column) -> Column:
+def day_of(second: str) -> Column:
     """The date of an epoch second."""
-    return F.date_from_unix_date(slot_number(second, DAY).cast("int"))
+    return F.expr(f"date_from_unix_date(CAST(floor(({second}) / {DAY}) AS int))")
 
 
-def day_start(day: Column) -> Column:
+def day_start(day: str) -> Column:
     """The epoch second at which a date begins."""
-    return F.unix_date(day).cast("long") * DAY
+    return F.expr(f"unix_date({day}) * {DAY}L")
 
 
-def following_days(day: Column, count: int) -> Column:
+def following_days(day: str, count: int) -> Column:
     """An array of ``count`` consecutive dates that starts at ``day``."""
-    return F.array(*(F.date_add(day, offset) for offset in range(count)))
+    return F.expr(f"transform(sequence(0, {count - 1}), days_ahead -> date_add({day}, days_ahead))")
 
 
-def minute_second_label(second: Column) -> Column:
+def minute_second_label(second: str) -> Column:
     """An epoch second as ``mm:ss``."""
-    in_hour = F.pmod(second, F.lit(HOUR))
-    return F.format_string("%02d:%02d", slot_number(in_hour, MINUTE), in_hour % MINUTE)
+    return F.expr(f"concat(lpad(pmod({second}, {HOUR}) div {MINUTE}, 2, '0'), ':', lpad(pmod({second}, {MINUTE}), 2, '0'))")

@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import percent, sum_where
+from shoptrail.functions.columns import sum_where
 from shoptrail.functions.times import DAY, MINUTE, slot_number
 from shoptrail.operators.ordered import SlicedOrder, with_running_sum
 from shoptrail.plans.ads import USER_AD, click_counts
@@ -54,7 +54,7 @@ def threshold_sweep(clicks: DataFrame) -> DataFrame:
         users.alias("users_at_least"),
         (users - F.col("users")).alias("users_above"),
         their_clicks.alias("their_clicks"),
-        percent(their_clicks, F.sum("clicks").over(everyone)).alias("click_share_pct"),
+        (their_clicks / F.sum("clicks").over(everyone) * 100).alias("click_share_pct"),
     )
 
 
@@ -82,7 +82,7 @@ def rolling_offenders(clicks: DataFrame, threshold: int = BAN_THRESHOLD) -> Data
         .select(*pair, "peak_day", F.inline(F.array(change(0, 1), change(DAY * 1000, -1))))
         .groupBy(*pair, "peak_day", "at_ms")
         .agg(F.sum("change").alias("change"))
-        .withColumn("minute", slot_number(F.col("at_ms"), MINUTE * 1000))
+        .withColumn("minute", slot_number("at_ms", MINUTE * 1000))
     )
     # The load only rises at a click, so its peak and its first crossing both fall on one.
     return (

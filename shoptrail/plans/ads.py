@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import ORDER, is_kind
-from shoptrail.functions.ad_lines import registered_user_id
-from shoptrail.functions.columns import percent
+from shoptrail.functions.columns import exact_number
 from shoptrail.functions.times import DAY, HOUR, MINUTE, minute_second_label, slot_number, slot_start
 from shoptrail.operators.ordered import SlicedOrder, fill_forward
 from shoptrail.operators.ranking import top_k
@@ -39,9 +38,8 @@ def top_ads(area_counts: DataFrame, k: int = 3) -> DataFrame:
 
 def bucket_counts(clicks: DataFrame, bucket_seconds: int = 10) -> DataFrame:
     """Clicks per time bucket, over all ads; ``label`` is the bucket's start as ``mm:ss``."""
-    start = F.col("start")
-    return click_counts(clicks, [slot_start(F.col("second"), bucket_seconds).alias("start")]).select(
-        F.timestamp_seconds(start).alias("bucket_start"), minute_second_label(start).alias("label"), "click_count"
+    return click_counts(clicks, [slot_start("second", bucket_seconds).alias("start")]).select(
+        F.timestamp_seconds("start").alias("bucket_start"), minute_second_label("start").alias("label"), "click_count"
     )
 
 
@@ -57,19 +55,19 @@ def geo_rollup(clicks: DataFrame) -> DataFrame:
     )
     is_city = F.col("level") == "city"
     siblings = Window.partitionBy(*day_ad, "level", F.when(is_city, F.col("area")))
-    share = F.when(F.col("level") != "all", percent("click_count", F.sum("click_count").over(siblings)))
+    share = F.when(F.col("level") != "all", F.col("click_count") / F.sum("click_count").over(siblings) * 100)
     return totals.select(*day_ad, "level", "area", "city", "click_count", "user_count", share.alias("share_pct"))
 
 
 def spikes(clicks: DataFrame, min_clicks: int = 10, factor: int = 5) -> DataFrame:
     """Minutes in which an ad draws ``min_clicks`` and ``factor`` times its mean of the 60 minutes before."""
     count = F.col("click_count")
-    minutes = clicks.groupBy("ad_id", slot_start(F.col("second"), MINUTE).alias("start")).agg(
+    minutes = clicks.groupBy("ad_id", slot_start("second", MINUTE).alias("start")).agg(
         F.count("*").alias("click_count"), F.count_distinct("user_id").alias("user_count")
     )
     # Each day is windowed on its own, together with a copy of the hour that precedes it.
-    own_day = slot_number(F.col("start"), DAY)
-    days = F.sequence(own_day, slot_number(F.col("start") + HOUR, DAY))
+    own_day = slot_number("start", DAY)
+    days = F.sequence(own_day, slot_number("start" + HOUR, DAY))
     past_hour = Window.partitionBy("ad_id", "day").orderBy("start").rangeBetween(-HOUR, -MINUTE)
     return (
         minutes.withColumn("day", F.explode(days))
@@ -89,13 +87,13 @@ def order_attribution(clicks: DataFrame, actions: DataFrame, lookback_seconds: i
     """
     last_clicks = (
         clicks.groupBy(
-            registered_user_id(F.col("user_id")).alias("user_id"), F.ceil(F.col("event_ms") / 1000).alias("second")
+            exact_number("user_id").alias("user_id"), F.ceil(F.col("event_ms") / 1000).alias("second")
         )
         .agg(F.lit(0).alias("orders"), F.max(F.struct("event_ms", "record_id", "ad_id")).alias("click"))
         .where(F.col("user_id").isNotNull())
     )
     orders = timed(actions.where(is_kind(ORDER))).groupBy("user_id", "second").agg(F.count("*").alias("orders"))
-    events = last_clicks.unionByName(orders, allowMissingColumns=True).withColumn("day", slot_number(F.col("second"), DAY))
+    events = last_clicks.unionByName(orders, allowMissingColumns=True).withColumn("day", slot_number("second", DAY))
     credited = (
         fill_forward(events, SlicedOrder(["user_id"], "day", ["second", "orders"]), "click")
         .where((F.col("orders") > 0) & ((F.col("second") - lookback_seconds) * 1000 <= F.col("click.event_ms")))

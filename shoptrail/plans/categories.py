@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import CLICK, ORDER, PAY, is_kind, kind_counts, touched_ids
-from shoptrail.functions.columns import or_zero, percent, sum_where
+from shoptrail.functions.columns import or_zero, percent, sum_where, sums
 from shoptrail.functions.times import following_days
 from shoptrail.operators.ranking import top_k
 from shoptrail.plans.dimensions import with_demographics
@@ -58,7 +58,7 @@ def top_sessions(actions: DataFrame, top: DataFrame, k: int = 10) -> DataFrame:
 
 def click_total(top: DataFrame) -> DataFrame:
     """How many click rows, with or without a session, fall in the categories of ``top``."""
-    return top.agg(or_zero(F.sum("click_count")).alias("click_total"))
+    return top.agg(or_zero("sum(click_count)").alias("click_total"))
 
 
 def conversion(actions: DataFrame) -> DataFrame:
@@ -81,7 +81,7 @@ def rank_movement(actions: DataFrame, n: int = 10) -> DataFrame:
     day = F.col("action_day")
     daily = timed(_category_clicks(actions)).groupBy(day.alias("click_day"), "category_id").count()
     weekly = (
-        daily.withColumn("action_day", F.explode(following_days(F.col("click_day"), 7)))
+        daily.withColumn("action_day", F.explode(following_days("click_day", 7)))
         .groupBy("action_day", "category_id")
         .agg(F.sum("count").alias("clicks_7d"), sum_where(F.col("click_day") == day, "count").alias("day_clicks"))
     )
@@ -105,6 +105,6 @@ def top_by_segment(actions: DataFrame, users: DataFrame, n: int = 10) -> DataFra
     counts = (
         with_demographics(category_counts(actions, ["user_id"]), users)
         .groupBy(*segment, "category_id")
-        .agg(*(F.sum(count).alias(count) for count in COUNTS))
+        .agg(*sums(*COUNTS))
     )
     return top_k(counts, segment, popularity_order(), n)

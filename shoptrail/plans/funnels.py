@@ -42,7 +42,7 @@ def purchase_funnel(actions: DataFrame) -> DataFrame:
         hours.withColumn("counted_order", counted_order)
         .groupBy("session_id")
         .agg(
-            day_of(F.min("start")).alias("start_date"),
+            day_of("min(start)").alias("start_date"),
             F.min(first_click).alias("click"),
             F.min("counted_order").alias("order"),
             F.max("last_pay").alias("pay"),

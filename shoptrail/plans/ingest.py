@@ -3,48 +3,57 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import NO_ID, action_kind, id_tokens
+from shoptrail.functions.actions import action_kind, clicked_id, id_tokens
 from shoptrail.functions.ad_lines import TEXT_FIELDS, is_click, line_fields, reject_reason
 from shoptrail.functions.columns import evaluated_once
 from shoptrail.functions.times import day_of, parse_date, parse_second, slot_number
 from shoptrail.params import Period
 from shoptrail.sources.tables import read_table
 
+CLICK_IDS = ("click_category_id", "click_product_id")
 ID_LISTS = ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")
+ACTION_COLUMNS = (
+    "action_day",
+    "user_id",
+    "session_id",
+    "page_id",
+    "action_ts",
+    "kind",
+    "search_keyword",
+    *CLICK_IDS,
+    *ID_LISTS,
+    "city_id",
+)
 
 
 def normalize_actions(raw: DataFrame) -> DataFrame:
     """Type the raw action log, row for row: real times, one ``kind``, nulls for -1 and arrays for id lists."""
-    second = parse_second(F.col("action_time"))
-    return raw.select(
-        day_of(second).alias("action_day"),
-        "user_id",
-        "session_id",
-        "page_id",
-        F.timestamp_seconds(second).alias("action_ts"),
-        action_kind().alias("kind"),
-        "search_keyword",
-        *(F.nullif(name, F.lit(NO_ID)).alias(name) for name in ("click_category_id", "click_product_id")),
-        *(id_tokens(name).alias(name) for name in ID_LISTS),
-        "city_id",
+    typed = raw.withColumns(
+        {
+            "second": parse_second("action_time"),
+            "kind": action_kind(),
+            **{name: clicked_id(name) for name in CLICK_IDS},
+            **{name: id_tokens(name) for name in ID_LISTS},
+        }
     )
+    return _with_time_columns(typed).selectExpr(*ACTION_COLUMNS)
+
+
+def _with_time_columns(actions: DataFrame) -> DataFrame:
+    return actions.withColumns({"action_ts": F.timestamp_seconds("second"), "action_day": day_of("second")})
 
 
 def timed(actions: DataFrame) -> DataFrame:
     """The actions that have a valid time, which is added as the epoch ``second``."""
     if "second" in actions.columns:
         return actions
-    second = F.col("second")
-    return (
-        actions.withColumn("second", evaluated_once(F.unix_seconds("action_ts")))
-        .where(second.isNotNull())
-        .withColumns({"action_ts": F.timestamp_seconds(second), "action_day": day_of(second)})
-    )
+    seconds = actions.withColumn("second", evaluated_once(F.unix_seconds("action_ts")))
+    return _with_time_columns(seconds.where("second IS NOT NULL"))
 
 
 def in_sessions(actions: DataFrame) -> DataFrame:
     """The actions that have a place in a session: a session id and a valid time."""
-    return timed(actions.where(F.col("session_id").isNotNull()))
+    return timed(actions.where("session_id IS NOT NULL"))
 
 
 def select_period(log: DataFrame, period: Period) -> DataFrame:
@@ -62,11 +71,11 @@ def select_period(log: DataFrame, period: Period) -> DataFrame:
     else:
         day, time = F.col("action_day"), F.col("action_ts")
         if period.start:
-            first = F.lit(period.first_second)
-            log = log.where((day >= day_of(first)) & (time >= F.timestamp_seconds(first)))
+            first = period.first_second
+            log = log.where((day >= day_of(str(first))) & (time >= F.timestamp_seconds(F.lit(first))))
         if period.end:
-            last = F.lit(period.last_second)
-            log = log.where((day <= day_of(last)) & (time <= F.timestamp_seconds(last)))
+            last = period.last_second
+            log = log.where((day <= day_of(str(last))) & (time <= F.timestamp_seconds(F.lit(last))))
     return timed(log) if period.is_bounded else log
 
 
@@ -75,21 +84,20 @@ def parse_ad_clicks(records: DataFrame) -> DataFrame:
 
     The click's own time comes as ``event_time``, ``event_ms``, the epoch ``second`` and ``click_date``.
     """
-    line, fields = F.col("line"), F.col("fields")
-    split = records.where(is_click(line)).withColumn("fields", evaluated_once(line_fields(line)))
-    second = slot_number(F.col("event_ms"), 1000)
-    return split.select(
-        "record_id",
-        "received_at",
-        fields[0].cast("long").alias("event_ms"),
-        *(fields[position].alias(name) for position, name in enumerate(TEXT_FIELDS, start=1)),
-    ).withColumns({"event_time": F.timestamp_millis("event_ms"), "second": second, "click_date": day_of(second)})
+    split = records.where(is_click("line")).withColumn("fields", evaluated_once(line_fields("line")))
+    named = (f"fields[{position}] AS {name}" for position, name in enumerate(TEXT_FIELDS, start=1))
+    return split.selectExpr("record_id", "received_at", "CAST(fields[0] AS bigint) AS event_ms", *named).withColumns(
+        {
+            "event_time": F.timestamp_millis("event_ms"),
+            "second": slot_number("event_ms", 1000),
+            "click_date": day_of("event_ms div 1000"),
+        }
+    )
 
 
 def rejected_ad_records(records: DataFrame) -> DataFrame:
     """The ad records that :func:`parse_ad_clicks` leaves out, each with its ``reason``."""
-    line = F.col("line")
-    return records.where(~is_click(line)).withColumn("reason", reject_reason(line))
+    return records.where(~is_click("line")).withColumn("reason", reject_reason("line"))
 
 
 def parse_user_counters(counters: DataFrame) -> DataFrame:
@@ -98,7 +106,8 @@ def parse_user_counters(counters: DataFrame) -> DataFrame:
     User ids may hold underscores, so the ad is what follows the last one.
     """
     day, user, ad = (F.regexp_extract("counter_field", r"(?s)\A(.{10})_(.+)_([^_]+)\z", n) for n in (1, 2, 3))
-    return counters.withColumns({"click_date": parse_date(day), "user_id": user, "ad_id": ad})
+    split = counters.withColumns({"click_date": day, "user_id": user, "ad_id": ad})
+    return split.withColumn("click_date", parse_date("click_date"))
 
 
 def load_actions(spark: SparkSession, folder: str, period: Period = Period()) -> DataFrame:

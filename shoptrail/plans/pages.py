@@ -9,7 +9,7 @@ from itertools import pairwise
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import percent, quotient
+from shoptrail.functions.columns import percent
 from shoptrail.functions.times import HOUR, slot_number
 from shoptrail.operators.ordered import SlicedOrder, with_neighbours, with_running_sum
 from shoptrail.operators.ranking import top_k
@@ -61,9 +61,8 @@ def conversion(actions: DataFrame, totals: DataFrame, path: Sequence[int]) -> Da
 
 def average_dwell(totals: DataFrame) -> DataFrame:
     """The mean time until a session's next action on each page, in whole milliseconds."""
-    count = F.sum("hop_count")
     return totals.groupBy(F.col("from_page").alias("page_id")).agg(
-        count.alias("dwell_count"), quotient(F.sum("dwell_ms"), count).alias("avg_dwell_ms")
+        F.sum("hop_count").alias("dwell_count"), F.expr("sum(dwell_ms) div sum(hop_count) AS avg_dwell_ms")
     )
 
 
@@ -76,7 +75,7 @@ def dwell_quantiles(hops: DataFrame, percentiles: Sequence[int] = (50, 90, 99))
     histogram = (
         hops.groupBy(F.col("from_page").alias("page_id"), "dwell_ms")
         .agg(F.sum("hops").alias("dwells"))
-        .withColumn("band", slot_number(F.col("dwell_ms"), HOUR * 1000))
+        .withColumn("band", slot_number("dwell_ms", HOUR * 1000))
     )
     cumulative = with_running_sum(histogram, by, "position", F.col("dwells"), total="dwell_count")
 
@@ -104,7 +103,7 @@ def transition_matrix(hops: DataFrame) -> DataFrame:
         count,
         "session_count",
         (count / F.sum(count).over(Window.partitionBy("from_page"))).alias("share"),
-        quotient(F.col("dwell_ms"), count).alias("avg_dwell_ms"),
+        F.expr("dwell_ms div hop_count AS avg_dwell_ms"),
     )
 
 

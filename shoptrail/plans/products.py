@@ -32,7 +32,7 @@ def top_by_area(actions: DataFrame, cities: DataFrame, catalog: DataFrame, k: in
         "product_name",
         "extend_info",
         F.col("leader.city_id").alias("top_city_id"),
-        percent(-F.col("leader.negated"), "click_count").alias("top_city_pct"),
+        percent("-leader.negated", "click_count").alias("top_city_pct"),
     )
 
 

@@ -4,22 +4,23 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import CLICK, SEARCH, is_kind, search_term
-from shoptrail.functions.columns import evaluated_once
+from shoptrail.functions.columns import evaluated_once, most_frequent
 from shoptrail.operators.ordered import fill_forward
 from shoptrail.operators.ranking import top_k
 from shoptrail.plans.ingest import in_sessions, timed
 from shoptrail.plans.trails import hour_number, session_order
 
 
-def _with_keyword(actions: DataFrame) -> DataFrame:
-    return actions.withColumn("keyword", evaluated_once(F.when(is_kind(SEARCH), search_term("search_keyword"))))
+def _searches(actions: DataFrame) -> DataFrame:
+    """The searches that are not blank, with their normalised ``keyword``."""
+    searches = actions.where(is_kind(SEARCH)).withColumn("keyword", evaluated_once(search_term("search_keyword")))
+    return searches.where("keyword != ''")
 
 
 def top_keywords(actions: DataFrame, n: int = 10) -> DataFrame:
     """Each day's ``n`` most searched keywords, regardless of case and spacing."""
     counts = (
-        _with_keyword(timed(actions.where(is_kind(SEARCH))))
-        .where(F.col("keyword").isNotNull())
+        timed(_searches(actions))
         .groupBy("action_day", "keyword")
         .agg(F.count("*").alias("search_count"), F.count_distinct("user_id").alias("user_count"))
     )
@@ -32,7 +33,7 @@ def click_through(actions: DataFrame) -> DataFrame:
     A click belongs to the latest search of its session in an earlier second; if several share that second, to
     the smallest keyword.
     """
-    searches = _with_keyword(in_sessions(actions.where(is_kind(SEARCH)))).where(F.col("keyword").isNotNull())
+    searches = in_sessions(_searches(actions))
     # A search takes effect in the next second, where it sorts before the clicks.
     marks = searches.groupBy("session_id", (F.col("second") + 1).alias("second")).agg(
         F.lit(False).alias("is_click"), F.lit(0).alias("category"), F.min("keyword").alias("keyword")
@@ -51,7 +52,7 @@ def click_through(actions: DataFrame) -> DataFrame:
         .groupBy("keyword")
         .agg(
             F.sum("clicks").alias("click_count"),
-            F.min_by("category", F.struct(-F.col("clicks"), "category")).alias("top_category_id"),
+            most_frequent("category", "clicks").alias("top_category_id"),
         )
     )
     searched = searches.groupBy("keyword").agg(F.count("*").alias("search_count"))

@@ -47,7 +47,7 @@ def visits_by_inactivity(actions: DataFrame, idle_seconds: int = 30 * MINUTE) ->
     span = [F.min("first").alias("first"), F.max("last").alias("last")]
     pieces = (
         timed(actions)
-        .groupBy("user_id", slot_number(F.col("second"), idle_seconds).alias("slot"), "session_id")
+        .groupBy("user_id", slot_number("second", idle_seconds).alias("slot"), "session_id")
         .agg(F.min("second").alias("first"), F.max("second").alias("last"), F.count("*").alias("rows"))
     )
     slots = pieces.groupBy(*slot).agg(*span, F.sum("rows").alias("rows"))

@@ -54,6 +54,24 @@ WITH actions AS (
     QUALIFY to_page IS NOT NULL
 ), period_views AS (
     SELECT page_id AS from_page, count(*) AS from_views FROM actions WHERE in_period GROUP BY page_id
+), period_conversion AS (
+    SELECT from_page, to_page, count(*) AS hop_count, from_views, count(*) / from_views * 100 AS rate_pct
+    FROM period_hops JOIN period_views USING (from_page)
+    WHERE from_page BETWEEN 1 AND 6 AND to_page::HUGEINT - 1 = from_page GROUP BY from_page, to_page, from_views
+), period_dwell AS (
+    SELECT from_page AS page_id, count(*) AS dwell_count, (sum(dwell_ms) // count(*))::BIGINT AS avg_dwell_ms
+    FROM period_hops GROUP BY from_page
+), runnable_tasks AS MATERIALIZED (
+    SELECT task_id,
+        CASE WHEN trim(doc ->> '$.startDate', ' ') <> '' THEN doc ->> '$.startDate' END AS low,
+        CASE WHEN trim(doc ->> '$.endDate', ' ') <> '' THEN doc ->> '$.endDate' END AS high,
+        CASE WHEN json_type(doc, '$.targetPageFlow') = 'VARCHAR' THEN doc ->> '$.targetPageFlow' END AS flow
+    FROM (SELECT task_id, CASE WHEN json_valid(params) THEN params END AS doc FROM analysis_tasks)
+    WHERE json_type(doc) = 'OBJECT' AND list_bool_and([
+        bound IS NULL OR coalesce(bound >= '0001' AND bound IN (
+            strftime(try_strptime(bound, '%Y-%m-%d'), '%Y-%m-%d'),
+            strftime(try_strptime(bound, '%Y-%m-%d %H:%M:%S'), '%Y-%m-%d %H:%M:%S')), false)
+        FOR bound IN [low, high]])
 ), searches AS (
     SELECT * FROM (
         SELECT *, trim(regexp_replace(lower(search_keyword), '[\t-\r\x{85}\p{Z}]+', ' ', 'g'), ' ') AS keyword

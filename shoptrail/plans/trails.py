@@ -22,7 +22,7 @@ PAGE_ORDER = session_order("page_id")
 
 
 def hour_number() -> Column:
-    return slot_number(F.col("second"), HOUR)
+    return slot_number("second", HOUR)
 
 
 def session_steps(actions: DataFrame, by: SlicedOrder = PAGE_ORDER) -> DataFrame:

@@ -4,8 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import CLICK, ORDER, PAY, is_kind, kind_counts
-from shoptrail.functions.ad_lines import registered_user_id
-from shoptrail.functions.columns import or_zero, percent
+from shoptrail.functions.columns import exact_number, most_frequent, or_zero, percent
 from shoptrail.plans.dimensions import with_area
 from shoptrail.plans.ingest import timed
 from shoptrail.workspace import checkpoint
@@ -55,18 +54,17 @@ def profiles(users: DataFrame, actions: DataFrame, clicks: DataFrame, blacklist:
         *kind_counts(CLICK, ORDER, PAY),
         F.max("action_ts").alias("last_seen"),
     )
-    favourite = F.min_by("click_category_id", F.struct(-F.col("count"), "click_category_id"))
     favourites = (
         actions.where(is_kind(CLICK))
         .groupBy("user_id", "click_category_id")
         .count()
         .groupBy("user_id")
-        .agg(favourite.alias("top_category_id"))
+        .agg(most_frequent("click_category_id", "count").alias("top_category_id"))
     )
     ad_activity = (
         clicks.select("user_id", F.lit(False).alias("is_listing"))
         .unionByName(blacklist.select("user_id", F.lit(True).alias("is_listing")))
-        .groupBy(registered_user_id(F.col("user_id")).alias("user_id"))
+        .groupBy(exact_number("user_id").alias("user_id"))
         .agg(F.count_if(~F.col("is_listing")).alias("ad_click_count"), F.bool_or("is_listing").alias("listed"))
     )
     joined = users.select("user_id")

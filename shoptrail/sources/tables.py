@@ -23,12 +23,15 @@ def read_checked_table(spark: SparkSession, folder: str, table: str) -> DataFram
     return read_table(spark, folder, table)
 
 
+def checked_name(name: str) -> str:
+    """``name``, if it is safe to put in a SQL statement."""
+    if not re.fullmatch(r"\w+", name, re.ASCII):
+        raise InvalidParameters(f"{name!r} is not a valid database or table name")
+    return name
+
+
 def qualified_name(*parts: str) -> str:
-    """A catalog name that is safe to put in a SQL statement."""
-    for part in parts:
-        if not re.fullmatch(r"\w+", part, re.ASCII):
-            raise InvalidParameters(f"{part!r} is not a valid database or table name")
-    return ".".join(f"`{part}`" for part in parts)
+    return ".".join(f"`{checked_name(part)}`" for part in parts)
 
 
 def read_database_table(spark: SparkSession, database: str, table: str) -> DataFrame:
