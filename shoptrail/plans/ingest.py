@@ -8,22 +8,11 @@ from shoptrail.functions.ad_lines import TEXT_FIELDS, is_click, line_fields, rej
 from shoptrail.functions.columns import evaluated_once
 from shoptrail.functions.times import day_of, parse_date, parse_second, slot_number
 from shoptrail.params import Period
+from shoptrail.sources.schemas import COLUMNS
 from shoptrail.sources.tables import read_table
 
 CLICK_IDS = ("click_category_id", "click_product_id")
 ID_LISTS = ("order_category_ids", "order_product_ids", "pay_category_ids", "pay_product_ids")
-ACTION_COLUMNS = (
-    "action_day",
-    "user_id",
-    "session_id",
-    "page_id",
-    "action_ts",
-    "kind",
-    "search_keyword",
-    *CLICK_IDS,
-    *ID_LISTS,
-    "city_id",
-)
 
 
 def normalize_actions(raw: DataFrame) -> DataFrame:
@@ -36,7 +25,7 @@ def normalize_actions(raw: DataFrame) -> DataFrame:
             **{name: id_tokens(name) for name in ID_LISTS},
         }
     )
-    return _with_time_columns(typed).selectExpr(*ACTION_COLUMNS)
+    return _with_time_columns(typed).selectExpr(*COLUMNS["actions"])
 
 
 def _with_time_columns(actions: DataFrame) -> DataFrame:

@@ -18,6 +18,23 @@ COLUMNS: dict[str, dict[str, str]] = {
         "pay_product_ids": "string",
         "city_id": "bigint",
     },
+    # The typed form of the action log.
+    "actions": {
+        "action_day": "date",
+        "user_id": "bigint",
+        "session_id": "string",
+        "page_id": "bigint",
+        "action_ts": "timestamp",
+        "kind": "string",
+        "search_keyword": "string",
+        "click_category_id": "bigint",
+        "click_product_id": "bigint",
+        "order_category_ids": "array<string>",
+        "order_product_ids": "array<string>",
+        "pay_category_ids": "array<string>",
+        "pay_product_ids": "array<string>",
+        "city_id": "bigint",
+    },
     "user_info": {
         "user_id": "bigint",
         "username": "string",
