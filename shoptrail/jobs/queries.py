@@ -6,7 +6,7 @@ they go, call the jobs themselves or use the command line.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.jobs import ad_counters, category_daily, loading
+from shoptrail.jobs import ad_counters, category_daily, loading, visitor_sketches
 from shoptrail.jobs.reports import ReportRun, run_reports
 from shoptrail.jobs.task_reports import answer_tasks
 from shoptrail.params import DEFAULT_REPORT, ReportParams
@@ -100,6 +100,12 @@ def category_daily_refresh(spark: SparkSession, folder: str, deliveries: int = 3
     return category_daily.read_daily_counts(warehouse)
 
 
+def rolling_visitors_approx(spark: SparkSession, folder: str) -> DataFrame:
+    """Store a visitor sketch per day and page, and estimate daily and weekly visitors from those alone."""
+    sketches = visitor_sketches.store_sketches(load_actions(spark, folder), Warehouse.for_run(spark, "visitors"))
+    return visitor_sketches.weekly_visitors(sketches)
+
+
 def ad_user_counts_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the logged ad clicks into the stored per-user counters."""
     stored = read_table(spark, folder, "ad_user_counters")

@@ -67,7 +67,7 @@ def spikes(clicks: DataFrame, min_clicks: int = 10, factor: int = 5) -> DataFram
     )
     # Each day is windowed on its own, together with a copy of the hour that precedes it.
     own_day = slot_number("start", DAY)
-    days = F.sequence(own_day, slot_number("start" + HOUR, DAY))
+    days = F.sequence(own_day, slot_number(f"start + {HOUR}", DAY))
     past_hour = Window.partitionBy("ad_id", "day").orderBy("start").rangeBetween(-HOUR, -MINUTE)
     return (
         minutes.withColumn("day", F.explode(days))

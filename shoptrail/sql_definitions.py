@@ -8,10 +8,13 @@ from collections.abc import Callable
 from importlib.resources import files
 
 
+def with_typed_inputs(statement: str) -> str:
+    """Put the common table expressions that the definitions share, such as ``ad_clicks``, before ``statement``."""
+    typed_inputs = (files("shoptrail.plans") / "sql" / "typed_inputs.sql").read_text("utf-8")
+    return f"{typed_inputs}SELECT * FROM (\n{statement})"
+
+
 def sql_definition(query: Callable) -> str | None:
     """One statement over views named like the input tables, or None if SQL can't state the query."""
     statement = files(query.__module__.rpartition(".")[0]) / "sql" / f"{query.__name__}.sql"
-    if not statement.is_file():
-        return None
-    typed_inputs = (files("shoptrail.plans") / "sql" / "typed_inputs.sql").read_text("utf-8")
-    return f"{typed_inputs}SELECT * FROM (\n{statement.read_text('utf-8')})"
+    return with_typed_inputs(statement.read_text("utf-8")) if statement.is_file() else None

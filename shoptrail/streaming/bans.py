@@ -50,55 +50,51 @@ class BanFeedback(AdJob):
         return super().transform(source).select(*USER_AD, "area", "city", slot.alias("slot"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch) as clicks, cached(self._touched_counters(clicks, batch_id)) as touched:
-            self.blacklist.write(self._new_bans(clicks, touched), batch_id)
-            self.count(self._accepted(clicks), touched, batch_id)
-
-    def _touched_counters(self, clicks: DataFrame, batch_id: int) -> DataFrame:
-        """The counters that users not yet banned click on: their values so far, and the clicks ``offered``."""
-        offered = click_counts(clicks, USER_AD).withColumnRenamed("click_count", "offered")
-        offered = drop_blacklisted(offered, self.blacklist.read(before=batch_id))
+        with cached(self._slot_counts(batch, batch_id)) as slots:
+            self.blacklist.write(self._new_bans(slots, batch_id), batch_id)
+            counters = self.accepted(slots).groupBy(*USER_AD).agg(
+                F.expr("max(accepted_before) + sum(clicks) AS accepted_clicks"),
+                F.expr("max(count_before) + sum(clicks) AS click_count"),
+            )
+            self.counters.write(counters, batch_id)
+
+    def _slot_counts(self, clicks: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's ``clicks`` per counter and slot, with the counter's values before the batch.
+
+        However hard a user clicks, a counter is left with at most one row per slot.
+        """
         days = self.counters.days_of(clicks, before=batch_id)
         return (
-            offered.withColumn("counter_field", counter_field(*USER_AD))
-            .join(self.counters.read(before=batch_id, days=days), USER_AD, "left")
+            clicks.groupBy(*USER_AD, "slot")
+            .agg(F.count("*").alias("clicks"))
+            .withColumn("counter_field", counter_field(*USER_AD))
             .join(self.opening_counters.read(days=days), ["click_date", "counter_field"], "left")
+            .repartition(*USER_AD)
+            .join(self.counters.read(before=batch_id, days=days), USER_AD, "left")
             .selectExpr(
                 *USER_AD,
-                "offered",
+                "slot",
+                "clicks",
                 "coalesce(accepted_clicks, 0) AS accepted_before",
                 "coalesce(click_count, stored_count, 0) AS count_before",
             )
         )
 
-    def _new_bans(self, clicks: DataFrame, touched: DataFrame) -> DataFrame:
-        """The slot in which each user first takes a counter to the threshold.
+    def _new_bans(self, slots: DataFrame, batch_id: int) -> DataFrame:
+        """The slot in which each unlisted user first takes a counter to the threshold.
 
         Every click up to that slot is accepted, so it can be found without playing the slots one by one.
         """
-        needed = F.greatest(self.threshold - F.col("count_before"), F.lit(1))
-        crossing = touched.withColumn("needed", needed).where("offered >= needed")
-        slots = clicks.join(crossing, USER_AD).groupBy(*USER_AD, "needed", "slot").count()
-        so_far = F.sum("count").over(Window.partitionBy(*USER_AD).orderBy("slot"))
-        return (
-            slots.withColumn("so_far", so_far)
-            .where("so_far >= needed")
-            .groupBy("user_id")
-            .agg(F.min("slot").alias("banned_batch"))
-        )
+        counter = F.col("count_before") + F.sum("clicks").over(Window.partitionBy(*USER_AD).orderBy("slot"))
+        offences = slots.withColumn("counter", counter).where(F.col("counter") >= self.threshold)
+        first_offences = offences.groupBy("user_id").agg(F.min("slot").alias("banned_batch"))
+        return drop_blacklisted(first_offences, self.blacklist.read(before=batch_id))
 
-    def _accepted(self, clicks: DataFrame) -> DataFrame:
+    def accepted(self, rows: DataFrame) -> DataFrame:
+        """The rows whose user was not yet banned in their ``slot``."""
         bans = self.blacklist.read().withColumnRenamed("user_id", "banned_user")
         too_late = F.expr("user_id = banned_user AND (banned_batch IS NULL OR banned_batch < slot)")
-        return clicks.join(bans, too_late, "left_anti")
-
-    def count(self, accepted: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        """Merge a batch's accepted clicks into the stored counters."""
-        added = accepted.groupBy(*USER_AD).agg(F.count("*").alias("added"))
-        counters = touched.join(added, USER_AD).selectExpr(
-            *USER_AD, "accepted_before + added AS accepted_clicks", "count_before + added AS click_count"
-        )
-        self.counters.write(counters, batch_id)
+        return rows.join(bans, too_late, "left_anti")
 
     def result(self) -> DataFrame:
         """The blacklist. ``banned_batch`` is the start of the banning slot, null for users listed from the start."""

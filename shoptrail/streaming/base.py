@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from shoptrail.plans.ingest import parse_ad_clicks, rejected_ad_records
 from shoptrail.sinks.batch_tables import AppendTable, KeyedTable, SnapshotTable
 from shoptrail.sources.schemas import declared_schema
+from shoptrail.workspace import cached
 
 DEFAULT_INTERVAL = "5 seconds"
 
@@ -47,7 +48,14 @@ class StreamingJob(ABC):
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's queries, by the names of their checkpoints."""
-        return {"main": self.transform(source).writeStream.outputMode(self.output_mode).foreachBatch(self.process)}
+        process = self._process_totals if self.output_mode == "update" else self.process
+        return {"main": self.transform(source).writeStream.outputMode(self.output_mode).foreachBatch(process)}
+
+    def _process_totals(self, batch: DataFrame, batch_id: int) -> None:
+        """Spark's state advances only as the batch is read, so read all of it even where a replay writes nothing."""
+        with cached(batch):
+            batch.write.format("noop").mode("overwrite").save()
+            self.process(batch, batch_id)
 
     def start(self, source: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> list[StreamingQuery]:
         """Start with a batch every ``interval``. With None, stop once the input available now is processed."""

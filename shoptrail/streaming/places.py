@@ -100,9 +100,10 @@ class RankingAfterBans(BanFeedback):
         self.place_counts = self.keyed_table("place_counts", _CITY_COUNTS, CITY_AD, day="click_date")
         self.ranking = self.keyed_table("ranking", _RANKING, DAY_AREA, day="click_date")
 
-    def count(self, accepted: DataFrame, touched: DataFrame, batch_id: int) -> None:
-        super().count(accepted, touched, batch_id)
-        self.place_counts.add(click_counts(accepted, CITY_AD), batch_id)
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        with cached(batch):
+            super().process(batch, batch_id)
+            self.place_counts.add(click_counts(self.accepted(batch), CITY_AD), batch_id)
         changed_areas = self.place_counts.matching(self.place_counts.written_by(batch_id), DAY_AREA)
         self.ranking.write(top_ads(summed_counts(changed_areas, AREA_AD), self.k), batch_id)
 

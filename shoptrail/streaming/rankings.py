@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.ranking import top_k
 from shoptrail.sinks.batch_tables import KeyedTable
-from shoptrail.workspace import cached
 
 
 def update_rankings(
@@ -18,11 +17,9 @@ def update_rankings(
     Totals only grow, so an item that was not ranked and has not changed can't have entered. The new ranking
     therefore follows from the old one and the changes, without the totals of everything else.
     """
-    if table.last_batch(before=batch_id) is None:
-        table.write(top_k(changed, table.keys, order, k), batch_id)
-        return
-    keys = [*table.keys, item]
-    with cached(changed):
+    if table.last_batch(before=batch_id) is not None:
+        keys = [*table.keys, item]
         ranked = table.matching(changed, table.keys, before=batch_id).select(changed.columns)
         newest = [F.max(name).alias(name) for name in changed.columns if name not in keys]
-        table.write(top_k(ranked.unionByName(changed).groupBy(*keys).agg(*newest), table.keys, order, k), batch_id)
+        changed = ranked.unionByName(changed).groupBy(*keys).agg(*newest)
+    table.write(top_k(changed, table.keys, order, k), batch_id)
