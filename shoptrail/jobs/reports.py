@@ -3,6 +3,7 @@
 import logging
 import uuid
 from collections.abc import Callable
+from contextlib import ExitStack
 from functools import cached_property, reduce
 from typing import NamedTuple
 
@@ -15,7 +16,7 @@ from shoptrail.plans import categories, pages
 from shoptrail.plans.ingest import select_period
 from shoptrail.plans.trails import page_hops, session_steps
 from shoptrail.sinks.results import ResultStore
-from shoptrail.workspace import checkpoint
+from shoptrail.workspace import cached
 
 logger = logging.getLogger(__name__)
 
@@ -30,14 +31,18 @@ class ReportRun:
         self.actions = select_period(log, params.period)
         self.store, self.params = store, params
         self.task_id = str(uuid.uuid4()) if task_id is None else task_id
+        self._caches = ExitStack()
+
+    def _shared(self, rows: DataFrame) -> DataFrame:
+        return self._caches.enter_context(cached(rows))
 
     @cached_property
     def _top_categories(self) -> DataFrame:
-        return checkpoint(categories.top_categories(self.actions))
+        return self._shared(categories.top_categories(self.actions))
 
     @cached_property
     def _hop_totals(self) -> DataFrame:
-        return checkpoint(pages.hop_totals(page_hops(session_steps(self.actions))))
+        return self._shared(pages.hop_totals(page_hops(session_steps(self.actions))))
 
     def category_top10(self) -> DataFrame:
         return self._top_categories
@@ -54,10 +59,15 @@ class ReportRun:
     def page_avg_dwell(self) -> DataFrame:
         return pages.average_dwell(self._hop_totals)
 
-    def append(self, name: str) -> DataFrame:
-        """Compute one report, add it to its table beside earlier runs, and return it as stored."""
+    def _store(self, name: str) -> None:
         report = REPORTS[name]
         self.store.append(report.table, report.compute(self).select(F.lit(self.task_id).alias("task_id"), "*"))
+
+    def append(self, name: str) -> DataFrame:
+        """Compute one report, add it to its table beside earlier runs, and return it as stored."""
+        logger.info("task %s: storing %s", self.task_id, name)
+        with self._caches:
+            self._store(name)
         return self.stored(name)
 
     def stored(self, name: str) -> DataFrame:
@@ -77,18 +87,23 @@ class ReportRun:
         A report that was cut short is cleared and written again, so each ends up stored once.
         """
         finished = self._finished_reports()
-        for name, report in REPORTS.items():
-            if name not in finished:
-                self.store.clear(report.table, [self.task_id])
-                self.append(name)
-                note = {"task_id": self.task_id, "report": name, "params": self.params.to_json()}
-                one_row = self.actions.sparkSession.range(1, numPartitions=1)
-                self.store.append(PROGRESS_TABLE, one_row.select(*(F.lit(v).alias(k) for k, v in note.items())))
+        missing = [name for name in REPORTS if name not in finished]
+        logger.info("task %s: storing %s", self.task_id, ", ".join(missing) or "nothing more")
+        with self._caches:
+            for name in missing:
+                self.store.clear(REPORTS[name].table, [self.task_id])
+                self._store(name)
+                self._mark_finished(name)
         return reduce(DataFrame.unionByName, map(self._totals, REPORTS))
 
+    def _mark_finished(self, name: str) -> None:
+        note = {"task_id": self.task_id, "report": name, "params": self.params.to_json()}
+        row = self.actions.sparkSession.sql("SELECT :task_id AS task_id, :report AS report, :params AS params", note)
+        self.store.append(PROGRESS_TABLE, row)
+
     def _totals(self, name: str) -> DataFrame:
-        total = or_zero(f"sum({REPORTS[name].measure})")
-        return self.stored(name).agg(F.lit(name).alias("report"), F.count("*").alias("row_count"), total.alias("total"))
+        total = or_zero(f"sum({REPORTS[name].measure})").alias("total")
+        return self.stored(name).agg(F.lit(name).alias("report"), F.count("*").alias("row_count"), total)
 
 
 class Report(NamedTuple):

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.plans import tasks as task_plans
 from shoptrail.sinks.results import ResultStore
-from shoptrail.workspace import checkpoint
+from shoptrail.workspace import materialize
 
 REFUSED_TASKS = "refused_tasks"
 
@@ -20,15 +20,15 @@ def _replace(store: ResultStore, table: str, rows: DataFrame, tasks: DataFrame)
     """Swap in ``rows`` for whatever ``tasks`` have stored, also where a task now has no rows."""
     if store.has(table):
         # The old rows stay until the new ones have been computed.
-        rows = checkpoint(rows)
+        rows = materialize(rows)
         stored = store.read(table).select("task_id").distinct().join(tasks, "task_id", "left_semi")
-        store.clear(table, (task.task_id for task in checkpoint(stored).toLocalIterator()))
+        store.clear(table, (task.task_id for task in materialize(stored).toLocalIterator()))
     store.append(table, rows)
 
 
 def answer_tasks(report: str, actions: DataFrame, tasks: DataFrame, store: ResultStore) -> DataFrame:
     """Store one of ``TASK_REPORTS`` for every valid task, record the others as refused, and return the results."""
-    parsed = checkpoint(task_plans.parse_tasks(tasks))
+    parsed = materialize(task_plans.parse_tasks(tasks))
     refused = parsed.where(F.col("refusal").isNotNull()).select("task_id", "params", "refusal")
     _replace(store, REFUSED_TASKS, refused, parsed)
     _replace(store, report, TASK_REPORTS[report](actions, parsed), parsed)

@@ -6,12 +6,13 @@ from pyspark.sql import functions as F
 from shoptrail.functions.columns import most_frequent
 from shoptrail.operators.graphs import connected_components
 from shoptrail.operators.pairs import TILE_SIZE, count_shared, crowd_members, with_item_totals
-from shoptrail.workspace import checkpoint
+from shoptrail.operators.skew import lookup_join
+from shoptrail.workspace import materialize
 
 
 def audience_overlap(clicks: DataFrame) -> DataFrame:
     """For every two ads with a user in common, the exact overlap of their audiences."""
-    members = checkpoint(clicks.selectExpr("user_id AS group", "ad_id AS item").distinct())
+    members = materialize(clicks.selectExpr("user_id AS group", "ad_id AS item").distinct())
     audiences = members.groupBy("item").agg(F.count("*").alias("total"))
     return with_item_totals(count_shared(members, min_shared=1), audiences).selectExpr(
         "item_a AS ad_a",
@@ -30,30 +31,44 @@ def _with_settled_crowds(members: DataFrame, min_shared: int, crowd_size: int) -
     member of its crowds finds that ring in linear time, after which its members need no pairing. The links
     found that way are returned too.
     """
-    crowded = checkpoint(crowd_members(members, crowd_size).select("group", "item"))
+    crowded = materialize(crowd_members(members, crowd_size).select("group", "item"))
     if crowded.isEmpty():
         return members, crowded.selectExpr("item AS source", "item AS target")
-    firsts = crowded.groupBy("group").agg(F.min("item").alias("source"))
-    with_first = crowded.join(firsts, "group").where("source != item").groupBy("source", F.expr("item AS target"))
-    links = checkpoint(with_first.count().where(F.col("count") >= min_shared).drop("count"))
-    ringed = checkpoint(crowded.join(connected_components(links).withColumnRenamed("node", "item"), "item"))
-    largest = ringed.groupBy("group", "label").count().groupBy("group").agg(most_frequent("label", "count").alias("label"))
-    settled = ringed.join(largest, ["group", "label"]).selectExpr("group", "item", "true AS passive")
-    return checkpoint(members.join(settled, ["group", "item"], "left").fillna({"passive": False})), links
+    firsts = materialize(crowded.groupBy("group").agg(F.min("item").alias("source")))
+    links = materialize(
+        lookup_join(crowded, firsts, ["group"])
+        .groupBy("source", F.expr("item AS target"))
+        .count()
+        .where(f"source != target AND count >= {min_shared}")
+        .drop("count")
+    )
+    rings = materialize(connected_components(links).withColumnRenamed("node", "item"))
+    ringed = materialize(lookup_join(crowded, rings, ["item"]))
+    largest = materialize(
+        ringed.groupBy("group", "label").count().groupBy("group").agg(most_frequent("label", "count").alias("label"))
+    )
+    settled = lookup_join(ringed, largest, ["group", "label"]).selectExpr("group", "item", "true AS passive")
+    return materialize(members.join(settled, ["group", "item"], "left").fillna({"passive": False})), links
 
 
-def fraud_rings(clicks: DataFrame, blacklist: DataFrame, min_occasions: int = 3, crowd_size: int = TILE_SIZE) -> DataFrame:
-    """Groups of accounts connected by having clicked the same ad, in the same place and second, ``min_occasions`` times."""
+def fraud_rings(
+    clicks: DataFrame, blacklist: DataFrame, min_occasions: int = 3, crowd_size: int = TILE_SIZE
+) -> DataFrame:
+    """Rings of accounts. Two are linked if they share ``min_occasions``: one ad, in one place, in one second."""
     # No field of a click holds a space, so the joined text identifies the occasion.
     present = clicks.selectExpr("concat_ws(' ', ad_id, area, city, second) AS group", "user_id AS item")
-    shared_occasions = present.distinct().groupBy("group").count().where("count > 1")
-    members = checkpoint(present.distinct().join(shared_occasions, "group").drop("count"))
+    members = materialize(crowd_members(materialize(present.distinct()), crowd_size=1).drop("crowd"))
     members, known_links = _with_settled_crowds(members, min_occasions, crowd_size)
-    links = count_shared(members, min_occasions, tile_size=crowd_size).selectExpr("item_a AS source", "item_b AS target")
-    users = checkpoint(connected_components(checkpoint(links.unionByName(known_links))).withColumnRenamed("node", "user_id"))
-    rings = (
+    pairs = count_shared(members, min_occasions, tile_size=crowd_size)
+    links = materialize(pairs.selectExpr("item_a AS source", "item_b AS target").unionByName(known_links))
+    users = materialize(connected_components(links).withColumnRenamed("node", "user_id"))
+    rings = materialize(
         users.join(blacklist.selectExpr("user_id", "true AS listed"), "user_id", "left")
         .groupBy("label")
-        .agg(F.min("user_id").alias("ring_id"), F.count("*").alias("ring_size"), F.count("listed").alias("listed_members"))
+        .agg(
+            F.min("user_id").alias("ring_id"),
+            F.count("*").alias("ring_size"),
+            F.count("listed").alias("listed_members"),
+        )
     )
-    return users.join(rings, "label").drop("label")
+    return lookup_join(users, rings, ["label"]).drop("label")

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import ORDER, is_kind
 from shoptrail.operators.pairs import count_shared, with_item_totals
-from shoptrail.workspace import checkpoint
+from shoptrail.workspace import materialize
 
 
 def _baskets(actions: DataFrame, id_list: str) -> DataFrame:
@@ -19,7 +19,7 @@ def _baskets(actions: DataFrame, id_list: str) -> DataFrame:
 
 def products_ordered_together(actions: DataFrame, min_baskets: int = 3) -> DataFrame:
     """Pairs of products that share ``min_baskets`` orders. A ``lift`` above 1 is more than chance would give."""
-    members = checkpoint(
+    members = materialize(
         _baskets(actions, "order_product_ids")
         .groupBy("items")
         .agg(F.count("*").alias("weight"))
@@ -44,7 +44,7 @@ def support_setting(total: int, min_count: int, min_share: Fraction, rows: int)
 
 def frequent_category_sets(actions: DataFrame, min_count: int = 5, min_share: Fraction = Fraction(1, 200)) -> DataFrame:
     """Every set of two or more categories that enough orders contain, by parallel FP-growth."""
-    baskets = checkpoint(_baskets(actions, "order_category_ids"))
+    baskets = materialize(_baskets(actions, "order_category_ids"))
     total = baskets.count()
     needed, min_support = support_setting(total, min_count, min_share, total)
     return (

@@ -8,7 +8,7 @@ from shoptrail.functions.columns import sum_where
 from shoptrail.operators.markov import success_probability
 from shoptrail.operators.ordered import with_neighbours, with_running_sum
 from shoptrail.plans.trails import session_order, session_steps
-from shoptrail.workspace import checkpoint
+from shoptrail.workspace import materialize
 
 
 def moves_until_order(actions: DataFrame) -> DataFrame:
@@ -20,7 +20,7 @@ def moves_until_order(actions: DataFrame) -> DataFrame:
     by = session_order("page_id", "is_order")
     steps = session_steps(actions.withColumn("is_order", is_kind(ORDER)), by)
     counted = with_running_sum(steps, by, "orders", F.expr("int(is_order)")).where("orders = int(is_order)")
-    linked = with_neighbours(checkpoint(counted.drop("orders")), by, {"next_page": ("page_id", 1)})
+    linked = with_neighbours(materialize(counted.drop("orders")), by, {"next_page": ("page_id", 1)})
     stay = "struct(page_id AS to_page, if(is_order, 0, repeats - 1) AS moves)"
     leave = "struct(next_page AS to_page, 1L AS moves)"
     return (
@@ -34,7 +34,7 @@ def moves_until_order(actions: DataFrame) -> DataFrame:
 def order_probability(actions: DataFrame) -> DataFrame:
     """For each page, the chance that a random walk along the observed moves ends in an order."""
     chance = F.col("moves") / F.sum("moves").over(Window.partitionBy("page_id"))
-    moves = checkpoint(moves_until_order(actions).withColumn("chance", chance))
+    moves = materialize(moves_until_order(actions).withColumn("chance", chance))
     pages = moves.groupBy(F.expr("page_id AS node")).agg(
         F.sum("moves").alias("move_count"), sum_where(F.col("is_order"), "moves").alias("direct_orders")
     )

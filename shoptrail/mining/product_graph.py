@@ -5,13 +5,14 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.communities import find_communities
 from shoptrail.operators.graphs import both_ways, page_rank
+from shoptrail.operators.skew import lookup_join
 from shoptrail.plans.trails import product_trail
-from shoptrail.workspace import checkpoint
+from shoptrail.workspace import materialize
 
 
 def product_graph(actions: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The products clicked in sessions (``node``, ``clicks``) and the weighted, directed moves between them."""
-    trail = checkpoint(product_trail(actions))
+    trail = materialize(product_trail(actions))
     nodes = trail.groupBy(F.expr("product_id AS node")).agg(F.sum("clicks").alias("clicks"))
     moves = trail.where("next_product IS NOT NULL")
     return nodes, moves.selectExpr("product_id AS source", "next_product AS target", "moves AS weight")
@@ -28,8 +29,8 @@ def click_rank(actions: DataFrame) -> DataFrame:
 def communities(actions: DataFrame) -> DataFrame:
     """Groups of products that shoppers move among, each named after its smallest product id."""
     _, edges = product_graph(actions)
-    labels = checkpoint(find_communities(edges))
+    labels = materialize(find_communities(edges))
     groups = labels.groupBy("label").agg(F.min("node").alias("community_id"), F.count("*").alias("community_size"))
     degrees = both_ways(edges).groupBy(F.expr("source AS node")).agg(F.sum("weight").alias("degree"))
-    described = degrees.join(labels, "node").join(groups, "label")
+    described = lookup_join(degrees.join(labels, "node"), materialize(groups), ["label"])
     return described.selectExpr("node AS product_id", "degree", "community_id", "community_size")

@@ -8,8 +8,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.mining.baskets import support_setting
 from shoptrail.operators.ordered import with_running_sum
+from shoptrail.operators.skew import lookup_join
 from shoptrail.plans.trails import PAGE_ORDER, session_steps
-from shoptrail.workspace import checkpoint
+from shoptrail.workspace import materialize
 
 # The skeleton of a long session preserves patterns up to this length.
 MAX_LENGTH = 4
@@ -47,17 +48,19 @@ def frequent_page_sequences(
     actions: DataFrame, min_count: int = 5, min_share: Fraction = Fraction(1, 20), long_session: int = LONG_SESSION
 ) -> DataFrame:
     """Every sequence of two to four pages that enough sessions contain, with any detours between them."""
-    steps = checkpoint(session_steps(actions))
-    sessions = checkpoint(steps.groupBy("session_id").count())
+    steps = materialize(session_steps(actions))
+    sessions = materialize(steps.groupBy("session_id").count())
     total = sessions.count()
     needed, min_support = support_setting(total, min_count, min_share, total)
 
-    long_ones = sessions.where(F.col("count") > long_session).select("session_id")
-    common_pages = steps.groupBy("page_id").agg(F.count_distinct("session_id").alias("reach")).where(f"reach >= {needed}")
-    reduced = skeleton(checkpoint(steps.join(long_ones, "session_id").join(common_pages, "page_id", "left_semi")))
-    kept = steps.join(long_ones, "session_id", "left_anti").select(reduced.columns).unionByName(reduced)
+    long_ones = materialize(sessions.where(F.col("count") > long_session).select("session_id"))
+    reach = steps.groupBy("page_id").agg(F.count_distinct("session_id").alias("sessions"))
+    common_pages = materialize(reach.where(F.col("sessions") >= needed).select("page_id"))
+    long_steps = lookup_join(lookup_join(steps, long_ones, ["session_id"]), common_pages, ["page_id"])
+    reduced = skeleton(materialize(long_steps))
+    kept = lookup_join(steps, long_ones, ["session_id"], "left_anti").select(reduced.columns).unionByName(reduced)
     visit = F.expr(f"struct(second, page_id, int(least(repeats, {MAX_LENGTH})) AS repeats)")
-    sequences = checkpoint(
+    sequences = materialize(
         kept.groupBy("session_id")
         .agg(F.sort_array(F.collect_list(visit)).alias("visits"))
         .selectExpr("flatten(transform(visits, v -> array_repeat(array(v.page_id), v.repeats))) AS sequence")

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from shoptrail.operators.ordered import SlicedOrder, with_running_sum
 from shoptrail.operators.pairs import candidate_pairs
+from shoptrail.operators.skew import lookup_join
 from shoptrail.plans.products import product_clicks
-from shoptrail.workspace import checkpoint
+from shoptrail.workspace import materialize
 
 # Products of about equal popularity are hashed into this many bands, so that a huge set is ranked in parts.
 _BANDS = 64
@@ -22,11 +23,11 @@ def similar_sessions(actions: DataFrame, threshold: Fraction = Fraction(7, 10),
     few products, so the popular products that would pair everyone with everyone are hardly ever used.
     """
     part, whole = threshold.as_integer_ratio()
-    clicked = checkpoint(product_clicks(actions).where("session_id IS NOT NULL").select("session_id", "product_id").distinct())
+    clicked = materialize(product_clicks(actions).where("session_id IS NOT NULL").select("session_id", "product_id").distinct())
     band = F.expr(f"floor(2 * log2(count(*))) * {_BANDS} + pmod(xxhash64(product_id), {_BANDS}) AS band")
-    banded = clicked.join(clicked.groupBy("product_id").agg(band), "product_id")
+    banded = lookup_join(clicked, materialize(clicked.groupBy("product_id").agg(band)), ["product_id"])
     rarest_first = SlicedOrder(["session_id"], "band", ["product_id"])
-    prefixes = checkpoint(
+    prefixes = materialize(
         with_running_sum(banded, rarest_first, "place", F.lit(1), total="size")
         .withColumn("rest", F.expr("size - place + 1"))
         .where(f"size >= {min_products} AND rest * {whole} >= size * {part}")

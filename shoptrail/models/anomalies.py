@@ -4,8 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.ordered import with_neighbours
+from shoptrail.operators.skew import lookup_join
 from shoptrail.plans.trails import PAGE_ORDER, session_steps
-from shoptrail.workspace import checkpoint
+from shoptrail.workspace import materialize
 
 # Sessions with at least this score are flagged.
 SUSPECT_SCORE = 5.0
@@ -38,7 +39,7 @@ def session_traits(actions: DataFrame) -> DataFrame:
     """
     wanted = {"next_page": ("page_id", 1), "next_second": ("second", 1)}
     move = ["page_id", "next_page"]
-    moves = checkpoint(
+    moves = materialize(
         with_neighbours(session_steps(actions), PAGE_ORDER, wanted)
         .withColumn("gap", F.expr("coalesce(next_second - second, 0)"))
         .groupBy("session_id", *move)
@@ -54,7 +55,7 @@ def session_traits(actions: DataFrame) -> DataFrame:
     surprises = moves.where("moves > 0").groupBy(*move).count().select(*move, (-F.ln(chance)).alias("surprise"))
     mean_log = "try_divide(sum(logs), sum(actions) - 1)"
     return (
-        moves.join(surprises, move, "left")
+        lookup_join(moves, materialize(surprises), move, "left")
         .groupBy("session_id")
         .agg(
             F.expr("sum(actions) AS action_count"),
@@ -72,7 +73,7 @@ def score_sessions(traits: DataFrame) -> DataFrame:
     The score is the length of the vector of a session's deviations towards automation, each in robust standard
     deviations from the median session. Medians and quartiles are not moved by the crawlers themselves.
     """
-    traits = checkpoint(traits)
+    traits = materialize(traits)
     quartiles = (f"percentile_approx({trait}, array(0.25, 0.5, 0.75))" for trait, _ in _SIGNS.values())
     typical = traits.where("action_count > 2").selectExpr(*quartiles).first()
     evidence = []

@@ -8,7 +8,7 @@ from shoptrail.mining.product_graph import product_graph
 from shoptrail.operators.graphs import both_ways, sender
 from shoptrail.operators.ordered import SlicedOrder, with_neighbours
 from shoptrail.operators.ranking import top_k
-from shoptrail.workspace import checkpoint
+from shoptrail.workspace import materialize
 
 DIMENSIONS = 32
 
@@ -27,14 +27,14 @@ def learn_vectors(actions: DataFrame, min_clicks: int = 20, steps: int = 3) -> D
     """
     nodes, edges = product_graph(actions)
     loops = nodes.selectExpr("node AS source", "node AS target", "1L AS weight")
-    links = checkpoint(both_ways(edges).groupBy("source", "target").agg(*sums("weight")).unionByName(loops))
+    links = materialize(both_ways(edges).groupBy("source", "target").agg(*sums("weight")).unionByName(loops))
     axes = [f"x{axis}" for axis in range(DIMENSIONS)]
     vectors = nodes.selectExpr("node", *(f"xxhash64(node, '{axis}') / pow(2, 63) AS {axis}" for axis in axes))
     means = [F.expr(f"sum({axis} * weight) / sum(weight) AS {axis}") for axis in axes]
     with sender(links) as send:
         for _ in range(steps):
             vectors = send(vectors).groupBy(F.expr("target AS node")).agg(*means)
-        return checkpoint(
+        return materialize(
             vectors.join(nodes.where(F.col("clicks") >= min_clicks), "node", "left_semi")
             .selectExpr("node", f"array({', '.join(axes)}) AS raw", f"sqrt({' + '.join(f'{x} * {x}' for x in axes)}) AS norm")
             .selectExpr("node AS product_id", "transform(raw, x -> x / norm) AS vector")

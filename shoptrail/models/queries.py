@@ -9,7 +9,7 @@ from shoptrail.models import anomalies, click_fraud, forecast, next_page, produc
 from shoptrail.params import Period
 from shoptrail.plans.ingest import load_actions, load_ad_clicks
 from shoptrail.sources.tables import read_table
-from shoptrail.workspace import checkpoint, run_folder
+from shoptrail.workspace import materialize, run_folder
 
 # Models of the action log learn from what came before this day and are applied to the rest.
 TRAINING_END = "2024-01-22"
@@ -21,7 +21,7 @@ HELD_OUT_ENDINGS = ("0", "1", "2")
 def session_order_model(spark: SparkSession, folder: str, training_end: str = TRAINING_END) -> DataFrame:
     """Score each later session, from its first minute, by its chance of going on to order."""
     users, path = read_table(spark, folder, "user_info"), run_folder(spark, "session-order-model")
-    openings = checkpoint(session_orders.session_openings(load_actions(spark, folder), users))
+    openings = materialize(session_orders.session_openings(load_actions(spark, folder), users))
     is_later = F.col("start") >= Period(training_end).first_second
     session_orders.train(openings.where(~is_later), path)
     return session_orders.score(openings.where(is_later), path)
@@ -29,7 +29,7 @@ def session_order_model(spark: SparkSession, folder: str, training_end: str = TR
 
 def next_page_model(spark: SparkSession, folder: str, training_end: str = TRAINING_END) -> DataFrame:
     """Predict the next page of later sessions from their last two, and count the hits."""
-    cases = checkpoint(next_page.page_cases(load_actions(spark, folder), Period(training_end).first_second))
+    cases = materialize(next_page.page_cases(load_actions(spark, folder), Period(training_end).first_second))
     path = run_folder(spark, "next-page-model")
     next_page.train(cases.where("is_earlier"), path)
     return next_page.evaluate(cases.where("NOT is_earlier"), path)
@@ -65,7 +65,7 @@ def session_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
 def click_fraud_model(spark: SparkSession, folder: str) -> DataFrame:
     """Score held-out ad users by how much they click like users who are already banned."""
     blacklist, path = read_table(spark, folder, "ad_blacklist"), run_folder(spark, "click-fraud-model")
-    behaviour = checkpoint(click_fraud.user_behaviour(load_ad_clicks(spark, folder), blacklist))
+    behaviour = materialize(click_fraud.user_behaviour(load_ad_clicks(spark, folder), blacklist))
     is_held_out = F.substring("user_id", -1, 1).isin(*HELD_OUT_ENDINGS)
     click_fraud.train(behaviour.where(~is_held_out), path)
     return click_fraud.score(behaviour.where(is_held_out), path)

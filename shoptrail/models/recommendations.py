@@ -11,8 +11,9 @@ from shoptrail.functions.actions import NO_ID
 from shoptrail.functions.columns import most_frequent
 from shoptrail.operators.ordered import SlicedOrder, with_running_sum
 from shoptrail.operators.ranking import top_k
+from shoptrail.operators.skew import lookup_join
 from shoptrail.plans.products import product_clicks
-from shoptrail.workspace import checkpoint
+from shoptrail.workspace import materialize
 
 # Everyone's taste weighs as much as this many products of the user's own.
 _PRIOR_PRODUCTS = 30
@@ -28,18 +29,19 @@ _SEEN = "user_id bigint, product_id bigint, category string"
 def train(actions: DataFrame, path: str) -> None:
     """Save the popularity charts, and what each user has seen, under the new folder ``path``."""
     category = F.expr(f"string(coalesce(click_category_id, {NO_ID})) AS category")
-    clicks = checkpoint(product_clicks(actions).select("user_id", "product_id", category).distinct())
-    products = checkpoint(
+    clicks = materialize(product_clicks(actions).select("user_id", "product_id", category).distinct())
+    products = materialize(
         clicks.groupBy("product_id", "category")
         .count()
         .groupBy("product_id")
         .agg(most_frequent("category", "count").alias("category"), F.sum("count").alias("fans"))
     )
-    seen = clicks.select("user_id", "product_id").distinct().join(products.drop("fans"), "product_id")
+    seen = lookup_join(clicks.select("user_id", "product_id").distinct(), products.drop("fans"), ["product_id"])
     seen.write.parquet(f"{path}/seen")
 
+    category_fans = materialize(products.groupBy("category").agg(F.sum("fans").alias("category_fans")))
     listed = (
-        products.join(products.groupBy("category").agg(F.sum("fans").alias("category_fans")), "category")
+        lookup_join(products, category_fans, ["category"])
         .withColumn("chart", F.explode(F.array("category", F.lit(_OVERALL))))
         .withColumn("band", F.expr(f"pmod(xxhash64(product_id), {_BANDS}) - fans * {_BANDS}"))
     )
@@ -63,9 +65,9 @@ def recommend(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
     )
     own_taste = f"if(chart = '{_OVERALL}', 0, seen) / category_fans"
     score = f"fans * ({own_taste} + {_PRIOR_PRODUCTS} / all_fans) / (seen_in_all + {_PRIOR_PRODUCTS})"
+    places = interests.withColumn("place", F.expr(f"explode(sequence(1L, seen + {k}))"))
     candidates = (
-        interests.withColumn("place", F.expr(f"explode(sequence(1L, seen + {k}))"))
-        .join(charts, ["chart", "place"])
+        lookup_join(places, charts, ["chart", "place"])
         .groupBy("user_id", "product_id")
         .agg(F.expr(f"max({score}) AS score"))
         .join(seen, ["user_id", "product_id"], "left_anti")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import CLICK, is_kind
-from shoptrail.workspace import checkpoint
+from shoptrail.workspace import materialize
 
 # K-means runs on this many leading categories. Means and distances always cover all of them.
 _MAX_DIMENSIONS = 1024
@@ -30,7 +30,7 @@ def _entries(users: DataFrame) -> DataFrame:
 
 def assign_segments(users: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
     """Add the ``segment`` that k-means puts each row of :func:`category_shares` in."""
-    users = checkpoint(users)
+    users = materialize(users)
     weights = _entries(users).groupBy("category_id").count()
     leading = weights.orderBy(F.desc("count"), "category_id").limit(_MAX_DIMENSIONS).collect()
     if not leading:
@@ -38,7 +38,7 @@ def assign_segments(users: DataFrame, segments: int = 8, seed: int = 1) -> DataF
     coordinates = ", ".join(f"coalesce(try_element_at(shares, {row.category_id}L), 0D)" for row in leading)
     points = users.withColumn("features", array_to_vector(F.expr(f"array({coordinates})")))
     model = KMeans(k=segments, seed=seed, maxIter=30, tol=1e-3, predictionCol="segment").fit(points)
-    return checkpoint(model.transform(points).drop("features"))
+    return materialize(model.transform(points).drop("features"))
 
 
 def segment_means(assigned: DataFrame) -> DataFrame:

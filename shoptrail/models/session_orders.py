@@ -11,7 +11,7 @@ from shoptrail.params import PURCHASE_PATH
 from shoptrail.plans.dimensions import with_demographics
 from shoptrail.plans.ingest import in_sessions
 from shoptrail.plans.trails import PAGE_ORDER, hour_number
-from shoptrail.workspace import checkpoint
+from shoptrail.workspace import materialize
 
 _KINDS = (CLICK, SEARCH, ORDER, PAY)
 
@@ -56,7 +56,7 @@ def train(openings: DataFrame, path: str) -> None:
     records.write.parquet(f"{path}/user_records")
     examples = openings.join(_user_records(openings, path), "user_id")
     examples = examples.selectExpr("*", "sessions - 1 AS other_sessions", "orders - label AS other_orders")
-    Classifier(FEATURES, f"{path}/classifier").train(checkpoint(examples))
+    Classifier(FEATURES, f"{path}/classifier").train(materialize(examples))
 
 
 def _user_records(openings: DataFrame, path: str) -> DataFrame:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import sums
 from shoptrail.operators.graphs import both_ways, compose, connected_components, relabel, sender
-from shoptrail.workspace import checkpoint
+from shoptrail.workspace import materialize
 
 # If all nodes moved at once, neighbours would keep swapping places.
 _MOVING_PERCENT = 75
@@ -20,7 +20,7 @@ def _move_nodes(graph: DataFrame, total_weight: int, sweeps: int, level: int) ->
     loops = degrees.selectExpr("node AS source", "node AS target", "0L AS weight", "degree")
     links = graph.where("source != target").join(degrees.withColumnRenamed("node", "target"), "target")
     members = degrees.selectExpr("node", "node AS label", "degree AS volume")
-    with sender(checkpoint(links.unionByName(loops))) as send:
+    with sender(materialize(links.unionByName(loops))) as send:
         for sweep in range(sweeps):
             choices = (
                 send(members)
@@ -30,7 +30,7 @@ def _move_nodes(graph: DataFrame, total_weight: int, sweeps: int, level: int) ->
             )
             gain = f"weight - degree / {total_weight} * (volume - if(is_own, degree, 0))"
             best = F.expr(f"max_by(label, struct({gain}, is_own, label)) AS label")
-            labels = checkpoint(choices.groupBy("node", "degree").agg(best))
+            labels = materialize(choices.groupBy("node", "degree").agg(best))
             volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
             members = labels.drop("degree").join(volumes, "label")
     return labels.drop("degree")
@@ -52,7 +52,7 @@ def find_communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
     than ``min_gain``. Parallel moves can leave a community in pieces, so each is finally split into its
     connected parts.
     """
-    graph = original = checkpoint(both_ways(edges).groupBy("source", "target").agg(*sums("weight")))
+    graph = original = materialize(both_ways(edges).groupBy("source", "target").agg(*sums("weight")))
     total_weight = graph.agg(F.sum("weight")).first()[0]
     if not total_weight:
         return graph.selectExpr("source AS node", "source AS label")
@@ -60,14 +60,14 @@ def find_communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
     levels, modularity, gain = [], -1.0, min_gain
     while gain >= min_gain:
         labels = _move_nodes(graph, total_weight, _LATER_LEVEL_SWEEPS if levels else _FIRST_LEVEL_SWEEPS, len(levels))
-        graph = checkpoint(relabel(graph, labels).groupBy("source", "target").agg(*sums("weight")))
+        graph = materialize(relabel(graph, labels).groupBy("source", "target").agg(*sums("weight")))
         gain = _modularity(graph, total_weight) - modularity
         if gain > 0:
             levels.append(labels)
             modularity += gain
 
-    labels = checkpoint(compose(levels))
+    labels = materialize(compose(levels))
     once = original.where("source < target").selectExpr("source", "target", "source AS one", "target AS other")
     inside = relabel(once, labels).where("source = target").selectExpr("one AS source", "other AS target")
     everyone = labels.selectExpr("node AS source", "node AS target")
-    return connected_components(checkpoint(inside.unionByName(everyone)))
+    return connected_components(materialize(inside.unionByName(everyone)))

@@ -1,6 +1,6 @@
 """Iterative graph algorithms on a DataFrame of edges ``source``, ``target``.
 
-Each cuts its lineage with reliable checkpoints, so a lost executor costs a few steps at most.
+Each writes its state to the shared folder every few steps, so a lost executor costs little.
 """
 
 import math
@@ -11,10 +11,8 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.workspace import cached, checkpoint
-
-# A node with more outgoing edges than this has them split over several tasks.
-EDGES_PER_SHARD = 200_000
+from shoptrail.operators.skew import Salt, lookup_join
+from shoptrail.workspace import cached, materialize
 
 _STEPS_PER_CHECKPOINT = 5
 
@@ -26,34 +24,27 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def sender(edges: DataFrame, edges_per_shard: int = EDGES_PER_SHARD) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def sender(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that joins a table with one row per ``node`` to those nodes' outgoing edges.
 
-    The edges are partitioned and cached once, so a step of an iteration only moves the nodes' values.
+    The edges are partitioned and cached once, those of a hub over several tasks, so a step of an iteration only
+    moves the nodes' values.
     """
-    degrees = edges.groupBy("source").agg(F.ceil(F.count("*") / edges_per_shard).alias("shards"))
-    hubs = checkpoint(degrees.where("shards > 1"))
-    has_hubs = not hubs.isEmpty()
-    keys = ["source", "shard"] if has_hubs else ["source"]
-
-    def sharded(rows: DataFrame, shard: str) -> DataFrame:
-        if not has_hubs:
-            return rows
-        return rows.join(hubs, "source", "left").fillna({"shards": 1}).withColumn("shard", F.expr(shard)).drop("shards")
+    salt = Salt(edges, ["source"])
 
     def send(nodes: DataFrame) -> DataFrame:
-        values = sharded(nodes.withColumnRenamed("node", "source"), "explode(sequence(0L, shards - 1))")
-        return laid_out.join(values.hint("shuffle_hash"), keys)
+        values = salt.replicate(nodes.withColumnRenamed("node", "source"))
+        return laid_out.join(values.hint("shuffle_hash"), salt.keys)
 
-    with cached(sharded(edges, "pmod(xxhash64(target), shards)").repartition(*keys)) as laid_out:
+    with cached(salt.scatter(edges).repartition(*salt.keys)) as laid_out:
         yield send
 
 
 def relabel(edges: DataFrame, labels: DataFrame) -> DataFrame:
-    """Replace both ends of each edge by the ``label`` of their ``node``."""
+    """Replace both ends of each edge by their ``label`` in the stored table ``labels``."""
     for end in ("source", "target"):
         named = labels.selectExpr(f"node AS {end}", "label")
-        edges = edges.join(named, end).drop(end).withColumnRenamed("label", end)
+        edges = lookup_join(edges, named, [end]).drop(end).withColumnRenamed("label", end)
     return edges
 
 
@@ -79,19 +70,13 @@ def connected_components(edges: DataFrame) -> DataFrame:
             f"min(least(struct(xxhash64({step}, source) AS draw, source AS node),"
             f"          struct(xxhash64({step}, target) AS draw, target AS node))).node"
         )
-        levels.append(checkpoint(remaining.groupBy(F.col("source").alias("node")).agg(lowest.alias("label"))))
-        remaining = checkpoint(relabel(remaining, levels[-1]).where("source != target").distinct())
+        levels.append(materialize(remaining.groupBy(F.col("source").alias("node")).agg(lowest.alias("label"))))
+        remaining = materialize(relabel(remaining, levels[-1]).where("source != target").distinct())
         if remaining.isEmpty():
             return compose(levels)
 
 
-def page_rank(
-    nodes: DataFrame,
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-3,
-    edges_per_shard: int = EDGES_PER_SHARD,
-) -> DataFrame:
+def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-3) -> DataFrame:
     """The ``score`` of every ``node``, each within the relative ``tolerance``; ``edges`` have a ``weight``.
 
     Nodes without outgoing edges spread their score evenly, just as restarts do. That only scales the solution,
@@ -99,18 +84,18 @@ def page_rank(
     If a step moves no score by more than ``e * restart``, every score is within a share ``e`` of its limit,
     and within ``2 * e`` after normalising.
     """
-    outflow = edges.groupBy("source").agg(F.sum("weight").alias("outflow"))
-    shares = edges.join(outflow, "source").selectExpr("source", "target", "weight / outflow AS share")
+    outflow = materialize(edges.groupBy("source").agg(F.sum("weight").alias("outflow")))
+    shares = lookup_join(edges, outflow, ["source"]).selectExpr("source", "target", "weight / outflow AS share")
     # A loop without a share keeps each node in the table, and brings it its own previous score.
     loops = nodes.selectExpr("node AS source", "node AS target").join(outflow, "source", "left")
     loops = loops.selectExpr("source", "target", "0D AS share", "outflow IS NULL AS dead_end")
-    links = checkpoint(shares.unionByName(loops, allowMissingColumns=True))
+    links = materialize(shares.unionByName(loops, allowMissingColumns=True))
 
     scores = nodes.selectExpr("node", "1D AS score")
     node_count, restart, residual = nodes.count(), 1 - damping, math.inf
     if not node_count:
         return scores
-    with sender(links, edges_per_shard) as send:
+    with sender(links) as send:
         while residual > tolerance / 2:
             for _ in range(_STEPS_PER_CHECKPOINT):
                 scores = (
@@ -122,7 +107,7 @@ def page_rank(
                         F.expr("bool_or(dead_end) AS dead_end"),
                     )
                 )
-            scores = checkpoint(scores)
+            scores = materialize(scores)
             change, total, stranded = scores.selectExpr(
                 "max(abs(score - previous))", "sum(score)", "sum(if(dead_end, score, 0))"
             ).first()

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.graphs import sender
-from shoptrail.workspace import checkpoint
+from shoptrail.workspace import materialize
 
 # Up to this many states the transition matrix takes at most 8 MB, and is solved directly.
 DENSE_STATE_LIMIT = 1000
@@ -46,7 +46,7 @@ def _solve_by_iteration(states: DataFrame, moves: DataFrame, tolerance: float) -
                         F.expr("sum(chance * undecided) AS undecided"),
                     )
                 )
-            walks = checkpoint(walks)
+            walks = materialize(walks)
             now_hopeful, imprecise = (
                 walks.where("probability > 0")
                 .selectExpr("count(*)", f"count_if(undecided > probability * {tolerance}D)")

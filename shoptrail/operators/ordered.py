@@ -87,7 +87,8 @@ def with_group_value(
 
 def fill_forward(rows: DataFrame, by: SlicedOrder, column: str) -> DataFrame:
     """Replace each null of ``column`` by the group's latest earlier value: the core of an as-of join."""
-    latest = F.max_by(column, F.when(F.col(column).isNotNull(), F.struct(*by.order)))
+    # Picking the whole row keeps both readers of ``rows`` on the same columns, so Spark computes it only once.
+    latest = F.max_by(F.struct(*rows.columns), F.when(F.col(column).isNotNull(), F.struct(*by.order)))[column]
     carried = F.last("_partial", ignorenulls=True).over(by.earlier_slices())
     rows = _with_slice_values(rows, by, latest, {"_before": carried})
     inside = F.last(column, ignorenulls=True).over(by.within_slice().rowsBetween(Window.unboundedPreceding, 0))

@@ -1,6 +1,6 @@
 """Exact counts of the groups that two items share, without pairing everyone in a crowd.
 
-``members`` has one distinct row per ``group`` and ``item``. It is read several times, so callers checkpoint it.
+``members`` has one distinct row per ``group`` and ``item``. It is read several times, so callers store it.
 Two further columns are optional:
 
 * ``weight``: how many identical groups this one stands for;
@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.operators.ranking import top_k
-from shoptrail.workspace import checkpoint
+from shoptrail.operators.skew import lookup_join
+from shoptrail.workspace import materialize
 
 # A group with more members than this is a crowd.
 CROWD_SIZE = 32
@@ -34,7 +35,7 @@ def _span(first: Column, last: Column) -> Column:
 def crowd_members(members: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame:
     """The rows of ``members`` that lie in a crowd, with its size as ``crowd``."""
     crowds = members.groupBy("group").agg(F.count("*").alias("crowd")).where(F.col("crowd") > crowd_size)
-    return members.join(crowds, "group")
+    return lookup_join(members, materialize(crowds), ["group"])
 
 
 def candidate_pairs(members: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
@@ -47,7 +48,7 @@ def candidate_pairs(members: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame
     members = _with_defaults(members)
     passive, tile = F.col("passive"), F.col("tile")
     active_tiles, passive_tiles = F.col("active_tiles"), F.col("passive_tiles")
-    split_groups = (
+    split_groups = materialize(
         members.groupBy("group")
         .agg(
             F.count("*").alias("size"),
@@ -61,7 +62,7 @@ def candidate_pairs(members: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame
         F.pmod(spread, active_tiles)
     )
     tiles = (
-        members.join(split_groups, "group", "left")
+        lookup_join(members, split_groups, ["group"], "left")
         .fillna({"active_tiles": 1, "passive_tiles": 0})
         .groupBy("group", "weight", active_tiles, passive_tiles, own_tile.alias("tile"))
         .agg(F.collect_list("item").alias("items"))
@@ -72,6 +73,8 @@ def candidate_pairs(members: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame
         .select("weight", "item_a", F.explode("items").alias("item_b"))
         .where(F.col("item_a") < F.col("item_b"))
     )
+    if split_groups.isEmpty():
+        return inside
     later_tiles = _span(tile + 1, active_tiles + passive_tiles - 1)
     earlier_tiles = _span(F.lit(0), F.least(tile, active_tiles) - 1)
     low = active.select("group", "weight", "items", tile.alias("low"), F.explode(later_tiles).alias("high"))
@@ -103,15 +106,14 @@ def count_shared(
     if min_shared <= 1:
         return count(members)
     in_crowds = crowd_members(members.where(F.col("weight") == 1), crowd_size)
-    sat_out = checkpoint(top_k(in_crowds, ["item"], [F.desc("crowd"), "group"], min_shared - 1).select(*_MEMBERSHIP))
+    sat_out = materialize(top_k(in_crowds, ["item"], [F.desc("crowd"), "group"], min_shared - 1).select(*_MEMBERSHIP))
     if sat_out.isEmpty():
         return count(members).where(F.col("shared") >= min_shared)
 
-    met = checkpoint(count(members.join(sat_out, _MEMBERSHIP, "left_anti")))
+    met = materialize(count(members.join(sat_out, _MEMBERSHIP, "left_anti")))
     sides = F.array(*(F.struct(F.col(a).alias("item"), F.col(b).alias("partner")) for a, b in (PAIR, PAIR[::-1])))
     missed = (
-        met.select(*PAIR, F.inline(sides))
-        .join(sat_out, "item")
+        lookup_join(met.select(*PAIR, F.inline(sides)), sat_out, ["item"])
         .select(*PAIR, "group", F.col("partner").alias("item"))
         .join(members, _MEMBERSHIP, "left_semi")
         .groupBy(*PAIR)
@@ -126,6 +128,7 @@ def count_shared(
 
 def with_item_totals(pairs: DataFrame, totals: DataFrame) -> DataFrame:
     """Add ``total_a`` and ``total_b`` from ``totals``, which has one ``total`` per ``item``."""
+    totals = materialize(totals.select("item", "total"))
     for side in "ab":
-        pairs = pairs.join(totals.select("item", "total").toDF(f"item_{side}", f"total_{side}"), f"item_{side}")
+        pairs = lookup_join(pairs, totals.toDF(f"item_{side}", f"total_{side}"), [f"item_{side}"])
     return pairs

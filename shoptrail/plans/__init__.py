@@ -1,4 +1,4 @@
-"""The batch analyses: lazy functions from DataFrames to a DataFrame, shared by batch and streaming jobs.
+"""The batch analyses: functions from DataFrames to a DataFrame, shared by batch and streaming jobs.
 
 ``actions`` always means the typed log of :func:`shoptrail.plans.ingest.normalize_actions`, and ``clicks`` the
 typed ad clicks of :func:`shoptrail.plans.ingest.parse_ad_clicks`. :mod:`shoptrail.plans.queries` runs each

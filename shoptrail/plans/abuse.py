@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from shoptrail.functions.columns import sum_where
 from shoptrail.functions.times import DAY, MINUTE, slot_number
 from shoptrail.operators.ordered import SlicedOrder, with_running_sum
+from shoptrail.operators.skew import lookup_join
 from shoptrail.plans.ads import USER_AD, click_counts
+from shoptrail.workspace import materialize
 
 # Clicks by one user on one ad in one day.
 BAN_THRESHOLD = 100
@@ -66,7 +68,7 @@ def rolling_offenders(clicks: DataFrame, threshold: int = BAN_THRESHOLD) -> Data
     """
     pair = ["user_id", "ad_id"]
     two_days = Window.partitionBy(*pair).orderBy(F.unix_date("click_date")).rangeBetween(-1, 0)
-    suspects = (
+    suspects = materialize(
         click_counts(clicks, USER_AD)
         .withColumn("in_two_days", F.sum("click_count").over(two_days))
         .groupBy(*pair)
@@ -78,7 +80,7 @@ def rolling_offenders(clicks: DataFrame, threshold: int = BAN_THRESHOLD) -> Data
         return F.struct((F.col("event_ms") + delay_ms).alias("at_ms"), F.lit(amount).alias("change"))
 
     changes = (
-        clicks.join(suspects, pair)
+        lookup_join(clicks.select(*pair, "event_ms"), suspects, pair)
         .select(*pair, "peak_day", F.inline(F.array(change(0, 1), change(DAY * 1000, -1))))
         .groupBy(*pair, "peak_day", "at_ms")
         .agg(F.sum("change").alias("change"))

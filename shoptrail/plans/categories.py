@@ -45,7 +45,7 @@ def session_clicks(actions: DataFrame, top: DataFrame) -> DataFrame:
     return (
         _category_clicks(actions)
         .where(F.col("session_id").isNotNull())
-        .join(top, "category_id", "left_semi")
+        .join(F.broadcast(top), "category_id", "left_semi")
         .groupBy("category_id", "session_id")
         .agg(F.count("*").alias("click_count"))
     )

@@ -4,17 +4,20 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import CLICK, SEARCH, is_kind, search_term
-from shoptrail.functions.columns import evaluated_once, most_frequent
+from shoptrail.functions.columns import evaluated_once, most_frequent, or_zero
 from shoptrail.operators.ordered import fill_forward
 from shoptrail.operators.ranking import top_k
 from shoptrail.plans.ingest import in_sessions, timed
 from shoptrail.plans.trails import hour_number, session_order
 
 
+def _with_keyword(actions: DataFrame) -> DataFrame:
+    """Add the normalised ``keyword`` of each search."""
+    return actions.withColumn("keyword", evaluated_once(F.when(is_kind(SEARCH), search_term("search_keyword"))))
+
+
 def _searches(actions: DataFrame) -> DataFrame:
-    """The searches that are not blank, with their normalised ``keyword``."""
-    searches = actions.where(is_kind(SEARCH)).withColumn("keyword", evaluated_once(search_term("search_keyword")))
-    return searches.where("keyword != ''")
+    return _with_keyword(actions.where(is_kind(SEARCH))).where("keyword != ''")
 
 
 def top_keywords(actions: DataFrame, n: int = 10) -> DataFrame:
@@ -34,16 +37,19 @@ def click_through(actions: DataFrame) -> DataFrame:
     the smallest keyword.
     """
     searches = in_sessions(_searches(actions))
+    is_click = is_kind(CLICK)
     # A search takes effect in the next second, where it sorts before the clicks.
-    marks = searches.groupBy("session_id", (F.col("second") + 1).alias("second")).agg(
-        F.lit(False).alias("is_click"), F.lit(0).alias("category"), F.min("keyword").alias("keyword")
-    )
-    clicks = (
-        in_sessions(actions.where(is_kind(CLICK)))
-        .groupBy("session_id", "second", F.col("click_category_id").alias("category"))
-        .agg(F.lit(True).alias("is_click"), F.count("*").alias("clicks"))
+    events = (
+        in_sessions(_with_keyword(actions).where(is_click | (F.col("keyword") != "")))
+        .groupBy(
+            "session_id",
+            (F.col("second") + (~is_click).cast("int")).alias("second"),
+            is_click.alias("is_click"),
+            or_zero("click_category_id").alias("category"),
+        )
+        .agg(F.min("keyword").alias("keyword"), F.count("*").alias("clicks"))
+        .withColumn("hour", hour_number())
     )
-    events = marks.unionByName(clicks, allowMissingColumns=True).withColumn("hour", hour_number())
     credited = (
         fill_forward(events, session_order("is_click", "category"), "keyword")
         .where(F.col("is_click") & F.col("keyword").isNotNull())

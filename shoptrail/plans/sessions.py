@@ -8,6 +8,7 @@ from shoptrail.functions.times import HOUR, MINUTE, slot_number
 from shoptrail.operators.intervals import with_run_number
 from shoptrail.plans.ingest import in_sessions, timed
 from shoptrail.plans.trails import hour_number
+from shoptrail.workspace import materialize
 
 
 def summarize(actions: DataFrame) -> DataFrame:
@@ -45,24 +46,21 @@ def visits_by_inactivity(actions: DataFrame, idle_seconds: int = 30 * MINUTE) ->
     """Each user's visits, whatever their session ids say: a pause longer than ``idle_seconds`` ends one."""
     slot = ["user_id", "slot"]
     span = [F.min("first").alias("first"), F.max("last").alias("last")]
-    pieces = (
+    pieces = materialize(
         timed(actions)
         .groupBy("user_id", slot_number("second", idle_seconds).alias("slot"), "session_id")
         .agg(F.min("second").alias("first"), F.max("second").alias("last"), F.count("*").alias("rows"))
     )
-    slots = pieces.groupBy(*slot).agg(*span, F.sum("rows").alias("rows"))
-    visit = Window.partitionBy("user_id", "run")
-    numbered = with_run_number(slots, ["user_id"], "first", "last", idle_seconds).select(
-        *slot,
-        F.col("run").alias("visit_no"),
-        F.timestamp_seconds(F.min("first").over(visit)).alias("start_time"),
-        F.timestamp_seconds(F.max("last").over(visit)).alias("end_time"),
-        F.sum("rows").over(visit).alias("action_count"),
-    )
+    numbered = with_run_number(pieces.groupBy(*slot).agg(*span), ["user_id"], "first", "last", idle_seconds)
     return (
-        pieces.join(numbered, slot)
-        .groupBy("user_id", "visit_no", "start_time", "end_time", "action_count")
-        .agg(F.count_distinct("session_id").alias("session_count"))
+        pieces.join(numbered.select(*slot, F.col("run").alias("visit_no")), slot)
+        .groupBy("user_id", "visit_no")
+        .agg(
+            F.timestamp_seconds(F.min("first")).alias("start_time"),
+            F.timestamp_seconds(F.max("last")).alias("end_time"),
+            F.sum("rows").alias("action_count"),
+            F.count_distinct("session_id").alias("session_count"),
+        )
     )
 
 

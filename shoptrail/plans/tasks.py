@@ -10,7 +10,7 @@ from shoptrail.operators.ranking import top_k
 from shoptrail.plans.categories import COUNTS, category_counts, popularity_order
 from shoptrail.plans.pages import HOP, conversion_columns, hop_totals
 from shoptrail.plans.trails import page_hops, session_steps
-from shoptrail.workspace import checkpoint
+from shoptrail.workspace import materialize
 
 
 def parse_tasks(tasks: DataFrame) -> DataFrame:
@@ -61,7 +61,7 @@ def _in_pieces(actions: DataFrame, tasks: DataFrame) -> DataFrame:
 def top_categories(actions: DataFrame, tasks: DataFrame, n: int = 10) -> DataFrame:
     """The ``n`` most popular categories in the period of each parsed task."""
     tasks = _runnable(tasks)
-    pieces = checkpoint(category_counts(_in_pieces(actions, tasks), ["piece"]))
+    pieces = materialize(category_counts(_in_pieces(actions, tasks), ["piece"]))
     counts = (
         join_periods(pieces, tasks, "piece")
         .groupBy("task_id", "category_id")

@@ -7,7 +7,7 @@ from shoptrail.functions.actions import CLICK, ORDER, PAY, is_kind, kind_counts
 from shoptrail.functions.columns import exact_number, most_frequent, or_zero, percent
 from shoptrail.plans.dimensions import with_area
 from shoptrail.plans.ingest import timed
-from shoptrail.workspace import checkpoint
+from shoptrail.workspace import materialize
 
 
 def traffic_cube(actions: DataFrame, cities: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def traffic_cube(actions: DataFrame, cities: DataFrame) -> DataFrame:
     """
     dimensions = ["action_day", "area", "kind"]
     finest = timed(actions).groupBy("action_day", "city_id", "kind", "user_id", "session_id").count()
-    finest = checkpoint(with_area(finest, cities).drop("city_id"))
+    finest = materialize(with_area(finest, cities).drop("city_id"))
 
     def cube_by(entity: str, name: str) -> DataFrame:
         reduced = finest.groupBy(*dimensions, entity).agg(F.sum("count").alias("count"))

@@ -4,6 +4,13 @@ from pyspark.sql import SparkSession
 
 ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+# These can only be set as a session starts. They cut the fixed cost of planning, which a stream pays every batch.
+STARTUP_SETTINGS = {
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 # Applied only where the cluster or the caller has not set a value.
 SQL_DEFAULTS = {
     "spark.sql.session.timeZone": "UTC",
@@ -19,7 +26,7 @@ SQL_DEFAULTS = {
 
 def build_session(name: str = "shoptrail", settings: dict[str, str] | None = None, hive: bool = False) -> SparkSession:
     """Get or create a session. The master, the memory and the shared folder come from ``spark-submit``."""
-    builder = SparkSession.builder.appName(name).config(map=settings or {})
+    builder = SparkSession.builder.appName(name).config(map=STARTUP_SETTINGS | (settings or {}))
     spark = (builder.enableHiveSupport() if hive else builder).getOrCreate()
     chosen = spark.conf.getAll
     for key, value in SQL_DEFAULTS.items():

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import sums
-from shoptrail.workspace import cached
+from shoptrail.workspace import cached, hadoop_path
 
 # The id under which a job stores the state that it starts from.
 OPENING_BATCH = -1
@@ -49,8 +49,6 @@ class AppendTable:
     ):
         self.spark, self.location, self.schema, self.day = spark, location.rstrip("/"), schema, day
         self._partition_by = [day] if partitioned else []
-        self._path = spark._jvm.org.apache.hadoop.fs.Path
-        self._files = self._path(self.location).getFileSystem(spark._jsc.hadoopConfiguration())
         self._written: list[_Segment] = []
 
     @cached_property
@@ -64,7 +62,8 @@ class AppendTable:
     def _segments(self, before: int | None = None) -> list[_Segment]:
         """The finished segments that no fold covers, oldest first."""
         found = []
-        for marker in self._files.globStatus(self._path(f"{self.location}/segment=*/_SUCCESS")) or []:
+        files, markers = hadoop_path(self.spark, f"{self.location}/segment=*/_SUCCESS")
+        for marker in files.globStatus(markers) or []:
             name = marker.getPath().getParent().getName()
             first, last, level = map(int, name.removeprefix("segment=").split("_")[:3])
             if before is None or last < before:
@@ -128,7 +127,7 @@ class AppendTable:
         if removed is not None:
             rows = rows.unionByName(removed.select(*self.columns, F.lit(True).alias("_removed")))
         self._save(rows.withColumn("_batch", F.lit(batch_id).cast("long")), batch_id, batch_id, 0)
-        self._tidy(earlier)
+        self._fold(earlier)
 
     def write_new(self, rows: DataFrame, identity: Sequence[str], batch_id: int) -> None:
         """Store those of ``rows`` whose ``identity`` columns match no row of an earlier batch."""
@@ -144,24 +143,24 @@ class AppendTable:
         writer.parquet(path, partitionBy=self._partition_by)
         self._written.append(_Segment(first, last, level, path))
 
-    def _tidy(self, earlier: list[_Segment]) -> None:
-        """Fold ``earlier`` segments, which the stream has committed and will never replay.
-
-        The inputs of a fold stay for readers that are under way. At the next fold this object removes those
-        that it wrote itself.
-        """
+    def _fold(self, earlier: list[_Segment]) -> None:
+        """Fold one full level of the ``earlier`` segments, which the stream has committed and will never replay."""
         for level in range(TOP_LEVEL):
             peers = [segment for segment in earlier if segment.level == level]
             if len(peers) >= FOLD_WIDTH:
-                if level == 0:
-                    self._remove_own(lambda own: own.last <= earlier[-1].last and own not in earlier)
+                self._remove_folded(earlier)
                 folded = self._latest(self._scan(peers)).hint("rebalance", *self._partition_by)
                 self._save(folded, peers[0].first, peers[-1].last, level + 1)
                 return
 
-    def _remove_own(self, is_obsolete) -> None:
-        for segment in [own for own in self._written if is_obsolete(own)]:
-            self._files.delete(self._path(segment.path), True)
+    def _remove_folded(self, live: list[_Segment]) -> None:
+        """Remove the inputs of previous folds, as far as this object wrote them itself.
+
+        They have been kept until now for the sake of readers that were under way.
+        """
+        for segment in [own for own in self._written if own.last <= live[-1].last and own not in live]:
+            files, path = hadoop_path(self.spark, segment.path)
+            files.delete(path, True)
             self._written.remove(segment)
 
 

@@ -7,23 +7,27 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from functools import cache
 
+from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
 
+@cache
+def _local_folder() -> str:
+    return tempfile.mkdtemp(prefix="shoptrail-")
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may go without naming one."""
-    context = spark.sparkContext
-    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or context.getCheckpointDir()
-    if not folder:
-        if not context.master.startswith("local"):
-            raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
-        folder = tempfile.mkdtemp(prefix="shoptrail-")
-    if context.getCheckpointDir() is None:
-        context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    folder = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if folder:
+        return folder.rstrip("/")
+    if not spark.sparkContext.master.startswith("local"):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors share")
+    return _local_folder()
 
 
 def run_folder(spark: SparkSession, job: str) -> str:
@@ -31,10 +35,24 @@ def run_folder(spark: SparkSession, job: str) -> str:
     return f"{shared_folder(spark)}/shoptrail/{job}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` now and keep them in the shared folder, which cuts their lineage."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObject]:
+    """The Hadoop file system that holds ``location``, and the path in it."""
+    path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
+    return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
+
+
+def materialize(rows: DataFrame) -> DataFrame:
+    """Compute ``rows`` now into a new table in the shared folder, which lasts until the application ends.
+
+    This cuts their lineage as ``DataFrame.checkpoint`` does. But a written table also has column pruning and a
+    true size for join planning, whereas a checkpoint keeps an estimate that grows with every join of a loop.
+    """
+    spark = rows.sparkSession
+    folder = run_folder(spark, "scratch")
+    rows.write.parquet(folder, mode="errorifexists")
+    files, path = hadoop_path(spark, folder)
+    files.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder)
 
 
 @contextmanager

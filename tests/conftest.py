@@ -3,6 +3,7 @@ from pathlib import Path
 
 import pytest
 
+from shoptrail.operators import skew
 from shoptrail.session import build_session
 from tests.odd_shop import odd_tables
 from tests.support import write_tables
@@ -18,7 +19,8 @@ def spark(tmp_path_factory):
             "spark.driver.memory": "4g",
             # The tables are tiny, so compiling hot code takes longer than it saves.
             "spark.driver.extraJavaOptions": (
-                f"-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -Dderby.system.home={scratch}"
+                "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+                f"-XX:+UseTransparentHugePages -Dderby.system.home={scratch}"
             ),
             "spark.checkpoint.dir": str(scratch / "shared"),
             "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -45,3 +47,10 @@ def data_dir() -> Path:
 def odd_shop(tmp_path_factory) -> str:
     """A folder of small input tables that are full of awkward rows."""
     return write_tables(tmp_path_factory.mktemp("odd-shop"), **odd_tables())
+
+
+@pytest.fixture
+def as_if_large(monkeypatch):
+    """Make small tables take the paths meant for large ones: nothing is broadcast, and keys are soon hot."""
+    monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
+    monkeypatch.setattr(skew, "MIN_SHARD_ROWS", 5)

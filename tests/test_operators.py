@@ -15,6 +15,7 @@ from shoptrail.operators.intervals import with_run_number
 from shoptrail.operators.markov import success_probability
 from shoptrail.operators.ordered import SlicedOrder, fill_forward, with_group_value, with_neighbours, with_running_sum
 from shoptrail.operators.pairs import candidate_pairs, count_shared
+from shoptrail.operators.skew import Salt, lookup_join
 from tests.support import assert_rows, rows, table
 
 BY = SlicedOrder(["key"], "slice", ["time"])
@@ -62,6 +63,19 @@ def test_fill_forward_equals_the_plain_window(events):
     assert_rows(fill_forward(events, BY, "value"), rows(expected))
 
 
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_salted_lookup_equals_the_plain_join(spark, events, as_if_large, how):
+    names = table(spark, "key name", [(0, "cold"), (4, "hot"), (4, "hot again"), (9, "unused")])
+    assert_rows(lookup_join(events, names, ["key"], how), rows(events.join(names, "key", how)))
+
+
+def test_salt_spreads_a_hot_key_by_its_size(events, as_if_large):
+    salt = Salt(events, ["key"])
+    shards = rows(salt.scatter(events).groupBy(*salt.keys).count())
+    assert max(size for _, _, size in shards) < 15
+    assert {shard for key, shard, _ in shards if key < 2} == {0}
+
+
 def test_runs_join_spans_that_overlap_or_nearly_touch(spark):
     spans = table(spark, "key first last", [(1, 0, 50), (1, 5, 6), (1, 60, 61), (1, 72, 72), (2, 55, 55)])
     runs = with_run_number(spans, ["key"], "first", "last", max_gap=10)
@@ -96,7 +110,7 @@ def test_components_of_a_long_chain_a_star_and_a_loop(spark):
     assert groups_of(connected_components(table(spark, "source target", edges))) == expected
 
 
-def test_page_rank_with_a_sharded_hub_dead_ends_and_lone_nodes(spark):
+def test_page_rank_with_a_sharded_hub_dead_ends_and_lone_nodes(spark, as_if_large):
     rng, size = random.Random(3), 30
     weights = {(0, target): 1 for target in range(1, 25)}
     weights |= {(source, target): rng.randint(1, 5) for source in range(1, 18) for target in rng.sample(range(27), 4)}
@@ -107,7 +121,7 @@ def test_page_rank_with_a_sharded_hub_dead_ends_and_lone_nodes(spark):
     moves /= moves.sum(axis=1, keepdims=True)
     exact = np.linalg.solve(np.eye(size) - 0.85 * moves.T, np.full(size, 0.15 / size))
     edges = table(spark, "source target weight", [(*edge, weight) for edge, weight in weights.items()])
-    found = page_rank(spark.range(size).toDF("node"), edges, edges_per_shard=5)
+    found = page_rank(spark.range(size).toDF("node"), edges)
     assert dict(rows(found)) == pytest.approx(dict(enumerate(exact)), rel=1e-3)
 
 
