@@ -6,11 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.catalog import QUERIES
 from shoptrail.cli.options import add_command, input_table, result_options, result_store, source_options, target_options
-from shoptrail.jobs import ad_counters, category_daily, loading
+from shoptrail.jobs import ad_counters, category_daily, loading, visitor_sketches
 from shoptrail.jobs.reports import REPORTS, ReportRun, run_reports
 from shoptrail.jobs.task_reports import TASK_REPORTS, answer_tasks
 from shoptrail.params import PURCHASE_PATH, Period, ReportParams, parse_page_path
-from shoptrail.plans.ingest import parse_ad_clicks, select_period
+from shoptrail.plans.ingest import normalize_actions, parse_ad_clicks, select_period
 from shoptrail.sinks.key_value import TableSink, redis_sink
 from shoptrail.sinks.warehouse import Warehouse
 
@@ -68,6 +68,12 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
     return category_daily.read_daily_counts(warehouse)
 
 
+def _visitors(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store visitor sketches for the log's days, and estimate each page's weekly visitors."""
+    actions = normalize_actions(input_table(spark, args, "user_visit_action"))
+    return visitor_sketches.weekly_visitors(visitor_sketches.store_sketches(actions, Warehouse(spark, args.target)))
+
+
 def _rejects(spark: SparkSession, args: Namespace) -> DataFrame:
     """Quarantine the ad records that can't be parsed."""
     return loading.store_ad_rejects(input_table(spark, args, "ad_click_log"), Warehouse(spark, args.target))
@@ -101,8 +107,11 @@ def add_commands(commands) -> None:
 
     load = add_command(commands, "load", _load, target_options)
     load.add_argument("--input", required=True, metavar="FOLDER", help="the folder of <table>.parquet inputs")
-    for name, run in (("normalize", _normalize), ("audit", _audit), ("rejects", _rejects), ("backfill", _backfill)):
-        add_command(commands, name, run, source_options, target_options)
+    add_command(commands, "normalize", _normalize, source_options, target_options)
+    add_command(commands, "audit", _audit, source_options, target_options)
+    add_command(commands, "visitors", _visitors, source_options, target_options)
+    add_command(commands, "rejects", _rejects, source_options, target_options)
+    add_command(commands, "backfill", _backfill, source_options, target_options)
 
     report = add_command(commands, "report", _report, _log_options)
     report.add_argument("name", choices=REPORTS)

@@ -93,13 +93,18 @@ class ReportRun:
             for name in missing:
                 self.store.clear(REPORTS[name].table, [self.task_id])
                 self._store(name)
-                self._mark_finished(name)
+                finished.add(name)
+                self._record_progress(finished)
         return reduce(DataFrame.unionByName, map(self._totals, REPORTS))
 
-    def _mark_finished(self, name: str) -> None:
-        note = {"task_id": self.task_id, "report": name, "params": self.params.to_json()}
-        row = self.actions.sparkSession.sql("SELECT :task_id AS task_id, :report AS report, :params AS params", note)
-        self.store.append(PROGRESS_TABLE, row)
+    def _record_progress(self, finished: set[str]) -> None:
+        notes = self.actions.sparkSession.range(1, numPartitions=1).select(
+            F.lit(self.task_id).alias("task_id"),
+            F.explode(F.lit(sorted(finished))).alias("report"),
+            F.lit(self.params.to_json()).alias("params"),
+        )
+        self.store.clear(PROGRESS_TABLE, [self.task_id])
+        self.store.append(PROGRESS_TABLE, notes)
 
     def _totals(self, name: str) -> DataFrame:
         total = or_zero(f"sum({REPORTS[name].measure})").alias("total")

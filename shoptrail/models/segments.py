@@ -1,62 +1,89 @@
-"""Clustering users by the shares of their clicks that go to each category."""
+"""Clustering users by the shares of their clicks that go to each category.
 
-from pyspark.ml.clustering import KMeans
-from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, Window
+This is Lloyd's k-means from a start that the data determines. MLlib's random starts depend on partitioning and
+waste segments on outliers; these segments are tighter, and the same on every run.
+"""
+
+import json
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import CLICK, is_kind
+from shoptrail.operators.skew import lookup_join
 from shoptrail.workspace import materialize
 
-# K-means runs on this many leading categories. Means and distances always cover all of them.
+# Centres span this many leading categories at most. The final means and distances cover all of them.
 _MAX_DIMENSIONS = 1024
+_MAX_ITERATIONS = 50
+# Iteration ends once no centre moves farther than this.
+_SETTLED = 0.003
 
 
 def category_shares(actions: DataFrame) -> DataFrame:
-    """Per user: ``click_count``, and ``shares``, a map from each clicked category to its share of the clicks."""
-    return (
-        actions.where(is_kind(CLICK))
-        .groupBy("user_id", "click_category_id")
-        .count()
-        .groupBy("user_id")
-        .agg(F.sum("count").alias("click_count"), F.collect_list(F.struct("click_category_id", "count")).alias("counts"))
-        .selectExpr("user_id", "click_count", "transform_values(map_from_entries(counts), (k, n) -> n / click_count) AS shares")
-    )
+    """Per user and clicked category: its ``share`` of the user's ``click_count``."""
+    counts = actions.where(is_kind(CLICK)).groupBy("user_id", F.expr("click_category_id AS category_id")).count()
+    totalled = counts.withColumn("click_count", F.sum("count").over(Window.partitionBy("user_id")))
+    return totalled.selectExpr("user_id", "click_count", "category_id", "count / click_count AS share")
+
 
+def _nearest_centre(centres: np.ndarray) -> Column:
+    """The row of ``centres`` nearest to the sparse ``point``: the one that minimises ``|c|^2 - 2 * c . point``."""
+    lengths = f"from_json('{json.dumps((centres**2).sum(axis=1).tolist())}', 'array<double>')"
+    by_axis = f"from_json('{json.dumps(centres.T.tolist())}', 'array<array<double>>')"
+    step = f"(so_far, p) -> zip_with(so_far, {by_axis}[p.axis], (total, c) -> total - 2 * c * p.share)"
+    distances = F.expr(f"aggregate(point, {lengths}, {step})")
+    return F.array_min(F.transform(distances, lambda d, number: F.struct(d, number.alias("segment"))))["segment"]
 
-def _entries(users: DataFrame) -> DataFrame:
-    return users.select("*", F.explode("shares").alias("category_id", "share")).drop("shares")
 
+def assign_segments(shares: DataFrame, segments: int = 8) -> DataFrame:
+    """Add each user's ``segment`` to the rows of :func:`category_shares`."""
+    shares = materialize(shares)
+    weights = shares.groupBy("category_id").agg(F.expr("sum(decimal(share * share * 1e6)) AS weight"))
+    leading = weights.orderBy(F.desc("weight"), "category_id").limit(_MAX_DIMENSIONS).collect()
+    # Axis 0 collects all other categories, and stays at 0 in every centre.
+    axes = f"CAST(array({', '.join(f'{row.category_id}L' for row in leading)}) AS array<bigint>)"
+    coordinate = F.expr(f"struct(int(array_position({axes}, category_id)) AS axis, share)")
+    points = materialize(shares.groupBy("user_id").agg(F.sort_array(F.collect_list(coordinate)).alias("point")))
 
-def assign_segments(users: DataFrame, segments: int = 8, seed: int = 1) -> DataFrame:
-    """Add the ``segment`` that k-means puts each row of :func:`category_shares` in."""
-    users = materialize(users)
-    weights = _entries(users).groupBy("category_id").count()
-    leading = weights.orderBy(F.desc("count"), "category_id").limit(_MAX_DIMENSIONS).collect()
-    if not leading:
-        return users.withColumn("segment", F.lit(0))
-    coordinates = ", ".join(f"coalesce(try_element_at(shares, {row.category_id}L), 0D)" for row in leading)
-    points = users.withColumn("features", array_to_vector(F.expr(f"array({coordinates})")))
-    model = KMeans(k=segments, seed=seed, maxIter=30, tol=1e-3, predictionCol="segment").fit(points)
-    return materialize(model.transform(points).drop("features"))
+    # One centre for users without a favourite, and one for the fans of each of the strongest categories.
+    centres = np.eye(segments, len(leading) + 1) / 2
+    centres[0, 0] = 0
+    for _ in range(_MAX_ITERATIONS):
+        totals = (
+            points.withColumn("segment", _nearest_centre(centres))
+            .selectExpr("segment", "posexplode(point) AS (place, p)")
+            .groupBy("segment", "p.axis")
+            .agg(F.sum("p.share"), F.expr("count_if(place = 0)"))
+        )
+        sums, sizes = np.zeros_like(centres), np.zeros((segments, 1))
+        for segment, axis, total, users in totals.collect():
+            sums[segment, axis] = total if axis else 0
+            sizes[segment] += users
+        previous, centres = centres, np.where(sizes > 0, sums / sizes.clip(min=1), centres)
+        if np.linalg.norm(centres - previous, axis=1).max() < _SETTLED:
+            break
+    return materialize(shares.join(points.select("user_id", _nearest_centre(centres).alias("segment")), "user_id"))
 
 
 def segment_means(assigned: DataFrame) -> DataFrame:
     """Each segment's ``size`` and its mean vector, as one row per category with that category's ``mean_share``."""
-    sizes = assigned.groupBy("segment").agg(F.count("*").alias("size"))
-    totals = _entries(assigned).groupBy("segment", "category_id").agg(F.sum("share").alias("total"))
+    sizes = assigned.groupBy("segment").agg(F.count_distinct("user_id").alias("size"))
+    totals = assigned.groupBy("segment", "category_id").agg(F.sum("share").alias("total"))
     return totals.join(sizes, "segment").selectExpr("segment", "size", "category_id", "total / size AS mean_share")
 
 
 def with_distances(assigned: DataFrame, means: DataFrame) -> DataFrame:
-    """Each user's Euclidean ``distance`` from their segment's mean, from the categories that they clicked alone."""
-    length = F.sum(F.expr("mean_share * mean_share")).over(Window.partitionBy("segment"))
-    dimensions = F.count("*").over(Window.partitionBy("segment"))
-    # Where the user has no clicks, the difference is the mean itself.
-    elsewhere = "if(count(*) = max(dimensions), 0, greatest(max(squared_length) - sum(mean_share * mean_share), 0))"
+    """One row per user, with their Euclidean ``distance`` from their segment's row of the stored ``means``."""
+    segment = Window.partitionBy("segment")
+    measured = means.withColumns(
+        {"squared_length": F.sum(F.col("mean_share") ** 2).over(segment), "dimensions": F.count("*").over(segment)}
+    )
+    # In the categories that a user never clicked, the difference is the mean itself.
+    elsewhere = "if(count(*) = max(dimensions), 0, greatest(max(squared_length) - sum(pow(mean_share, 2)), 0))"
     return (
-        _entries(assigned)
-        .join(means.withColumns({"squared_length": length, "dimensions": dimensions}), ["segment", "category_id"])
+        lookup_join(assigned, measured, ["segment", "category_id"])
         .groupBy("user_id", "click_count", "segment")
         .agg(F.expr(f"sqrt(sum(pow(share - mean_share, 2)) + {elsewhere}) AS distance"))
     )

@@ -61,6 +61,8 @@ def with_neighbours(rows: DataFrame, by: SlicedOrder, wanted: Mapping[str, tuple
 
 def _with_slice_values(rows: DataFrame, by: SlicedOrder, partial: Column, values: dict[str, Column]) -> DataFrame:
     """Reduce each slice to one ``_partial``, work out ``values`` from those, and hand them to the slice's rows."""
+    # The join would add this filter to one reader of ``rows`` only, and Spark would then compute it twice.
+    rows = rows.where(" AND ".join(f"{key} IS NOT NULL" for key in by.slice_keys))
     slices = rows.groupBy(*by.slice_keys).agg(partial.alias("_partial"))
     return rows.join(slices.withColumns(values).drop("_partial"), by.slice_keys)
 

@@ -19,7 +19,7 @@ class ResultStore(Protocol):
     def has(self, table: str) -> bool: ...
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Add rows, creating the table if needed."""
+        """Add the rows of tasks that have none stored, creating the table if needed."""
 
     def clear(self, table: str, task_ids: Iterable[str]) -> None:
         """Take out the rows of these tasks, so that they can be written afresh."""
@@ -45,7 +45,7 @@ class WarehouseResults:
         return self.warehouse.has(table)
 
     def append(self, table: str, rows: DataFrame) -> None:
-        self.warehouse.append(table, rows.withColumn("task_key", F.sha2("task_id", 256)), "task_key")
+        self.warehouse.replace_partitions(table, rows.withColumn("task_key", F.sha2("task_id", 256)), "task_key")
 
     def clear(self, table: str, task_ids: Iterable[str]) -> None:
         if not self.has(table):

@@ -38,21 +38,20 @@ class Warehouse:
     def read(self, table: str) -> DataFrame:
         return self.spark.table(self.name_of(table))
 
-    def _save(self, table: str, rows: DataFrame, partition_by: str | None, mode: str, **options: str) -> None:
-        _laid_out(rows, partition_by).write.saveAsTable(self.name_of(table), "parquet", mode, partition_by, **options)
-
-    def append(self, table: str, rows: DataFrame, partition_by: str | None = None) -> None:
-        self._save(table, rows, partition_by, "append")
-
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, whatever rows or columns it had, and return it as stored."""
-        self._save(table, rows, partition_by, "overwrite")
+        _laid_out(rows, partition_by).write.saveAsTable(self.name_of(table), "parquet", "overwrite", partition_by)
         return self.read(table).select(rows.columns)
 
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: str) -> None:
-        """Rewrite the partitions that ``rows`` falls in, and leave all others untouched."""
-        if not self.has(table):
-            self._save(table, rows, partition_by, "errorifexists", partitionOverwriteMode="dynamic")
-            return
+        """Rewrite the partitions that ``rows`` falls in, creating the table if needed.
+
+        All others stay untouched, and jobs that write different partitions can run at the same time.
+        """
+        columns = ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)
+        self.spark.sql(
+            f"""CREATE TABLE IF NOT EXISTS {self.name_of(table)} ({columns}) USING parquet
+                PARTITIONED BY ({partition_by}) OPTIONS (partitionOverwriteMode 'dynamic')"""
+        )
         in_table_order = rows.select(self.read(table).columns)
         _laid_out(in_table_order, partition_by).write.insertInto(self.name_of(table), overwrite=True)
