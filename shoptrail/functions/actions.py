@@ -23,6 +23,16 @@ def action_kind() -> Column:
     return F.expr(f"CASE {cases} ELSE '{OTHER}' END")
 
 
+def sales_kind() -> Column:
+    """The kind of a typed click, order or payment, else null. Unlike ``kind``, it spares reading the keywords."""
+    return F.expr(
+        f"""CASE WHEN click_category_id IS NOT NULL THEN '{CLICK}'
+                 WHEN order_category_ids IS NOT NULL THEN '{ORDER}'
+                 WHEN pay_category_ids IS NOT NULL THEN '{PAY}'
+            END"""
+    )
+
+
 def is_kind(kind: str) -> Column:
     return F.expr(f"kind = '{kind}'")
 

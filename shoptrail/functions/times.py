@@ -55,4 +55,5 @@ def following_days(day: str, count: int) -> Column:
 
 def minute_second_label(second: str) -> Column:
     """An epoch second as ``mm:ss``."""
-    return F.expr(f"concat(lpad(pmod({second}, {HOUR}) div {MINUTE}, 2, '0'), ':', lpad(pmod({second}, {MINUTE}), 2, '0'))")
+    minutes, seconds = f"pmod({second}, {HOUR}) div {MINUTE}", f"pmod({second}, {MINUTE})"
+    return F.expr(f"concat(lpad({minutes}, 2, '0'), ':', lpad({seconds}, 2, '0'))")

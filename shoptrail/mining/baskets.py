@@ -28,9 +28,9 @@ def products_ordered_together(actions: DataFrame, min_baskets: int = 3) -> DataF
     basket_total = members.where("place = 0").agg(F.sum("weight")).scalar()
     totals = members.groupBy("item").agg(F.sum("weight").alias("total"))
     pairs = with_item_totals(count_shared(members.drop("place"), min_baskets), totals)
-    return pairs.selectExpr(
-        "item_a AS product_a", "item_b AS product_b", "shared AS together", "total_a AS baskets_a", "total_b AS baskets_b"
-    ).withColumn("lift", F.expr("double(together)") * basket_total / F.expr("double(baskets_a) * baskets_b"))
+    lift = F.expr("double(shared)") * basket_total / F.expr("double(total_a) * total_b")
+    named = ("product_a", "product_b", "together", "baskets_a", "baskets_b", "lift")
+    return pairs.select("item_a", "item_b", "shared", "total_a", "total_b", lift).toDF(*named)
 
 
 def support_setting(total: int, min_count: int, min_share: Fraction, rows: int) -> tuple[int, float]:

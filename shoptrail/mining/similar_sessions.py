@@ -23,7 +23,8 @@ def similar_sessions(actions: DataFrame, threshold: Fraction = Fraction(7, 10),
     few products, so the popular products that would pair everyone with everyone are hardly ever used.
     """
     part, whole = threshold.as_integer_ratio()
-    clicked = materialize(product_clicks(actions).where("session_id IS NOT NULL").select("session_id", "product_id").distinct())
+    in_session = product_clicks(actions).where("session_id IS NOT NULL")
+    clicked = materialize(in_session.select("session_id", "product_id").distinct())
     band = F.expr(f"floor(2 * log2(count(*))) * {_BANDS} + pmod(xxhash64(product_id), {_BANDS}) AS band")
     banded = lookup_join(clicked, materialize(clicked.groupBy("product_id").agg(band)), ["product_id"])
     rarest_first = SlicedOrder(["session_id"], "band", ["product_id"])
@@ -56,5 +57,6 @@ def similar_sessions(actions: DataFrame, threshold: Fraction = Fraction(7, 10),
         .groupBy("session_a", "session_b", "sizes")
         .agg(F.count("*").alias("shared_products"))
         .where(f"shared_products * {part + whole} >= sizes * {part}")
-        .selectExpr("session_a", "session_b", "shared_products", "shared_products / (sizes - shared_products) AS jaccard")
+        .withColumn("jaccard", F.expr("shared_products / (sizes - shared_products)"))
+        .drop("sizes")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import DAY, HOUR, day_of, day_start
+from shoptrail.workspace import materialize
 
 # The daily rhythm of all areas weighs as much as this many clicks of an area's own.
 _PRIOR_CLICKS = 10_000
@@ -19,18 +20,14 @@ def hourly_forecast(clicks: DataFrame, day: date, history_days: int = 6) -> Data
     """
     click_date = F.col("click_date")
     is_history = (click_date < day) & (day_of("unix_seconds(received_at)") < day)
-    counts = (
+    counts = materialize(
         clicks.where(click_date.between(day - timedelta(history_days), day))
         .groupBy("area", F.expr(f"int(second % {DAY} div {HOUR}) AS hour"))
         .agg(F.count_if(is_history).alias("past"), F.count_if(click_date == day).alias("actual"))
     )
-    hours = (
-        counts.groupBy("area")
-        .agg(F.expr("sum(past) AS volume"), F.expr("map_from_entries(collect_list((hour, (past, actual)))) AS by_hour"))
-        .where("volume > 0")
-        .withColumn("hour", F.expr("explode(sequence(0, 23))"))
-        .selectExpr("area", "volume", "hour", "coalesce(by_hour[hour].past, 0) AS past", "coalesce(by_hour[hour].actual, 0) AS actual")
-    )
+    areas = counts.groupBy("area").agg(F.sum("past").alias("volume")).where("volume > 0")
+    grid = areas.withColumn("hour", F.expr("explode(sequence(0, 23))"))
+    hours = grid.join(counts, ["area", "hour"], "left").fillna(0)
     all_areas = Window.partitionBy("hour")
     common_share = F.sum("past").over(all_areas) / F.sum("volume").over(all_areas)
     share = (F.col("past") + _PRIOR_CLICKS * common_share) / (F.col("volume") + _PRIOR_CLICKS)

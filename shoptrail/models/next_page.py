@@ -60,7 +60,7 @@ def train(cases: DataFrame, path: str) -> None:
 def evaluate(cases: DataFrame, path: str) -> DataFrame:
     """Per context: its cases, the saved model's prediction, and how many cases that gets right."""
     model = cases.sparkSession.read.schema(MODEL_SCHEMA).parquet(path)
-    two = model.where("known_pages = 2").selectExpr("previous_page AS before", "page_id AS at", "predicted_page AS by_two")
+    two = model.where("known_pages = 2").select(*CONTEXT, "predicted_page").toDF("before", "at", "by_two")
     one = model.where("known_pages = 1").selectExpr("page_id", "predicted_page AS by_one")
     by_none = model.where("known_pages = 0").select("predicted_page").scalar()
     return (

@@ -36,7 +36,8 @@ def learn_vectors(actions: DataFrame, min_clicks: int = 20, steps: int = 3) -> D
             vectors = send(vectors).groupBy(F.expr("target AS node")).agg(*means)
         return materialize(
             vectors.join(nodes.where(F.col("clicks") >= min_clicks), "node", "left_semi")
-            .selectExpr("node", f"array({', '.join(axes)}) AS raw", f"sqrt({' + '.join(f'{x} * {x}' for x in axes)}) AS norm")
+            .select("node", F.array(*axes).alias("raw"))
+            .withColumn("norm", F.expr("sqrt(aggregate(raw, 0D, (total, x) -> total + x * x))"))
             .selectExpr("node AS product_id", "transform(raw, x -> x / norm) AS vector")
         )
 

@@ -5,7 +5,16 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.models import anomalies, click_fraud, forecast, next_page, product_vectors, recommendations, segments, session_orders
+from shoptrail.models import (
+    anomalies,
+    click_fraud,
+    forecast,
+    next_page,
+    product_vectors,
+    recommendations,
+    segments,
+    session_orders,
+)
 from shoptrail.params import Period
 from shoptrail.plans.ingest import load_actions, load_ad_clicks
 from shoptrail.sources.tables import read_table

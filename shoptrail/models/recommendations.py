@@ -22,7 +22,10 @@ _BANDS = 64
 # The chart of all products; every category has one of its own besides.
 _OVERALL = "all"
 
-_CHARTS = "chart string, place bigint, product_id bigint, category string, fans bigint, category_fans bigint, all_fans bigint"
+_CHARTS = (
+    "chart string, place bigint, product_id bigint, category string, "
+    "fans bigint, category_fans bigint, all_fans bigint"
+)
 _SEEN = "user_id bigint, product_id bigint, category string"
 
 

@@ -10,7 +10,6 @@ import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import CLICK, is_kind
 from shoptrail.operators.skew import lookup_join
 from shoptrail.workspace import materialize
 
@@ -23,7 +22,8 @@ _SETTLED = 0.003
 
 def category_shares(actions: DataFrame) -> DataFrame:
     """Per user and clicked category: its ``share`` of the user's ``click_count``."""
-    counts = actions.where(is_kind(CLICK)).groupBy("user_id", F.expr("click_category_id AS category_id")).count()
+    clicks = actions.where("click_category_id IS NOT NULL")
+    counts = clicks.groupBy("user_id", F.expr("click_category_id AS category_id")).count()
     totalled = counts.withColumn("click_count", F.sum("count").over(Window.partitionBy("user_id")))
     return totalled.selectExpr("user_id", "click_count", "category_id", "count / click_count AS share")
 

@@ -7,6 +7,7 @@ from shoptrail.functions.actions import CLICK, ORDER, PAY, SEARCH
 from shoptrail.functions.times import MINUTE
 from shoptrail.models.classifier import Classifier
 from shoptrail.operators.ordered import with_group_value
+from shoptrail.operators.skew import lookup_join
 from shoptrail.params import PURCHASE_PATH
 from shoptrail.plans.dimensions import with_demographics
 from shoptrail.plans.ingest import in_sessions
@@ -29,7 +30,7 @@ FEATURES = (
 
 def session_openings(actions: DataFrame, users: DataFrame, opening_seconds: int = MINUTE) -> DataFrame:
     """One example per session: its ``start``, what its opening shows, and ``label``, 1 if it orders after that."""
-    rows = in_sessions(actions).select("session_id", "second", "user_id", "page_id", "kind", hour_number().alias("hour"))
+    rows = in_sessions(actions).withColumn("hour", hour_number())
     rows = with_group_value(rows, PAGE_ORDER, "start", F.min, F.col("second")).selectExpr(
         "*",
         f"second - start <= {opening_seconds} AS early",
@@ -54,7 +55,7 @@ def train(openings: DataFrame, path: str) -> None:
     """
     records = openings.groupBy("user_id").agg(F.count("*").alias("sessions"), F.sum("label").alias("orders"))
     records.write.parquet(f"{path}/user_records")
-    examples = openings.join(_user_records(openings, path), "user_id")
+    examples = lookup_join(openings, _user_records(openings, path), ["user_id"])
     examples = examples.selectExpr("*", "sessions - 1 AS other_sessions", "orders - label AS other_orders")
     Classifier(FEATURES, f"{path}/classifier").train(materialize(examples))
 
@@ -66,7 +67,7 @@ def _user_records(openings: DataFrame, path: str) -> DataFrame:
 
 def score(openings: DataFrame, path: str) -> DataFrame:
     """The saved model's ``score`` for sessions that it was not trained on."""
-    examples = openings.join(_user_records(openings, path), "user_id", "left").selectExpr(
+    examples = lookup_join(openings, _user_records(openings, path), ["user_id"], "left").selectExpr(
         "*", "coalesce(sessions, 0) AS other_sessions", "coalesce(orders, 0) AS other_orders"
     )
     return Classifier(FEATURES, f"{path}/classifier").score(examples).select("session_id", "label", "score")

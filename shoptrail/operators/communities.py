@@ -45,20 +45,20 @@ def _modularity(graph: DataFrame, total_weight: int) -> float:
     return shares.selectExpr("sum(inside - volume * volume)").first()[0]
 
 
-def find_communities(edges: DataFrame, min_gain: float = 0.02) -> DataFrame:
+def find_communities(edges: DataFrame, min_gain: float = 0.05) -> DataFrame:
     """A ``label`` for every ``node`` of the undirected ``edges``, which have a ``weight``.
 
     Levels of moving nodes and contracting their communities follow one another until modularity rises by less
-    than ``min_gain``. Parallel moves can leave a community in pieces, so each is finally split into its
-    connected parts.
+    than the share ``min_gain``. Parallel moves can leave a community in pieces, so each is finally split into
+    its connected parts.
     """
     graph = original = materialize(both_ways(edges).groupBy("source", "target").agg(*sums("weight")))
     total_weight = graph.agg(F.sum("weight")).first()[0]
     if not total_weight:
         return graph.selectExpr("source AS node", "source AS label")
 
-    levels, modularity, gain = [], -1.0, min_gain
-    while gain >= min_gain:
+    levels, modularity, gain = [], -1.0, 1.0
+    while gain > min_gain * abs(modularity):
         labels = _move_nodes(graph, total_weight, _LATER_LEVEL_SWEEPS if levels else _FIRST_LEVEL_SWEEPS, len(levels))
         graph = materialize(relabel(graph, labels).groupBy("source", "target").agg(*sums("weight")))
         gain = _modularity(graph, total_weight) - modularity

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import CLICK, ORDER, PAY, is_kind, kind_counts, touched_ids
+from shoptrail.functions.actions import CLICK, ORDER, PAY, is_kind, kind_counts, sales_kind, touched_ids
 from shoptrail.functions.columns import or_zero, percent, sum_where, sums
 from shoptrail.functions.times import following_days
 from shoptrail.operators.ranking import top_k
@@ -22,7 +22,7 @@ def popularity_order() -> list[Column]:
 
 def category_actions(actions: DataFrame) -> DataFrame:
     """One row per click, and per listed category of an order or payment, with that ``category_id``."""
-    return actions.withColumn("category_id", F.explode(touched_ids("category")))
+    return actions.withColumn("kind", sales_kind()).withColumn("category_id", F.explode(touched_ids("category")))
 
 
 def category_counts(actions: DataFrame, by: Sequence[Column | str] = ()) -> DataFrame:

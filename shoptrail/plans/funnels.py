@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import CLICK, ORDER, PAY, is_kind
+from shoptrail.functions.actions import CLICK, ORDER, PAY, is_kind, sales_kind
 from shoptrail.functions.times import day_of
 from shoptrail.plans.ingest import in_sessions
 from shoptrail.plans.trails import hour_number, session_steps
@@ -24,7 +24,7 @@ def purchase_funnel(actions: DataFrame) -> DataFrame:
     """By start day, the sessions that click, then order, then pay."""
     second, first_click, hour = F.col("second"), F.col("first_click"), F.col("hour")
     hours = (
-        in_sessions(actions)
+        in_sessions(actions.withColumn("kind", sales_kind()))
         .groupBy("session_id", hour_number().alias("hour"))
         .agg(
             F.min(second).alias("start"),
@@ -56,44 +56,50 @@ def purchase_funnel(actions: DataFrame) -> DataFrame:
     )
 
 
-def _stage_reached(trail: Column, word: str, stage: Column) -> Column:
-    """How many letters of ``word`` are matched, detours allowed, after reading ``trail`` with ``stage`` matched."""
-    letters = F.lit(list(word))
-    return F.aggregate(
-        trail, stage, lambda done, letter: F.when(F.get(letters, done) == letter, done + 1).otherwise(done)
-    )
-
-
 def _longest_direct_match(trail: Column, word: str) -> Column:
     """The length of the longest beginning of ``word`` that ``trail`` holds without interruption."""
     return sum(trail.contains(word[:length]).cast("int") for length in range(1, len(word) + 1))
 
 
-def path_funnel(actions: DataFrame, path: Sequence[int]) -> DataFrame:
-    """For each step of ``path``, the sessions that get that far with detours, and those that do so directly.
+def _hourly_trails(actions: DataFrame, alphabet: dict[int, str], max_repeats: int) -> DataFrame:
+    """Each hour of a session as a ``trail``: a string with one letter per row."""
+    spelled = (F.when(F.col("page_id") == page, letter) for page, letter in alphabet.items())
+    letters = F.repeat(F.coalesce(*spelled, F.lit(_ELSEWHERE)), F.expr(f"int(least(repeats, {max_repeats}))"))
+    in_order = F.sort_array(F.collect_list(F.struct("second", "page_id", letters.alias("letters"))))
+    trail = F.array_join(in_order["letters"], "")
+    return session_steps(actions).groupBy("session_id", "hour").agg(trail.alias("trail"))
+
 
-    An hour of a session is spelled as a string with one letter per row. Its summary is the stage that it leads
-    to from every possible stage, its best direct match, and its two ends, where a match may cross the hour.
+def _hourly_summaries(trails: DataFrame, word: str) -> DataFrame:
+    """What an hour does to a match of ``word``.
+
+    ``leads_to`` gives the stage after the hour for each stage before it, detours allowed. ``direct`` is its best
+    match without detours, and ``ends`` are the two ends of its trail, where such a match may cross the hour.
     """
-    stages = len(path)
-    alphabet = {page: chr(_FIRST_LETTER + index) for index, page in enumerate(dict.fromkeys(path))}
-    word = "".join(alphabet[page] for page in path)
-    letter = F.coalesce(*(F.when(F.col("page_id") == page, code) for page, code in alphabet.items()), F.lit(_ELSEWHERE))
-    # No match can use more repeats of a page than the path has steps.
-    letters = F.repeat(letter, F.least("repeats", F.lit(stages)).cast("int")).alias("letters")
-    in_order = F.sort_array(F.collect_list(F.struct("second", "page_id", letters)))
-    trails = session_steps(actions).groupBy("session_id", "hour").agg(F.array_join(in_order["letters"], "").alias("trail"))
-
-    trail = F.col("trail")
-    ends = F.concat(F.left(trail, F.lit(stages)), F.lit(_ELSEWHERE), F.right(trail, F.lit(stages)))
-    on_path = F.split(F.translate(trail, _ELSEWHERE, ""), "")
-    summary = F.struct(
+    trail, wanted, reach = F.col("trail"), F.lit(list(word)), F.lit(len(word))
+
+    def advance(stage: Column, letter: Column) -> Column:
+        return F.when(F.get(wanted, stage) == letter, stage + 1).otherwise(stage)
+
+    leads_to = F.transform(F.sequence(F.lit(0), reach), lambda stage: F.aggregate("on_path", stage, advance))
+    ends = F.concat(F.left(trail, reach), F.lit(_ELSEWHERE), F.right(trail, reach))
+    return trails.withColumn("on_path", F.split(F.translate(trail, _ELSEWHERE, ""), "")).select(
+        "session_id",
         "hour",
-        F.transform(F.lit(list(range(stages + 1))), lambda stage: _stage_reached(F.col("on_path"), word, stage)).alias("leads_to"),
+        leads_to.alias("leads_to"),
         _longest_direct_match(trail, word).alias("direct"),
-        F.when(F.length(trail) > 2 * stages, ends).otherwise(trail).alias("ends"),
+        F.when(F.length(trail) > 2 * len(word), ends).otherwise(trail).alias("ends"),
     )
-    sessions = trails.withColumn("on_path", on_path).groupBy("session_id").agg(F.sort_array(F.collect_list(summary)).alias("hours"))
+
+
+def path_funnel(actions: DataFrame, path: Sequence[int]) -> DataFrame:
+    """For each step of ``path``, the sessions that get that far with detours, and those that do so directly."""
+    alphabet = {page: chr(_FIRST_LETTER + index) for index, page in enumerate(dict.fromkeys(path))}
+    word = "".join(alphabet[page] for page in path)
+    # No match can use more repeats of a page than the path has steps.
+    summaries = _hourly_summaries(_hourly_trails(actions, alphabet, max_repeats=len(path)), word)
+    in_order = F.sort_array(F.collect_list(F.struct("hour", "leads_to", "direct", "ends")))
+    sessions = summaries.groupBy("session_id").agg(in_order.alias("hours"))
 
     hours = F.col("hours")
     reached = sessions.withColumn("seams", F.array_join(hours["ends"], "")).select(

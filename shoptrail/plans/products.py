@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import CLICK, ORDER, PAY, is_kind, kind_counts, touched_ids
+from shoptrail.functions.actions import CLICK, ORDER, PAY, is_kind, kind_counts, sales_kind, touched_ids
 from shoptrail.functions.columns import or_zero, percent
 from shoptrail.operators.ranking import top_k
 from shoptrail.plans.dimensions import with_area
@@ -40,7 +40,8 @@ def performance(actions: DataFrame, catalog: DataFrame) -> DataFrame:
     """Counts for every product that is in the catalogue or in the log, so that gaps on either side show."""
     clickers = F.count_distinct(F.when(is_kind(CLICK), F.col("user_id")))
     counts = (
-        actions.withColumn("product_id", F.explode(touched_ids("product")))
+        actions.withColumn("kind", sales_kind())
+        .withColumn("product_id", F.explode(touched_ids("product")))
         .groupBy("product_id")
         .agg(*kind_counts(CLICK, ORDER, PAY), clickers.alias("click_users"))
     )

@@ -35,7 +35,8 @@ def parse_tasks(tasks: DataFrame) -> DataFrame:
         text("$[0].endDate").alias("end_text"),
         F.when(json_type("$[0].targetPageFlow") == "STRING", text("$[0].targetPageFlow")).alias("flow"),
     )
-    bounded = fields.withColumns({"start_day": parse_date("start_text"), "end_day": parse_date("end_text")}).withColumns(
+    dated = fields.withColumns({"start_day": parse_date("start_text"), "end_day": parse_date("end_text")})
+    bounded = dated.withColumns(
         {
             "first_second": F.coalesce(parse_second("start_text"), day_start("start_day")),
             "end_second": F.coalesce(parse_second("end_text") + 1, day_start("end_day")),

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from shoptrail.functions.actions import CLICK, ORDER, PAY, is_kind, kind_counts
+from shoptrail.functions.actions import CLICK, ORDER, PAY, kind_counts, sales_kind
 from shoptrail.functions.columns import exact_number, most_frequent, or_zero, percent
 from shoptrail.plans.dimensions import with_area
 from shoptrail.plans.ingest import timed
@@ -49,13 +49,14 @@ def retention(actions: DataFrame) -> DataFrame:
 
 def profiles(users: DataFrame, actions: DataFrame, clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
     """One row per registered user: shop activity, favourite category, ad clicks and whether they are banned."""
+    actions = actions.withColumn("kind", sales_kind())
     activity = actions.groupBy("user_id").agg(
         F.count_distinct("session_id").alias("session_count"),
         *kind_counts(CLICK, ORDER, PAY),
         F.max("action_ts").alias("last_seen"),
     )
     favourites = (
-        actions.where(is_kind(CLICK))
+        actions.where("click_category_id IS NOT NULL")
         .groupBy("user_id", "click_category_id")
         .count()
         .groupBy("user_id")

@@ -2,8 +2,6 @@
 
 from pyspark.sql import SparkSession
 
-ROCKSDB_STATE_STORE = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
 # These can only be set as a session starts. They cut the fixed cost of planning, which a stream pays every batch.
 STARTUP_SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -18,9 +16,6 @@ SQL_DEFAULTS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     # Timestamps get row-group statistics, so time bounds can skip data.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
-    # Running totals live on the executors' disks and are not limited by the heap.
-    "spark.sql.streaming.stateStore.providerClass": ROCKSDB_STATE_STORE,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 

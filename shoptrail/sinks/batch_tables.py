@@ -139,8 +139,9 @@ class AppendTable:
 
     def _save(self, rows: DataFrame, first: int, last: int, level: int) -> None:
         path = f"{self.location}/segment={first}_{last}_{level}_{uuid.uuid4().hex[:8]}"
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True)
-        writer.parquet(path, partitionBy=self._partition_by)
+        # Sizes the files by the batch, not by the number of tasks that computed it.
+        writer = rows.hint("rebalance", *self._partition_by).write.partitionBy(self._partition_by)
+        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
         self._written.append(_Segment(first, last, level, path))
 
     def _fold(self, earlier: list[_Segment]) -> None:
@@ -149,8 +150,7 @@ class AppendTable:
             peers = [segment for segment in earlier if segment.level == level]
             if len(peers) >= FOLD_WIDTH:
                 self._remove_folded(earlier)
-                folded = self._latest(self._scan(peers)).hint("rebalance", *self._partition_by)
-                self._save(folded, peers[0].first, peers[-1].last, level + 1)
+                self._save(self._latest(self._scan(peers)), peers[0].first, peers[-1].last, level + 1)
                 return
 
     def _remove_folded(self, live: list[_Segment]) -> None:

@@ -13,6 +13,7 @@ from shoptrail.sinks.warehouse import Warehouse
 from shoptrail.sources.tables import checked_name
 
 _IDS_PER_STATEMENT = 500
+_JDBC_SOURCE = "org.apache.spark.sql.execution.datasources.jdbc"
 
 
 class ResultStore(Protocol):
@@ -73,14 +74,14 @@ class JdbcResults:
         """Spark's JDBC source can't probe for a table or delete from one, so borrow a connection from it."""
         jvm = self.spark._jvm
         settings = jvm.PythonUtils.toScalaMap({**self.properties, "url": self.url, "dbtable": checked_name(table)})
-        options = jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcOptionsInWrite(settings)
+        options = getattr(jvm, f"{_JDBC_SOURCE}.JdbcOptionsInWrite")(settings)
         dialect = jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         with closing(dialect.createConnectionFactory(options).apply(-1)) as connection:
             yield connection, dialect, options
 
     def has(self, table: str) -> bool:
         with self._connection(table) as (connection, _, options):
-            return self.spark._jvm.org.apache.spark.sql.execution.datasources.jdbc.JdbcUtils.tableExists(connection, options)
+            return getattr(self.spark._jvm, f"{_JDBC_SOURCE}.JdbcUtils").tableExists(connection, options)
 
     def append(self, table: str, rows: DataFrame) -> None:
         if self.has(table):

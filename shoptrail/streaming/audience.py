@@ -20,7 +20,8 @@ class AudienceCounts(AdJob):
         super().__init__(spark, location)
         self.users = users
         schema = "click_date date, ad_id string, gender string, age_band int, click_count bigint"
-        self.totals = self.keyed_table("totals", schema, ["click_date", "ad_id", "gender", "age_band"], day="click_date")
+        keys = ["click_date", "ad_id", "gender", "age_band"]
+        self.totals = self.keyed_table("totals", schema, keys, day="click_date")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         enriched = with_demographics(click_counts(batch, USER_AD), self.users)
@@ -32,7 +33,8 @@ class AudienceCounts(AdJob):
 
 def clicks_and_orders(ad_records: DataFrame, raw_actions: DataFrame) -> DataFrame:
     """The source of :class:`OrderMatches`: registered users' ad clicks and orders, as one stream."""
-    clicks = parse_ad_clicks(ad_records).select(exact_number("user_id").alias("user_id"), "second", "record_id", "ad_id", "event_ms")
+    clicks = parse_ad_clicks(ad_records).withColumn("user_id", exact_number("user_id"))
+    clicks = clicks.select("user_id", "second", "record_id", "ad_id", "event_ms")
     orders = timed(normalize_actions(raw_actions).where(is_kind(ORDER))).select("user_id", "second")
     return clicks.where("user_id IS NOT NULL").unionByName(orders, allowMissingColumns=True)
 
@@ -55,7 +57,8 @@ class OrderMatches(StreamingJob):
         self.orders = self.append_table("orders", f"{place}, second bigint", day="slot_day", partitioned=True)
         self.matches = self.append_table(
             "matches",
-            "record_id bigint, ad_id string, event_time timestamp, user_id bigint, order_time timestamp, delay_ms bigint",
+            "record_id bigint, ad_id string, event_time timestamp, "
+            "user_id bigint, order_time timestamp, delay_ms bigint",
         )
 
     def transform(self, source: DataFrame) -> DataFrame:

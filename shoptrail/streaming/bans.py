@@ -9,13 +9,13 @@ from shoptrail.params import InvalidParameters
 from shoptrail.plans.abuse import BAN_THRESHOLD, drop_blacklisted
 from shoptrail.plans.ads import USER_AD
 from shoptrail.sinks.batch_tables import OPENING_BATCH
-from shoptrail.streaming.base import AdJob
+from shoptrail.streaming.base import STATE_ON_DISK, AdJob
 from shoptrail.streaming.totals import daily_totals
 from shoptrail.workspace import cached
 
 
 class BanFeedback(AdJob):
-    """Counts clicks per day, user and ad, bans a user whose counter reaches ``threshold``, and drops their later clicks.
+    """Bans users who reach ``threshold`` clicks on one ad in a day, and drops their later clicks.
 
     A ban takes effect from the next *slot*, an epoch-aligned ``slot_seconds`` of arrival time. Going by slots
     rather than by Spark's batches gives the same bans whether the job runs live or catches up on a week in one
@@ -70,7 +70,7 @@ class BanFeedback(AdJob):
             .withColumn("counter_field", counter_field(*USER_AD))
             .join(self.opening_counters.read(days=days), ["click_date", "counter_field"], "left")
             .repartition(*USER_AD)
-            .join(self.counters.read(before=batch_id, days=days), USER_AD, "left")
+            .join(self.counters.matching(clicks, USER_AD, before=batch_id), USER_AD, "left")
             .selectExpr(
                 *USER_AD,
                 "slot",
@@ -108,8 +108,12 @@ class OffenderWatch(AdJob):
     """
 
     output_mode = "update"
+    # This state grows with the number of users.
+    settings = STATE_ON_DISK
 
-    def __init__(self, spark: SparkSession, location: str, threshold: int = BAN_THRESHOLD, max_lateness: str | None = None):
+    def __init__(
+        self, spark: SparkSession, location: str, threshold: int = BAN_THRESHOLD, max_lateness: str | None = None
+    ):
         super().__init__(spark, location)
         self.threshold, self.max_lateness = threshold, max_lateness
         self.blacklist = self.keyed_table(
@@ -118,7 +122,8 @@ class OffenderWatch(AdJob):
 
     def open(self, blacklist: DataFrame) -> None:
         """Take over an existing blacklist. Does nothing once the job has state."""
-        self.blacklist.write(blacklist.selectExpr("user_id", "true AS already_listed", "0 AS peak_count"), OPENING_BATCH)
+        listed = blacklist.selectExpr("user_id", "true AS already_listed", "0 AS peak_count")
+        self.blacklist.write(listed, OPENING_BATCH)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return daily_totals(super().transform(source), ["user_id", "ad_id"], self.max_lateness)

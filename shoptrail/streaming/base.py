@@ -1,7 +1,8 @@
 """What all streaming jobs share: triggers, checkpoints, the tables' location and the quarantine."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from contextlib import ExitStack
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
@@ -13,6 +14,14 @@ from shoptrail.workspace import cached
 
 DEFAULT_INTERVAL = "5 seconds"
 
+# Keeps running totals in RocksDB, where the executors' heap does not limit them.
+STATE_ON_DISK = {
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
+
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until every query has ended. The first failure is raised and stops the others."""
@@ -30,6 +39,8 @@ class StreamingJob(ABC):
 
     # Jobs whose plan is a running aggregate use "update", and are given only the totals that changed.
     output_mode = "append"
+    # Spark settings for this job's queries, where the session has not chosen otherwise.
+    settings: Mapping[str, str] = {}
 
     def __init__(self, spark: SparkSession, location: str):
         self.spark, self.location = spark, str(location).rstrip("/")
@@ -38,18 +49,21 @@ class StreamingJob(ABC):
     def transform(self, source: DataFrame) -> DataFrame:
         """The streaming plan."""
 
-    @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch to the job's tables. Spark may call this again with the same batch."""
+        raise NotImplementedError("a job defines either process or main_writer")
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's main output as it stands."""
 
+    def main_writer(self, stream: DataFrame) -> DataStreamWriter:
+        process = self._process_totals if self.output_mode == "update" else self.process
+        return stream.writeStream.outputMode(self.output_mode).foreachBatch(process)
+
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's queries, by the names of their checkpoints."""
-        process = self._process_totals if self.output_mode == "update" else self.process
-        return {"main": self.transform(source).writeStream.outputMode(self.output_mode).foreachBatch(process)}
+        return {"main": self.main_writer(self.transform(source))}
 
     def _process_totals(self, batch: DataFrame, batch_id: int) -> None:
         """Spark's state advances only as the batch is read, so read all of it even where a replay writes nothing."""
@@ -60,10 +74,18 @@ class StreamingJob(ABC):
     def start(self, source: DataFrame, interval: str | None = DEFAULT_INTERVAL) -> list[StreamingQuery]:
         """Start with a batch every ``interval``. With None, stop once the input available now is processed."""
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
-        return [
-            writer.trigger(**trigger).option("checkpointLocation", f"{self.location}/checkpoints/{name}").start()
-            for name, writer in self.writers(source).items()
-        ]
+        conf, queries = source.sparkSession.conf, []
+        # A query copies the session's settings as it starts, so they can be taken back at once.
+        with ExitStack() as restore, ExitStack() as on_failure:
+            for key in [key for key in self.settings if conf.get(key, None) is None]:
+                conf.set(key, self.settings[key])
+                restore.callback(conf.unset, key)
+            for name, writer in self.writers(source).items():
+                checkpoint = f"{self.location}/checkpoints/{name}"
+                queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+                on_failure.callback(queries[-1].stop)
+            on_failure.pop_all()
+        return queries
 
     def catch_up(self, source: DataFrame) -> DataFrame:
         """Process all input that is available now, and return the result."""

@@ -29,7 +29,9 @@ class LiveConversion(StreamingJob):
     def __init__(self, spark: SparkSession, location: str, path: Sequence[int] = PURCHASE_PATH):
         super().__init__(spark, location)
         self.path = path
-        self.steps = self.append_table("steps", f"action_day date, {_POSITION_SCHEMA}", day="action_day", partitioned=True)
+        self.steps = self.append_table(
+            "steps", f"action_day date, {_POSITION_SCHEMA}", day="action_day", partitioned=True
+        )
         self.rims = self.append_table("rims", _POSITION_SCHEMA)
         schema = "action_day date, from_page bigint, to_page bigint, hop_count bigint, from_views bigint"
         self.counts = self.keyed_table("counts", schema, ["action_day", *HOP], day="action_day")
@@ -52,7 +54,7 @@ class LiveConversion(StreamingJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(session_steps(batch).withColumn("action_day", day_of("second"))) as new:
-            self.steps.write(new.hint("rebalance", "action_day"), batch_id)
+            self.steps.write(new, batch_id)
             position = F.struct("second", "page_id")
             rims = new.groupBy("session_id", "hour").agg(F.array(F.min(position), F.max(position)).alias("rim"))
             self.rims.write(rims.select("session_id", "hour", F.inline(F.array_distinct("rim"))), batch_id)

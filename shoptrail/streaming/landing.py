@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.functions.ad_lines import TEXT_FIELDS
 from shoptrail.streaming.base import AdJob
@@ -13,17 +14,18 @@ CLICK_SCHEMA = (
 
 
 class ClickLanding(AdJob):
-    """Puts every record exactly once in either a typed table, partitioned by day, or the quarantine."""
+    """Puts every record exactly once in either a typed table, partitioned by day, or the quarantine.
 
-    def __init__(self, spark: SparkSession, location: str):
-        super().__init__(spark, location)
-        self.clicks = self.append_table("clicks", CLICK_SCHEMA, day="click_date", partitioned=True)
+    The table is written by Spark's own file sink, so anyone can read ``<location>/clicks`` as Parquet.
+    """
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.clicks.write(batch, batch_id)
+    def main_writer(self, stream: DataFrame) -> DataStreamWriter:
+        writer = stream.drop("event_ms", "second").writeStream.format("parquet").partitionBy("click_date")
+        return writer.option("path", f"{self.location}/clicks")
 
     def result(self) -> DataFrame:
-        return self.clicks.read()
+        landed = self.spark.read.schema(CLICK_SCHEMA).parquet(f"{self.location}/clicks")
+        return landed.select("record_id", "received_at", "event_time", "click_date", *TEXT_FIELDS)
 
 
 class ClickDeduplication(AdJob):
@@ -35,7 +37,10 @@ class ClickDeduplication(AdJob):
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        schema = "click_date date, event_time timestamp, area string, city string, user_id string, ad_id string, record_id bigint"
+        schema = (
+            "click_date date, event_time timestamp, area string, city string, user_id string, ad_id string, "
+            "record_id bigint"
+        )
         self.clicks = self.append_table("clicks", schema, day="click_date", partitioned=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:

@@ -26,11 +26,12 @@ class UnpaidOrders(StreamingJob):
     def __init__(self, spark: SparkSession, location: str, wait_seconds: int = 30 * MINUTE):
         super().__init__(spark, location)
         self.wait_seconds = wait_seconds
+        by_day = {"day": "slot_day", "partitioned": True}
         self.payments = self.append_table(
-            "payments", f"{_MEETING_SCHEMA}, last_in_slot bigint, first_in_next bigint", day="slot_day", partitioned=True
+            "payments", f"{_MEETING_SCHEMA}, last_in_slot bigint, first_in_next bigint", **by_day
         )
         self.alerts = self.keyed_table(
-            "alerts", f"{_MEETING_SCHEMA}, second bigint, user_id bigint", [*_MEETING, "second"], day="slot_day", partitioned=True
+            "alerts", f"{_MEETING_SCHEMA}, second bigint, user_id bigint", [*_MEETING, "second"], **by_day
         )
 
     def transform(self, source: DataFrame) -> DataFrame:
@@ -42,7 +43,8 @@ class UnpaidOrders(StreamingJob):
             source.withColumn("kind", action_kind())
             .withColumn("products", products)
             .where("session_id IS NOT NULL AND products IS NOT NULL")
-            .select("kind", "session_id", "products", "user_id", evaluated_once(parse_second("action_time")).alias("second"))
+            .withColumn("second", evaluated_once(parse_second("action_time")))
+            .select("kind", "session_id", "products", "user_id", "second")
             .where("second IS NOT NULL")
             .withColumn("own_slot", slot_start("second", self.wait_seconds))
             .withColumn("slot", F.explode(slots))

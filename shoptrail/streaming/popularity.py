@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import CLICK, ORDER, PAY, kind_counts
-from shoptrail.functions.columns import sums
-from shoptrail.functions.times import HOUR
+from shoptrail.functions.columns import or_zero, sums
+from shoptrail.functions.times import HOUR, day_of
 from shoptrail.plans.categories import category_actions, popularity_order
 from shoptrail.plans.ingest import normalize_actions, timed
 from shoptrail.plans.products import product_clicks
@@ -24,19 +24,23 @@ class CategoryLeaderboard(StreamingJob):
     def __init__(self, spark: SparkSession, location: str, n: int = 10, max_lateness: str | None = None):
         super().__init__(spark, location)
         self.n, self.max_lateness = n, max_lateness
-        schema = "hour_start timestamp, category_id string, click_count bigint, order_count bigint, pay_count bigint, rank int"
-        self.board = self.keyed_table("board", schema, ["hour_start"])
+        schema = (
+            "action_day date, hour_start timestamp, category_id string, "
+            "click_count bigint, order_count bigint, pay_count bigint, rank int"
+        )
+        self.board = self.keyed_table("board", schema, ["action_day", "hour_start"], day="action_day")
 
     def transform(self, source: DataFrame) -> DataFrame:
-        facts = category_actions(timed(normalize_actions(source)))
-        counts = slot_totals(facts, "action_ts", HOUR, ["category_id"], kind_counts(CLICK, ORDER, PAY), self.max_lateness)
-        return counts.withColumn("hour_start", F.timestamp_seconds("start")).drop("start")
+        facts, counts = category_actions(timed(normalize_actions(source))), kind_counts(CLICK, ORDER, PAY)
+        totals = slot_totals(facts, "action_ts", HOUR, ["category_id"], counts, self.max_lateness)
+        hour = {"action_day": day_of("start"), "hour_start": F.timestamp_seconds("start")}
+        return totals.withColumns(hour).drop("start")
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         update_rankings(self.board, batch, "category_id", popularity_order(), self.n, batch_id)
 
     def result(self) -> DataFrame:
-        return self.board.read()
+        return self.board.read().drop("action_day")
 
 
 class HotProducts(StreamingJob):
@@ -50,9 +54,8 @@ class HotProducts(StreamingJob):
     def __init__(self, spark: SparkSession, location: str, min_share: float = 0.001):
         super().__init__(spark, location)
         self.min_share, self.capacity = min_share, math.ceil(4 / min_share)
-        self.summary = self.snapshot_table(
-            "summary", "total_clicks bigint, shortfall bigint, counters array<struct<clicks: bigint, product_id: bigint>>"
-        )
+        schema = "total_clicks bigint, shortfall bigint, counters array<struct<clicks: bigint, product_id: bigint>>"
+        self.summary = self.snapshot_table("summary", schema)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return product_clicks(normalize_actions(source)).select(F.lit(1).alias("clicks"), "product_id")
@@ -62,11 +65,12 @@ class HotProducts(StreamingJob):
         total, shortfall = before.select("total_clicks", "shortfall").first() or (0, 0)
         merged = before.select(F.inline("counters")).unionByName(batch).groupBy("product_id").agg(*sums("clicks"))
         leaders = merged.orderBy(F.desc("clicks"), "product_id").limit(self.capacity + 1)
-        ranked = leaders.agg(F.sort_array(F.collect_list(F.struct("clicks", "product_id")), asc=False).alias("ranked"))
-        summary = ranked.selectExpr("ranked", f"coalesce(get(ranked, {self.capacity}).clicks, 0) AS cut").selectExpr(
+        ranked = leaders.selectExpr("sort_array(collect_list(struct(clicks, product_id)), false) AS ranked")
+        lowered = "transform(ranked, c -> struct(c.clicks - cut AS clicks, c.product_id))"
+        summary = ranked.withColumn("cut", or_zero(f"get(ranked, {self.capacity}).clicks")).selectExpr(
             f"{total + batch.count()} AS total_clicks",
             f"{shortfall} + cut AS shortfall",
-            "transform(filter(ranked, c -> c.clicks > cut), c -> struct(c.clicks - cut AS clicks, c.product_id)) AS counters",
+            f"filter({lowered}, c -> c.clicks > 0) AS counters",
         )
         self.summary.write(summary, batch_id)
 

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import sums
-from shoptrail.functions.times import DAY, HOUR, MINUTE, day_start, minute_second_label, slot_start
+from shoptrail.functions.times import DAY, HOUR, MINUTE, day_of, day_start, minute_second_label, slot_start
 from shoptrail.params import InvalidParameters
 from shoptrail.plans.ads import click_counts
 from shoptrail.plans.ingest import parse_ad_clicks
@@ -34,11 +34,13 @@ class ClickTrend(AdJob):
         max_lateness: str | None = None,
     ):
         if not 0 < bucket <= slide <= window or slide % bucket or window % bucket:
-            raise InvalidParameters("window and slide must be multiples of the bucket, and the slide at most the window")
+            raise InvalidParameters("window and slide must be multiples of the bucket, with slide <= window")
         super().__init__(spark, location)
         self.window, self.slide, self.bucket, self.max_lateness = window, slide, bucket, max_lateness
-        schema = "window_end timestamp, bucket_start timestamp, label string, click_count bigint, rank int"
-        self.windows = self.keyed_table("windows", schema, ["window_end"])
+        schema = (
+            "window_day date, window_end timestamp, bucket_start timestamp, label string, click_count bigint, rank int"
+        )
+        self.windows = self.keyed_table("windows", schema, ["window_day", "window_end"], day="window_day")
 
     def transform(self, source: DataFrame) -> DataFrame:
         count = F.count("*").alias("click_count")
@@ -46,15 +48,18 @@ class ClickTrend(AdJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         ends = F.sequence(slot_start("start", self.slide) + self.slide, F.col("start") + self.window, F.lit(self.slide))
-        changed = batch.withColumn("label", minute_second_label("start")).select("*", F.explode(ends).alias("until"))
-        changed = changed.selectExpr(
-            "timestamp_seconds(until) AS window_end", "timestamp_seconds(start) AS bucket_start", "label", "click_count"
+        changed = batch.withColumn("until", F.explode(ends)).select(
+            day_of("until").alias("window_day"),
+            F.timestamp_seconds("until").alias("window_end"),
+            F.timestamp_seconds("start").alias("bucket_start"),
+            minute_second_label("start").alias("label"),
+            "click_count",
         )
         newest_first = [F.desc("bucket_start")]
         update_rankings(self.windows, changed, "bucket_start", newest_first, self.window // self.bucket, batch_id)
 
     def result(self) -> DataFrame:
-        return self.windows.read()
+        return self.windows.read().drop("window_day")
 
 
 class LastHourTrend(AdJob):

@@ -23,7 +23,6 @@ def spark(tmp_path_factory):
                 f"-XX:+UseTransparentHugePages -Dderby.system.home={scratch}"
             ),
             "spark.checkpoint.dir": str(scratch / "shared"),
-            "spark.python.sql.dataFrameDebugging.enabled": "false",
             "spark.sql.shuffle.partitions": "8",
             # Results must be in UTC even when the session is not.
             "spark.sql.session.timeZone": "Asia/Kathmandu",

@@ -72,7 +72,8 @@ def _random_action(rng: random.Random, session, user: int, page: int, time) -> d
         elif kind == "other":
             fields["product"] = rng.choice([-1, 2])
         else:
-            fields |= {kind: id_list(6), f"{kind}_product_ids": rng.choice([None, "1,2", "1,2", id_list(8), id_list(8)])}
+            fields[kind] = id_list(6)
+            fields[f"{kind}_product_ids"] = rng.choice([None, "1,2", "1,2", id_list(8), id_list(8)])
     row = action(session, page, time, **fields)
     return row if rng.random() < 0.95 else {**row, "action_date": rng.choice([None, "", "20240110", "2024-01-26"])}
 
@@ -87,7 +88,8 @@ def _actions(rng: random.Random) -> list[dict]:
         time = rng.choice([-6, -5, 0, 0, 1, 3, 11, 12, 13, 15]) * DAY + rng.choice([-90, 0, HOUR - 40, 5 * HOUR])
         for _ in range(500 if session == "crawler" else rng.choice([1, 2, 8, 14, 25])):
             when = rng.choice(BAD_TIMES) if rng.random() < 0.05 else time
-            records += [_random_action(rng, session, user + (rng.random() < 0.05), page, when)] * rng.choice([1] * 12 + [2, 9])
+            row = _random_action(rng, session, user + (rng.random() < 0.05), page, when)
+            records += [row] * rng.choice([1] * 12 + [2, 9])
             page = page + 1 if 1 <= page < 7 and rng.random() < 0.75 else rng.choice(pages)
             time += rng.choice(gaps)
     records += [action("over_the_hour", page, HOUR - 4 + page) for page in range(1, 8)]
@@ -142,7 +144,8 @@ def _ad_log(rng: random.Random) -> list[dict]:
 @cache
 def odd_tables() -> dict[str, list[dict]]:
     rng = random.Random(7)
-    people = zip([*range(1, 11), 99, BIG_ID], [-1, 0, 9, 10, 19, 35, 35, 99, 100, 124, 50, 20], ["m", "F", None, "", " m", "f"] * 2)
+    ages = [-1, 0, 9, 10, 19, 35, 35, 99, 100, 124, 50, 20]
+    people = zip([*range(1, 11), 99, BIG_ID], ages, ["m", "F", None, "", " m", "f"] * 2)
     user_counters = {
         "2024-01-22_3_1": 98,
         "2024-01-21_4_2": 150,

@@ -36,7 +36,8 @@ def test_a_replayed_batch_is_ignored_and_sees_the_earlier_state(spark, tmp_path,
 def test_an_unfinished_write_does_not_count(spark, tmp_path, values):
     table = AppendTable(spark, str(tmp_path), SCHEMA)
     half_written = values(a=1).selectExpr("*", "0L AS _batch", "false AS _removed").write
-    half_written.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False).parquet(f"{tmp_path}/segment=0_0_0_x")
+    half_written.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    half_written.parquet(f"{tmp_path}/segment=0_0_0_x")
     assert table.last_batch() is None
     table.write(values(a=1, b=2), 0)
     assert_rows(table.read(), [("a", 1), ("b", 2)])

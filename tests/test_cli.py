@@ -81,7 +81,8 @@ def test_bad_parameters_end_with_a_message(odd_shop, database, capsys):
 
 def test_a_stream_takes_over_its_opening_state_once(spark, odd_shop, tmp_path):
     drop_file(tmp_path / "ads", "ad_click_log", odd_tables()["ad_click_log"])
+    folders = ["--ads", tmp_path / "ads", "--state", tmp_path / "state", "--input", odd_shop]
     for _ in range(2):
-        run("stream", "ban", "--ads", tmp_path / "ads", "--state", tmp_path / "state", "--input", odd_shop, "--catch-up")
+        run("stream", "ban", *folders, "--catch-up")
     banned = BanFeedback(spark, str(tmp_path / "state")).result()
     assert_matches_definition(banned, QUERIES["ad_blacklist_feedback"], odd_shop)

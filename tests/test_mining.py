@@ -14,7 +14,16 @@ from shoptrail.mining.sequences import frequent_page_sequences, skeleton
 from shoptrail.plans.ingest import load_actions, load_ad_clicks
 from shoptrail.plans.trails import session_steps
 from shoptrail.sources.tables import read_table
-from tests.support import action, ad_records, assert_matches_definition, assert_rows, rows, select, typed_actions, write_tables
+from tests.support import (
+    action,
+    ad_records,
+    assert_matches_definition,
+    assert_rows,
+    rows,
+    select,
+    typed_actions,
+    write_tables,
+)
 
 PRODUCT_TRAILS = """
     SELECT list(click_product_id ORDER BY ts, click_product_id)
@@ -37,7 +46,7 @@ def product_moves(folder) -> Counter:
 def test_frequent_category_sets(spark, odd_shop):
     lists = select(odd_shop, "SELECT order_category_ids FROM typed_actions WHERE kind = 'order'")
     baskets = [sorted(set(ids)) for (ids,) in lists if ids]
-    counts = Counter(subset for basket in baskets for size in range(2, len(basket) + 1) for subset in combinations(basket, size))
+    counts = Counter(subset for ids in baskets for size in range(2, len(ids) + 1) for subset in combinations(ids, size))
     expected = [(",".join(subset), len(subset), n, n / len(baskets)) for subset, n in counts.items() if n >= 5]
     assert {size for _, size, _, _ in expected} >= {2, 3}
     assert_rows(queries.frequent_category_sets(spark, odd_shop), expected)
@@ -56,7 +65,7 @@ def test_frequent_page_sequences(spark, odd_shop, long_session):
 def test_a_skeleton_is_short_and_has_exactly_the_patterns_of_its_session(spark):
     rng = random.Random(4)
     # Pages drift over time, so that many patterns are absent.
-    trails = {f"s{n}": [time * 6 // size + rng.randint(0, 2) for time in range(size)] for n, size in enumerate([9, 30, 60, 3000])}
+    trails = {f"s{size}": [time * 6 // size + rng.randint(0, 2) for time in range(size)] for size in (9, 30, 60, 3000)}
     log = [action(name, page, time * 100) for name, trail in trails.items() for time, page in enumerate(trail)]
     kept = sorted(rows(skeleton(session_steps(typed_actions(spark, log))).select("session_id", "second", "page_id")))
     for name, trail in trails.items():
@@ -76,7 +85,8 @@ def test_product_click_rank(spark, odd_shop):
 
 def test_page_order_probability(spark, odd_shop):
     moves = Counter()
-    for (steps,) in select(odd_shop, "SELECT list((ts, page_id, kind = 'order')) FROM session_rows GROUP BY session_id"):
+    sessions = "SELECT list((ts, page_id, kind = 'order')) FROM session_rows GROUP BY session_id"
+    for (steps,) in select(odd_shop, sessions):
         for (_, page, is_order), (_, following, _) in pairwise([*sorted(steps), (None, "exit", None)]):
             moves[page, "order" if is_order else following] += 1
             if is_order:

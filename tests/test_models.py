@@ -133,7 +133,8 @@ def test_the_forecast_beats_a_flat_one(spark, shop):
     history = """
         SELECT area, count(*) / 144 FROM ad_clicks
         WHERE click_date BETWEEN '2024-01-22' AND '2024-01-27' AND received_at < '2024-01-28' GROUP BY area"""
-    hourly = dict(select(shop, "SELECT (area, hour(event_time)), count(*) FROM ad_clicks WHERE click_date = '2024-01-28' GROUP BY 1"))
+    on_the_day = "SELECT (area, hour(event_time)), count(*) FROM ad_clicks WHERE click_date = '2024-01-28' GROUP BY 1"
+    hourly = dict(select(shop, on_the_day))
     flat, found = dict(select(shop, history)), rows(queries.ad_click_forecast(spark, shop))
     assert len(found) == 24 * len(flat)
     assert all(actual == hourly.get((area, start.hour), 0) for area, start, _, actual in found)

@@ -29,7 +29,12 @@ LOG = [
     action("s5", 5, "2018-03-02 00:00:00", pay="4,"),
 ]
 PARAMS = ReportParams(Period(), (1, 2, 3, 4))
-TOTALS = [("category_top10", 3, 6), ("category_top_sessions", 4, 6), ("page_conversion", 2, 3), ("page_avg_dwell", 3, 17333)]
+TOTALS = [
+    ("category_top10", 3, 6),
+    ("category_top_sessions", 4, 6),
+    ("page_conversion", 2, 3),
+    ("page_avg_dwell", 3, 17333),
+]
 
 
 @pytest.fixture
@@ -103,7 +108,8 @@ def test_a_task_that_runs_again_replaces_only_its_own_rows(spark, log, store):
 
     answer(kept={}, narrowed={}, broken={}, mended={"endDate": "soon"})
     answer(narrowed={"startDate": "2018-03-02"}, broken={"endDate": "soon"}, mended={"endDate": "2018-03-02"})
-    assert_rows(store.read("task_category_top10").groupBy("task_id").count(), [("kept", 3), ("narrowed", 1), ("mended", 2)])
+    rows_per_task = store.read("task_category_top10").groupBy("task_id").count()
+    assert_rows(rows_per_task, [("kept", 3), ("narrowed", 1), ("mended", 2)])
     assert_rows(store.read(REFUSED_TASKS).drop("params"), [("broken", "endDate is not a real date or time")])
 
 

@@ -70,12 +70,12 @@ def run_roughly(feed, odd_shop, monkeypatch):
     """Run a job over the odd shop in three batches, stopping it after every write of the second one."""
     save = AppendTable._save
 
-    def save_then_stop(table, stored, first, last, level):
-        save(table, stored, first, last, level)
-        if first == 1 and not table.location.endswith("quarantine"):
-            raise RuntimeError("stopped by the test")
+    def run(job_type, *opening, in_arrival_order=False, stop_in_quarantine=False, **settings):
+        def save_then_stop(table, stored, first, last, level):
+            save(table, stored, first, last, level)
+            if first == 1 and table.location.endswith("quarantine") == stop_in_quarantine:
+                raise RuntimeError("stopped by the test")
 
-    def run(job_type, *opening, in_arrival_order=False, **settings):
         monkeypatch.setattr(AppendTable, "_save", save_then_stop)
         for table in ("ad_click_log", "user_visit_action"):
             records = odd_tables()[table]
@@ -134,7 +134,7 @@ def test_rankings_are_replaced_and_published(run_roughly, odd_shop):
 
 
 def test_every_record_lands_once_in_the_table_or_the_quarantine(run_roughly, odd_shop):
-    job = run_roughly(ClickLanding)
+    job = run_roughly(ClickLanding, stop_in_quarantine=True)
     assert_matches_definition(job.result(), queries.ad_clicks_parsed, odd_shop)
     rejects = "SELECT record_id, received_at, line, reason FROM ad_records WHERE reason IS NOT NULL"
     assert_rows(job.quarantine.read(), select(odd_shop, rejects))
@@ -223,7 +223,8 @@ def test_a_live_job_picks_up_new_files(spark, feed):
 
 def test_reach_merges_sketches_across_restarts(spark, feed):
     for first in (0, 10_000):
-        feed.add_lines([f"{MIDNIGHT} N bj u{user} 1" for user in range(first, first + 20_000)] + [f"{MIDNIGHT} N bj u 2"])
+        crowd = [f"{MIDNIGHT} N bj u{user} 1" for user in range(first, first + 20_000)]
+        feed.add_lines([*crowd, f"{MIDNIGHT} N bj u 2"])
         reach = feed.run(AreaReach(spark, feed.state))
     (_, clicks, users), small = sorted(rows(reach.select("ad_id", "click_count", "approx_users")))
     assert (clicks, users) == (40_000, pytest.approx(30_000, rel=0.05))
@@ -252,5 +253,6 @@ def test_topic_messages_become_records(spark):
     arrival = utc("2024-01-01")
     # The second value is made-up invalid UTF-8.
     messages = [(b"1 a b c d", 0, 7, arrival), (b"\xff", 1, 7, arrival), (None, 1, 8, arrival)]
-    records = topic_records(spark.createDataFrame(messages, "value binary, partition int, offset long, timestamp timestamp"))
+    schema = "value binary, partition int, offset long, timestamp timestamp"
+    records = topic_records(spark.createDataFrame(messages, schema))
     assert_rows(records, [(7, arrival, "1 a b c d"), (2**48 + 7, arrival, "�"), (2**48 + 8, arrival, None)])
