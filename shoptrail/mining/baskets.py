@@ -23,7 +23,8 @@ def products_ordered_together(actions: DataFrame, min_baskets: int = 3) -> DataF
         _baskets(actions, "order_product_ids")
         .groupBy("items")
         .agg(F.count("*").alias("weight"))
-        .selectExpr("unhex(sha2(array_join(items, ','), 224)) AS group", "weight", "posexplode(items) AS (place, item)")
+        .withColumn("group", F.unhex(F.sha2(F.array_join("items", ","), 224)))
+        .select("group", "weight", F.posexplode("items").alias("place", "item"))
     )
     basket_total = members.where("place = 0").agg(F.sum("weight")).scalar()
     totals = members.groupBy("item").agg(F.sum("weight").alias("total"))
@@ -33,24 +34,27 @@ def products_ordered_together(actions: DataFrame, min_baskets: int = 3) -> DataF
     return pairs.select("item_a", "item_b", "shared", "total_a", "total_b", lift).toDF(*named)
 
 
-def support_setting(total: int, min_count: int, min_share: Fraction, rows: int) -> tuple[int, float]:
+def support_setting(total: int, min_count: int, min_share: Fraction) -> tuple[int, float]:
     """The count that makes a pattern frequent, and the ``minSupport`` that MLlib turns back into that count.
 
-    MLlib takes the ceiling of ``minSupport * rows``; aiming half a row low keeps float error out of it.
+    MLlib takes the ceiling of ``minSupport * total``; aiming half a row low keeps float error out of it.
     """
     needed = max(min_count, math.ceil(min_share * total))
-    return needed, min((needed - 0.5) / max(rows, 1), 1.0)
+    return needed, (needed - 0.5) / max(total, needed)
 
 
 def frequent_category_sets(actions: DataFrame, min_count: int = 5, min_share: Fraction = Fraction(1, 200)) -> DataFrame:
     """Every set of two or more categories that enough orders contain, by parallel FP-growth."""
     baskets = materialize(_baskets(actions, "order_category_ids"))
     total = baskets.count()
-    needed, min_support = support_setting(total, min_count, min_share, total)
+    needed, min_support = support_setting(total, min_count, min_share)
+    if total < needed:
+        # Nothing can be frequent, but MLlib would list every subset that these few baskets share.
+        baskets = baskets.limit(0)
     return (
         FPGrowth(minSupport=min_support, numPartitions=baskets.sparkSession.sparkContext.defaultParallelism)
         .fit(baskets)
-        .freqItemsets.where(f"size(items) > 1 AND freq >= {needed}")
+        .freqItemsets.where("size(items) > 1")
         .selectExpr(
             "array_join(sort_array(items), ',') AS category_ids",
             "size(items) AS set_size",

@@ -51,7 +51,7 @@ def frequent_page_sequences(
     steps = materialize(session_steps(actions))
     sessions = materialize(steps.groupBy("session_id").count())
     total = sessions.count()
-    needed, min_support = support_setting(total, min_count, min_share, total)
+    needed, min_support = support_setting(total, min_count, min_share)
 
     long_ones = materialize(sessions.where(F.col("count") > long_session).select("session_id"))
     reach = steps.groupBy("page_id").agg(F.count_distinct("session_id").alias("sessions"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from shoptrail.operators.skew import lookup_join
 from shoptrail.workspace import materialize
 
-# Centres span this many leading categories at most. The final means and distances cover all of them.
+# So many leading categories get an axis of their own while clustering. Final means and distances use all.
 _MAX_DIMENSIONS = 1024
 _MAX_ITERATIONS = 50
 # Iteration ends once no centre moves farther than this.
@@ -42,7 +42,7 @@ def assign_segments(shares: DataFrame, segments: int = 8) -> DataFrame:
     shares = materialize(shares)
     weights = shares.groupBy("category_id").agg(F.expr("sum(decimal(share * share * 1e6)) AS weight"))
     leading = weights.orderBy(F.desc("weight"), "category_id").limit(_MAX_DIMENSIONS).collect()
-    # Axis 0 collects all other categories, and stays at 0 in every centre.
+    # Axis 0 pools all other categories.
     axes = f"CAST(array({', '.join(f'{row.category_id}L' for row in leading)}) AS array<bigint>)"
     coordinate = F.expr(f"struct(int(array_position({axes}, category_id)) AS axis, share)")
     points = materialize(shares.groupBy("user_id").agg(F.sort_array(F.collect_list(coordinate)).alias("point")))
@@ -59,7 +59,7 @@ def assign_segments(shares: DataFrame, segments: int = 8) -> DataFrame:
         )
         sums, sizes = np.zeros_like(centres), np.zeros((segments, 1))
         for segment, axis, total, users in totals.collect():
-            sums[segment, axis] = total if axis else 0
+            sums[segment, axis] = total
             sizes[segment] += users
         previous, centres = centres, np.where(sizes > 0, sums / sizes.clip(min=1), centres)
         if np.linalg.norm(centres - previous, axis=1).max() < _SETTLED:

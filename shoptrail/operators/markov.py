@@ -1,6 +1,7 @@
 """Absorption probabilities of a Markov chain."""
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -14,19 +15,18 @@ _STEPS_PER_CHECKPOINT = 8
 
 
 def _solve_directly(states: DataFrame, moves: DataFrame) -> DataFrame:
-    table = states.select("node", "success").toPandas().sort_values("node")
-    entries = moves.select("source", "target", "chance").toPandas()
-    nodes, success = table["node"].to_numpy(), table["success"].to_numpy()
+    table = states.select("node", "success").toArrow().sort_by("node")
+    nodes, success = (column.to_numpy() for column in table.columns)
+    sources, targets, chances = moves.select("source", "target", "chance").toArrow().columns
     matrix = np.zeros((len(nodes), len(nodes)))
-    matrix[nodes.searchsorted(entries["source"]), nodes.searchsorted(entries["target"])] = entries["chance"]
+    matrix[nodes.searchsorted(sources), nodes.searchsorted(targets)] = chances
     # States that can't reach success get an exact 0 instead of the solver's noise.
     hopeful = success > 0
     while (grown := hopeful | (matrix[:, hopeful] > 0).any(axis=1)).sum() > hopeful.sum():
         hopeful = grown
     solution = np.linalg.solve(np.eye(len(nodes)) - matrix, success)
-    table["probability"] = np.where(hopeful, solution.clip(0, 1), 0.0)
-    rows = list(zip(table["node"].tolist(), table["probability"].tolist()))
-    return states.sparkSession.createDataFrame(rows, "node bigint, probability double")
+    probabilities = np.where(hopeful, solution.clip(0, 1), 0.0)
+    return states.sparkSession.createDataFrame(pa.table({"node": nodes, "probability": probabilities}))
 
 
 def _solve_by_iteration(states: DataFrame, moves: DataFrame, tolerance: float) -> DataFrame:

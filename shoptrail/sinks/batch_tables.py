@@ -9,6 +9,7 @@ Spark has marked it with ``_SUCCESS``. Two rules then give exactly-once results
 Old segments are folded together now and then, which keeps the number of folders small.
 """
 
+import re
 import uuid
 from collections.abc import Callable, Sequence
 from datetime import date
@@ -29,6 +30,8 @@ FOLD_WIDTH = 16
 # The top level is left alone, so that no batch has to rewrite more than a few hours of output.
 TOP_LEVEL = 3
 
+_FINISHED_SEGMENT = re.compile(r"/(segment=(-?\d+)_(-?\d+)_(\d+)_\w+)/_SUCCESS")
+
 
 class _Segment(NamedTuple):
     first: int
@@ -61,13 +64,13 @@ class AppendTable:
 
     def _segments(self, before: int | None = None) -> list[_Segment]:
         """The finished segments that no fold covers, oldest first."""
-        found = []
         files, markers = hadoop_path(self.spark, f"{self.location}/segment=*/_SUCCESS")
-        for marker in files.globStatus(markers) or []:
-            name = marker.getPath().getParent().getName()
-            first, last, level = map(int, name.removeprefix("segment=").split("_")[:3])
-            if before is None or last < before:
-                found.append(_Segment(first, last, level, f"{self.location}/{name}"))
+        listing = " ".join(marker.getPath().toString() for marker in files.globStatus(markers) or [])
+        found = [
+            _Segment(int(first), int(last), int(level), f"{self.location}/{name}")
+            for name, first, last, level in _FINISHED_SEGMENT.findall(listing)
+            if before is None or int(last) < before
+        ]
         live: list[_Segment] = []
         for segment in sorted(found, key=lambda s: (s.first, -s.last, s.path)):
             if not live or segment.first > live[-1].last:

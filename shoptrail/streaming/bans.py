@@ -50,7 +50,12 @@ class BanFeedback(AdJob):
         return super().transform(source).select(*USER_AD, "area", "city", slot.alias("slot"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(self._slot_counts(batch, batch_id)) as slots:
+        with cached(batch):
+            self.count(batch, batch_id)
+
+    def count(self, clicks: DataFrame, batch_id: int) -> None:
+        """Add the batch's bans to the blacklist, and then its accepted clicks to the counters."""
+        with cached(self._slot_counts(clicks, batch_id)) as slots:
             self.blacklist.write(self._new_bans(slots, batch_id), batch_id)
             counters = self.accepted(slots).groupBy(*USER_AD).agg(
                 F.expr("max(accepted_before) + sum(clicks) AS accepted_clicks"),

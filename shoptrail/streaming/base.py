@@ -129,6 +129,6 @@ class StreamClock:
         self.table.write(times.selectExpr("max(now) AS now"), batch_id)
         return self.now()
 
-    def now(self) -> int | None:
-        latest = self.table.read().first()
+    def now(self, before: int | None = None) -> int | None:
+        latest = self.table.read(before).first()
         return latest and latest.now

@@ -14,7 +14,6 @@ from shoptrail.streaming.bans import BanFeedback
 from shoptrail.streaming.base import AdJob
 from shoptrail.streaming.rankings import update_rankings
 from shoptrail.streaming.totals import daily_totals
-from shoptrail.workspace import cached
 
 _CITY_COUNTS = "click_date date, area string, city string, ad_id string, click_count bigint"
 _RANKING = "click_date date, area string, ad_id string, click_count bigint, rank int"
@@ -101,10 +100,9 @@ class RankingAfterBans(BanFeedback):
         self.place_counts = self.keyed_table("place_counts", _CITY_COUNTS, CITY_AD, day="click_date")
         self.ranking = self.keyed_table("ranking", _RANKING, DAY_AREA, day="click_date")
 
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            super().process(batch, batch_id)
-            self.place_counts.add(click_counts(self.accepted(batch), CITY_AD), batch_id)
+    def count(self, clicks: DataFrame, batch_id: int) -> None:
+        super().count(clicks, batch_id)
+        self.place_counts.add(click_counts(self.accepted(clicks), CITY_AD), batch_id)
         changed_areas = self.place_counts.matching(self.place_counts.written_by(batch_id), DAY_AREA)
         self.ranking.write(top_ads(summed_counts(changed_areas, AREA_AD), self.k), batch_id)
 

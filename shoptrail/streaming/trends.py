@@ -1,6 +1,6 @@
 """Live views of ad clicks over time."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import sums
@@ -81,14 +81,19 @@ class LastHourTrend(AdJob):
         now = self.clock.advance(batch, "unix_seconds(received_at)", batch_id)
         if now is None:
             return
-        is_expired = F.col("start") <= now - now % MINUTE - HOUR
-        recent = parse_ad_clicks(batch).withColumn("start", slot_start("second", MINUTE)).where(~is_expired)
-        expired = self.minutes.read(before=batch_id).where(is_expired)
-        self.minutes.add(click_counts(recent, self.minutes.keys), batch_id, removed=expired)
+        clicks = parse_ad_clicks(batch).withColumn("start", slot_start("second", MINUTE)).where(self._is_live(now))
+        was_live = self._is_live(self.clock.now(before=batch_id) or now)
+        expired = self.minutes.read(before=batch_id).where(was_live & ~self._is_live(now))
+        self.minutes.add(click_counts(clicks, self.minutes.keys), batch_id, removed=expired)
+
+    @staticmethod
+    def _is_live(now: int) -> Column:
+        return F.col("start") > now - now % MINUTE - HOUR
 
     def result(self) -> DataFrame:
-        begun = self.minutes.read().where(F.col("start") <= F.lit(self.clock.now()))
-        return begun.selectExpr("ad_id", "timestamp_seconds(start) AS minute_start", "click_count")
+        now = self.clock.now() or 0
+        last_hour = self.minutes.read().where(self._is_live(now) & (F.col("start") <= now))
+        return last_hour.selectExpr("ad_id", "timestamp_seconds(start) AS minute_start", "click_count")
 
 
 class DailyClose(AdJob):
