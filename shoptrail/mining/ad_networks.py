@@ -11,7 +11,11 @@ from shoptrail.workspace import materialize
 
 
 def audience_overlap(clicks: DataFrame) -> DataFrame:
-    """For every two ads with a user in common, the exact overlap of their audiences."""
+    """For every two ads with a user in common, the exact overlap of their audiences.
+
+    A user is first reduced to their distinct ads. Any two of those are a row of the result, so no work is wasted
+    on pairs that are dropped later, and the pairs are summed before they are shuffled.
+    """
     members = materialize(clicks.selectExpr("user_id AS group", "ad_id AS item").distinct())
     audiences = members.groupBy("item").agg(F.count("*").alias("total"))
     return with_item_totals(count_shared(members, min_shared=1), audiences).selectExpr(
@@ -27,16 +31,17 @@ def audience_overlap(clicks: DataFrame) -> DataFrame:
 def _with_settled_crowds(members: DataFrame, min_shared: int, crowd_size: int) -> tuple[DataFrame, DataFrame]:
     """Mark as ``passive`` the members of each crowd who are already known to be in one ring.
 
-    A click farm fills occasion after occasion with the same accounts. Comparing each account with the first
+    A click farm fills occasion after occasion with the same accounts. Comparing each account with the busiest
     member of its crowds finds that ring in linear time, after which its members need no pairing. The links
     found that way are returned too.
     """
     crowded = materialize(crowd_members(members, crowd_size).select("group", "item"))
     if crowded.isEmpty():
         return members, crowded.selectExpr("item AS source", "item AS target")
-    firsts = materialize(crowded.groupBy("group").agg(F.min("item").alias("source")))
+    attendance = lookup_join(crowded, materialize(crowded.groupBy("item").count()), ["item"])
+    busiest = materialize(attendance.groupBy("group").agg(most_frequent("item", "count").alias("source")))
     links = materialize(
-        lookup_join(crowded, firsts, ["group"])
+        lookup_join(crowded, busiest, ["group"])
         .groupBy("source", F.expr("item AS target"))
         .count()
         .where(f"source != target AND count >= {min_shared}")

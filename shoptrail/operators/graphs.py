@@ -11,10 +11,11 @@ from itertools import count
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.skew import Salt, lookup_join
+from shoptrail.operators.skew import Salt, lookup_join, stored_bytes
 from shoptrail.workspace import cached, materialize
 
 _STEPS_PER_CHECKPOINT = 5
+_BYTES_PER_PARTITION = 2**20
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -27,16 +28,19 @@ def both_ways(edges: DataFrame) -> DataFrame:
 def sender(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that joins a table with one row per ``node`` to those nodes' outgoing edges.
 
-    The edges are partitioned and cached once, those of a hub over several tasks, so a step of an iteration only
-    moves the nodes' values.
+    The stored ``edges`` are partitioned and cached once, those of a hub over several tasks, so a step of an
+    iteration only moves the nodes' values.
     """
-    salt = Salt(edges, ["source"])
+    salt, spark = Salt(edges, ["source"]), edges.sparkSession
+    # Adaptive execution can't merge the partitions of a cache, so a small graph is given few from the start.
+    wanted = max(spark.sparkContext.defaultParallelism, stored_bytes(edges) // _BYTES_PER_PARTITION)
+    partitions = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def send(nodes: DataFrame) -> DataFrame:
-        values = salt.replicate(nodes.withColumnRenamed("node", "source"))
+        values = salt.replicate(nodes.withColumnRenamed("node", "source")).repartition(partitions, *salt.keys)
         return laid_out.join(values.hint("shuffle_hash"), salt.keys)
 
-    with cached(salt.scatter(edges).repartition(*salt.keys)) as laid_out:
+    with cached(salt.scatter(edges).repartition(partitions, *salt.keys)) as laid_out:
         yield send
 
 
@@ -61,16 +65,15 @@ def connected_components(edges: DataFrame) -> DataFrame:
     """A ``label`` for every ``node`` on an undirected edge, equal exactly for nodes with a path between them.
 
     Randomised contraction (Bögeholz et al., "In-database connected component analysis", 2020): every node
-    merges into the neighbour, or itself, that hashes lowest. Even a chain takes O(log n) steps.
+    merges into the node within two hops that hashes lowest. A star takes one step, and a chain O(log n).
     """
     remaining = both_ways(edges.select("source", "target"))
     levels = []
     for step in count():
-        lowest = F.expr(
-            f"min(least(struct(xxhash64({step}, source) AS draw, source AS node),"
-            f"          struct(xxhash64({step}, target) AS draw, target AS node))).node"
-        )
-        levels.append(materialize(remaining.groupBy(F.col("source").alias("node")).agg(lowest.alias("label"))))
+        draws = (F.expr(f"struct(xxhash64({step}, {end}) AS draw, {end} AS node)") for end in ("source", "target"))
+        one_hop = materialize(remaining.groupBy("source").agg(F.min(F.least(*draws)).alias("lowest")))
+        two_hops = lookup_join(remaining, one_hop, ["source"]).groupBy(F.expr("target AS node"))
+        levels.append(materialize(two_hops.agg(F.expr("min(lowest).node AS label"))))
         remaining = materialize(relabel(remaining, levels[-1]).where("source != target").distinct())
         if remaining.isEmpty():
             return compose(levels)

@@ -35,7 +35,7 @@ def _solve_by_iteration(states: DataFrame, moves: DataFrame, tolerance: float) -
     loops = states.selectExpr("node AS source", "node AS target", "0D AS chance", "success")
     walks = states.selectExpr("node", "0D AS probability", "1D AS undecided")
     hopeful = None
-    with sender(backwards.unionByName(loops)) as send:
+    with sender(materialize(backwards.unionByName(loops))) as send:
         while True:
             for _ in range(_STEPS_PER_CHECKPOINT):
                 walks = (

@@ -38,6 +38,38 @@ def crowd_members(members: DataFrame, crowd_size: int = CROWD_SIZE) -> DataFrame
     return lookup_join(members, materialize(crowds), ["group"])
 
 
+def _tiles(members: DataFrame, split_groups: DataFrame) -> DataFrame:
+    """One row of ``items`` per group and ``tile``. The tiles of passive members are numbered after the others."""
+    tile = F.expr(
+        """CASE WHEN passive AND passive_tiles > 0 THEN active_tiles + pmod(xxhash64(item), passive_tiles)
+                ELSE pmod(xxhash64(item), active_tiles)
+           END AS tile"""
+    )
+    return (
+        lookup_join(members, split_groups, ["group"], "left")
+        .fillna({"active_tiles": 1, "passive_tiles": 0})
+        .groupBy("group", "weight", "active_tiles", "passive_tiles", tile)
+        .agg(F.collect_list("item").alias("items"))
+    )
+
+
+def _pairs_across_tiles(tiles: DataFrame) -> DataFrame:
+    tile, active_tiles = F.col("tile"), F.col("active_tiles")
+    later = F.explode(_span(tile + 1, active_tiles + F.col("passive_tiles") - 1))
+    earlier = F.explode(_span(F.lit(0), F.least(tile, active_tiles) - 1))
+    low = tiles.where(tile < active_tiles).select("group", tile.alias("low"), later.alias("high"), "weight", "items")
+    high = tiles.select("group", earlier.alias("low"), tile.alias("high"), F.col("items").alias("others"))
+    # These rows are small but mean much work, so Spark must not merge their partitions by size.
+    meeting, tasks = ["group", "low", "high"], int(tiles.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (
+        low.repartition(tasks, *meeting)
+        .join(high.repartition(tasks, *meeting).hint("merge"), meeting)
+        .select("weight", "others", F.explode("items").alias("one"))
+        .select("weight", "one", F.explode("others").alias("other"))
+        .select("weight", F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
+    )
+
+
 def candidate_pairs(members: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame:
     """``item_a < item_b`` and ``weight``, once for each group that holds both.
 
@@ -46,48 +78,23 @@ def candidate_pairs(members: DataFrame, tile_size: int = TILE_SIZE) -> DataFrame
     holds the group.
     """
     members = _with_defaults(members)
-    passive, tile = F.col("passive"), F.col("tile")
-    active_tiles, passive_tiles = F.col("active_tiles"), F.col("passive_tiles")
     split_groups = materialize(
         members.groupBy("group")
         .agg(
             F.count("*").alias("size"),
-            F.ceil(F.count_if(~passive) / tile_size).alias("active_tiles"),
-            F.ceil(F.count_if(passive) / tile_size).alias("passive_tiles"),
+            F.expr(f"ceil(count_if(NOT passive) / {tile_size}) AS active_tiles"),
+            F.expr(f"ceil(count_if(passive) / {tile_size}) AS passive_tiles"),
         )
         .where(F.col("size") > tile_size)
     )
-    spread = F.xxhash64("item")
-    own_tile = F.when(passive & (passive_tiles > 0), active_tiles + F.pmod(spread, passive_tiles)).otherwise(
-        F.pmod(spread, active_tiles)
-    )
-    tiles = (
-        lookup_join(members, split_groups, ["group"], "left")
-        .fillna({"active_tiles": 1, "passive_tiles": 0})
-        .groupBy("group", "weight", active_tiles, passive_tiles, own_tile.alias("tile"))
-        .agg(F.collect_list("item").alias("items"))
-    )
-    active = tiles.where(tile < active_tiles)
+    tiles = _tiles(members, split_groups)
     inside = (
-        active.select("weight", "items", F.explode("items").alias("item_a"))
+        tiles.where("tile < active_tiles")
+        .select("weight", "items", F.explode("items").alias("item_a"))
         .select("weight", "item_a", F.explode("items").alias("item_b"))
-        .where(F.col("item_a") < F.col("item_b"))
-    )
-    if split_groups.isEmpty():
-        return inside
-    later_tiles = _span(tile + 1, active_tiles + passive_tiles - 1)
-    earlier_tiles = _span(F.lit(0), F.least(tile, active_tiles) - 1)
-    low = active.select("group", "weight", "items", tile.alias("low"), F.explode(later_tiles).alias("high"))
-    high = tiles.select(
-        "group", F.col("items").alias("others"), tile.alias("high"), F.explode(earlier_tiles).alias("low")
-    )
-    across = (
-        low.join(high.hint("merge"), ["group", "low", "high"])
-        .select("weight", "others", F.explode("items").alias("one"))
-        .select("weight", "one", F.explode("others").alias("other"))
-        .select("weight", F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b"))
+        .where("item_a < item_b")
     )
-    return inside.unionByName(across)
+    return inside if split_groups.isEmpty() else inside.unionByName(_pairs_across_tiles(tiles))
 
 
 def count_shared(

@@ -44,7 +44,8 @@ class Salt:
         return self._with_shard(table, "explode(sequence(0L, _shards - 1))")
 
 
-def _stored_bytes(table: DataFrame) -> int:
+def stored_bytes(table: DataFrame) -> int:
+    """The size of a stored table's files, in proportion to the columns that are selected from it."""
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
@@ -53,7 +54,7 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
 
     The table is broadcast while its files are small. Beyond that, the hot keys of ``rows`` are salted.
     """
-    if _stored_bytes(table) <= BROADCAST_BYTES:
+    if stored_bytes(table) <= BROADCAST_BYTES:
         return rows.join(F.broadcast(table), list(keys), how)
     salt = Salt(rows, keys)
     return salt.scatter(rows).join(salt.replicate(table), salt.keys, how).drop("_shard")

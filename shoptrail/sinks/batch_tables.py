@@ -20,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import sums
+from shoptrail.sinks.layout import laid_out
 from shoptrail.workspace import cached, hadoop_path
 
 # The id under which a job stores the state that it starts from.
@@ -30,6 +31,7 @@ FOLD_WIDTH = 16
 # The top level is left alone, so that no batch has to rewrite more than a few hours of output.
 TOP_LEVEL = 3
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 _FINISHED_SEGMENT = re.compile(r"/(segment=(-?\d+)_(-?\d+)_(\d+)_\w+)/_SUCCESS")
 
 
@@ -51,7 +53,7 @@ class AppendTable:
         self, spark: SparkSession, location: str, schema: str, day: str | None = None, partitioned: bool = False
     ):
         self.spark, self.location, self.schema, self.day = spark, location.rstrip("/"), schema, day
-        self._partition_by = [day] if partitioned else []
+        self._partition_by = day if partitioned else None
         self._written: list[_Segment] = []
 
     @cached_property
@@ -142,9 +144,8 @@ class AppendTable:
 
     def _save(self, rows: DataFrame, first: int, last: int, level: int) -> None:
         path = f"{self.location}/segment={first}_{last}_{level}_{uuid.uuid4().hex[:8]}"
-        # Sizes the files by the batch, not by the number of tasks that computed it.
-        writer = rows.hint("rebalance", *self._partition_by).write.partitionBy(self._partition_by)
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", True).parquet(path)
+        writer = laid_out(rows, self._partition_by).write.option(_MARK_SUCCESS, True)
+        writer.parquet(path, partitionBy=self._partition_by)
         self._written.append(_Segment(first, last, level, path))
 
     def _fold(self, earlier: list[_Segment]) -> None:

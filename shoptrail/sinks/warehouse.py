@@ -4,15 +4,11 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.sinks.layout import laid_out
 from shoptrail.sources.tables import qualified_name
 from shoptrail.workspace import run_folder
 
 
-def _laid_out(rows: DataFrame, partition_by: str | None) -> DataFrame:
-    """Gather each partition's rows into few files, while still splitting a large partition over many tasks."""
-    return rows.hint("rebalance", partition_by) if partition_by else rows
-
-
 class Warehouse:
     """Creates ``database`` if it is missing, at ``location`` or else where the catalog puts new databases."""
 
@@ -40,7 +36,8 @@ class Warehouse:
 
     def replace(self, table: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Make ``rows`` the whole table, whatever rows or columns it had, and return it as stored."""
-        _laid_out(rows, partition_by).write.saveAsTable(self.name_of(table), "parquet", "overwrite", partition_by)
+        arranged = laid_out(rows, partition_by) if partition_by else rows
+        arranged.write.saveAsTable(self.name_of(table), "parquet", "overwrite", partition_by)
         return self.read(table).select(rows.columns)
 
     def replace_partitions(self, table: str, rows: DataFrame, partition_by: str) -> None:
@@ -54,4 +51,4 @@ class Warehouse:
                 PARTITIONED BY ({partition_by}) OPTIONS (partitionOverwriteMode 'dynamic')"""
         )
         in_table_order = rows.select(self.read(table).columns)
-        _laid_out(in_table_order, partition_by).write.insertInto(self.name_of(table), overwrite=True)
+        laid_out(in_table_order, partition_by).write.insertInto(self.name_of(table), overwrite=True)

@@ -141,3 +141,11 @@ def test_similar_sessions_with_many_copies_and_borderline_overlaps(spark, tmp_pa
     folder = write_tables(tmp_path, user_visit_action=log)
     expected = assert_matches_definition(queries.similar_sessions(spark, folder), queries.similar_sessions, folder)
     assert ("seven", "ten", 7, 0.7) in expected
+
+
+def test_a_large_click_farm_is_found_without_pairing_its_accounts(spark):
+    farm = spark.range(200_000).where("id % 19 != 0").selectExpr(
+        "concat('farm', id div 4) AS user_id", "'1' AS ad_id", "'north' AS area", "'a' AS city", "id % 4 AS second"
+    )
+    rings = fraud_rings(farm, spark.sql("SELECT 'farm7' AS user_id"))
+    assert_rows(rings.groupBy("ring_id", "ring_size", "listed_members").count(), [("farm0", 50_000, 1, 50_000)])
