@@ -7,7 +7,7 @@ waste segments on outliers; these segments are tighter, and the same on every ru
 import json
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.skew import lookup_join
@@ -28,43 +28,61 @@ def category_shares(actions: DataFrame) -> DataFrame:
     return totalled.selectExpr("user_id", "click_count", "category_id", "count / click_count AS share")
 
 
-def _nearest_centre(centres: np.ndarray) -> Column:
-    """The row of ``centres`` nearest to the sparse ``point``: the one that minimises ``|c|^2 - 2 * c . point``."""
+def _sparse_points(shares: DataFrame) -> tuple[DataFrame, int]:
+    """Each user's ``point``, an array of ``axis`` and ``share``, and the number of axes.
+
+    Axes are numbered from the category with the keenest fans down. Axis 0 pools those that have none of their own.
+    """
+    weights = shares.groupBy("category_id").agg(F.expr("sum(decimal(share * share * 1e6)) AS weight"))
+    leading = weights.orderBy(F.desc("weight"), "category_id").limit(_MAX_DIMENSIONS).collect()
+    axes = f"CAST(array({', '.join(f'{row.category_id}L' for row in leading)}) AS array<bigint>)"
+    coordinate = F.expr(f"struct(int(array_position({axes}, category_id)) AS axis, share)")
+    points = shares.groupBy("user_id").agg(F.sort_array(F.collect_list(coordinate)).alias("point"))
+    return materialize(points), len(leading) + 1
+
+
+def _with_nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
+    """Add ``segment``, the nearest row of ``centres``, and ``excess``: the squared distance less ``|point|^2``."""
     lengths = f"from_json('{json.dumps((centres**2).sum(axis=1).tolist())}', 'array<double>')"
     by_axis = f"from_json('{json.dumps(centres.T.tolist())}', 'array<array<double>>')"
     step = f"(so_far, p) -> zip_with(so_far, {by_axis}[p.axis], (total, c) -> total - 2 * c * p.share)"
-    distances = F.expr(f"aggregate(point, {lengths}, {step})")
-    return F.array_min(F.transform(distances, lambda d, number: F.struct(d, number.alias("segment"))))["segment"]
+    choices = f"transform(aggregate(point, {lengths}, {step}), (d, i) -> struct(d AS excess, i AS segment))"
+    return points.selectExpr("*", f"inline(array(array_min({choices})))")
+
+
+def _moved_centres(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+    """Move each centre to the mean of its users. One without users restarts at the worst-served user."""
+    assigned = _with_nearest(points, centres)
+    totals = (
+        assigned.selectExpr("segment", "posexplode(point) AS (place, p)")
+        .groupBy("segment", "p.axis")
+        .agg(F.sum("p.share"), F.expr("count_if(place = 0)"))
+    )
+    sums, sizes = np.zeros_like(centres), np.zeros((len(centres), 1))
+    for segment, axis, total, users in totals.collect():
+        sums[segment, axis] = total
+        sizes[segment] += users
+    if sizes.any() and not sizes.all():
+        distance = F.expr("aggregate(point, excess, (total, p) -> total + p.share * p.share)")
+        farthest, unused = assigned.where(distance > _SETTLED**2).orderBy(-distance, "user_id").first(), sizes.argmin()
+        for axis, share in farthest.point if farthest else ():
+            sums[unused, axis] += share
+            sizes[unused] = 1
+    return np.where(sizes > 0, sums / sizes.clip(min=1), centres)
 
 
 def assign_segments(shares: DataFrame, segments: int = 8) -> DataFrame:
     """Add each user's ``segment`` to the rows of :func:`category_shares`."""
     shares = materialize(shares)
-    weights = shares.groupBy("category_id").agg(F.expr("sum(decimal(share * share * 1e6)) AS weight"))
-    leading = weights.orderBy(F.desc("weight"), "category_id").limit(_MAX_DIMENSIONS).collect()
-    # Axis 0 pools all other categories.
-    axes = f"CAST(array({', '.join(f'{row.category_id}L' for row in leading)}) AS array<bigint>)"
-    coordinate = F.expr(f"struct(int(array_position({axes}, category_id)) AS axis, share)")
-    points = materialize(shares.groupBy("user_id").agg(F.sort_array(F.collect_list(coordinate)).alias("point")))
-
+    points, axes = _sparse_points(shares)
     # One centre for users without a favourite, and one for the fans of each of the strongest categories.
-    centres = np.eye(segments, len(leading) + 1) / 2
+    centres = np.eye(segments, axes) / 2
     centres[0, 0] = 0
     for _ in range(_MAX_ITERATIONS):
-        totals = (
-            points.withColumn("segment", _nearest_centre(centres))
-            .selectExpr("segment", "posexplode(point) AS (place, p)")
-            .groupBy("segment", "p.axis")
-            .agg(F.sum("p.share"), F.expr("count_if(place = 0)"))
-        )
-        sums, sizes = np.zeros_like(centres), np.zeros((segments, 1))
-        for segment, axis, total, users in totals.collect():
-            sums[segment, axis] = total
-            sizes[segment] += users
-        previous, centres = centres, np.where(sizes > 0, sums / sizes.clip(min=1), centres)
+        previous, centres = centres, _moved_centres(points, centres)
         if np.linalg.norm(centres - previous, axis=1).max() < _SETTLED:
             break
-    return materialize(shares.join(points.select("user_id", _nearest_centre(centres).alias("segment")), "user_id"))
+    return materialize(shares.join(_with_nearest(points, centres).select("user_id", "segment"), "user_id"))
 
 
 def segment_means(assigned: DataFrame) -> DataFrame:

@@ -17,12 +17,13 @@ def stream_folder(spark: SparkSession, path: str, table: str, files_per_batch: i
     return reader.parquet(path)
 
 
-def stream_table(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """Replay an input table of ``folder`` as a stream.
-
-    The file source refuses the path of a single file but accepts a pattern, which matches a directory too.
-    """
-    return stream_folder(spark, f"{str(folder).rstrip('/')}/{{{table}.parquet}}", table, files_per_batch)
+def stream_table(spark: SparkSession, folder: str, table: str, bytes_per_batch: int | None = 2**39) -> DataFrame:
+    """Replay an input table of ``folder`` as a stream. With ``bytes_per_batch`` None, it comes as one batch."""
+    reader = spark.readStream.schema(declared_schema(table))
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    # The file source refuses the path of a single file but accepts a pattern, which matches a directory too.
+    return reader.parquet(f"{str(folder).rstrip('/')}/{{{table}.parquet}}")
 
 
 def topic_records(messages: DataFrame) -> DataFrame:

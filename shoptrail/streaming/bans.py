@@ -1,5 +1,7 @@
 """Banning users who click one ad too often in a day."""
 
+from contextlib import nullcontext
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -41,6 +43,8 @@ class BanFeedback(AdJob):
 
     def open(self, blacklist: DataFrame, counters: DataFrame) -> None:
         """Take over an existing blacklist and its counters. Does nothing once the job has state."""
+        if self.counters.last_batch() is not None:
+            return
         self.blacklist.write(blacklist.withColumn("banned_batch", F.lit(None)), OPENING_BATCH)
         dated = counters.withColumn("click_date", parse_date("left(counter_field, 10)"))
         self.opening_counters.write(dated, OPENING_BATCH)
@@ -50,7 +54,8 @@ class BanFeedback(AdJob):
         return super().transform(source).select(*USER_AD, "area", "city", slot.alias("slot"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
+        # Looking up stored counters reads the batch several times. The first batch has none to look up.
+        with cached(batch) if batch_id else nullcontext():
             self.count(batch, batch_id)
 
     def count(self, clicks: DataFrame, batch_id: int) -> None:

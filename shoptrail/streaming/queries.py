@@ -30,7 +30,8 @@ def _actions(spark: SparkSession, folder: str) -> DataFrame:
 
 def _run_with_bans(job: BanFeedback, folder: str) -> DataFrame:
     job.open(read_table(job.spark, folder, "ad_blacklist"), read_table(job.spark, folder, "ad_user_counters"))
-    return job.catch_up(_ads(job.spark, folder))
+    # A table's files need not be in order of arrival. Within one batch, the job orders the slots itself.
+    return job.catch_up(stream_table(job.spark, folder, "ad_click_log", bytes_per_batch=None))
 
 
 def ad_blacklist_feedback(spark: SparkSession, folder: str) -> DataFrame:

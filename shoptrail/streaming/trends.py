@@ -1,5 +1,7 @@
 """Live views of ad clicks over time."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -61,6 +63,11 @@ class ClickTrend(AdJob):
     def result(self) -> DataFrame:
         return self.windows.read().drop("window_day")
 
+    def window_ending(self, end: datetime) -> DataFrame:
+        """The buckets of the one window that ends at the time-zone-aware ``end``, newest first."""
+        that_day = self.windows.read(days=[end.astimezone(UTC).date()])
+        return that_day.where(F.col("window_end") == end).drop("window_day").orderBy("rank")
+
 
 class LastHourTrend(AdJob):
     """Each ad's clicks per minute in the hour up to the latest arrival.

@@ -14,6 +14,7 @@ from shoptrail.mining.sequences import frequent_page_sequences, skeleton
 from shoptrail.plans.ingest import load_actions, load_ad_clicks
 from shoptrail.plans.trails import session_steps
 from shoptrail.sources.tables import read_table
+from tests.odd_shop import odd_tables
 from tests.support import (
     action,
     ad_records,
@@ -122,6 +123,15 @@ def test_communities_are_at_least_nearly_as_modular_as_categories(spark, data_di
     assert modularity(community_of) >= 0.9 * modularity(categories)
 
 
+def test_no_community_spans_unconnected_products(spark, tmp_path):
+    islands = [action(f"island{n}", 1, time, product=100 + 2 * n + time % 2) for n in range(3) for time in range(4)]
+    alone = [action("alone", 1, time, product=200) for time in range(3)]
+    folder = write_tables(tmp_path, user_visit_action=odd_tables()["user_visit_action"] + islands + alone)
+    found = rows(queries.product_communities(spark, folder))
+    assert {row[0] for row in found} == {product for move in product_moves(folder) for product in move}
+    assert sorted(row for row in found if 100 <= row[0] < 200) == [(p, 3, p - p % 2, 2) for p in range(100, 106)]
+
+
 def test_rings_are_exact_when_a_click_farm_crowds_the_occasions(spark, tmp_path):
     rng = random.Random(5)
     farms = [[f"farm{farm}_{number}" for number in range(25)] for farm in range(2)]

@@ -1,6 +1,7 @@
 """The models: accuracy on held-out rows of a sample shop, and their guarantees on awkward rows."""
 
 import math
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -9,10 +10,11 @@ import pytest
 
 from shoptrail.models import anomalies, queries
 from shoptrail.plans.ingest import load_actions
-from tests.odd_shop import odd_tables
-from tests.support import action, assert_rows, rows, select, write_tables
+from tests.odd_shop import BAD_LINES, BAD_TIMES, odd_tables
+from tests.support import action, ad_records, assert_rows, rows, select, utc, write_tables
 
 DAY = 86400
+MIDNIGHT_MS = int(utc("2024-01-22").timestamp() * 1000)
 
 PAGE_CASES = """
     SELECT min(ts) OVER (PARTITION BY session_id) < TIMESTAMP '2024-01-22',
@@ -115,10 +117,12 @@ def test_users_who_have_seen_nearly_everything_get_what_is_left(spark, odd_shop)
     }
 
 
-def test_segments_are_tight_and_distances_exact(spark, shop):
-    clicks = pd.DataFrame(select(shop, "SELECT user_id, click_category_id FROM actions WHERE kind = 'click'"))
+@pytest.mark.parametrize("which", ["shop", "odd_shop"])
+def test_segments_are_tight_and_distances_exact(spark, request, which):
+    folder = request.getfixturevalue(which)
+    clicks = pd.DataFrame(select(folder, "SELECT user_id, click_category_id FROM actions WHERE kind = 'click'"))
     counts = pd.crosstab(clicks[0], clicks[1])
-    users, totals, segments, distances = map(np.array, zip(*sorted(rows(queries.user_segments(spark, shop)))))
+    users, totals, segments, distances = map(np.array, zip(*sorted(rows(queries.user_segments(spark, folder)))))
     assert list(users) == list(counts.index) and list(totals) == list(counts.sum(axis=1))
     assert set(segments) == set(range(8))
     vectors = counts.to_numpy() / totals[:, None]
@@ -159,3 +163,44 @@ def test_the_crawler_is_the_most_anomalous_session_and_can_be_left_out(spark, sh
     assert max(rows(scores.select("anomaly_score", "session_id", "is_suspect")))[1:] == (crawler, True)
     assert scores.where("is_suspect").count() < 0.02 * len(sizes)
     assert anomalies.without_suspects(load_actions(spark, shop), scores).where(f"session_id = '{crawler}'").isEmpty()
+
+
+def test_planted_click_bots_score_above_everyone_else_whatever_their_held_out_label(spark, tmp_path):
+    rng, lines = random.Random(6), list(BAD_LINES)
+    for number in range(30):
+        start = MIDNIGHT_MS + rng.randrange(DAY * 1000)
+        lines += [f"{start + click * 900} north a bot{number} 1" for click in range(rng.randint(20, 40))]
+        for _ in range(rng.randint(1, 25)):
+            lines.append(f"{MIDNIGHT_MS + rng.randrange(6 * DAY * 1000)} 南 a guest_{number} {rng.randint(1, 30)}")
+    listed = [{"user_id": f"bot{number}"} for number in range(30) if number % 10 > 2]
+    folder = write_tables(tmp_path, ad_click_log=ad_records((line, 0) for line in lines), ad_blacklist=listed)
+    ranked = sorted(rows(queries.click_fraud_model(spark, folder).select("score", "user_id")), reverse=True)
+    assert [user.startswith("bot") for _, user in ranked] == [True] * 9 + [False] * 9
+
+
+def test_the_forecast_repeats_a_steady_rhythm_and_ignores_what_arrived_too_late(spark, tmp_path):
+    def click(day: int, hour: int, area: str, arrival_day: int = 0) -> tuple[str, int]:
+        return f"{MIDNIGHT_MS + (day * DAY + hour * 3600) * 1000} {area} a 1 1", MIDNIGHT_MS + arrival_day * DAY * 1000
+
+    sent = [click(day, hour, "南") for day in range(6) for hour in (9, 9, 20)] + [(line, 0) for line in BAD_LINES]
+    sent += [click(5, 3, "南", arrival_day=6), click(-1, 3, "南"), click(6, 9, "南"), click(6, 9, "new")]
+    found = queries.ad_click_forecast(spark, write_tables(tmp_path, ad_click_log=ad_records(sent)))
+    expected = {9: (2.0, 1), 20: (1.0, 0)}
+    assert_rows(found, [("南", utc(f"2024-01-28 {hour:02}:00"), *expected.get(hour, (0.0, 0))) for hour in range(24)])
+
+
+def test_products_browsed_together_are_each_others_neighbours(spark, tmp_path):
+    rng = random.Random(8)
+    log = [action(f"s{n}", 1, time, product=n % 3 + 3 * rng.randrange(6)) for n in range(60) for time in range(20)]
+    log += [action("alone", 1, 0, product=99)] * 20 + [action("rare", 1, 0, product=98)] * 19
+    log += [action(None, 1, 0, product=98), *(action("rare", 1, time, product=98) for time in BAD_TIMES)]
+    lists = ranked_lists(queries.similar_products_learned(spark, write_tables(tmp_path, user_visit_action=log)))
+    assert len(lists.pop(99)) == 5
+    assert {p: set(others) for p, others in lists.items()} == {p: set(range(p % 3, 18, 3)) - {p} for p in range(18)}
+
+
+def test_a_fast_and_regular_script_stands_out_among_awkward_sessions(spark, tmp_path):
+    log = odd_tables()["user_visit_action"] + [action("script", second * 3 % 7 + 1, second) for second in range(2000)]
+    scores = queries.session_anomaly_scores(spark, write_tables(tmp_path, user_visit_action=log))
+    ranked = sorted(rows(scores.select("anomaly_score", "session_id", "is_suspect")))
+    assert ranked[-1][1:] == ("script", True) and all(math.isfinite(score) and score >= 0 for score, _, _ in ranked)

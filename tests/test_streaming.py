@@ -9,7 +9,7 @@ from pyspark.errors import StreamingQueryException
 from shoptrail.params import InvalidParameters
 from shoptrail.plans.queries import ad_area_ranking_json
 from shoptrail.sinks.batch_tables import AppendTable
-from shoptrail.sources.streams import stream_folder, topic_records
+from shoptrail.sources.streams import stream_folder, stream_table, topic_records
 from shoptrail.sources.tables import read_table
 from shoptrail.streaming import queries
 from shoptrail.streaming.audience import AudienceCounts, OrderMatches, clicks_and_orders
@@ -190,6 +190,30 @@ def test_a_slot_that_spans_two_batches_still_counts_whole(spark, feed):
     assert_rows(job.counters.read().select("click_count"), [(2,)])
 
 
+def test_a_trend_window_lists_its_buckets_newest_first(spark, feed):
+    feed.add_lines([line for lines in BATCHES for line in lines])
+    job = ClickTrend(spark, feed.state)
+    feed.run(job)
+    for end, buckets in [("00:00:30", 3), ("00:01:10", 2)]:
+        shown = rows(job.window_ending(utc(f"2019-04-30 {end}")).select("label", "click_count"))
+        assert shown == [("00:20", 3), ("00:10", 4), ("00:00", 2)][:buckets]
+
+
+def test_a_table_of_many_files_is_replayed_in_batches_of_bounded_size(spark, tmp_path):
+    for lines in BATCHES:
+        drop_file(tmp_path / "ad_click_log.parquet", "ad_click_log", ad_records((line, 0) for line in lines))
+    job = PlaceCounters(spark, str(tmp_path / "state"))
+    counters = job.catch_up(stream_table(spark, str(tmp_path), "ad_click_log", bytes_per_batch=1))
+    assert job.counters.last_batch() == 2 and sum(count for _, count in rows(counters)) == 9
+
+
+def test_only_the_per_user_state_goes_to_disk(spark, feed):
+    feed.add_lines(BATCHES[0])
+    assert_rows(feed.run(OffenderWatch(spark, feed.state, threshold=1)), [("1", False, 2)])
+    assert "RocksDB" in (feed.root / "state/checkpoints/main/offsets/0").read_text()
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
 def test_trend_with_other_durations(spark, feed):
     feed.add_lines(*BATCHES)
     trend = feed.run(ClickTrend(spark, feed.state, window=30, slide=20, bucket=10))
@@ -221,6 +245,18 @@ def test_a_live_job_picks_up_new_files(spark, feed):
     assert dict(rows(job.result()))["2019-04-30_N_bj_1"] == 4
 
 
+def test_reach_is_exact_for_few_users(spark, odd_shop):
+    exact = "SELECT click_date, area, ad_id, count(*), count(DISTINCT user_id) FROM ad_clicks GROUP BY ALL"
+    assert_rows(queries.ad_reach_approx(spark, odd_shop), select(odd_shop, exact))
+
+
+def test_hot_products_are_exact_while_all_fit(spark, odd_shop):
+    exact = """
+        SELECT click_product_id, count(*), sum(count(*)) OVER ()
+        FROM actions WHERE click_product_id <> -1 GROUP BY 1"""
+    assert_rows(queries.hot_products_approx(spark, odd_shop), select(odd_shop, exact))
+
+
 def test_reach_merges_sketches_across_restarts(spark, feed):
     for first in (0, 10_000):
         crowd = [f"{MIDNIGHT} N bj u{user} 1" for user in range(first, first + 20_000)]
