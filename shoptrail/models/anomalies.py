@@ -94,4 +94,5 @@ def score_sessions(traits: DataFrame) -> DataFrame:
 
 def without_suspects(actions: DataFrame, scores: DataFrame) -> DataFrame:
     """The actions that are left for reports once flagged sessions are taken out."""
-    return actions.join(scores.where("is_suspect").select("session_id"), "session_id", "left_anti")
+    suspects = materialize(scores.where("is_suspect").select("session_id"))
+    return lookup_join(actions, suspects, ["session_id"], "left_anti")

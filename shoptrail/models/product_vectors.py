@@ -1,5 +1,7 @@
 """Product vectors learned from click sequences, and each product's nearest neighbours among them."""
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -18,7 +20,7 @@ _ORDERINGS = 8
 _SLICE_BITS = 12
 
 
-def learn_vectors(actions: DataFrame, min_clicks: int = 20, steps: int = 3) -> DataFrame:
+def learn_vectors(actions: DataFrame, min_clicks: int = 20) -> DataFrame:
     """A unit ``vector`` for each product with ``min_clicks``.
 
     Fast random projection (Chen et al., 2019): products start at random points, and at each step take the
@@ -31,6 +33,8 @@ def learn_vectors(actions: DataFrame, min_clicks: int = 20, steps: int = 3) -> D
     axes = [f"x{axis}" for axis in range(DIMENSIONS)]
     vectors = nodes.selectExpr("node", *(f"xxhash64(node, '{axis}') / pow(2, 63) AS {axis}" for axis in axes))
     means = [F.expr(f"sum({axis} * weight) / sum(weight) AS {axis}") for axis in axes]
+    # The larger the catalogue, the more steps it takes for the random start to wash out.
+    steps = max(3, int(math.log10(nodes.count() + 1)))
     with sender(links) as send:
         for _ in range(steps):
             vectors = send(vectors).groupBy(F.expr("target AS node")).agg(*means)

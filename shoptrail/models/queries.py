@@ -16,6 +16,7 @@ from shoptrail.models import (
     session_orders,
 )
 from shoptrail.params import Period
+from shoptrail.plans.categories import top_categories
 from shoptrail.plans.ingest import load_actions, load_ad_clicks
 from shoptrail.sources.tables import read_table
 from shoptrail.workspace import materialize, run_folder
@@ -71,6 +72,12 @@ def session_anomaly_scores(spark: SparkSession, folder: str) -> DataFrame:
     return anomalies.score_sessions(anomalies.session_traits(load_actions(spark, folder)))
 
 
+def category_top10_without_crawlers(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten most popular categories once flagged sessions are left out, to show how far crawlers sway them."""
+    actions = load_actions(spark, folder)
+    return top_categories(anomalies.without_suspects(actions, session_anomaly_scores(spark, folder)))
+
+
 def click_fraud_model(spark: SparkSession, folder: str) -> DataFrame:
     """Score held-out ad users by how much they click like users who are already banned."""
     blacklist, path = read_table(spark, folder, "ad_blacklist"), run_folder(spark, "click-fraud-model")

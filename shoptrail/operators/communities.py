@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import sums
 from shoptrail.operators.graphs import both_ways, compose, connected_components, relabel, sender
+from shoptrail.operators.skew import lookup_join
 from shoptrail.workspace import materialize
 
 # If all nodes moved at once, neighbours would keep swapping places.
@@ -15,10 +16,10 @@ _LATER_LEVEL_SWEEPS = 3
 
 def _move_nodes(graph: DataFrame, total_weight: int, sweeps: int, level: int) -> DataFrame:
     """Let nodes join the neighbouring community that raises modularity most; returns ``node`` and ``label``."""
-    degrees = graph.groupBy(F.expr("source AS node")).agg(F.sum("weight").alias("degree"))
+    degrees = materialize(graph.groupBy(F.expr("source AS node")).agg(F.sum("weight").alias("degree")))
     # A loop without weight offers each node its own community as one of the choices.
     loops = degrees.selectExpr("node AS source", "node AS target", "0L AS weight", "degree")
-    links = graph.where("source != target").join(degrees.withColumnRenamed("node", "target"), "target")
+    links = lookup_join(graph.where("source != target"), degrees.withColumnRenamed("node", "target"), ["target"])
     members = degrees.selectExpr("node", "node AS label", "degree AS volume")
     with sender(materialize(links.unionByName(loops))) as send:
         for sweep in range(sweeps):
@@ -32,7 +33,8 @@ def _move_nodes(graph: DataFrame, total_weight: int, sweeps: int, level: int) ->
             best = F.expr(f"max_by(label, struct({gain}, is_own, label)) AS label")
             labels = materialize(choices.groupBy("node", "degree").agg(best))
             volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
-            members = labels.drop("degree").join(volumes, "label")
+            # Behind a shuffle of their own, Spark sees the volumes' true size, and can split a giant community.
+            members = labels.drop("degree").join(volumes.hint("rebalance"), "label")
     return labels.drop("degree")
 
 

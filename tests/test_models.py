@@ -204,3 +204,11 @@ def test_a_fast_and_regular_script_stands_out_among_awkward_sessions(spark, tmp_
     scores = queries.session_anomaly_scores(spark, write_tables(tmp_path, user_visit_action=log))
     ranked = sorted(rows(scores.select("anomaly_score", "session_id", "is_suspect")))
     assert ranked[-1][1:] == ("script", True) and all(math.isfinite(score) and score >= 0 for score, _, _ in ranked)
+
+
+def test_a_script_can_not_push_its_category_into_the_top_ten(spark, tmp_path):
+    log = odd_tables()["user_visit_action"] + [action("script", 1, second, click=999) for second in range(2000)]
+    log += [action(None, 1, None, click=888)] * 500
+    top = queries.category_top10_without_crawlers(spark, write_tables(tmp_path, user_visit_action=log))
+    ranks = dict(rows(top.select("category_id", "rank")))
+    assert len(ranks) == 10 and ranks["888"] == 1 and "999" not in ranks

@@ -11,7 +11,7 @@ from shoptrail.plans import categories, queries
 from shoptrail.plans.ingest import load_actions
 from shoptrail.plans.trails import page_hops, session_steps
 from shoptrail.workspace import materialize, shared_folder
-from tests.support import physical_plan, rows
+from tests.support import assert_matches_definition, physical_plan, rows
 
 ANALYSES = [name for name, query in QUERIES.items() if query.__module__ == queries.__name__]
 
@@ -66,6 +66,11 @@ def test_a_lookup_is_broadcast_only_within_the_size_limit(spark, request):
     assert "BroadcastHashJoin" not in physical_plan(lookup_join(facts, names, ["id"]))
 
 
+@pytest.mark.parametrize("name", ["ad_rolling_offenders", "products_ordered_together", "similar_sessions"])
+def test_results_are_the_same_when_lookups_are_too_large_to_broadcast(spark, odd_shop, as_if_large, name):
+    assert_matches_definition(QUERIES[name](spark, odd_shop), QUERIES[name], odd_shop)
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert all(spark.conf.get("spark.checkpoint.dir") in path for path in materialize(spark.range(3)).inputFiles())
 
