@@ -10,7 +10,7 @@ from shoptrail.jobs import ad_counters, category_daily, loading, visitor_sketche
 from shoptrail.jobs.reports import REPORTS, ReportRun, run_reports
 from shoptrail.jobs.task_reports import TASK_REPORTS, answer_tasks
 from shoptrail.params import PURCHASE_PATH, Period, ReportParams, parse_page_path
-from shoptrail.plans.ingest import normalize_actions, parse_ad_clicks, select_period
+from shoptrail.plans.ingest import normalize_actions, parse_ad_clicks
 from shoptrail.sinks.key_value import TableSink, redis_sink
 from shoptrail.sinks.warehouse import Warehouse
 
@@ -57,8 +57,8 @@ def _reports(spark: SparkSession, args: Namespace) -> DataFrame:
 
 def _tasks(spark: SparkSession, args: Namespace) -> DataFrame:
     """Answer every request of the analysis_tasks table."""
-    actions = select_period(_action_log(spark, args), Period())
-    return answer_tasks(args.name, actions, input_table(spark, args, "analysis_tasks"), result_store(spark, args))
+    tasks = input_table(spark, args, "analysis_tasks")
+    return answer_tasks(args.name, _action_log(spark, args), tasks, result_store(spark, args))
 
 
 def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:

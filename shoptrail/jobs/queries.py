@@ -31,7 +31,8 @@ def _run_report(name: str, spark: SparkSession, folder: str, params: ReportParam
 
 def _run_tasks(name: str, spark: SparkSession, folder: str) -> DataFrame:
     store = WarehouseResults(Warehouse.for_run(spark, "tasks"))
-    return answer_tasks(name, load_actions(spark, folder), read_table(spark, folder, "analysis_tasks"), store)
+    log, tasks = read_table(spark, folder, "user_visit_action"), read_table(spark, folder, "analysis_tasks")
+    return answer_tasks(name, log, tasks, store)
 
 
 def warehouse_load(spark: SparkSession, folder: str) -> DataFrame:

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.plans import tasks as task_plans
+from shoptrail.plans.ingest import select_period
 from shoptrail.sinks.results import ResultStore
 from shoptrail.workspace import materialize
 
@@ -26,10 +27,11 @@ def _replace(store: ResultStore, table: str, rows: DataFrame, tasks: DataFrame)
     store.append(table, rows)
 
 
-def answer_tasks(report: str, actions: DataFrame, tasks: DataFrame, store: ResultStore) -> DataFrame:
+def answer_tasks(report: str, log: DataFrame, tasks: DataFrame, store: ResultStore) -> DataFrame:
     """Store one of ``TASK_REPORTS`` for every valid task, record the others as refused, and return the results."""
     parsed = materialize(task_plans.parse_tasks(tasks))
     refused = parsed.where(F.col("refusal").isNotNull()).select("task_id", "params", "refusal")
     _replace(store, REFUSED_TASKS, refused, parsed)
+    actions = select_period(log, task_plans.covering_period(parsed))
     _replace(store, report, TASK_REPORTS[report](actions, parsed), parsed)
     return store.read(report).join(parsed, "task_id", "left_semi")

@@ -14,8 +14,10 @@ from pyspark.sql import functions as F
 from shoptrail.operators.skew import Salt, lookup_join, stored_bytes
 from shoptrail.workspace import cached, materialize
 
-_STEPS_PER_CHECKPOINT = 5
+_STEPS_PER_SAVE = 5
 _BYTES_PER_PARTITION = 2**20
+# Summing in another order moves a huge score by up to this share, which is no sign of progress.
+_FLOAT_NOISE = 1e-11
 
 
 def both_ways(edges: DataFrame) -> DataFrame:
@@ -83,7 +85,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
     """The ``score`` of every ``node``, each within the relative ``tolerance``; ``edges`` have a ``weight``.
 
     Nodes without outgoing edges spread their score evenly, just as restarts do. That only scales the solution,
-    so it is enough to refresh the common ``restart`` amount at each checkpoint and to normalise at the end.
+    so it is enough to refresh the common ``restart`` amount every few steps and to normalise at the end.
     If a step moves no score by more than ``e * restart``, every score is within a share ``e`` of its limit,
     and within ``2 * e`` after normalising.
     """
@@ -100,7 +102,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
         return scores
     with sender(links) as send:
         while residual > tolerance / 2:
-            for _ in range(_STEPS_PER_CHECKPOINT):
+            for _ in range(_STEPS_PER_SAVE):
                 scores = (
                     send(scores.select("node", "score"))
                     .groupBy(F.expr("target AS node"))
@@ -112,7 +114,7 @@ def page_rank(nodes: DataFrame, edges: DataFrame, damping: float = 0.85, toleran
                 )
             scores = materialize(scores)
             change, total, stranded = scores.selectExpr(
-                "max(abs(score - previous))", "sum(score)", "sum(if(dead_end, score, 0))"
+                f"max(abs(score - previous) - score * {_FLOAT_NOISE}D)", "sum(score)", "sum(if(dead_end, score, 0))"
             ).first()
             residual = change / restart
             restart = ((1 - damping) * total + damping * stranded) / node_count

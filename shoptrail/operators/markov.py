@@ -11,7 +11,7 @@ from shoptrail.workspace import materialize
 # Up to this many states the transition matrix takes at most 8 MB, and is solved directly.
 DENSE_STATE_LIMIT = 1000
 
-_STEPS_PER_CHECKPOINT = 8
+_STEPS_PER_SAVE = 8
 
 
 def _solve_directly(states: DataFrame, moves: DataFrame) -> DataFrame:
@@ -37,7 +37,7 @@ def _solve_by_iteration(states: DataFrame, moves: DataFrame, tolerance: float) -
     hopeful = None
     with sender(materialize(backwards.unionByName(loops))) as send:
         while True:
-            for _ in range(_STEPS_PER_CHECKPOINT):
+            for _ in range(_STEPS_PER_SAVE):
                 walks = (
                     send(walks)
                     .groupBy(F.expr("target AS node"))

@@ -86,9 +86,7 @@ def order_attribution(clicks: DataFrame, actions: DataFrame, lookback_seconds: i
     An as-of join. Orders fall on whole seconds, so only a user's last click up to each second can earn one.
     """
     last_clicks = (
-        clicks.groupBy(
-            exact_number("user_id").alias("user_id"), F.ceil(F.col("event_ms") / 1000).alias("second")
-        )
+        clicks.groupBy(exact_number("user_id").alias("user_id"), F.expr("ceil(event_ms / 1000) AS second"))
         .agg(F.lit(0).alias("orders"), F.max(F.struct("event_ms", "record_id", "ad_id")).alias("click"))
         .where(F.col("user_id").isNotNull())
     )

@@ -7,6 +7,7 @@ from shoptrail.functions.columns import evaluated_once, exact_number, sums
 from shoptrail.functions.times import day_start, parse_date, parse_second
 from shoptrail.operators.periods import covers, join_periods, with_piece
 from shoptrail.operators.ranking import top_k
+from shoptrail.params import Period
 from shoptrail.plans.categories import COUNTS, category_counts, popularity_order
 from shoptrail.plans.pages import HOP, conversion_columns, hop_totals
 from shoptrail.plans.trails import page_hops, session_steps
@@ -47,13 +48,22 @@ def parse_tasks(tasks: DataFrame) -> DataFrame:
         .when((F.trim("start_text") != "") & F.col("first_second").isNull(), "startDate is not a real date or time")
         .when((F.trim("end_text") != "") & F.col("end_second").isNull(), "endDate is not a real date or time")
     )
-    return bounded.select("task_id", "params", "first_second", "end_second", "flow", refusal.alias("refusal"))
+    return bounded.withColumn("refusal", refusal).drop("is_object", "start_day", "end_day")
 
 
 def _runnable(tasks: DataFrame) -> DataFrame:
     return tasks.where(F.col("refusal").isNull())
 
 
+def covering_period(tasks: DataFrame) -> Period:
+    """The shortest period that includes those of all parsed tasks that can run."""
+    bounds = _runnable(tasks).selectExpr(
+        "if(count(first_second) = count(*), min(start_text), NULL)",
+        "if(count(end_second) = count(*), max(end_text), NULL)",
+    )
+    return Period(*bounds.first())
+
+
 def _in_pieces(actions: DataFrame, tasks: DataFrame) -> DataFrame:
     seconds = actions.withColumn("second", evaluated_once(F.unix_seconds("action_ts")))
     return with_piece(seconds, tasks, "second", "piece")
@@ -63,20 +73,16 @@ def top_categories(actions: DataFrame, tasks: DataFrame, n: int = 10) -> DataFra
     """The ``n`` most popular categories in the period of each parsed task."""
     tasks = _runnable(tasks)
     pieces = materialize(category_counts(_in_pieces(actions, tasks), ["piece"]))
-    counts = (
-        join_periods(pieces, tasks, "piece")
-        .groupBy("task_id", "category_id")
-        .agg(*sums(*COUNTS))
-    )
+    counts = join_periods(pieces, tasks, "piece").groupBy("task_id", "category_id").agg(*sums(*COUNTS))
     return top_k(counts, ["task_id"], popularity_order(), n)
 
 
 def _wanted_hops(tasks: DataFrame) -> DataFrame:
-    """The distinct hops of each task's flow. A piece that isn't a page id's exact decimal form breaks its hops."""
+    """The distinct hops of each task's flow. An entry that isn't a page id's exact decimal form breaks its hops."""
     return (
-        tasks.withColumn("pieces", F.split("flow", ","))
-        .select("*", F.posexplode("pieces").alias("position", "piece"))
-        .withColumns({"from_page": exact_number("piece"), "to_page": exact_number("get(pieces, position + 1)")})
+        tasks.withColumn("entries", F.split("flow", ","))
+        .select("*", F.posexplode("entries").alias("position", "entry"))
+        .withColumns({"from_page": exact_number("entry"), "to_page": exact_number("get(entries, position + 1)")})
         .select("task_id", "first_second", "end_second", *HOP)
         .dropna(subset=HOP)
         .distinct()

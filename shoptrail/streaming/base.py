@@ -81,8 +81,8 @@ class StreamingJob(ABC):
                 conf.set(key, self.settings[key])
                 restore.callback(conf.unset, key)
             for name, writer in self.writers(source).items():
-                checkpoint = f"{self.location}/checkpoints/{name}"
-                queries.append(writer.trigger(**trigger).start(checkpointLocation=checkpoint))
+                writer = writer.trigger(**trigger).queryName(f"{type(self).__name__} {name} at {self.location}")
+                queries.append(writer.start(checkpointLocation=f"{self.location}/checkpoints/{name}"))
                 on_failure.callback(queries[-1].stop)
             on_failure.pop_all()
         return queries

@@ -62,10 +62,10 @@ class UnpaidOrders(StreamingJob):
                 )
             )
             self.payments.write(payments, batch_id)
-            with cached(self._judged_orders(batch, batch_id)) as orders:
+            with cached(self._affected_orders(batch, batch_id)) as orders:
                 self.alerts.write(orders.where("NOT paid"), batch_id, removed=orders.where("paid AND listed"))
 
-    def _judged_orders(self, batch: DataFrame, batch_id: int) -> DataFrame:
+    def _affected_orders(self, batch: DataFrame, batch_id: int) -> DataFrame:
         """The new orders, and the ``listed`` ones that the batch may affect, each marked ``paid`` or not."""
         listed = self.alerts.matching(batch, _MEETING, before=batch_id).withColumn("listed", F.lit(True))
         orders = (

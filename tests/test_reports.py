@@ -10,7 +10,8 @@ from shoptrail.jobs.loading import store_typed_actions
 from shoptrail.jobs.reports import PROGRESS_TABLE, REPORTS, ReportRun, run_reports
 from shoptrail.jobs.task_reports import REFUSED_TASKS, answer_tasks
 from shoptrail.params import InvalidParameters, Period, ReportParams
-from shoptrail.plans.ingest import normalize_actions, select_period
+from shoptrail.plans.ingest import select_period
+from shoptrail.plans.tasks import covering_period, parse_tasks
 from shoptrail.sinks.results import JdbcResults, WarehouseResults
 from shoptrail.sinks.warehouse import Warehouse
 from tests.support import action, assert_rows, frame, physical_plan, rows
@@ -104,7 +105,7 @@ def test_an_existing_jdbc_table_keeps_its_columns(spark, log):
 def test_a_task_that_runs_again_replaces_only_its_own_rows(spark, log, store):
     def answer(**params):
         tasks = [{"task_id": task_id, "params": json.dumps(bounds)} for task_id, bounds in params.items()]
-        answer_tasks("task_category_top10", normalize_actions(log), frame(spark, "analysis_tasks", tasks), store)
+        answer_tasks("task_category_top10", log, frame(spark, "analysis_tasks", tasks), store)
 
     answer(kept={}, narrowed={}, broken={}, mended={"endDate": "soon"})
     answer(narrowed={"startDate": "2018-03-02"}, broken={"endDate": "soon"}, mended={"endDate": "2018-03-02"})
@@ -113,6 +114,16 @@ def test_a_task_that_runs_again_replaces_only_its_own_rows(spark, log, store):
     assert_rows(store.read(REFUSED_TASKS).drop("params"), [("broken", "endDate is not a real date or time")])
 
 
+def test_only_the_days_that_some_valid_task_asks_for_are_read(spark):
+    def covering(*bounds) -> Period:
+        tasks = [{"params": json.dumps({"startDate": start, "endDate": end})} for start, end in bounds]
+        return covering_period(parse_tasks(frame(spark, "analysis_tasks", tasks)))
+
+    bounded = [("2024-01-05 10:00:00", "2024-01-07"), ("2024-01-06", "2024-01-07 00:00:00"), (None, "soon")]
+    assert covering(*bounded) == Period("2024-01-05 10:00:00", "2024-01-07 00:00:00")
+    assert covering(*bounded, (" ", "2024-01-06")) == Period(None, "2024-01-07 00:00:00")
+
+
 def test_a_period_selects_the_same_rows_of_the_raw_and_the_typed_log(spark, log):
     typed = store_typed_actions(log, Warehouse.for_run(spark, "test"))
     for period, count in [
