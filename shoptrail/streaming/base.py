@@ -1,5 +1,6 @@
 """What all streaming jobs share: triggers, checkpoints, the tables' location and the quarantine."""
 
+import threading
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
 from contextlib import ExitStack
@@ -22,6 +23,9 @@ STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+# Keeps one job's settings from reaching another that starts at the same moment.
+_STARTING = threading.Lock()
+
 
 def await_all(queries: Sequence[StreamingQuery]) -> None:
     """Wait until every query has ended. The first failure is raised and stops the others."""
@@ -76,7 +80,7 @@ class StreamingJob(ABC):
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         conf, queries = source.sparkSession.conf, []
         # A query copies the session's settings as it starts, so they can be taken back at once.
-        with ExitStack() as restore, ExitStack() as on_failure:
+        with _STARTING, ExitStack() as restore, ExitStack() as on_failure:
             for key in [key for key in self.settings if conf.get(key, None) is None]:
                 conf.set(key, self.settings[key])
                 restore.callback(conf.unset, key)

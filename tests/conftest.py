@@ -1,4 +1,6 @@
+import inspect
 import os
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -53,3 +55,34 @@ def as_if_large(monkeypatch):
     """Make small tables take the paths meant for large ones: nothing is broadcast, and keys are soon hot."""
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(skew, "MIN_SHARD_ROWS", 5)
+
+
+@pytest.fixture(scope="module", autouse=True)
+def started_tests(request, tmp_path_factory):
+    """Starts a module's ``side_by_side`` tests together: on tiny tables Spark mostly plans, which takes one core.
+
+    Such tests may use parameters, ``tmp_path``, and fixtures that last at least for the module.
+    """
+
+    def argument(item, name: str):
+        parameters = item.callspec.params if hasattr(item, "callspec") else {}
+        if name in parameters:
+            return parameters[name]
+        return tmp_path_factory.mktemp("test") if name == "tmp_path" else request.getfixturevalue(name)
+
+    pool = ThreadPoolExecutor(5)
+    yield {
+        item: pool.submit(item.obj, *(argument(item, name) for name in inspect.signature(item.obj).parameters))
+        for item in request.session.items
+        if item.module is request.module and item.get_closest_marker("side_by_side")
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.hookimpl(tryfirst=True)
+def pytest_pyfunc_call(pyfuncitem):
+    """A test that has been started already is only waited for."""
+    if started := pyfuncitem.funcargs["started_tests"].get(pyfuncitem):
+        started.result()
+        return True
+    return None

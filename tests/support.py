@@ -1,5 +1,6 @@
 """Builders for small input tables, and comparisons of results."""
 
+import os
 from collections import Counter
 from contextlib import redirect_stdout
 from datetime import UTC, datetime, timedelta
@@ -16,6 +17,7 @@ from shoptrail.sql_definitions import sql_definition, with_typed_inputs
 
 INPUT_TABLES = [name for name in COLUMNS if name != "actions"]
 
+_STARTED = datetime.now(UTC).timestamp()
 _ARROW_TYPES = {"string": pa.string(), "bigint": pa.int64(), "int": pa.int32(), "timestamp": pa.timestamp("us", "UTC")}
 
 
@@ -83,7 +85,12 @@ def write_tables(folder: Path, **tables: list[dict]) -> str:
 def drop_file(folder: Path, name: str, records: list[dict]) -> None:
     """Add one more file to a folder that a stream follows."""
     folder.mkdir(exist_ok=True)
-    pq.write_table(arrow_table(name, records), folder / f"part-{len(list(folder.iterdir())):03}.parquet")
+    number = len(list(folder.iterdir()))
+    # The file appears complete, and a second later than the one before, since streams go by modification time.
+    hidden = folder / ".unfinished"
+    pq.write_table(arrow_table(name, records), hidden)
+    os.utime(hidden, (_STARTED + number, _STARTED + number))
+    hidden.rename(folder / f"part-{number:03}.parquet")
 
 
 def _plain(value):

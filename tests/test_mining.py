@@ -26,6 +26,8 @@ from tests.support import (
     write_tables,
 )
 
+pytestmark = pytest.mark.side_by_side
+
 PRODUCT_TRAILS = """
     SELECT list(click_product_id ORDER BY ts, click_product_id)
     FROM session_rows WHERE click_product_id <> -1 GROUP BY session_id"""

@@ -13,6 +13,8 @@ from shoptrail.plans.ingest import load_actions
 from tests.odd_shop import BAD_LINES, BAD_TIMES, odd_tables
 from tests.support import action, ad_records, assert_rows, rows, select, utc, write_tables
 
+pytestmark = pytest.mark.side_by_side
+
 DAY = 86400
 MIDNIGHT_MS = int(utc("2024-01-22").timestamp() * 1000)
 
@@ -117,9 +119,9 @@ def test_users_who_have_seen_nearly_everything_get_what_is_left(spark, odd_shop)
     }
 
 
-@pytest.mark.parametrize("which", ["shop", "odd_shop"])
-def test_segments_are_tight_and_distances_exact(spark, request, which):
-    folder = request.getfixturevalue(which)
+@pytest.mark.parametrize("awkward", [False, True])
+def test_segments_are_tight_and_distances_exact(spark, shop, odd_shop, awkward):
+    folder = odd_shop if awkward else shop
     clicks = pd.DataFrame(select(folder, "SELECT user_id, click_category_id FROM actions WHERE kind = 'click'"))
     counts = pd.crosstab(clicks[0], clicks[1])
     users, totals, segments, distances = map(np.array, zip(*sorted(rows(queries.user_segments(spark, folder)))))

@@ -1,45 +1,33 @@
 """Every query that SQL can state returns exactly what its definition does, and every query copes with no input."""
 
-from concurrent.futures import ThreadPoolExecutor
-
 import pytest
 
 from shoptrail.catalog import QUERIES
 from shoptrail.sql_definitions import sql_definition
 from tests.support import assert_matches_definition, write_tables
 
+pytestmark = pytest.mark.side_by_side
+
 DEFINED = [name for name, query in QUERIES.items() if sql_definition(query)]
 CORE = ["category_top10", "category_top_sessions", "page_conversion", "page_avg_dwell", "ad_blacklist_feedback"]
-CASES = [
-    *((name, "odd") for name in DEFINED),
-    *((name, "sample") for name in CORE),
-    *((name, "empty") for name in QUERIES),
-]
 
 
-def check(spark, name: str, shop: str, folder: str) -> None:
+@pytest.mark.parametrize("name", DEFINED)
+def test_on_awkward_rows(spark, odd_shop, name):
     query = QUERIES[name]
-    result = query(spark, folder)
-    if name not in DEFINED:
-        assert not result.collect()
-    elif not assert_matches_definition(result, query, folder):
-        assert shop == "empty", "the tables do not exercise the query"
-
-
-@pytest.fixture(scope="module")
-def checks(request, spark, odd_shop, data_dir, tmp_path_factory):
-    """Runs the selected cases side by side: on tiny tables a query spends its time planning, on one core."""
-    empty = write_tables(tmp_path_factory.mktemp("empty-shop"))
-    folders = {"odd": odd_shop, "sample": str(data_dir / "sf0.001"), "empty": empty}
-    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
-    pool = ThreadPoolExecutor(4)
-    yield {
-        (case["name"], case["shop"]): pool.submit(check, spark, **case, folder=folders[case["shop"]])
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
-
-
-@pytest.mark.parametrize(("name", "shop"), CASES)
-def test_query(checks, name, shop):
-    checks[name, shop].result()
+    assert assert_matches_definition(query(spark, odd_shop), query, odd_shop), "the tables do not exercise the query"
+
+
+@pytest.mark.parametrize("name", CORE)
+def test_on_a_sample_shop(spark, data_dir, name):
+    query, folder = QUERIES[name], str(data_dir / "sf0.001")
+    assert assert_matches_definition(query(spark, folder), query, folder)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_on_empty_tables(spark, tmp_path, name):
+    query, folder = QUERIES[name], write_tables(tmp_path)
+    if name in DEFINED:
+        assert_matches_definition(query(spark, folder), query, folder)
+    else:
+        assert not query(spark, folder).collect()

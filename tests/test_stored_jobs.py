@@ -17,22 +17,21 @@ from shoptrail.sources.schemas import SchemaMismatch
 from shoptrail.sources.tables import read_database_table, read_table
 from tests.support import action, assert_matches_definition, assert_rows, frame, rows, select, write_tables
 
-DAY = 86400
-
+pytestmark = pytest.mark.side_by_side
 
-@pytest.fixture
-def warehouse(spark):
-    return Warehouse.for_run(spark, "test")
+DAY = 86400
 
 
-def test_loading_replaces_older_tables_and_changes_no_row(spark, odd_shop, warehouse):
+def test_loading_replaces_older_tables_and_changes_no_row(spark, odd_shop):
+    warehouse = Warehouse.for_run(spark, "test")
     warehouse.replace("user_info", spark.range(3))
     loading.load_warehouse(odd_shop, warehouse)
     for table in loading.SHOP_TABLES:
         assert_rows(read_database_table(spark, warehouse.database, table), rows(read_table(spark, odd_shop, table)))
 
 
-def test_a_mismatched_input_stops_the_load_before_any_write(tmp_path, warehouse):
+def test_a_mismatched_input_stops_the_load_before_any_write(spark, tmp_path):
+    warehouse = Warehouse.for_run(spark, "test")
     folder = write_tables(tmp_path)
     pq.write_table(pa.table({"city_id": ["1"], "area": ["north"]}), tmp_path / "city_info.parquet")
     with pytest.raises(SchemaMismatch, match="city_name"):
@@ -40,7 +39,8 @@ def test_a_mismatched_input_stops_the_load_before_any_write(tmp_path, warehouse)
     assert not warehouse.has("user_visit_action")
 
 
-def test_the_quarantine_names_the_checks_of_each_row(spark, warehouse):
+def test_the_quarantine_names_the_checks_of_each_row(spark):
+    warehouse = Warehouse.for_run(spark, "test")
     log = [action("fine", 1, 0)] + [action("twice", 1, 0)] * 2 + [action("bad", 1, "soon", order="1,", user=2)] * 3
     dimensions = {"user_info": [{"user_id": 1}], "product_info": [], "city_info": [{"city_id": 1}]}
     tables = [frame(spark, name, records) for name, records in {"user_visit_action": log, **dimensions}.items()]
@@ -52,7 +52,9 @@ def test_the_quarantine_names_the_checks_of_each_row(spark, warehouse):
     )
 
 
-def test_a_late_row_corrects_its_day_and_no_other(spark, warehouse):
+def test_a_late_row_corrects_its_day_and_no_other(spark):
+    warehouse = Warehouse.for_run(spark, "test")
+
     def deliver(name, *days):
         raw = frame(spark, "user_visit_action", [action("s", 1, day * DAY, click=7) for day in days])
         category_daily.apply_delivery(raw, name, warehouse)
@@ -64,7 +66,8 @@ def test_a_late_row_corrects_its_day_and_no_other(spark, warehouse):
     assert_rows(counts, [(date(2024, 1, 10), 2), (date(2024, 1, 11), 1), (date(2024, 1, 12), 1)])
 
 
-def test_a_second_backfill_adds_nothing(spark, odd_shop, warehouse):
+def test_a_second_backfill_adds_nothing(spark, odd_shop):
+    warehouse = Warehouse.for_run(spark, "test")
     clicks, stored = load_ad_clicks(spark, odd_shop), read_table(spark, odd_shop, "ad_user_counters")
     for _ in range(2):
         merged = ad_counters.backfill_user_counts(clicks, stored, warehouse)
@@ -115,7 +118,8 @@ def test_visitor_estimates_are_exact_for_few_users(spark, odd_shop):
     assert_rows(queries.rolling_visitors_approx(spark, odd_shop), select(odd_shop, exact))
 
 
-def test_visitor_estimates_count_returning_users_once(spark, warehouse):
+def test_visitor_estimates_count_returning_users_once(spark):
+    warehouse = Warehouse.for_run(spark, "test")
     for day in range(2):
         visits = spark.range(day * 25_000, day * 25_000 + 50_000).selectExpr(
             "id AS user_id", "1L AS page_id", f"timestamp_seconds({day * DAY}) AS action_ts"

@@ -1,6 +1,7 @@
 """Streaming results do not depend on how the input is cut, nor on where a job is stopped."""
 
 from collections import Counter
+from functools import partial
 from itertools import batched
 
 import pytest
@@ -23,7 +24,19 @@ from shoptrail.streaming.places import AreaRanking, AreaReach, PlaceCounters, Pl
 from shoptrail.streaming.popularity import CategoryLeaderboard, HotProducts
 from shoptrail.streaming.trends import ClickTrend, DailyClose, LastHourTrend
 from tests.odd_shop import odd_tables
-from tests.support import action, ad_records, assert_matches_definition, assert_rows, drop_file, rows, select, utc
+from tests.support import (
+    action,
+    ad_records,
+    assert_matches_definition,
+    assert_rows,
+    drop_file,
+    frame,
+    rows,
+    select,
+    utc,
+)
+
+pytestmark = pytest.mark.side_by_side
 
 MIDNIGHT = 1556582400000  # 2019-04-30 00:00:00
 
@@ -59,36 +72,23 @@ class Feed:
     def run(self, job):
         return job.catch_up(self.source_for(job))
 
-
-@pytest.fixture
-def feed(spark, tmp_path):
-    return Feed(spark, tmp_path)
-
-
-@pytest.fixture
-def run_roughly(feed, odd_shop, monkeypatch):
-    """Run a job over the odd shop in three batches, stopping it after every write of the second one."""
-    save = AppendTable._save
-
-    def run(job_type, *opening, in_arrival_order=False, stop_in_quarantine=False, **settings):
-        def save_then_stop(table, stored, first, last, level):
-            save(table, stored, first, last, level)
-            if first == 1 and table.location.endswith("quarantine") == stop_in_quarantine:
-                raise RuntimeError("stopped by the test")
-
-        monkeypatch.setattr(AppendTable, "_save", save_then_stop)
+    def run_roughly(self, job_type, *opening, in_arrival_order=False, stop_in_quarantine=False, **settings):
+        """Run a job over the odd shop in three batches, stopping it after every write of the second one."""
         for table in ("ad_click_log", "user_visit_action"):
             records = odd_tables()[table]
             if in_arrival_order and table == "ad_click_log":
                 records = sorted(records, key=lambda record: record["received_at"])
             for part in batched(records, len(records) // 3 + 1):
-                feed.add(table, part)
+                self.add(table, part)
         for stops in range(10):
-            job = job_type(feed.spark, feed.state, **settings)
+            job = job_type(self.spark, self.state, **settings)
+            for name, table in vars(job).items():
+                if isinstance(table, AppendTable) and (name == "quarantine") == stop_in_quarantine:
+                    table._save = partial(save_then_stop, table)
             if opening:
-                job.open(*(read_table(feed.spark, odd_shop, table) for table in opening))
+                job.open(*(frame(self.spark, table, odd_tables()[table]) for table in opening))
             try:
-                feed.run(job)
+                self.run(job)
             except StreamingQueryException as error:
                 assert "stopped by the test" in str(error)
             else:
@@ -96,7 +96,11 @@ def run_roughly(feed, odd_shop, monkeypatch):
                 return job
         raise AssertionError("the job makes no progress")
 
-    return run
+
+def save_then_stop(table, stored, first, last, level):
+    AppendTable._save(table, stored, first, last, level)
+    if first == 1:
+        raise RuntimeError("stopped by the test")
 
 
 @pytest.mark.parametrize(
@@ -114,12 +118,12 @@ def run_roughly(feed, odd_shop, monkeypatch):
         (UnpaidOrders, queries.unpaid_order_alerts, []),
     ],
 )
-def test_shuffled_batches_and_stops_change_nothing(run_roughly, odd_shop, job_type, query, opening):
-    assert_matches_definition(run_roughly(job_type, *opening).result(), query, odd_shop)
+def test_shuffled_batches_and_stops_change_nothing(spark, tmp_path, odd_shop, job_type, query, opening):
+    assert_matches_definition(Feed(spark, tmp_path).run_roughly(job_type, *opening).result(), query, odd_shop)
 
 
-def test_all_outputs_of_the_ban_application_agree_after_stops(run_roughly, odd_shop):
-    job = run_roughly(RankingAfterBans, "ad_blacklist", "ad_user_counters", in_arrival_order=True)
+def test_all_outputs_of_the_ban_application_agree_after_stops(spark, tmp_path, odd_shop):
+    job = Feed(spark, tmp_path).run_roughly(RankingAfterBans, "ad_blacklist", "ad_user_counters", in_arrival_order=True)
     assert_matches_definition(job.blacklist.read(), queries.ad_blacklist_feedback, odd_shop)
     assert_matches_definition(job.counters.read(), queries.ad_feedback_counts, odd_shop)
     assert_matches_definition(job.result(), queries.ad_area_ranking_after_bans, odd_shop)
@@ -127,33 +131,34 @@ def test_all_outputs_of_the_ban_application_agree_after_stops(run_roughly, odd_s
     assert_rows(job.place_counts.read(), select(odd_shop, places))
 
 
-def test_rankings_are_replaced_and_published(run_roughly, odd_shop):
-    job = run_roughly(AreaRanking)
+def test_rankings_are_replaced_and_published(spark, tmp_path, odd_shop):
+    job = Feed(spark, tmp_path).run_roughly(AreaRanking)
     assert_matches_definition(job.result(), queries.ad_area_top3, odd_shop)
     assert_matches_definition(job.sink.read().toDF("store_key", "area", "ads_json"), ad_area_ranking_json, odd_shop)
 
 
-def test_every_record_lands_once_in_the_table_or_the_quarantine(run_roughly, odd_shop):
-    job = run_roughly(ClickLanding, stop_in_quarantine=True)
+def test_every_record_lands_once_in_the_table_or_the_quarantine(spark, tmp_path, odd_shop):
+    job = Feed(spark, tmp_path).run_roughly(ClickLanding, stop_in_quarantine=True)
     assert_matches_definition(job.result(), queries.ad_clicks_parsed, odd_shop)
     rejects = "SELECT record_id, received_at, line, reason FROM ad_records WHERE reason IS NOT NULL"
     assert_rows(job.quarantine.read(), select(odd_shop, rejects))
 
 
-def test_daily_close_keeps_late_clicks_apart(run_roughly, odd_shop):
-    job = run_roughly(DailyClose, in_arrival_order=True)
+def test_daily_close_keeps_late_clicks_apart(spark, tmp_path, odd_shop):
+    job = Feed(spark, tmp_path).run_roughly(DailyClose, in_arrival_order=True)
     assert_matches_definition(job.result(), queries.ad_daily_close, odd_shop)
     late = "SELECT record_id FROM ad_clicks WHERE received_at >= click_date + INTERVAL 25 HOUR"
     assert_rows(job.late_clicks.read().select("record_id"), select(odd_shop, late))
 
 
-def test_audience_counts_survive_stops(spark, run_roughly, odd_shop):
-    job = run_roughly(AudienceCounts, users=read_table(spark, odd_shop, "user_info"))
+def test_audience_counts_survive_stops(spark, tmp_path, odd_shop):
+    job = Feed(spark, tmp_path).run_roughly(AudienceCounts, users=read_table(spark, odd_shop, "user_info"))
     assert_matches_definition(job.result(), queries.ad_audience_counts, odd_shop)
 
 
-def test_sending_the_whole_log_again_adds_no_click(spark, feed, run_roughly, odd_shop):
-    run_roughly(ClickDeduplication)
+def test_sending_the_whole_log_again_adds_no_click(spark, tmp_path, odd_shop):
+    feed = Feed(spark, tmp_path)
+    feed.run_roughly(ClickDeduplication)
     feed.add("ad_click_log", odd_tables()["ad_click_log"])
     distinct = select(odd_shop, "SELECT DISTINCT event_time, area, city, user_id, ad_id FROM ad_clicks")
     assert_rows(feed.run(ClickDeduplication(spark, feed.state)).drop("record_id"), distinct)
@@ -174,7 +179,8 @@ def test_the_ban_definition_equals_playing_the_slots_one_by_one(odd_shop):
     assert dict(select(odd_shop, final)) == counters
 
 
-def test_a_ban_spares_its_own_slot_and_drops_later_clicks(spark, feed):
+def test_a_ban_spares_its_own_slot_and_drops_later_clicks(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
     feed.add_lines(*BATCHES)
     job = BanFeedback(spark, feed.state, threshold=3)
     assert_rows(feed.run(job), [("1", utc("2019-04-30 00:00:05"))])
@@ -182,7 +188,8 @@ def test_a_ban_spares_its_own_slot_and_drops_later_clicks(spark, feed):
     assert_rows(counters, [("1", "1", 4), ("2", "1", 1), ("2", "2", 1), ("2", "3", 1), ("3", "4", 1)])
 
 
-def test_a_slot_that_spans_two_batches_still_counts_whole(spark, feed):
+def test_a_slot_that_spans_two_batches_still_counts_whole(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
     for arrival in (1000, 4999, 5000):
         feed.add("ad_click_log", ad_records([(f"{MIDNIGHT} N bj 1 1", MIDNIGHT + arrival)]))
     job = BanFeedback(spark, feed.state, threshold=1)
@@ -190,7 +197,8 @@ def test_a_slot_that_spans_two_batches_still_counts_whole(spark, feed):
     assert_rows(job.counters.read().select("click_count"), [(2,)])
 
 
-def test_a_trend_window_lists_its_buckets_newest_first(spark, feed):
+def test_a_trend_window_lists_its_buckets_newest_first(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
     feed.add_lines([line for lines in BATCHES for line in lines])
     job = ClickTrend(spark, feed.state)
     feed.run(job)
@@ -207,14 +215,17 @@ def test_a_table_of_many_files_is_replayed_in_batches_of_bounded_size(spark, tmp
     assert job.counters.last_batch() == 2 and sum(count for _, count in rows(counters)) == 9
 
 
-def test_only_the_per_user_state_goes_to_disk(spark, feed):
+def test_only_the_per_user_state_goes_to_disk(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
     feed.add_lines(BATCHES[0])
     assert_rows(feed.run(OffenderWatch(spark, feed.state, threshold=1)), [("1", False, 2)])
     assert "RocksDB" in (feed.root / "state/checkpoints/main/offsets/0").read_text()
-    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+    feed.run(PlaceTotals(spark, str(tmp_path / "small")))
+    assert "RocksDB" not in (tmp_path / "small/checkpoints/main/offsets/0").read_text()
 
 
-def test_trend_with_other_durations(spark, feed):
+def test_trend_with_other_durations(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
     feed.add_lines(*BATCHES)
     trend = feed.run(ClickTrend(spark, feed.state, window=30, slide=20, bucket=10))
     first, second = utc("2019-04-30 00:00:20"), utc("2019-04-30 00:00:40")
@@ -224,14 +235,16 @@ def test_trend_with_other_durations(spark, feed):
         ClickTrend(spark, feed.state, window=60, slide=15, bucket=10)
 
 
-def test_a_lateness_limit_ignores_older_clicks(spark, feed):
+def test_a_lateness_limit_ignores_older_clicks(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
     on_day = [[f"{MIDNIGHT + day * 86_400_000} N bj 1 1"] for day in (0, 5, 5, 0)]
     feed.add_lines(*on_day)
     totals = feed.run(PlaceTotals(spark, feed.state, max_lateness="1 day"))
     assert_rows(totals.selectExpr("string(click_date)", "click_count"), [("2019-04-30", 1), ("2019-05-05", 2)])
 
 
-def test_a_live_job_picks_up_new_files(spark, feed):
+def test_a_live_job_picks_up_new_files(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
     feed.add_lines(BATCHES[0])
     job = PlaceCounters(spark, feed.state)
     running = job.start(feed.source_for(job), interval="1 second")
@@ -257,7 +270,8 @@ def test_hot_products_are_exact_while_all_fit(spark, odd_shop):
     assert_rows(queries.hot_products_approx(spark, odd_shop), select(odd_shop, exact))
 
 
-def test_reach_merges_sketches_across_restarts(spark, feed):
+def test_reach_merges_sketches_across_restarts(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
     for first in (0, 10_000):
         crowd = [f"{MIDNIGHT} N bj u{user} 1" for user in range(first, first + 20_000)]
         feed.add_lines([*crowd, f"{MIDNIGHT} N bj u 2"])
@@ -267,7 +281,8 @@ def test_reach_merges_sketches_across_restarts(spark, feed):
     assert small == ("2", 2, 1)
 
 
-def test_hot_products_keep_their_bounds_with_few_counters(spark, feed):
+def test_hot_products_keep_their_bounds_with_few_counters(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
     batches = [
         [1] * 60 + [2] * 3 + [3] * 25 + list(range(100, 300)) * 2,
         [2] * 2 + list(range(300, 500)) * 2,
