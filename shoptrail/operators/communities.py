@@ -12,10 +12,13 @@ from shoptrail.workspace import materialize
 _MOVING_PERCENT = 75
 _FIRST_LEVEL_SWEEPS = 6
 _LATER_LEVEL_SWEEPS = 3
+# Size counts against a community more at first, or a hub would capture nodes before their own groups have formed.
+_FIRST_LEVEL_RESOLUTION = 2
 
 
-def _move_nodes(graph: DataFrame, total_weight: int, sweeps: int, level: int) -> DataFrame:
+def _move_nodes(graph: DataFrame, total_weight: int, level: int) -> DataFrame:
     """Let nodes join the neighbouring community that raises modularity most; returns ``node`` and ``label``."""
+    sweeps, resolution = (_LATER_LEVEL_SWEEPS, 1) if level else (_FIRST_LEVEL_SWEEPS, _FIRST_LEVEL_RESOLUTION)
     degrees = materialize(graph.groupBy(F.expr("source AS node")).agg(F.sum("weight").alias("degree")))
     # A loop without weight offers each node its own community as one of the choices.
     loops = degrees.selectExpr("node AS source", "node AS target", "0L AS weight", "degree")
@@ -29,7 +32,7 @@ def _move_nodes(graph: DataFrame, total_weight: int, sweeps: int, level: int) ->
                 .agg(*sums("weight"), F.expr("bool_or(source = target) AS is_own"))
                 .where(f"is_own OR pmod(xxhash64(node, {level}, {sweep}), 100) < {_MOVING_PERCENT}")
             )
-            gain = f"weight - degree / {total_weight} * (volume - if(is_own, degree, 0))"
+            gain = f"weight - {resolution} * degree / {total_weight} * (volume - if(is_own, degree, 0))"
             best = F.expr(f"max_by(label, struct({gain}, is_own, label)) AS label")
             labels = materialize(choices.groupBy("node", "degree").agg(best))
             volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
@@ -61,7 +64,7 @@ def find_communities(edges: DataFrame, min_gain: float = 0.05) -> DataFrame:
 
     levels, modularity, gain = [], -1.0, 1.0
     while gain > min_gain * abs(modularity):
-        labels = _move_nodes(graph, total_weight, _LATER_LEVEL_SWEEPS if levels else _FIRST_LEVEL_SWEEPS, len(levels))
+        labels = _move_nodes(graph, total_weight, len(levels))
         graph = materialize(relabel(graph, labels).groupBy("source", "target").agg(*sums("weight")))
         gain = _modularity(graph, total_weight) - modularity
         if gain > 0:
