@@ -1,8 +1,8 @@
-"""Joins in which one key may hold a large share of the rows."""
+"""Joins and expansions in which one key may hold a large share of the rows."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.workspace import materialize
@@ -49,6 +49,11 @@ def stored_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def broadcast_if_small(table: DataFrame) -> DataFrame:
+    """A stored ``table``, marked for broadcast while its files are small. For joins on keys that are not hot."""
+    return F.broadcast(table) if stored_bytes(table) <= BROADCAST_BYTES else table
+
+
 def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left, semi or anti join of ``rows`` with a stored ``table`` that has few rows per key.
 
@@ -58,3 +63,11 @@ def lookup_join(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str
         return rows.join(F.broadcast(table), list(keys), how)
     salt = Salt(rows, keys)
     return salt.scatter(rows).join(salt.replicate(table), salt.keys, how).drop("_shard")
+
+
+def count_up(rows: DataFrame, last: Column, name: str) -> DataFrame:
+    """Each row once for every number ``name`` from 1 to ``last``. A long run is made in blocks, by many tasks."""
+    blocks = rows.where(last > 0).withColumn("_from", F.explode(F.sequence(F.lit(1), last, F.lit(MIN_SHARD_ROWS))))
+    numbers = F.sequence("_from", F.least(last, F.col("_from") + (MIN_SHARD_ROWS - 1)))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return blocks.repartition(partitions, *blocks.columns).withColumn(name, F.explode(numbers)).drop("_from")

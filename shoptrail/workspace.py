@@ -8,11 +8,13 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from functools import cache
+from typing import Self
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP_SETTING = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 @cache
@@ -41,18 +43,59 @@ def hadoop_path(spark: SparkSession, location: str) -> tuple[JavaObject, JavaObj
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path
 
 
+def _store(rows: DataFrame) -> tuple[DataFrame, str]:
+    spark = rows.sparkSession
+    folder = run_folder(spark, "scratch")
+    rows.write.parquet(folder, mode="errorifexists")
+    files, path = hadoop_path(spark, folder)
+    files.deleteOnExit(path)
+    return spark.read.schema(rows.schema).parquet(folder), folder
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` now into a new table in the shared folder, which lasts until the application ends.
 
     This cuts their lineage as ``DataFrame.checkpoint`` does. But a written table also has column pruning and a
     true size for join planning, whereas a checkpoint keeps an estimate that grows with every join of a loop.
     """
-    spark = rows.sparkSession
-    folder = run_folder(spark, "scratch")
-    rows.write.parquet(folder, mode="errorifexists")
-    files, path = hadoop_path(spark, folder)
-    files.deleteOnExit(path)
-    return spark.read.schema(rows.schema).parquet(folder)
+    return _store(rows)[0]
+
+
+@contextmanager
+def setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    """Give a session setting another value for the length of a ``with`` block."""
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(key, before)
+
+
+class Scratch:
+    """The intermediate tables of one ``with`` block, so that a long job's disk use does not add up over its steps."""
+
+    def __init__(self) -> None:
+        self._folders: dict[DataFrame, str] = {}
+
+    def __enter__(self) -> Self:
+        return self
+
+    def __exit__(self, *_: object) -> None:
+        self.release(*self._folders)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """Like :func:`materialize`, until the block ends. The shuffle files behind the table go at once."""
+        with setting(rows.sparkSession, _SHUFFLE_CLEANUP_SETTING, "true"):
+            table, folder = _store(rows)
+        self._folders[table] = folder
+        return table
+
+    def release(self, *tables: DataFrame) -> None:
+        """Remove tables that :meth:`keep` returned and that nothing will read again."""
+        for table in tables:
+            files, path = hadoop_path(table.sparkSession, self._folders.pop(table))
+            files.delete(path, True)
 
 
 @contextmanager
