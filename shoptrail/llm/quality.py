@@ -1,4 +1,8 @@
-"""A quality classifier that asks which of two zstandard dictionaries, of good or of bad text, compresses better."""
+"""A quality classifier that asks which of two zstandard dictionaries, of good or of bad text, compresses better.
+
+The difference of the two compressed sizes, per byte of text, is calibrated into a probability. So is the size itself
+beside it, because text that only repeats itself shrinks to almost nothing under either dictionary.
+"""
 
 import math
 from dataclasses import dataclass
@@ -17,6 +21,7 @@ _DICTIONARY_BYTES = 2**16
 _LEVEL = 3
 # A text is compressed in frames of this size. In one long frame it would soon serve as its own dictionary.
 _FRAME_BYTES = 1024
+_HEADER_BYTES = 9
 # A text counts as if this many bytes of typical text were added, so a few words alone do not condemn it.
 _PRIOR_BYTES = 128
 _FOLDS = 4
@@ -46,49 +51,56 @@ class _Contest:
             for content in (good, bad)
         )
 
-    def margins(self, texts: list[bytes], typical: float) -> np.ndarray:
-        """The bytes that the good dictionary saves over the bad one, per byte of each text."""
-        saved = [sum(len(self._bad(frame)) - len(self._good(frame)) for frame in _frames(text)) for text in texts]
-        return (np.array(saved) + typical * _PRIOR_BYTES) / (np.array([len(text) for text in texts]) + _PRIOR_BYTES)
+    def sizes(self, texts: list[bytes]) -> np.ndarray:
+        """For each text, the bytes that the good dictionary saves over the bad one, and the bytes that it needs."""
+        good, bad = (
+            np.array([sum(len(compress(frame)) - _HEADER_BYTES for frame in _frames(text)) for text in texts])
+            for compress in (self._good, self._bad)
+        )
+        return np.column_stack([bad - good, good])
+
+
+def _per_byte(sizes: np.ndarray, texts: list[bytes], typical: np.ndarray) -> np.ndarray:
+    return (sizes + typical * _PRIOR_BYTES) / np.array([[len(text) + _PRIOR_BYTES] for text in texts])
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:
     return np.exp(-np.logaddexp(0, -logits))
 
 
-def _calibrate(margins: np.ndarray, good: np.ndarray) -> tuple[float, float]:
-    """Platt scaling: the slope and intercept of a logistic fit, by Newton's method with step halving.
+def _calibrate(measures: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, float]:
+    """Platt scaling: the slopes and intercept of a logistic fit, by Newton's method with step halving.
 
-    The targets are drawn in a little from 0 and 1, so the fit stays finite when the margins separate the labels.
+    The targets are drawn in a little from 0 and 1, so the fit stays finite when the measures separate the labels.
     """
-    spread = margins.std() or 1.0
-    inputs = np.column_stack([(margins - margins.mean()) / spread, np.ones(len(margins))])
+    centre, spread = measures.mean(axis=0), measures.std(axis=0).clip(min=1e-6)
+    inputs = np.column_stack([(measures - centre) / spread, np.ones(len(measures))])
     targets = np.where(good, 1 - 1 / (good.sum() + 2), 1 / ((~good).sum() + 2))
 
     def loss(weights: np.ndarray) -> float:
         logits = inputs @ weights
         return (np.logaddexp(0, logits) - targets * logits).sum() + _RIDGE * (weights @ weights) / 2
 
-    weights, step = np.zeros(2), np.ones(2)
+    weights, step = np.zeros(inputs.shape[1]), np.ones(inputs.shape[1])
     while np.abs(step).max() > 1e-7:
         chance = _sigmoid(inputs @ weights)
-        curvature = inputs.T * (chance * (1 - chance)) @ inputs + _RIDGE * np.eye(2)
+        curvature = inputs.T * (chance * (1 - chance)) @ inputs + _RIDGE * np.eye(len(weights))
         step = np.linalg.solve(curvature, inputs.T @ (targets - chance) - _RIDGE * weights)
         while loss(weights + step) > loss(weights):
             step /= 2
         weights += step
-    slope = weights[0] / spread
-    return float(slope), float(weights[1] - slope * margins.mean())
+    slopes = weights[:-1] / spread
+    return slopes, float(weights[-1] - slopes @ centre)
 
 
 @dataclass(frozen=True)
 class QualityModel:
-    """The two dictionaries, the margin of a typical good text, and the line that turns a margin into log odds."""
+    """The two dictionaries, the sizes per byte of typical good text, and the plane that turns them into log odds."""
 
     good: bytes
     bad: bytes
-    typical: float
-    slope: float
+    typical: np.ndarray
+    slopes: np.ndarray
     intercept: float
 
     def score(self, text: Column | str) -> Column:
@@ -98,7 +110,7 @@ class QualityModel:
             contest = _Contest(self.good, self.bad)
 
             def scores(texts: list[bytes]) -> np.ndarray:
-                logits = self.slope * contest.margins(texts, self.typical) + self.intercept
+                logits = _per_byte(contest.sizes(texts), texts, self.typical) @ self.slopes + self.intercept
                 return np.where([bool(text) for text in texts], _sigmoid(logits), 0.0)
 
             return scores
@@ -107,27 +119,26 @@ class QualityModel:
 
 
 def _fit(texts: list[bytes], good: np.ndarray, prior_log_odds: float) -> QualityModel:
-    """Each example is measured by dictionaries that have seen neither it nor a copy, and the fit uses those margins."""
+    """Each example is measured by dictionaries that have seen neither it nor a copy, and the fit uses those sizes."""
 
     def dictionaries(rows: np.ndarray) -> tuple[bytes, ...]:
         return tuple(_dictionary([texts[row] for row in np.flatnonzero(rows & side)]) for side in (good, ~good))
 
     final = dictionaries(np.ones(len(texts), bool))
     if good.all() or not good.any():
-        return QualityModel(*final, typical=0.0, slope=0.0, intercept=prior_log_odds)
+        return QualityModel(*final, typical=np.zeros(2), slopes=np.zeros(2), intercept=prior_log_odds)
 
     folds = np.array([xxhash.xxh3_64_intdigest(text) % _FOLDS for text in texts])
-    margins = np.zeros(len(texts))
+    sizes = np.zeros((len(texts), 2))
     for fold in np.unique(folds):
         others = folds != fold
         contest = _Contest(*(dictionaries(others) if len(set(good[others])) == 2 else final))
-        margins[~others] = contest.margins([texts[row] for row in np.flatnonzero(~others)], typical=0.0)
+        sizes[~others] = contest.sizes([texts[row] for row in np.flatnonzero(~others)])
 
-    typical = float(np.median(margins[good]))
-    margins += typical * _PRIOR_BYTES / (np.array([len(text) for text in texts]) + _PRIOR_BYTES)
-    slope, intercept = _calibrate(margins, good)
+    typical = np.median((sizes / [[len(text)] for text in texts])[good], axis=0)
+    slopes, intercept = _calibrate(_per_byte(sizes, texts, typical), good)
     sample_log_odds = math.log((good.sum() + 1) / ((~good).sum() + 1))
-    return QualityModel(*final, typical, slope, intercept + prior_log_odds - sample_log_odds)
+    return QualityModel(*final, typical, slopes, intercept + prior_log_odds - sample_log_odds)
 
 
 def train_quality(
