@@ -1,7 +1,5 @@
 """Product vectors learned from click sequences, and each product's nearest neighbours among them."""
 
-import math
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -10,20 +8,22 @@ from shoptrail.mining.product_graph import product_graph
 from shoptrail.operators.graphs import both_ways, sender
 from shoptrail.operators.ordered import SlicedOrder, with_neighbours
 from shoptrail.operators.ranking import top_k
-from shoptrail.workspace import materialize
+from shoptrail.operators.skew import lookup_join
+from shoptrail.workspace import Scratch, materialize
 
 DIMENSIONS = 32
 
-# Neighbours are sought in this many differently sorted lists of the products.
-_ORDERINGS = 8
-# The leading bits of a signature, by which those lists are cut into slices.
+# The first neighbours come from this many shuffled lists of the products, each cut into slices by leading bits.
+_ORDERINGS = 2
 _SLICE_BITS = 12
+# The search ends once a pass replaces less than this share of all neighbours.
+_SETTLED = 0.05
 
 
-def learn_vectors(actions: DataFrame, min_clicks: int = 20) -> DataFrame:
+def learn_vectors(actions: DataFrame, min_clicks: int = 20, steps: int = 4) -> DataFrame:
     """A unit ``vector`` for each product with ``min_clicks``.
 
-    Fast random projection (Chen et al., 2019): products start at random points, and at each step take the
+    Fast random projection (Chen et al., 2019): products start at random points, and ``steps`` times take the
     mean of the products clicked just before or after them. Those browsed in the same company end up close.
     Unlike Word2Vec, this never needs the whole vocabulary in one place.
     """
@@ -33,8 +33,6 @@ def learn_vectors(actions: DataFrame, min_clicks: int = 20) -> DataFrame:
     axes = [f"x{axis}" for axis in range(DIMENSIONS)]
     vectors = nodes.selectExpr("node", *(f"xxhash64(node, '{axis}') / pow(2, 63) AS {axis}" for axis in axes))
     means = [F.expr(f"sum({axis} * weight) / sum(weight) AS {axis}") for axis in axes]
-    # The larger the catalogue, the more steps it takes for the random start to wash out.
-    steps = max(3, int(math.log10(nodes.count() + 1)))
     with sender(links) as send:
         for _ in range(steps):
             vectors = send(vectors).groupBy(F.expr("target AS node")).agg(*means)
@@ -46,39 +44,48 @@ def learn_vectors(actions: DataFrame, min_clicks: int = 20) -> DataFrame:
         )
 
 
-def _signatures(vectors: DataFrame) -> DataFrame:
-    """Per product and ``ordering``, one bit per axis for the side of the centre that the product lies on.
+def _random_pairs(vectors: DataFrame, reach: int) -> DataFrame:
+    """Each product with the ``reach`` on either side of it in each shuffled list."""
+    shuffled = vectors.selectExpr("product_id", f"explode(sequence(1, {_ORDERINGS})) AS ordering")
+    shuffled = shuffled.withColumn("draw", F.xxhash64("product_id", "ordering"))
+    shuffled = shuffled.withColumn("cell", F.shiftright("draw", 64 - _SLICE_BITS))
+    ahead = {f"ahead_{distance}": ("product_id", distance) for distance in range(1, reach + 1)}
+    lists = with_neighbours(shuffled, SlicedOrder(["ordering"], "cell", ["draw", "product_id"]), ahead)
+    targets = F.explode(F.array_compact(F.array(*ahead))).alias("target")
+    return both_ways(lists.select(F.expr("product_id AS source"), targets))
 
-    Each ordering rotates those bits, so products that one of them separates early are close in another.
-    """
-    centre = vectors.selectExpr(*(f"coalesce(avg(vector[{axis}]), 0)" for axis in range(DIMENSIONS))).first()
-    bits = " + ".join(f"if(vector[{axis}] > {middle}D, {1 << axis}L, 0L)" for axis, middle in enumerate(centre))
-    turn = f"(ordering * {DIMENSIONS // _ORDERINGS})"
-    rotated = f"(shiftleft(bits, {turn}) | shiftright(bits, {DIMENSIONS} - {turn})) & {(1 << DIMENSIONS) - 1}L"
-    return (
-        vectors.selectExpr("product_id", f"{bits} AS bits")
-        .withColumn("ordering", F.expr(f"explode(sequence(0, {_ORDERINGS - 1}))"))
-        .selectExpr("product_id", "ordering", f"{rotated} AS signature")
-        .withColumn("cell", F.shiftright("signature", DIMENSIONS - _SLICE_BITS))
-    )
+
+def _best(pairs: DataFrame, count: int) -> DataFrame:
+    return top_k(pairs, ["source"], [F.desc("similarity"), "target"], count)
+
+
+def _scored(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
+    """The cosine ``similarity`` of each distinct pair, which is ``fresh`` if all its rows are."""
+    cosine = " + ".join(f"one[{axis}] * other[{axis}]" for axis in range(DIMENSIONS))
+    pairs = pairs.groupBy("source", "target").agg(F.every("fresh").alias("fresh"))
+    for end, vector in (("source", "one"), ("target", "other")):
+        pairs = lookup_join(pairs, vectors.toDF(end, vector), [end])
+    return pairs.selectExpr("source", "target", "fresh", f"greatest(-1D, least(1D, {cosine})) AS similarity")
 
 
 def nearest_products(vectors: DataFrame, k: int = 5) -> DataFrame:
-    """For each product, ``k`` others with a high cosine ``similarity``, best first.
+    """For each product of the stored ``vectors``, ``k`` others with a high cosine ``similarity``, best first.
 
-    The search is approximate (Charikar, 2002): a product is compared with the ``k`` on either side of it in
-    each sorted list of signatures. That is linear in the catalogue and always finds ``k`` if as many exist.
+    A neighbour's neighbour is likely a neighbour. So each product keeps a list of a few more than ``k``, random at
+    first, and improves it from its neighbours' lists until they settle. A pass is linear in the catalogue.
     """
-    ahead = {f"ahead_{distance}": ("product_id", distance) for distance in range(1, k + 1)}
-    lists = with_neighbours(_signatures(vectors), SlicedOrder(["ordering"], "cell", ["signature", "product_id"]), ahead)
-    pairs = lists.select(F.expr("product_id AS source"), F.explode(F.array_compact(F.array(*ahead))).alias("target"))
-    cosine = " + ".join(f"one[{axis}] * other[{axis}]" for axis in range(DIMENSIONS))
-    scored = (
-        pairs.selectExpr("least(source, target) AS source", "greatest(source, target) AS target")
-        .distinct()
-        .join(vectors.toDF("source", "one"), "source")
-        .join(vectors.toDF("target", "other"), "target")
-        .selectExpr("source", "target", f"greatest(-1D, least(1D, {cosine})) AS similarity")
-    )
-    best = top_k(both_ways(scored), ["source"], [F.desc("similarity"), "target"], k)
-    return best.selectExpr("source AS product_id", "rank", "target AS similar_product_id", "similarity")
+    width = k + 10
+    with Scratch() as scratch:
+        lists = scratch.keep(_best(_scored(_random_pairs(vectors, k).withColumn("fresh", F.lit(True)), vectors), width))
+        while lists.selectExpr(f"avg(int(fresh)) >= {_SETTLED}").first()[0]:
+            reverse = _best(lists.selectExpr("target AS source", "source AS target", "similarity"), width)
+            near = lists.select("source", "target").union(reverse.select("source", "target"))
+            circles = scratch.keep(near.groupBy("source").agg(F.collect_set("target")).toDF("target", "circle"))
+            itself = vectors.selectExpr("product_id AS source", "product_id AS target")
+            offers = lookup_join(lists.select("source", "target").union(itself), circles, ["target"])
+            offers = offers.selectExpr("source", "explode(circle) AS target", "true AS fresh").where("source != target")
+            pairs, previous = offers.union(lists.selectExpr("source", "target", "false")), lists
+            lists = scratch.keep(_best(_scored(pairs, vectors), width))
+            scratch.release(previous, circles)
+        nearest = lists.where(F.col("rank") <= k).select("source", "rank", "target", "similarity")
+        return materialize(nearest.toDF("product_id", "rank", "similar_product_id", "similarity"))

@@ -1,21 +1,17 @@
 """Clustering users by the shares of their clicks that go to each category.
 
 This is Lloyd's k-means from a start that the data determines. MLlib's random starts depend on partitioning and
-waste segments on outliers; these segments are tighter, and the same on every run.
+waste segments on outliers; these segments are tighter, and the same on every run. The centres are a table with a
+row per category, whose ``centre`` lists that coordinate for every segment, so categories may be any number.
 """
 
-import json
-
-import numpy as np
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shoptrail.operators.ranking import top_k
 from shoptrail.operators.skew import lookup_join
-from shoptrail.workspace import materialize
+from shoptrail.workspace import Scratch, materialize
 
-# So many leading categories get an axis of their own while clustering. Final means and distances use all.
-_MAX_DIMENSIONS = 1024
-_MAX_ITERATIONS = 50
 # Iteration ends once no centre moves farther than this.
 _SETTLED = 0.003
 
@@ -28,61 +24,62 @@ def category_shares(actions: DataFrame) -> DataFrame:
     return totalled.selectExpr("user_id", "click_count", "category_id", "count / click_count AS share")
 
 
-def _sparse_points(shares: DataFrame) -> tuple[DataFrame, int]:
-    """Each user's ``point``, an array of ``axis`` and ``share``, and the number of axes.
-
-    Axes are numbered from the category with the keenest fans down. Axis 0 pools those that have none of their own.
-    """
+def _first_centres(shares: DataFrame, segments: int) -> DataFrame:
+    """One centre for users without a favourite, and one for the fans of each of the strongest categories."""
     weights = shares.groupBy("category_id").agg(F.expr("sum(decimal(share * share * 1e6)) AS weight"))
-    leading = weights.orderBy(F.desc("weight"), "category_id").limit(_MAX_DIMENSIONS).collect()
-    axes = f"CAST(array({', '.join(f'{row.category_id}L' for row in leading)}) AS array<bigint>)"
-    coordinate = F.expr(f"struct(int(array_position({axes}, category_id)) AS axis, share)")
-    points = shares.groupBy("user_id").agg(F.sort_array(F.collect_list(coordinate)).alias("point"))
-    return materialize(points), len(leading) + 1
+    strongest = top_k(weights, [], [F.desc("weight"), "category_id"], segments - 1).drop("weight")
+    centre = f"transform(sequence(0, {segments - 1}), segment -> if(segment <=> rank, 0.5D, 0D))"
+    return weights.join(strongest, "category_id", "left").selectExpr(
+        "category_id", f"{centre} AS centre", f"array_repeat(double('inf'), {segments}) AS previous"
+    )
 
 
-def _with_nearest(points: DataFrame, centres: np.ndarray) -> DataFrame:
-    """Add ``segment``, the nearest row of ``centres``, and ``excess``: the squared distance less ``|point|^2``."""
-    lengths = f"from_json('{json.dumps((centres**2).sum(axis=1).tolist())}', 'array<double>')"
-    by_axis = f"from_json('{json.dumps(centres.T.tolist())}', 'array<array<double>>')"
-    step = f"(so_far, p) -> zip_with(so_far, {by_axis}[p.axis], (total, c) -> total - 2 * c * p.share)"
-    choices = f"transform(aggregate(point, {lengths}, {step}), (d, i) -> struct(d AS excess, i AS segment))"
-    return points.selectExpr("*", f"inline(array(array_min({choices})))")
+def _lengths_and_move(centres: DataFrame, segments: int) -> tuple[list[float], float]:
+    """Each centre's squared length, and the farthest that one lies from where it was."""
+    lengths = (f"coalesce(sum(pow(centre[{n}], 2)), 0D)" for n in range(segments))
+    moves = (f"coalesce(sqrt(sum(pow(centre[{n}] - previous[{n}], 2))), 0D)" for n in range(segments))
+    found = centres.selectExpr(*lengths, *moves).first()
+    return list(found[:segments]), max(found[segments:])
 
 
-def _moved_centres(points: DataFrame, centres: np.ndarray) -> np.ndarray:
+def _nearest(shares: DataFrame, centres: DataFrame, lengths: list[float]) -> DataFrame:
+    """Each user's ``point``, the nearest ``segment`` and the ``squared`` distance from its centre."""
+    points = lookup_join(shares, centres.drop("previous"), ["category_id"]).groupBy("user_id", "click_count")
+    points = points.agg(F.expr("sort_array(collect_list(struct(category_id, share, centre))) AS point"))
+    step = "(so_far, p) -> zip_with(so_far, p.centre, (total, c) -> total + p.share * (p.share - 2 * c))"
+    choices = f"transform(aggregate(point, lengths, {step}), (d, i) -> struct(d AS squared, i AS segment))"
+    measured = points.withColumn("lengths", F.lit(lengths))
+    return measured.selectExpr(*points.columns, f"inline(array(array_min({choices})))")
+
+
+def _moved_centres(assigned: DataFrame, segments: int) -> DataFrame:
     """Move each centre to the mean of its users. One without users restarts at the worst-served user."""
-    assigned = _with_nearest(points, centres)
-    totals = (
-        assigned.selectExpr("segment", "posexplode(point) AS (place, p)")
-        .groupBy("segment", "p.axis")
-        .agg(F.sum("p.share"), F.expr("count_if(place = 0)"))
-    )
-    sums, sizes = np.zeros_like(centres), np.zeros((len(centres), 1))
-    for segment, axis, total, users in totals.collect():
-        sums[segment, axis] = total
-        sizes[segment] += users
-    if sizes.any() and not sizes.all():
-        distance = F.expr("aggregate(point, excess, (total, p) -> total + p.share * p.share)")
-        farthest, unused = assigned.where(distance > _SETTLED**2).orderBy(-distance, "user_id").first(), sizes.argmin()
-        for axis, share in farthest.point if farthest else ():
-            sums[unused, axis] += share
-            sizes[unused] = 1
-    return np.where(sizes > 0, sums / sizes.clip(min=1), centres)
+    sizes = dict(assigned.groupBy("segment").count().collect())
+    if unused := set(range(segments)) - sizes.keys():
+        served_badly = assigned.where(F.col("squared") > _SETTLED**2).orderBy(F.desc("squared"), "user_id")
+        shared = [segment for segment, size in sizes.items() if size > 1]
+        if worst := served_badly.where(F.col("segment").isin(shared)).select("user_id", "segment").first():
+            restarted = F.when(F.col("user_id") == worst.user_id, min(unused)).otherwise(F.col("segment"))
+            assigned = assigned.withColumn("segment", restarted)
+            sizes |= {worst.segment: sizes[worst.segment] - 1, min(unused): 1}
+    means = (F.expr(f"sum(if(segment = {n}, share, 0)) / {sizes.get(n, 1)}") for n in range(segments))
+    coordinates = assigned.selectExpr("segment", "inline(point)").groupBy("category_id", F.expr("centre AS previous"))
+    return coordinates.agg(F.array(*means).alias("centre"))
 
 
 def assign_segments(shares: DataFrame, segments: int = 8) -> DataFrame:
     """Add each user's ``segment`` to the rows of :func:`category_shares`."""
-    shares = materialize(shares)
-    points, axes = _sparse_points(shares)
-    # One centre for users without a favourite, and one for the fans of each of the strongest categories.
-    centres = np.eye(segments, axes) / 2
-    centres[0, 0] = 0
-    for _ in range(_MAX_ITERATIONS):
-        previous, centres = centres, _moved_centres(points, centres)
-        if np.linalg.norm(centres - previous, axis=1).max() < _SETTLED:
-            break
-    return materialize(shares.join(_with_nearest(points, centres).select("user_id", "segment"), "user_id"))
+    with Scratch() as scratch:
+        shares = scratch.keep(shares)
+        centres = scratch.keep(_first_centres(shares, segments))
+        while True:
+            lengths, move = _lengths_and_move(centres, segments)
+            assigned = _nearest(shares, centres, lengths)
+            if move < _SETTLED:
+                return materialize(assigned.selectExpr("*", "inline(point)").select(*shares.columns, "segment"))
+            assigned, previous = scratch.keep(assigned), centres
+            centres = scratch.keep(_moved_centres(assigned, segments))
+            scratch.release(assigned, previous)
 
 
 def segment_means(assigned: DataFrame) -> DataFrame:

@@ -1,44 +1,66 @@
 """Community detection by the Louvain method (Blondel et al., 2008), with all nodes moving in parallel."""
 
+import math
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import sums
 from shoptrail.operators.graphs import both_ways, compose, connected_components, relabel, sender
 from shoptrail.operators.skew import lookup_join
-from shoptrail.workspace import materialize
+from shoptrail.workspace import Scratch, materialize
 
 # If all nodes moved at once, neighbours would keep swapping places.
 _MOVING_PERCENT = 75
-_FIRST_LEVEL_SWEEPS = 6
-_LATER_LEVEL_SWEEPS = 3
+# Nodes have settled once all their best moves together would add less than this to the modularity.
+_SETTLED = 0.002
 # Size counts against a community more at first, or a hub would capture nodes before their own groups have formed.
 _FIRST_LEVEL_RESOLUTION = 2
 
 
+def _sweep(offers: DataFrame, total_weight: int, level: int, sweep: int) -> DataFrame:
+    """Each node's ``label`` after a share of the nodes has made its best move, and what that move would ``gain``."""
+    resolution = 1 if level else _FIRST_LEVEL_RESOLUTION
+    worth = f"weight - {resolution} * degree / {total_weight} * (volume - if(is_own, degree, 0))"
+    choices = (
+        offers.groupBy(F.expr("target AS node"), "degree", "label", "volume", "size")
+        .agg(*sums("weight"), F.expr("bool_or(source = target) AS is_own"))
+        .withColumn("choice", F.expr(f"struct({worth} AS worth, is_own, label, size)"))
+        .groupBy("node", "degree")
+        .agg(F.expr("max(choice) AS best"), F.expr("max(choice) FILTER (WHERE is_own) AS own"))
+    )
+    # Of two lone nodes that want each other only one may move, or they would just trade names.
+    moves = f"""if(own.size = 1 AND best.size = 1, best.label < own.label,
+                   pmod(xxhash64(node, {level}, {sweep}), 100) < {_MOVING_PERCENT})"""
+    return choices.selectExpr(
+        "node", "degree", f"if({moves}, best.label, own.label) AS label", "best.worth - own.worth AS gain"
+    )
+
+
 def _move_nodes(graph: DataFrame, total_weight: int, level: int) -> DataFrame:
-    """Let nodes join the neighbouring community that raises modularity most; returns ``node`` and ``label``."""
-    sweeps, resolution = (_LATER_LEVEL_SWEEPS, 1) if level else (_FIRST_LEVEL_SWEEPS, _FIRST_LEVEL_RESOLUTION)
-    degrees = materialize(graph.groupBy(F.expr("source AS node")).agg(F.sum("weight").alias("degree")))
-    # A loop without weight offers each node its own community as one of the choices.
-    loops = degrees.selectExpr("node AS source", "node AS target", "0L AS weight", "degree")
-    links = lookup_join(graph.where("source != target"), degrees.withColumnRenamed("node", "target"), ["target"])
-    members = degrees.selectExpr("node", "node AS label", "degree AS volume")
-    with sender(materialize(links.unionByName(loops))) as send:
-        for sweep in range(sweeps):
-            choices = (
-                send(members)
-                .groupBy(F.expr("target AS node"), "degree", "label", "volume")
-                .agg(*sums("weight"), F.expr("bool_or(source = target) AS is_own"))
-                .where(f"is_own OR pmod(xxhash64(node, {level}, {sweep}), 100) < {_MOVING_PERCENT}")
-            )
-            gain = f"weight - {resolution} * degree / {total_weight} * (volume - if(is_own, degree, 0))"
-            best = F.expr(f"max_by(label, struct({gain}, is_own, label)) AS label")
-            labels = materialize(choices.groupBy("node", "degree").agg(best))
-            volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"))
-            # Behind a shuffle of their own, Spark sees the volumes' true size, and can split a giant community.
-            members = labels.drop("degree").join(volumes.hint("rebalance"), "label")
-    return labels.drop("degree")
+    """Let nodes join the neighbouring community that raises modularity most; returns ``node`` and ``label``.
+
+    Sweeps go on until next to nothing is left to gain, or until two in a row leave no less than an earlier one,
+    which shows that the remaining moves only undo each other.
+    """
+    with Scratch() as scratch:
+        degrees = scratch.keep(graph.groupBy(F.expr("source AS node")).agg(F.sum("weight").alias("degree")))
+        # A loop without weight offers each node its own community as one of the choices.
+        loops = degrees.selectExpr("node AS source", "node AS target", "0L AS weight", "degree")
+        links = lookup_join(graph.where("source != target"), degrees.withColumnRenamed("node", "target"), ["target"])
+        members = degrees.selectExpr("node", "node AS label", "degree AS volume", "1L AS size")
+        earlier, left = [], [math.inf, math.inf]
+        with sender(scratch.keep(links.unionByName(loops))) as send:
+            for sweep in count():
+                labels = scratch.keep(_sweep(send(members), total_weight, level, sweep))
+                scratch.release(*earlier)
+                left.append(2 * labels.agg(F.sum("gain")).first()[0] / total_weight)
+                if left[-1] < _SETTLED or sweep > 2 and min(left[-2:]) >= min(left[3:-2]):
+                    return materialize(labels.select("node", "label"))
+                volumes = labels.groupBy("label").agg(F.sum("degree").alias("volume"), F.count("*").alias("size"))
+                # Behind a shuffle of their own, Spark sees the volumes' true size, and can split a giant community.
+                members, earlier = labels.select("node", "label").join(volumes.hint("rebalance"), "label"), [labels]
 
 
 def _modularity(graph: DataFrame, total_weight: int) -> float:

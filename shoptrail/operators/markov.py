@@ -1,70 +1,118 @@
-"""Absorption probabilities of a Markov chain."""
+"""Absorption probabilities of a Markov chain, by block iteration with a proven error bound.
+
+States are dealt into blocks, and a task works out exactly where walks leave each block. That divides out self-loops
+and short cycles, on which a plain iteration stalls. Spark then follows the walks from block to block.
+"""
+
+import math
+from collections.abc import Callable
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.operators.graphs import sender
-from shoptrail.workspace import materialize
-
-# Up to this many states the transition matrix takes at most 8 MB, and is solved directly.
-DENSE_STATE_LIMIT = 1000
-
-_STEPS_PER_SAVE = 8
-
-
-def _solve_directly(states: DataFrame, moves: DataFrame) -> DataFrame:
-    table = states.select("node", "success").toArrow().sort_by("node")
-    nodes, success = (column.to_numpy() for column in table.columns)
-    sources, targets, chances = moves.select("source", "target", "chance").toArrow().columns
-    matrix = np.zeros((len(nodes), len(nodes)))
-    matrix[nodes.searchsorted(sources), nodes.searchsorted(targets)] = chances
-    # States that can't reach success get an exact 0 instead of the solver's noise.
-    hopeful = success > 0
-    while (grown := hopeful | (matrix[:, hopeful] > 0).any(axis=1)).sum() > hopeful.sum():
-        hopeful = grown
-    solution = np.linalg.solve(np.eye(len(nodes)) - matrix, success)
-    probabilities = np.where(hopeful, solution.clip(0, 1), 0.0)
-    return states.sparkSession.createDataFrame(pa.table({"node": nodes, "probability": probabilities}))
-
-
-def _solve_by_iteration(states: DataFrame, moves: DataFrame, tolerance: float) -> DataFrame:
-    """Follow walks step by step. The chance that one is still ``undecided`` bounds the error of its estimate."""
-    backwards = moves.selectExpr("target AS source", "source AS target", "chance", "0D AS success")
-    loops = states.selectExpr("node AS source", "node AS target", "0D AS chance", "success")
-    walks = states.selectExpr("node", "0D AS probability", "1D AS undecided")
-    hopeful = None
-    with sender(materialize(backwards.unionByName(loops))) as send:
-        while True:
-            for _ in range(_STEPS_PER_SAVE):
-                walks = (
-                    send(walks)
-                    .groupBy(F.expr("target AS node"))
-                    .agg(
-                        F.expr("sum(success + chance * probability) AS probability"),
-                        F.expr("sum(chance * undecided) AS undecided"),
-                    )
-                )
-            walks = materialize(walks)
-            now_hopeful, imprecise = (
-                walks.where("probability > 0")
-                .selectExpr("count(*)", f"count_if(undecided > probability * {tolerance}D)")
-                .first()
-            )
-            if now_hopeful == hopeful and not imprecise:
-                return walks.drop("undecided")
-            hopeful = now_hopeful
+from shoptrail.operators.graphs import connected_components, sender
+from shoptrail.operators.skew import lookup_join
+from shoptrail.workspace import Scratch, materialize
+
+BLOCK_STATES = 128
+# States that a move at least this likely connects are kept in one block, if they fit.
+_BINDING_CHANCE = 0.9
+_STEPS_PER_SAVE = 3
+# Per starting state: the chance that a walk succeeds in the latest step, ends in it, and goes on after it.
+_MEASURES = ("gain", "ending", "undecided")
+
+
+def _blocks(states: DataFrame, moves: DataFrame, block_states: int, scratch: Scratch) -> DataFrame:
+    binding = scratch.keep(moves.where(f"chance >= {_BINDING_CHANCE} AND source != target"))
+    labels = connected_components(binding)
+    small = scratch.keep(labels.groupBy("label").count().where(F.col("count") <= block_states))
+    bound = states.join(lookup_join(labels, small, ["label"], "left_semi"), "node", "left")
+    blocks = max(1, math.ceil(states.count() / block_states))
+    return scratch.keep(bound.selectExpr("node", f"pmod(xxhash64(coalesce(label, node)), {blocks}) AS block"))
+
+
+def _visits(inside: DataFrame) -> DataFrame:
+    """How often, as ``weight``, a walk from ``target`` is at ``source`` before it leaves their ``block``."""
+
+    def solve(block: pa.Table) -> pa.Table:
+        nodes = np.unique(block["source"])
+        chances = np.zeros((len(nodes), len(nodes)))
+        np.add.at(chances, (nodes.searchsorted(block["source"]), nodes.searchsorted(block["target"])), block["chance"])
+        # 1 + P + P^2 + ... by repeated squaring. Nothing is subtracted, so tiny chances and zeros stay exact.
+        visits = np.eye(len(nodes))
+        while not np.array_equal(visits, longer := visits + visits @ chances):
+            if not np.isfinite(longer).all():
+                raise ValueError("some walks never end")
+            visits, chances = longer, chances @ chances
+        starts, reached = np.nonzero(visits)
+        return pa.table({"source": nodes[reached], "target": nodes[starts], "weight": visits[starts, reached]})
+
+    return inside.groupBy("block").applyInArrow(solve, inside.selectExpr("source", "target", "0D AS weight").schema)
+
+
+def _pulled(send: Callable[[DataFrame], DataFrame], walks: DataFrame) -> DataFrame:
+    """Each state's measures, as the weighted sum of those of the states that its walks reach."""
+    return (
+        send(walks)
+        .groupBy(F.expr("target AS node"))
+        .agg(
+            F.expr("sum(if(source = target, probability, 0)) AS probability"),
+            *(F.expr(f"sum(weight * {measure}) AS {measure}") for measure in _MEASURES),
+        )
+    )
 
 
 def success_probability(
-    states: DataFrame, moves: DataFrame, tolerance: float = 1e-5, dense_limit: int = DENSE_STATE_LIMIT
+    states: DataFrame, moves: DataFrame, tolerance: float = 1e-5, block_states: int = BLOCK_STATES
 ) -> DataFrame:
-    """For each ``node``, the ``probability`` that a walk from it ends in success.
+    """For each ``node``, the ``probability`` that a walk from it ends in success, within the relative ``tolerance``.
 
     ``states`` gives each node's chance of ``success`` in one step, and ``moves`` the ``chance`` of going from
     ``source`` to ``target``. Whatever is left of 1 ends the walk in failure, and every walk must end.
+
+    Of the walks that end in a step, some share succeeds. Each later step's share is a mean of the present ones, so
+    their least and greatest bound what the undecided walks will add. These bounds meet as soon as walks have mixed,
+    long before most have ended.
     """
-    if states.count() <= dense_limit:
-        return _solve_directly(states, moves)
-    return _solve_by_iteration(states, moves, tolerance)
+    with Scratch() as scratch:
+        blocks = _blocks(states, moves, block_states, scratch)
+        placed = lookup_join(moves, blocks.toDF("source", "block"), ["source"])
+        placed = scratch.keep(lookup_join(placed, blocks.toDF("target", "next_block"), ["target"]))
+        loops = blocks.selectExpr("node AS source", "node AS target", "0D AS chance", "block")
+        visits = scratch.keep(_visits(placed.where("block = next_block").select(loops.columns).union(loops)))
+        crossings = placed.where("block != next_block").select(loops.columns).union(loops)
+        crossings = scratch.keep(crossings.selectExpr("target AS source", "source AS target", "chance AS weight"))
+
+        outflow = placed.groupBy(F.expr("source AS node")).agg(
+            F.expr("sum(chance) AS onward"), F.expr("sum(if(block = next_block, 0, chance)) AS undecided")
+        )
+        first_move = states.join(outflow, "node", "left").fillna(0.0, ["onward", "undecided"])
+        first_move = first_move.selectExpr(
+            "node", "0D AS probability", "success AS gain", "greatest(1 - onward, success) AS ending", "undecided"
+        )
+        with sender(visits) as within_block, sender(crossings) as across_blocks:
+
+            def through_block(walks: DataFrame) -> DataFrame:
+                return _pulled(within_block, walks).withColumn("probability", F.expr("probability + gain"))
+
+            walks, hopeful = scratch.keep(through_block(first_move)), None
+            while True:
+                share = "try_divide(gain, ending)"
+                least, most, now_hopeful, going_on = walks.selectExpr(
+                    f"coalesce(min({share}), 0D)",
+                    f"coalesce(max({share}), 1D)",
+                    "count_if(probability > 0)",
+                    "count_if(undecided > 0)",
+                ).first()
+                error = F.col("undecided") * ((most - least) / 2)
+                imprecise = walks.where((F.col("probability") > 0) & (error > F.col("probability") * tolerance))
+                if not going_on or now_hopeful == hopeful and imprecise.isEmpty():
+                    estimate = f"if(probability > 0, least(probability + undecided * {(least + most) / 2}D, 1D), 0D)"
+                    return materialize(walks.selectExpr("node", f"{estimate} AS probability"))
+                further, hopeful = walks, now_hopeful
+                for _ in range(_STEPS_PER_SAVE):
+                    further = through_block(_pulled(across_blocks, further))
+                previous, walks = walks, scratch.keep(further)
+                scratch.release(previous)

@@ -8,7 +8,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from shoptrail.models import anomalies, queries
+from shoptrail.models import anomalies, product_vectors, queries
 from shoptrail.plans.ingest import load_actions
 from tests.odd_shop import BAD_LINES, BAD_TIMES, odd_tables
 from tests.support import action, ad_records, assert_rows, rows, select, utc, write_tables
@@ -214,3 +214,19 @@ def test_a_script_can_not_push_its_category_into_the_top_ten(spark, tmp_path):
     top = queries.category_top10_without_crawlers(spark, write_tables(tmp_path, user_visit_action=log))
     ranks = dict(rows(top.select("category_id", "rank")))
     assert len(ranks) == 10 and ranks["888"] == 1 and "999" not in ranks
+
+
+def test_the_search_finds_nearly_all_true_nearest_products(spark, data_dir):
+    vectors = product_vectors.learn_vectors(load_actions(spark, str(data_dir / "sf0.1")))
+    ids, points = map(np.array, zip(*rows(vectors)))
+    exact = ids[np.argsort(2 * np.eye(len(ids)) - points @ points.T)[:, :5]]
+    lists = ranked_lists(product_vectors.nearest_products(vectors))
+    assert np.mean([np.isin(nearest, lists[product]) for product, nearest in zip(ids, exact)]) >= 0.9
+
+
+def test_tastes_stay_apart_among_thousands_of_categories(spark, tmp_path):
+    """Two crowds each spread their clicks thinly over 700 categories of their own."""
+    log = [action("s", 1, 0, user=user, click=user % 2 * 700 + offset) for user in range(10) for offset in range(700)]
+    found = rows(queries.user_segments(spark, write_tables(tmp_path, user_visit_action=log)))
+    assert len({(user % 2, segment) for user, _, segment, _ in found}) == len({row[2] for row in found}) == 2
+    assert max(distance for *_, distance in found) < 1e-6
