@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import ORDER, is_kind
 from shoptrail.operators.pairs import count_shared, with_item_totals
+from shoptrail.operators.skew import lookup_join
 from shoptrail.workspace import materialize
 
 
@@ -28,7 +29,9 @@ def products_ordered_together(actions: DataFrame, min_baskets: int = 3) -> DataF
     )
     basket_total = members.where("place = 0").agg(F.sum("weight")).scalar()
     totals = members.groupBy("item").agg(F.sum("weight").alias("total"))
-    pairs = with_item_totals(count_shared(members.drop("place"), min_baskets), totals)
+    totals = materialize(totals.where(F.col("total") >= min_baskets))
+    frequent = materialize(lookup_join(members.drop("place"), totals, ["item"], "left_semi"))
+    pairs = with_item_totals(count_shared(frequent, min_baskets), totals)
     lift = F.expr("double(shared)") * basket_total / F.expr("double(total_a) * total_b")
     named = ("product_a", "product_b", "together", "baskets_a", "baskets_b", "lift")
     return pairs.select("item_a", "item_b", "shared", "total_a", "total_b", lift).toDF(*named)

@@ -15,23 +15,21 @@ from shoptrail.workspace import materialize
 _BANDS = 64
 
 
-def similar_sessions(actions: DataFrame, threshold: Fraction = Fraction(7, 10), min_products: int = 5) -> DataFrame:
-    """Every pair of sessions whose sets of clicked products have a Jaccard similarity of at least ``threshold``.
+def _similar_sets(clicked: DataFrame, threshold: Fraction) -> DataFrame:
+    """The similar pairs among the stored, distinct rows ``session_id``, ``product_id``.
 
     An exact join by prefix and position filtering (Xiao et al., "Efficient Similarity Joins for Near Duplicate
     Detection", 2008). With each set sorted rarest product first, similar sets must meet on one of their first
     few products, so the popular products that would pair everyone with everyone are hardly ever used.
     """
     part, whole = threshold.as_integer_ratio()
-    in_session = product_clicks(actions).where("session_id IS NOT NULL")
-    clicked = materialize(in_session.select("session_id", "product_id").distinct())
     band = F.expr(f"floor(2 * log2(count(*))) * {_BANDS} + pmod(xxhash64(product_id), {_BANDS}) AS band")
     banded = lookup_join(clicked, materialize(clicked.groupBy("product_id").agg(band)), ["product_id"])
     rarest_first = SlicedOrder(["session_id"], "band", ["product_id"])
     prefixes = materialize(
         with_running_sum(banded, rarest_first, "place", F.lit(1), total="size")
         .withColumn("rest", F.expr("size - place + 1"))
-        .where(f"size >= {min_products} AND rest * {whole} >= size * {part}")
+        .where(f"rest * {whole} >= size * {part}")
         .selectExpr(
             "product_id AS group",
             "struct(session_id, size, rest) AS item",
@@ -60,3 +58,27 @@ def similar_sessions(actions: DataFrame, threshold: Fraction = Fraction(7, 10),
         .withColumn("jaccard", F.expr("shared_products / (sizes - shared_products)"))
         .drop("sizes")
     )
+
+
+def similar_sessions(actions: DataFrame, threshold: Fraction = Fraction(7, 10), min_products: int = 5) -> DataFrame:
+    """Every pair of sessions whose sets of clicked products have a Jaccard similarity of at least ``threshold``.
+
+    A script leaves many sessions with the same set. Only one of them, their ``twin``, takes part in the search,
+    and its finds are handed to the others at the end.
+    """
+    in_session = product_clicks(actions).where("session_id IS NOT NULL")
+    clicked = materialize(in_session.select("session_id", "product_id").distinct())
+    digest = F.struct(*(F.bit_xor(F.xxhash64(F.lit(seed), "product_id")).alias(f"half_{seed}") for seed in (1, 2)))
+    sets = clicked.groupBy("session_id").agg(digest.alias("digest"), F.count("*").alias("size"))
+    sets = materialize(sets.where(F.col("size") >= min_products))
+    twins = materialize(sets.groupBy("digest").agg(F.min("session_id").alias("twin")))
+    members = materialize(lookup_join(sets, twins, ["digest"]).drop("digest"))
+
+    searched = lookup_join(clicked, twins.selectExpr("twin AS session_id"), ["session_id"], "left_semi")
+    pairs = _similar_sets(materialize(searched), threshold)
+    for side, name in (("session_a", "one"), ("session_b", "other")):
+        pairs = lookup_join(members.selectExpr(f"twin AS {side}", f"session_id AS {name}"), materialize(pairs), [side])
+    equal = candidate_pairs(members.selectExpr("twin AS group", "struct(session_id, size) AS item"))
+    return pairs.selectExpr(
+        "least(one, other) AS session_a", "greatest(one, other) AS session_b", "shared_products", "jaccard"
+    ).union(equal.selectExpr("item_a.session_id", "item_b.session_id", "item_a.size", "1D"))

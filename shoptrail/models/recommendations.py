@@ -11,7 +11,7 @@ from shoptrail.functions.actions import NO_ID
 from shoptrail.functions.columns import most_frequent
 from shoptrail.operators.ordered import SlicedOrder, with_running_sum
 from shoptrail.operators.ranking import top_k
-from shoptrail.operators.skew import lookup_join
+from shoptrail.operators.skew import count_up, lookup_join
 from shoptrail.plans.products import product_clicks
 from shoptrail.workspace import materialize
 
@@ -68,7 +68,7 @@ def recommend(spark: SparkSession, path: str, k: int = 10) -> DataFrame:
     )
     own_taste = f"if(chart = '{_OVERALL}', 0, seen) / category_fans"
     score = f"fans * ({own_taste} + {_PRIOR_PRODUCTS} / all_fans) / (seen_in_all + {_PRIOR_PRODUCTS})"
-    places = interests.withColumn("place", F.expr(f"explode(sequence(1L, seen + {k}))"))
+    places = count_up(interests, F.col("seen") + k, "place")
     candidates = (
         lookup_join(places, charts, ["chart", "place"])
         .groupBy("user_id", "product_id")

@@ -7,7 +7,7 @@ Two further columns are optional:
 * ``passive``: members of a group that need not be paired with one another.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.operators.ranking import top_k
@@ -102,8 +102,9 @@ def count_shared(
 ) -> DataFrame:
     """Every pair of items that is together in at least ``min_shared`` groups, with that number as ``shared``.
 
-    Prefix filtering: each item sits out its ``min_shared - 1`` largest crowds. A pair that qualifies still meets
-    in its smallest common group, and the crowds that were sat out are then checked for those pairs alone.
+    Prefix filtering: each item sits out its largest crowds, as long as they weigh less than ``min_shared``. A pair
+    that qualifies still meets in its smallest common group, and the crowds that were sat out are then checked for
+    those pairs alone.
     """
     members = _with_defaults(members)
 
@@ -112,8 +113,10 @@ def count_shared(
 
     if min_shared <= 1:
         return count(members)
-    in_crowds = crowd_members(members.where(F.col("weight") == 1), crowd_size)
-    sat_out = materialize(top_k(in_crowds, ["item"], [F.desc("crowd"), "group"], min_shared - 1).select(*_MEMBERSHIP))
+    in_crowds = crowd_members(members.where(F.col("weight") < min_shared), crowd_size)
+    largest = top_k(in_crowds, ["item"], [F.desc("crowd"), "group"], min_shared - 1)
+    weighed = largest.withColumn("so_far", F.sum("weight").over(Window.partitionBy("item").orderBy("rank")))
+    sat_out = materialize(weighed.where(F.col("so_far") < min_shared).select(*_MEMBERSHIP, "weight"))
     if sat_out.isEmpty():
         return count(members).where(F.col("shared") >= min_shared)
 
@@ -121,10 +124,12 @@ def count_shared(
     sides = F.array(*(F.struct(F.col(a).alias("item"), F.col(b).alias("partner")) for a, b in (PAIR, PAIR[::-1])))
     missed = (
         lookup_join(met.select(*PAIR, F.inline(sides)), sat_out, ["item"])
-        .select(*PAIR, "group", F.col("partner").alias("item"))
+        .select(*PAIR, "group", "weight", F.col("partner").alias("item"))
         .join(members, _MEMBERSHIP, "left_semi")
+        .drop("item")
+        .distinct()
         .groupBy(*PAIR)
-        .agg(F.count_distinct("group").alias("missed"))
+        .agg(F.sum("weight").alias("missed"))
     )
     return (
         met.join(missed, PAIR, "left")

@@ -15,8 +15,8 @@ BAN_THRESHOLD = 100
 
 
 def drop_blacklisted(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
-    """The rows whose user is not listed. The list grows, so Spark decides by its size whether to broadcast it."""
-    return clicks.join(blacklist.select("user_id"), "user_id", "left_anti")
+    """The rows whose user is not listed. The stored list grows, so it is broadcast only while it is small."""
+    return lookup_join(clicks, blacklist.select("user_id"), ["user_id"], "left_anti")
 
 
 def invalid_traffic(clicks: DataFrame, blacklist: DataFrame, threshold: int = BAN_THRESHOLD) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import KIND_EVIDENCE, NO_ID
 from shoptrail.functions.columns import evaluated_once, sum_where
 from shoptrail.functions.times import parse_second
+from shoptrail.operators.skew import lookup_join
 from shoptrail.plans.ingest import ID_LISTS
 
 REPEATED_ROW = "repeated_row"
@@ -46,8 +47,8 @@ def failing_rows(raw: DataFrame, users: DataFrame, products: DataFrame, cities:
         ("click_product_id", products, "product_id", "known_product"),
         ("user_id", users, "user_id", "known_user"),
     ):
-        # Once a dimension outgrows broadcasting, both sides are plain shuffles, whose hot keys Spark splits.
-        rows = rows.join(dimension.select(F.col(key).alias(known)), F.col(column) == F.col(known), "left")
+        ids = dimension.select(F.col(key).alias(column), F.lit(True).alias(known))
+        rows = lookup_join(rows, ids, [column], "left")
     failed = F.concat_ws(",", *(F.when(fails, name) for name, fails in _row_checks().items()))
     checked = (
         rows.withColumn("has_time", evaluated_once(parse_second("action_time").isNotNull()))

@@ -138,3 +138,20 @@ def physical_plan(result) -> str:
     with redirect_stdout(StringIO()) as printed:
         result.explain("formatted")
     return printed.getvalue()
+
+
+def rows_made(result, operator: str) -> int:
+    """The rows that the steps named ``operator`` gave out while ``result`` was collected."""
+
+    def made(step) -> int:
+        name, children = step.getClass().getSimpleName(), step.children()
+        if name == "AdaptiveSparkPlanExec" or name.endswith("QueryStageExec"):
+            return made(step.executedPlan() if name == "AdaptiveSparkPlanExec" else step.plan())
+        own = step.longMetric("numOutputRows").value() if name == operator else 0
+        return own + sum(made(children.apply(number)) for number in range(children.size()))
+
+    return made(result._jdf.queryExecution().executedPlan())
+
+
+def rows_scanned(result) -> int:
+    return rows_made(result, "FileSourceScanExec")

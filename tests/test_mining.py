@@ -11,6 +11,7 @@ import pytest
 from shoptrail.mining import queries
 from shoptrail.mining.ad_networks import fraud_rings
 from shoptrail.mining.sequences import frequent_page_sequences, skeleton
+from shoptrail.mining.similar_sessions import similar_sessions
 from shoptrail.plans.ingest import load_actions, load_ad_clicks
 from shoptrail.plans.trails import session_steps
 from shoptrail.sources.tables import read_table
@@ -21,6 +22,7 @@ from tests.support import (
     assert_matches_definition,
     assert_rows,
     rows,
+    rows_made,
     select,
     typed_actions,
     write_tables,
@@ -161,3 +163,9 @@ def test_a_large_click_farm_is_found_without_pairing_its_accounts(spark):
     )
     rings = fraud_rings(farm, spark.sql("SELECT 'farm7' AS user_id"))
     assert_rows(rings.groupBy("ring_id", "ring_size", "listed_members").count(), [("farm0", 50_000, 1, 50_000)])
+
+
+def test_equal_sessions_are_paired_once_and_not_once_per_product(spark):
+    log = [action(f"copy{number}", 1, None, product=item) for number in range(1000) for item in range(60)]
+    totals = similar_sessions(typed_actions(spark, log)).groupBy("shared_products", "jaccard").count()
+    assert totals.collect() == [(60, 1.0, 499_500)] and 499_500 <= rows_made(totals, "GenerateExec") < 700_000

@@ -16,7 +16,7 @@ from shoptrail.operators.markov import success_probability
 from shoptrail.operators.ordered import SlicedOrder, fill_forward, with_group_value, with_neighbours, with_running_sum
 from shoptrail.operators.pairs import candidate_pairs, count_shared
 from shoptrail.operators.skew import Salt, lookup_join
-from tests.support import assert_rows, rows, table
+from tests.support import assert_rows, rows, rows_scanned, table
 
 BY = SlicedOrder(["key"], "slice", ["time"])
 
@@ -132,9 +132,31 @@ def test_communities_are_the_cliques_of_a_ring_of_cliques(spark):
     assert groups_of(find_communities(table(spark, "source target weight", edges))) == set(map(frozenset, cliques))
 
 
-@pytest.mark.parametrize("dense_limit", [1000, 0])
-def test_absorption_is_the_same_solved_directly_or_by_iteration(spark, dense_limit):
+@pytest.mark.side_by_side
+@pytest.mark.parametrize("block_states", [128, 1])
+def test_absorption_is_the_same_in_one_block_or_many(spark, block_states):
     states = table(spark, "node success", [(1, 0.0), (2, 0.5), (3, 0.0), (4, 0.0)])
     moves = table(spark, "source target chance", [(1, 2, 0.5), (2, 1, 0.5), (1, 3, 0.25), (3, 3, 0.5), (4, 1, 1.0)])
-    found = dict(rows(success_probability(states, moves, dense_limit=dense_limit)))
+    found = dict(rows(success_probability(states, moves, block_states=block_states)))
     assert found == pytest.approx({1: 1 / 3, 2: 2 / 3, 3: 0, 4: 1 / 3}, rel=1e-5, abs=0)
+
+
+@pytest.mark.side_by_side
+def test_absorption_among_many_states_whose_walks_take_a_thousand_steps(spark):
+    rng, size = np.random.default_rng(1), 1100
+    chances = np.zeros((size, size))
+    for source in range(4, size):
+        chances[source, rng.choice(np.arange(4, size), 12, replace=False)] = 0.999 / 12
+    # A page that is reloaded, and three that are visited in a circle.
+    chances[[0, 1, 2, 3], [0, 2, 3, 1]] = 0.999
+    success = rng.uniform(0, 0.001, size)
+    moves = [(int(source), int(target), chances[source, target].item()) for source, target in np.argwhere(chances)]
+    states = table(spark, "node success", list(enumerate(success.tolist())))
+    found = dict(rows(success_probability(states, table(spark, "source target chance", moves))))
+    assert found == pytest.approx(dict(enumerate(np.linalg.solve(np.eye(size) - chances, success))), rel=1e-5)
+
+
+def test_a_huge_basket_that_is_logged_twice_is_never_paired_up(spark):
+    doubled = spark.range(20_000).selectExpr("0L AS group", "id AS item", "2L AS weight")
+    pairs = count_shared(doubled.union(table(spark, "group item weight", [(1, 5, 1), (1, 6, 1)])), 3)
+    assert pairs.collect() == [(5, 6, 3)] and rows_scanned(pairs) < 50_000
