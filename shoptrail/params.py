@@ -69,6 +69,10 @@ def parse_page_path(text: object) -> tuple[int, ...]:
     return tuple(int(piece) for piece in text.split(","))
 
 
+def _refuse_constant(name: str) -> None:
+    raise ValueError(f"{name} is not a JSON value")
+
+
 # From the home page to a completed purchase.
 PURCHASE_PATH = (1, 2, 3, 4, 5, 6, 7)
 
@@ -84,7 +88,7 @@ class ReportParams:
     def from_json(cls, text: str) -> "ReportParams":
         """Read ``{"startDate": ..., "endDate": ..., "targetPageFlow": ...}``; other keys are ignored."""
         try:
-            fields = json.loads(text)
+            fields = json.loads(text, parse_constant=_refuse_constant)
         except (TypeError, ValueError) as error:
             raise InvalidParameters(f"the parameters are not JSON: {error}") from error
         if not isinstance(fields, dict):

@@ -13,28 +13,33 @@ from shoptrail.plans.pages import HOP, conversion_columns, hop_totals
 from shoptrail.plans.trails import page_hops, session_steps
 from shoptrail.workspace import materialize
 
+_REQUESTS = "array<struct<startDate: variant, endDate: variant, targetPageFlow: variant, marker: variant>>"
+_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+
 
 def parse_tasks(tasks: DataFrame) -> DataFrame:
     """Read each task's JSON ``params`` into ``first_second``, ``end_second`` and ``flow``.
 
-    ``refusal`` says why a task can't run, and is null if it can.
+    ``refusal`` says why a task can't run, and is null if it can. Of a repeated key, the last value counts.
     """
-    # The parser stops after one value. Only if the marker follows it was that value the whole text.
-    parsed = tasks.withColumn("json", F.try_parse_json(F.concat(F.lit("["), "params", F.lit(', "end"]'))))
+    # The parser stops after one value, so a marker must follow it. No text can forge that: it is the text's digest.
+    marker = F.sha2("params", 256)
+    both = F.concat(F.lit("["), "params", F.lit(', {"marker": "'), marker, F.lit('"}]'))
+    parsed = tasks.withColumn("json", F.from_json(both, _REQUESTS, _STRICT_JSON))
 
-    def text(path: str) -> Column:
-        return F.try_variant_get("json", path, "string")
+    def field(name: str, place: int = 0) -> Column:
+        return F.get("json", place)[name]
 
-    def json_type(path: str) -> Column:
-        return F.schema_of_variant(F.try_variant_get("json", path, "variant"))
+    def text(name: str, place: int = 0) -> Column:
+        return F.try_variant_get(field(name, place), "$", "string")
 
     fields = parsed.select(
         "task_id",
         "params",
-        (json_type("$[0]").startswith("OBJECT") & (text("$[1]") == "end")).alias("is_object"),
-        text("$[0].startDate").alias("start_text"),
-        text("$[0].endDate").alias("end_text"),
-        F.when(json_type("$[0].targetPageFlow") == "STRING", text("$[0].targetPageFlow")).alias("flow"),
+        (F.get("json", 0).isNotNull() & (text("marker", 1) == marker)).alias("is_object"),
+        text("startDate").alias("start_text"),
+        text("endDate").alias("end_text"),
+        F.when(F.schema_of_variant(field("targetPageFlow")) == "STRING", text("targetPageFlow")).alias("flow"),
     )
     dated = fields.withColumns({"start_day": parse_date("start_text"), "end_day": parse_date("end_text")})
     bounded = dated.withColumns(
