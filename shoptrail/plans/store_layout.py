@@ -25,6 +25,22 @@ def blacklist_entries(blacklist: DataFrame) -> DataFrame:
     )
 
 
+def field_entries(key: str, counters: DataFrame, count: str) -> DataFrame:
+    """Each ``counter_field`` with its ``count``, as a field of the hash ``key``."""
+    return counters.select(
+        F.lit(key).alias("store_key"),
+        F.col("counter_field").alias("store_field"),
+        F.col(count).cast("string").alias("store_value"),
+    )
+
+
+def snapshot_entries(blacklist: DataFrame, user_counters: DataFrame, geo_counters: DataFrame) -> DataFrame:
+    """The entries of a store, from the three tables that it was copied to."""
+    counters = field_entries(USER_COUNTERS_KEY, user_counters, "stored_count")
+    counters = counters.union(field_entries(GEO_COUNTERS_KEY, geo_counters, "stored_count"))
+    return blacklist_entries(blacklist).union(counters)
+
+
 def counter_entries(clicks: DataFrame) -> DataFrame:
     """The per-user and per-place counters, from one pass over the clicks."""
 

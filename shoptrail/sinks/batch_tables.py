@@ -12,7 +12,6 @@ Old segments are folded together now and then, which keeps the number of folders
 import re
 import uuid
 from collections.abc import Callable, Sequence
-from datetime import date
 from functools import cached_property
 from typing import NamedTuple
 
@@ -20,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import sums
-from shoptrail.sinks.layout import laid_out
+from shoptrail.sinks.layout import SMALL_PAGES, laid_out, pruning_filter
 from shoptrail.workspace import cached, hadoop_path
 
 # The id under which a job stores the state that it starts from.
@@ -45,15 +44,15 @@ class _Segment(NamedTuple):
 class AppendTable:
     """The rows of all batches together.
 
-    ``day`` names a date column by which lookups skip data. With ``partitioned`` each day also gets folders of
-    its own, which pays off for tables that grow with the traffic.
+    Files are sorted by the columns ``order``, so Parquet's own statistics let a lookup skip all but the pages that
+    it needs. With ``partitioned`` the first, a date, also names folders, which pays off for tables that grow large.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str, schema: str, day: str | None = None, partitioned: bool = False
+        self, spark: SparkSession, location: str, schema: str, order: Sequence[str] = (), partitioned: bool = False
     ):
-        self.spark, self.location, self.schema, self.day = spark, location.rstrip("/"), schema, day
-        self._partition_by = day if partitioned else None
+        self.spark, self.location, self.schema, self.order = spark, location.rstrip("/"), schema, order
+        self._partition_by = order[0] if partitioned else None
         self._written: list[_Segment] = []
 
     @cached_property
@@ -79,10 +78,9 @@ class AppendTable:
                 live.append(segment)
         return live
 
-    def _scan(self, segments: Sequence[_Segment], days: Sequence[date] | None = None) -> DataFrame:
+    def _scan(self, segments: Sequence[_Segment]) -> DataFrame:
         reader = self.spark.read.schema(f"{self.schema}, _batch bigint, _removed boolean")
-        rows = reader.option("basePath", self.location).parquet(*(s.path for s in segments)).drop("segment")
-        return rows if days is None else rows.where(F.col(self.day).isin(list(days)))
+        return reader.option("basePath", self.location).parquet(*(s.path for s in segments)).drop("segment")
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         """Of the stored rows of several segments, those that no later batch replaces."""
@@ -95,23 +93,17 @@ class AppendTable:
         """The id of the newest stored batch, or None while there is none."""
         return max((segment.last for segment in self._segments(before)), default=None)
 
-    def days_of(self, rows: DataFrame, before: int | None = None) -> list[date] | None:
-        """The days that ``rows`` touch, to pass to :meth:`read`; None if there is nothing stored to skip."""
-        if self.last_batch(before) is None:
-            return None
-        return rows.agg(F.collect_set(self.day)).first()[0]
-
-    def read(self, before: int | None = None, days: Sequence[date] | None = None) -> DataFrame:
-        """The table as it is now, or as the batch ``before`` found it; all of it, or only some ``days``."""
+    def read(self, before: int | None = None) -> DataFrame:
+        """The table as it is now, or as the batch ``before`` found it."""
         segments = self._segments(before)
-        return self._current(self._scan(segments, days), segments) if segments else self._empty
+        return self._current(self._scan(segments), segments) if segments else self._empty
 
     def matching(self, probe: DataFrame, on: Sequence[str], before: int | None = None) -> DataFrame:
-        """The rows that agree with a row of ``probe`` on the key columns ``on``. Reads only the days needed."""
+        """The rows that agree with a row of ``probe`` on the key columns ``on``."""
         segments = self._segments(before)
         if not segments:
             return self._empty
-        rows = self._scan(segments, self.days_of(probe, before) if self.day in on else None)
+        rows = self._scan(segments).where(pruning_filter(probe, [name for name in self.order if name in on]))
         return self._current(rows.join(probe.select(*on).distinct(), list(on), "left_semi"), segments)
 
     def written_by(self, batch_id: int) -> DataFrame:
@@ -144,7 +136,7 @@ class AppendTable:
 
     def _save(self, rows: DataFrame, first: int, last: int, level: int) -> None:
         path = f"{self.location}/segment={first}_{last}_{level}_{uuid.uuid4().hex[:8]}"
-        writer = laid_out(rows, self._partition_by).write.option(_MARK_SUCCESS, True)
+        writer = laid_out(rows, self._partition_by, self.order).write.option(_MARK_SUCCESS, True).options(**SMALL_PAGES)
         writer.parquet(path, partitionBy=self._partition_by)
         self._written.append(_Segment(first, last, level, path))
 
@@ -154,7 +146,9 @@ class AppendTable:
             peers = [segment for segment in earlier if segment.level == level]
             if len(peers) >= FOLD_WIDTH:
                 self._remove_folded(earlier)
-                self._save(self._latest(self._scan(peers)), peers[0].first, peers[-1].last, level + 1)
+                # A removal need only be remembered while an older segment may hold its key.
+                rows = self._latest(self._scan(peers)).where("NOT _removed" if peers[0] == earlier[0] else "true")
+                self._save(rows, peers[0].first, peers[-1].last, level + 1)
                 return
 
     def _remove_folded(self, live: list[_Segment]) -> None:
@@ -209,8 +203,8 @@ class SnapshotTable(KeyedTable):
     def __init__(self, spark: SparkSession, location: str, schema: str):
         super().__init__(spark, location, schema, keys=[])
 
-    def _scan(self, segments: Sequence[_Segment], days: Sequence[date] | None = None) -> DataFrame:
-        return super()._scan(segments[-1:], days)
+    def _scan(self, segments: Sequence[_Segment]) -> DataFrame:
+        return super()._scan(segments[-1:])
 
     def _latest(self, rows: DataFrame) -> DataFrame:
         return rows

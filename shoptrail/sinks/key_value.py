@@ -1,54 +1,98 @@
-"""Delivery of ``store_key``, ``store_field``, ``store_value`` entries to a key-value store.
+"""A key-value store, as DataFrames of ``store_key``, ``store_field``, ``store_value`` entries.
 
 An entry with a value is a field of the hash ``store_key``; one without is a member of the set ``store_key``.
 """
 
-from collections.abc import Callable, Iterator
-from itertools import batched
+import time
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import closing
+from functools import reduce
+from itertools import batched, chain
 from typing import Any, Protocol
 
-from pyspark.sql import DataFrame, Row, SparkSession
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from shoptrail.operators.ranking import top_k
 from shoptrail.sinks.batch_tables import KeyedTable
+from shoptrail.sources.tables import checked_name
+from shoptrail.workspace import hadoop_path
+
+ADDRESS = ["store_key", "store_field"]
+_ENTRY = "store_key string, store_field string, store_value string"
 
 
 class KeyValueSink(Protocol):
     def put(self, entries: DataFrame) -> None:
         """Set every entry. Must be safe to repeat."""
 
+    def remove_fields(self, addresses: DataFrame) -> None:
+        """Take each ``store_field`` out of its hash. Must be safe to repeat."""
+
+    def fields(self, keys: Sequence[str]) -> DataFrame:
+        """All entries of the hashes ``keys``."""
+
+    def members_among(self, addresses: DataFrame) -> DataFrame:
+        """Those rows ``store_key``, ``store_field`` in which the field is a member of that set."""
+
 
 class ClientSink:
-    """Writes from the executors, through clients with the interface of ``redis.Redis``.
+    """Works from the executors, through clients with the interface of ``redis.Redis`` that reply in text.
 
-    ``connect`` is sent to the executors and opens one client per task. At most ``connections`` tasks write at
-    once, each in pipelines of ``pipeline_size`` commands.
+    ``connect`` is sent to the executors and opens one client per task. At most ``connections`` tasks work at
+    once, each in pipelines of ``pipeline_size`` commands. What they run holds no object of this package, so the
+    executors need not have it installed.
     """
 
     def __init__(self, connect: Callable[[], Any], connections: int = 32, pipeline_size: int = 1000):
         self.connect, self.connections, self.pipeline_size = connect, connections, pipeline_size
 
-    def put(self, entries: DataFrame) -> None:
-        # The closure holds no object of this package, so the executors need not have it installed.
+    def _confirmed(self, rows: DataFrame, command: Callable[..., Any]) -> DataFrame:
+        """Give ``command`` a pipeline and each row's values. Returns the rows that get a true reply."""
         connect, pipeline_size = self.connect, self.pipeline_size
 
-        def deliver(rows: Iterator[Row]) -> None:
-            client = None
-            try:
-                for some in batched(rows, pipeline_size):
-                    client = connect() if client is None else client
+        def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            parts = (batch.slice(at, pipeline_size) for batch in batches for at in range(0, len(batch), pipeline_size))
+            if (first := next(parts, None)) is None:
+                return
+            with closing(connect()) as client:
+                for part in chain([first], parts):
                     pipeline = client.pipeline(transaction=False)
-                    for key, field, value in some:
-                        if value is None:
-                            pipeline.sadd(key, field)
-                        else:
-                            pipeline.hset(key, field, value)
-                    pipeline.execute()
-            finally:
-                if client is not None:
-                    client.close()
+                    for values in zip(*part.to_pydict().values()):
+                        command(pipeline, *values)
+                    yield part.filter([bool(reply) for reply in pipeline.execute()])
+
+        return rows.repartition(self.connections, *ADDRESS).mapInArrow(send, rows.schema)
+
+    def put(self, entries: DataFrame) -> None:
+        def set_entry(pipeline: Any, key: str, field: str, value: str | None) -> None:
+            if value is None:
+                pipeline.sadd(key, field)
+            else:
+                pipeline.hset(key, field, value)
+
+        self._confirmed(entries.select(*ADDRESS, "store_value"), set_entry).count()
+
+    def remove_fields(self, addresses: DataFrame) -> None:
+        self._confirmed(addresses.select(ADDRESS), lambda pipeline, *address: pipeline.hdel(*address)).count()
+
+    def members_among(self, addresses: DataFrame) -> DataFrame:
+        return self._confirmed(addresses.select(ADDRESS), lambda pipeline, *address: pipeline.sismember(*address))
 
-        spread = entries.repartition(self.connections, "store_key", "store_field")
-        spread.select("store_key", "store_field", "store_value").foreachPartition(deliver)
+    def fields(self, keys: Sequence[str]) -> DataFrame:
+        """A hash can only be read along one cursor, so a task streams each; it may see a field twice."""
+        connect, pipeline_size = self.connect, self.pipeline_size
+
+        def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            with closing(connect()) as client:
+                for key in (keys[number] for batch in batches for number in batch["id"].to_pylist()):
+                    for some in batched(client.hscan_iter(key, count=pipeline_size), pipeline_size):
+                        names, values = map(list, zip(*some))
+                        yield pa.record_batch([[key] * len(some), names, values], [*ADDRESS, "store_value"])
+
+        tasks = SparkSession.active().range(len(keys), numPartitions=len(keys))
+        return tasks.mapInArrow(scan, _ENTRY).dropDuplicates(ADDRESS)
 
 
 def redis_sink(url: str, connections: int = 32) -> ClientSink:
@@ -57,21 +101,49 @@ def redis_sink(url: str, connections: int = 32) -> ClientSink:
     def connect() -> Any:
         import redis
 
-        return redis.Redis.from_url(url)
+        return redis.Redis.from_url(url, decode_responses=True)
 
     return ClientSink(connect, connections)
 
 
 class TableSink:
-    """Keeps the entries in a keyed Parquet table, for sites without a key-value server."""
+    """Keeps the entries in keyed Parquet tables, for sites without a key-value server.
+
+    Jobs that share a store each take another ``writer`` name, and so a table of their own. The latest write wins.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, writer: str = "main"):
+        self.spark, self.location = spark, str(location).rstrip("/")
+        self._own = self._table(f"writer-{checked_name(writer)}")
 
-    def __init__(self, spark: SparkSession, location: str):
-        schema = "store_key string, store_field string, store_value string"
-        self.table = KeyedTable(spark, location, schema, ["store_key", "store_field"])
+    def _table(self, name: str) -> KeyedTable:
+        schema = f"{_ENTRY}, present boolean, written_ns bigint"
+        return KeyedTable(self.spark, f"{self.location}/{name}", schema, ADDRESS, order=ADDRESS)
+
+    def _write(self, entries: DataFrame, present: bool) -> None:
+        last = self._own.last_batch()
+        stamped = entries.withColumns({"present": F.lit(present), "written_ns": F.lit(time.time_ns())})
+        self._own.write(stamped, 0 if last is None else last + 1)
+
+    def _of_all_writers(self, select: Callable[[KeyedTable], DataFrame]) -> DataFrame:
+        files, pattern = hadoop_path(self.spark, f"{self.location}/writer-*")
+        tables = [self._table(found.getPath().getName()) for found in files.globStatus(pattern) or []] or [self._own]
+        entries = reduce(DataFrame.unionByName, map(select, tables))
+        if len(tables) > 1:
+            entries = top_k(entries, ADDRESS, [F.desc("written_ns")], 1)
+        return entries.where("present").select(*ADDRESS, "store_value")
 
     def put(self, entries: DataFrame) -> None:
-        last = self.table.last_batch()
-        self.table.write(entries, 0 if last is None else last + 1)
+        self._write(entries, present=True)
+
+    def remove_fields(self, addresses: DataFrame) -> None:
+        self._write(addresses.withColumn("store_value", F.lit(None)), present=False)
+
+    def fields(self, keys: Sequence[str]) -> DataFrame:
+        return self.read().where(F.col("store_key").isin(*keys))
+
+    def members_among(self, addresses: DataFrame) -> DataFrame:
+        return self._of_all_writers(lambda table: table.matching(addresses, ADDRESS)).select(ADDRESS)
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self._of_all_writers(KeyedTable.read)

@@ -1,15 +1,52 @@
-"""Arranging rows for a write."""
+"""Arranging rows for a write, and skipping them in a read."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+from datetime import date
+from itertools import batched
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Every partition is dealt out this many ways. Spark then merges small parts and splits large ones further.
 _WAYS = 8
 
+# A page is the least that a lookup in a sorted Parquet file reads.
+SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+# The most keys that a filter spells out.
+_LISTED_KEYS = 1000
+# For a longer list than this, Parquet would read every page between its least and greatest value.
+_VALUES_PER_LIST = 10
+
 
-def laid_out(rows: DataFrame, partition_by: str | None) -> DataFrame:
+def laid_out(rows: DataFrame, partition_by: str | None, order: Sequence[str] = ()) -> DataFrame:
     """Make the number of files follow the amount of data, without leaving a hot partition to a single task."""
-    if not partition_by:
-        return rows.hint("rebalance")
-    dealt = rows.withColumn("_way", F.expr(f"pmod(xxhash64(*), {_WAYS})"))
-    return dealt.hint("rebalance", partition_by, "_way").drop("_way")
+    if partition_by:
+        dealt = rows.withColumn("_way", F.expr(f"pmod(xxhash64(*), {_WAYS})"))
+        rows = dealt.hint("rebalance", partition_by, "_way").drop("_way")
+    else:
+        rows = rows.hint("rebalance")
+    return rows.sortWithinPartitions(*order) if order else rows
+
+
+def _literal(value: str | date | int) -> str:
+    if isinstance(value, str):
+        return f"string(x'{value.encode().hex()}')"
+    return f"DATE '{value}'" if isinstance(value, date) else f"{value:d}"
+
+
+def pruning_filter(probe: DataFrame, columns: Sequence[str]) -> Column:
+    """A filter that Parquet can skip pages by, and that passes every row which agrees with ``probe`` on ``columns``.
+
+    The columns hold text, dates or integers, and go from coarse to fine. The finer ones are left out while the probe
+    has too many keys to list, so a large batch still reads only its own days or hours.
+    """
+    for count in range(len(columns), 0, -1):
+        keys = probe.select(*columns[:count]).dropna().distinct().limit(_LISTED_KEYS + 1).collect()
+        # Text that is not valid UTF-8 does not come back as it is stored.
+        if len(keys) <= _LISTED_KEYS and "\N{REPLACEMENT CHARACTER}" not in str(keys):
+            conditions = []
+            for name, values in zip(columns, zip(*keys)):
+                lists = batched(map(_literal, sorted(set(values))), _VALUES_PER_LIST)
+                conditions.append(" OR ".join(f"{name} IN ({', '.join(listed)})" for listed in lists))
+            return F.expr(" AND ".join(f"({condition})" for condition in conditions) or "false")
+    return F.lit(True)

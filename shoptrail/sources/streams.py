@@ -1,10 +1,17 @@
 """Streaming inputs. Every ad source yields the same records: ``record_id``, ``received_at`` and ``line``."""
 
+from collections.abc import Iterator, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from shoptrail.operators.skew import stored_bytes
+from shoptrail.sinks.layout import laid_out
 from shoptrail.sources.schemas import declared_schema
+from shoptrail.workspace import hadoop_path, run_folder
 
+# The most that one batch of a replay reads, and so the most that a failure makes it read again.
+BATCH_BYTES = 2**39
 # A Kafka record's id holds its partition above this many bits of offset.
 _OFFSET_BITS = 48
 
@@ -17,15 +24,40 @@ def stream_folder(spark: SparkSession, path: str, table: str, files_per_batch: i
     return reader.parquet(path)
 
 
-def stream_table(spark: SparkSession, folder: str, table: str, bytes_per_batch: int | None = 2**39) -> DataFrame:
-    """Replay an input table of ``folder`` as a stream. With ``bytes_per_batch`` None, it comes as one batch."""
-    reader = spark.readStream.schema(declared_schema(table))
-    if bytes_per_batch:
-        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+def stream_table(spark: SparkSession, folder: str, table: str, bytes_per_batch: int = BATCH_BYTES) -> DataFrame:
+    """Replay an input table of ``folder`` as a stream, its files in any order."""
+    reader = spark.readStream.schema(declared_schema(table)).option("maxBytesPerTrigger", bytes_per_batch)
     # The file source refuses the path of a single file but accepts a pattern, which matches a directory too.
     return reader.parquet(f"{str(folder).rstrip('/')}/{{{table}.parquet}}")
 
 
+def replay_by_arrival(
+    records: DataFrame, pauses: Sequence[int] = (), bytes_per_batch: int = BATCH_BYTES
+) -> Iterator[tuple[int | None, DataFrame]]:
+    """Replay stored ad ``records`` in order of arrival, as periods of about ``bytes_per_batch`` at most.
+
+    Each step releases one more period into a stream, and yields that period's first epoch second (None for the
+    first) and the stream. A job that catches up at every step gets one batch for each period. A period also starts
+    at each second of ``pauses``.
+    """
+    spark, arrival = records.sparkSession, F.unix_seconds("received_at")
+    parts = 2 + stored_bytes(records) // bytes_per_batch
+    quantiles = records.agg(F.percentile_approx(arrival, [part / parts for part in range(1, parts)], 100 * parts))
+    starts = sorted({*(quantiles.first()[0] or ()), *pauses})
+
+    folder = run_folder(spark, "replay")
+    period = F.size(F.filter(F.lit(starts).cast("array<bigint>"), lambda start: start <= arrival))
+    laid_out(records.withColumn("period", period), "period").write.parquet(f"{folder}/staged", partitionBy="period")
+    files, root = hadoop_path(spark, folder)
+    files.deleteOnExit(root)
+    for number, start in enumerate([None, *starts]):
+        staged = root.suffix(f"/staged/period={number}")
+        # A period without records has no folder yet.
+        if not (files.mkdirs(staged) and files.rename(staged, root.suffix(f"/released-{number}"))):
+            raise OSError(f"could not release period {number} in {folder}")
+        yield start, stream_folder(spark, f"{folder}/released-*", "ad_click_log")
+
+
 def topic_records(messages: DataFrame) -> DataFrame:
     """Turn rows of Spark's Kafka source into ad records."""
     return messages.select(

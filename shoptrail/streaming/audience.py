@@ -12,6 +12,9 @@ from shoptrail.plans.ingest import normalize_actions, parse_ad_clicks, timed
 from shoptrail.streaming.base import AdJob, StreamingJob
 from shoptrail.workspace import cached
 
+# Where a click and the orders that it could lead to meet.
+_PLACE = ["slot_day", "slot", "user_id"]
+
 
 class AudienceCounts(AdJob):
     """Daily clicks per ad, gender and age band. Each batch is reduced per user before it meets ``users``."""
@@ -21,7 +24,7 @@ class AudienceCounts(AdJob):
         self.users = users
         schema = "click_date date, ad_id string, gender string, age_band int, click_count bigint"
         keys = ["click_date", "ad_id", "gender", "age_band"]
-        self.totals = self.keyed_table("totals", schema, keys, day="click_date")
+        self.totals = self.keyed_table("totals", schema, keys, order=["click_date"])
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         enriched = with_demographics(click_counts(batch, USER_AD), self.users)
@@ -43,7 +46,7 @@ class OrderMatches(StreamingJob):
     """Pairs each ad click with the same user's orders of the next ``horizon_seconds``.
 
     Either side may be any amount late, so a stream-stream join would keep both streams in its state for ever.
-    Here each side is kept in a table partitioned by day, and a batch is joined with the days that it can reach.
+    Here each side is kept in a table sorted by time, and a batch is joined with the slots that it can reach.
     The join key is the user and a slot of the horizon's length, which spreads a hot user over time.
     """
 
@@ -52,9 +55,9 @@ class OrderMatches(StreamingJob):
         self.horizon_seconds = horizon_seconds
         place = "slot_day date, slot bigint, user_id bigint"
         self.clicks = self.append_table(
-            "clicks", f"{place}, record_id bigint, ad_id string, event_ms bigint", day="slot_day", partitioned=True
+            "clicks", f"{place}, record_id bigint, ad_id string, event_ms bigint", order=_PLACE, partitioned=True
         )
-        self.orders = self.append_table("orders", f"{place}, second bigint", day="slot_day", partitioned=True)
+        self.orders = self.append_table("orders", f"{place}, second bigint", order=_PLACE, partitioned=True)
         self.matches = self.append_table(
             "matches",
             "record_id bigint, ad_id string, event_time timestamp, "
@@ -68,15 +71,14 @@ class OrderMatches(StreamingJob):
         return source.withColumn("slot", F.explode(slots)).withColumn("slot_day", day_of("slot"))
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        place = ["slot_day", "slot", "user_id"]
         with cached(batch):
             self.clicks.write(batch.where("record_id IS NOT NULL"), batch_id)
             orders = batch.where("record_id IS NULL").select(self.orders.columns).distinct()
             self.orders.write_new(orders, self.orders.columns, batch_id)
         new_clicks, new_orders = self.clicks.written_by(batch_id), self.orders.written_by(batch_id)
-        all_orders = self.orders.matching(new_clicks, place, before=batch_id).unionByName(new_orders)
-        old_clicks = self.clicks.matching(new_orders, place, before=batch_id)
-        pairs = new_clicks.join(all_orders, place).unionByName(old_clicks.join(new_orders, place))
+        all_orders = self.orders.matching(new_clicks, _PLACE, before=batch_id).unionByName(new_orders)
+        old_clicks = self.clicks.matching(new_orders, _PLACE, before=batch_id)
+        pairs = new_clicks.join(all_orders, _PLACE).unionByName(old_clicks.join(new_orders, _PLACE))
         matches = pairs.selectExpr(
             "*",
             "timestamp_millis(event_ms) AS event_time",

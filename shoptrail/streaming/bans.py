@@ -1,120 +1,224 @@
 """Banning users who click one ad too often in a day."""
 
-from contextlib import nullcontext
-
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.ad_lines import counter_field
-from shoptrail.functions.times import parse_date, slot_start
+from shoptrail.functions.times import slot_start
 from shoptrail.params import InvalidParameters
-from shoptrail.plans.abuse import BAN_THRESHOLD, drop_blacklisted
+from shoptrail.plans.abuse import BAN_THRESHOLD
 from shoptrail.plans.ads import USER_AD
+from shoptrail.plans.store_layout import USER_COUNTERS_KEY, blacklist_entries
 from shoptrail.sinks.batch_tables import OPENING_BATCH
+from shoptrail.sinks.key_value import KeyValueSink
 from shoptrail.streaming.base import STATE_ON_DISK, AdJob
+from shoptrail.streaming.named_counters import NamedCounters
 from shoptrail.streaming.totals import daily_totals
 from shoptrail.workspace import cached
 
+_OUT_OF_ORDER = "clicks that change a ban came after later ones; feed them in order of arrival or accept late clicks"
 
-class BanFeedback(AdJob):
-    """Bans users who reach ``threshold`` clicks on one ad in a day, and drops their later clicks.
+
+class BanningJob(AdJob):
+    """What the banning jobs share: a counter per day, user and ad that takes only the clicks of unbanned users.
 
     A ban takes effect from the next *slot*, an epoch-aligned ``slot_seconds`` of arrival time. Going by slots
-    rather than by Spark's batches gives the same bans whether the job runs live or catches up on a week in one
-    batch, as long as batches come in order of arrival.
+    rather than by Spark's batches gives the same bans whether a job runs live or catches up on a week at once.
+    A batch reads back only the counters and bans of its own users.
     """
 
-    def __init__(self, spark: SparkSession, location: str, threshold: int = BAN_THRESHOLD, slot_seconds: int = 5):
+    # When a ban drops its user's clicks of a slot.
+    in_force = "banned_batch IS NULL OR banned_batch < slot"
+
+    def __init__(
+        self, spark: SparkSession, location: str, threshold: int, slot_seconds: int = 5, accept_late: bool = False
+    ):
         if threshold < 1:
             raise InvalidParameters("the threshold must be at least 1")
         super().__init__(spark, location)
-        self.threshold, self.slot_seconds = threshold, slot_seconds
-        self.blacklist = self.append_table("blacklist", "user_id string, banned_batch timestamp")
-        self.opening_counters = self.append_table(
-            "opening_counters", "click_date date, counter_field string, stored_count bigint", day="click_date"
+        self.threshold, self.slot_seconds, self.accept_late = threshold, slot_seconds, accept_late
+        self.opening_counters = NamedCounters(spark, f"{self.location}/opening_counters", USER_COUNTERS_KEY, USER_AD)
+        schema = (
+            "click_date date, user_id string, ad_id string, accepted_clicks bigint, click_count bigint, "
+            "last_slot timestamp"
         )
         self.counters = self.keyed_table(
-            "user_counters",
-            "click_date date, user_id string, ad_id string, accepted_clicks bigint, click_count bigint",
-            USER_AD,
-            day="click_date",
-            partitioned=True,
+            "user_counters", schema, USER_AD, order=["click_date", "user_id"], partitioned=True
         )
 
-    def open(self, blacklist: DataFrame, counters: DataFrame) -> None:
-        """Take over an existing blacklist and its counters. Does nothing once the job has state."""
-        if self.counters.last_batch() is not None:
-            return
-        self.blacklist.write(blacklist.withColumn("banned_batch", F.lit(None)), OPENING_BATCH)
-        dated = counters.withColumn("click_date", parse_date("left(counter_field, 10)"))
-        self.opening_counters.write(dated, OPENING_BATCH)
+    def slot(self) -> Column:
+        """The start of the slot in which a record arrived."""
+        return F.timestamp_seconds(slot_start("unix_seconds(received_at)", self.slot_seconds)).alias("slot")
 
     def transform(self, source: DataFrame) -> DataFrame:
-        slot = F.timestamp_seconds(slot_start("unix_seconds(received_at)", self.slot_seconds))
-        return super().transform(source).select(*USER_AD, "area", "city", slot.alias("slot"))
-
-    def process(self, batch: DataFrame, batch_id: int) -> None:
-        # Looking up stored counters reads the batch several times. The first batch has none to look up.
-        with cached(batch) if batch_id else nullcontext():
-            self.count(batch, batch_id)
-
-    def count(self, clicks: DataFrame, batch_id: int) -> None:
-        """Add the batch's bans to the blacklist, and then its accepted clicks to the counters."""
-        with cached(self._slot_counts(clicks, batch_id)) as slots:
-            self.blacklist.write(self._new_bans(slots, batch_id), batch_id)
-            counters = self.accepted(slots).groupBy(*USER_AD).agg(
-                F.expr("max(accepted_before) + sum(clicks) AS accepted_clicks"),
-                F.expr("max(count_before) + sum(clicks) AS click_count"),
-            )
-            self.counters.write(counters, batch_id)
+        return super().transform(source).select(*USER_AD, "area", "city", self.slot())
 
-    def _slot_counts(self, clicks: DataFrame, batch_id: int) -> DataFrame:
-        """The batch's ``clicks`` per counter and slot, with the counter's values before the batch.
-
-        However hard a user clicks, a counter is left with at most one row per slot.
-        """
-        days = self.counters.days_of(clicks, before=batch_id)
+    def with_counters(self, slots: DataFrame, batch_id: int) -> DataFrame:
+        """Add to :func:`slot_counts` each counter's values before the batch."""
+        named, field = slots.withColumn("counter_field", counter_field(*USER_AD)), self.opening_counters.keys
         return (
-            clicks.groupBy(*USER_AD, "slot")
-            .agg(F.count("*").alias("clicks"))
-            .withColumn("counter_field", counter_field(*USER_AD))
-            .join(self.opening_counters.read(days=days), ["click_date", "counter_field"], "left")
-            .repartition(*USER_AD)
-            .join(self.counters.matching(clicks, USER_AD, before=batch_id), USER_AD, "left")
+            named.join(self.opening_counters.matching(named, field), field, "left")
+            .join(self.counters.matching(slots, USER_AD, before=batch_id), USER_AD, "left")
             .selectExpr(
-                *USER_AD,
-                "slot",
-                "clicks",
+                *slots.columns,
+                "last_slot",
                 "coalesce(accepted_clicks, 0) AS accepted_before",
                 "coalesce(click_count, stored_count, 0) AS count_before",
             )
         )
 
-    def _new_bans(self, slots: DataFrame, batch_id: int) -> DataFrame:
-        """The slot in which each unlisted user first takes a counter to the threshold.
+    def offences(self, slots: DataFrame) -> DataFrame:
+        """The rows of :meth:`with_counters` that leave their counter at the threshold or above, if all are counted."""
+        counter = F.col("count_before") + F.sum("clicks").over(Window.partitionBy(*USER_AD).orderBy("slot"))
+        return slots.withColumn("counter", counter).where(F.col("counter") >= self.threshold)
+
+    def in_order(self, offences: DataFrame, batch_id: int) -> DataFrame:
+        """``offences``, unless one lies before clicks that an earlier batch accepted from the same user.
 
-        Every click up to that slot is accepted, so it can be found without playing the slots one by one.
+        Those should have been dropped, so the batch fails. With ``accept_late`` they stand, and the ban follows them.
         """
-        counter = F.col("count_before") + F.sum("clicks").over(Window.partitionBy(*USER_AD).orderBy("slot"))
-        offences = slots.withColumn("counter", counter).where(F.col("counter") >= self.threshold)
-        first_offences = offences.groupBy("user_id").agg(F.min("slot").alias("banned_batch"))
-        return drop_blacklisted(first_offences, self.blacklist.read(before=batch_id))
+        counters = self.counters.matching(offences, ["user_id"], before=batch_id)
+        accepted_until = counters.groupBy("user_id").agg(F.max("last_slot").alias("last_slot"))
+        if_late = F.col("last_slot") if self.accept_late else F.raise_error(_OUT_OF_ORDER)
+        slot = F.when(F.col("last_slot") > F.col("banned_batch"), if_late).otherwise(F.col("banned_batch"))
+        return offences.join(accepted_until, "user_id", "left").select("user_id", slot.alias("banned_batch"))
+
+    def accepted(self, rows: DataFrame, bans: DataFrame) -> DataFrame:
+        """The rows whose user is under none of ``bans`` in their ``slot``."""
+        applies = F.expr(f"user_id = banned_user AND ({self.in_force})")
+        return rows.join(bans.withColumnRenamed("user_id", "banned_user"), applies, "left_anti")
+
+    def count(self, accepted_slots: DataFrame, batch_id: int) -> None:
+        counters = accepted_slots.groupBy(*USER_AD).agg(
+            F.expr("max(accepted_before) + sum(clicks) AS accepted_clicks"),
+            F.expr("max(count_before) + sum(clicks) AS click_count"),
+            F.expr("max(greatest(slot, last_slot)) AS last_slot"),
+        )
+        self.counters.write(counters, batch_id)
+
+    def user_counters(self) -> DataFrame:
+        """Each counter that the job has added to: its ``accepted_clicks``, and its value ``click_count``."""
+        return self.counters.read().drop("last_slot")
+
+
+def slot_counts(clicks: DataFrame) -> DataFrame:
+    """``clicks`` per counter and slot. However hard a user clicks, a counter is left with one row per slot."""
+    return clicks.groupBy(*USER_AD, "slot").agg(F.count("*").alias("clicks"))
+
+
+def first_offences(offences: DataFrame) -> DataFrame:
+    """Each user's ``banned_batch``. All clicks up to it are accepted, so it is found without playing slot by slot."""
+    return offences.groupBy("user_id").agg(F.min("slot").alias("banned_batch"))
 
-    def accepted(self, rows: DataFrame) -> DataFrame:
-        """The rows whose user was not yet banned in their ``slot``."""
-        bans = self.blacklist.read().withColumnRenamed("user_id", "banned_user")
-        too_late = F.expr("user_id = banned_user AND (banned_batch IS NULL OR banned_batch < slot)")
-        return rows.join(bans, too_late, "left_anti")
+
+class BanFeedback(BanningJob):
+    """Bans users who reach ``threshold`` clicks on one ad in a day, and drops their later clicks.
+
+    With a ``sink``, its blacklist is shared: every batch honours the bans that others have added to it, and sends
+    it the job's new bans and changed counters. Late clicks count as usual, but one that would have banned its user
+    before clicks that are already accepted stops the job, unless ``accept_late`` is set.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        threshold: int = BAN_THRESHOLD,
+        slot_seconds: int = 5,
+        sink: KeyValueSink | None = None,
+        accept_late: bool = False,
+    ):
+        super().__init__(spark, location, threshold, slot_seconds, accept_late)
+        self.sink = sink
+        self.blacklist = self.append_table("blacklist", "user_id string, banned_batch timestamp", order=["user_id"])
+        self.published = NamedCounters(spark, f"{self.location}/published_counters", USER_COUNTERS_KEY, USER_AD, sink)
+
+    def open(self, blacklist: DataFrame, counters: DataFrame) -> None:
+        """Take over an existing blacklist and its counters. Does nothing once the job has state."""
+        if self.counters.last_batch() is not None:
+            return
+        self.blacklist.write(blacklist.withColumn("banned_batch", F.lit(None)), OPENING_BATCH)
+        self.opening_counters.open(counters)
+        if self.sink:
+            self.published.open(counters)
+
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        if self.sink and self.published.last_batch(batch_id) != batch_id - 1 and batch_id:
+            raise InvalidParameters("this job has run without a sink, so the counters that it would send are short")
+        with cached(slot_counts(batch)) as counts, cached(self.with_counters(counts, batch_id)) as slots:
+            known = self.blacklist.matching(counts, ["user_id"], before=batch_id)
+            with cached(first_offences(self.offences(slots))) as offences:
+                self.blacklist.write(self._new_bans(counts, offences, known, batch_id), batch_id)
+            new = self.blacklist.written_by(batch_id)
+            bans = known.unionByName(new)
+            self.count(self.accepted(slots, bans), batch_id)
+            if self.sink:
+                self.sink.put(blacklist_entries(new.where("banned_batch IS NOT NULL")))
+                self.published.count(self.accepted(counts, bans), F.sum("clicks"), batch_id)
+        self.after_bans(batch, bans, batch_id)
+
+    def _new_bans(self, counts: DataFrame, offences: DataFrame, known: DataFrame, batch_id: int) -> DataFrame:
+        """The batch's users whom others have listed, without a slot, and those who offend in it; all but ``known``."""
+        listed = known.where("banned_batch IS NULL").select("user_id")
+        if self.sink:
+            members = self.sink.members_among(blacklist_entries(counts.select("user_id").distinct()))
+            listed = listed.union(members.select("store_field"))
+        own = self.in_order(offences.join(listed, "user_id", "left_anti"), batch_id)
+        # Grouping checks the order for known users too, whose bans a late click could move.
+        bans = own.unionByName(listed, allowMissingColumns=True).withColumn("is_new", F.lit(True))
+        bans = bans.unionByName(known.withColumn("is_new", F.lit(False))).groupBy("user_id")
+        return bans.agg(F.min("banned_batch").alias("banned_batch"), F.every("is_new").alias("is_new")).where("is_new")
+
+    def after_bans(self, clicks: DataFrame, bans: DataFrame, batch_id: int) -> None:
+        """For jobs that build on this one: the batch's ``clicks``, and the ``bans`` of their users."""
 
     def result(self) -> DataFrame:
-        """The blacklist. ``banned_batch`` is the start of the banning slot, null for users listed from the start."""
+        """The blacklist. ``banned_batch`` is the start of the banning slot, null for users whom others listed."""
         return self.blacklist.read()
 
 
+class AccountedBans(BanFeedback):
+    """Bans heavy clickers, and keeps an account of every user's accepted and dropped clicks."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        threshold: int = BAN_THRESHOLD,
+        sink: KeyValueSink | None = None,
+        accept_late: bool = False,
+    ):
+        super().__init__(spark, location, threshold, sink=sink, accept_late=accept_late)
+        schema = "user_id string, accepted_clicks bigint, dropped_clicks bigint"
+        self.accounts = self.keyed_table("accounts", schema, ["user_id"], order=["user_id"])
+
+    def after_bans(self, clicks: DataFrame, bans: DataFrame, batch_id: int) -> None:
+        slots = clicks.groupBy("user_id", "slot").count()
+        marked = slots.join(bans.withColumn("is_banned", F.lit(True)), "user_id", "left")
+        dropped = f"if(is_banned AND ({self.in_force}), count, 0)"
+        changes = marked.selectExpr("user_id", f"count - {dropped} AS accepted_clicks", f"{dropped} AS dropped_clicks")
+        self.accounts.add(changes, batch_id)
+
+    def accounts_of(self, listed: DataFrame) -> DataFrame:
+        """For each listed ``user_id``: whether the ``job`` or someone ``outside`` was first, and their account."""
+        known = listed.join(self.blacklist.read(), "user_id", "left").join(self.accounts.read(), "user_id", "left")
+        return known.selectExpr(
+            "user_id",
+            "if(banned_batch IS NULL, 'outside', 'job') AS listed_by",
+            "banned_batch",
+            "coalesce(accepted_clicks, 0) AS accepted_clicks",
+            "coalesce(dropped_clicks, 0) AS dropped_clicks",
+        )
+
+    def result(self) -> DataFrame:
+        return self.accounts_of(self.blacklist.read().select("user_id"))
+
+
 class OffenderWatch(AdJob):
     """Keeps running counts of all clicks per day, user and ad, and lists users who go above ``threshold``.
 
-    It only detects: nobody's clicks are dropped, so the peaks of listed users stay current.
+    It only detects: nobody's clicks are dropped, so the peaks of listed users stay current. Offenders are added to
+    the blacklist of ``sink``, if there is one, where a :class:`BanFeedback` can enforce their bans.
     """
 
     output_mode = "update"
@@ -122,10 +226,15 @@ class OffenderWatch(AdJob):
     settings = STATE_ON_DISK
 
     def __init__(
-        self, spark: SparkSession, location: str, threshold: int = BAN_THRESHOLD, max_lateness: str | None = None
+        self,
+        spark: SparkSession,
+        location: str,
+        threshold: int = BAN_THRESHOLD,
+        max_lateness: str | None = None,
+        sink: KeyValueSink | None = None,
     ):
         super().__init__(spark, location)
-        self.threshold, self.max_lateness = threshold, max_lateness
+        self.threshold, self.max_lateness, self.sink = threshold, max_lateness, sink
         self.blacklist = self.keyed_table(
             "blacklist", "user_id string, already_listed boolean, peak_count bigint", ["user_id"]
         )
@@ -147,6 +256,8 @@ class OffenderWatch(AdJob):
             risen.selectExpr("user_id", "coalesce(already_listed, false) AS already_listed", "new_peak AS peak_count"),
             batch_id,
         )
+        if self.sink:
+            self.sink.put(blacklist_entries(self.blacklist.written_by(batch_id)))
 
     def result(self) -> DataFrame:
         return self.blacklist.read()

@@ -53,21 +53,18 @@ class StreamingJob(ABC):
     def transform(self, source: DataFrame) -> DataFrame:
         """The streaming plan."""
 
+    @abstractmethod
     def process(self, batch: DataFrame, batch_id: int) -> None:
         """Apply one micro-batch to the job's tables. Spark may call this again with the same batch."""
-        raise NotImplementedError("a job defines either process or main_writer")
 
     @abstractmethod
     def result(self) -> DataFrame:
         """The job's main output as it stands."""
 
-    def main_writer(self, stream: DataFrame) -> DataStreamWriter:
-        process = self._process_totals if self.output_mode == "update" else self.process
-        return stream.writeStream.outputMode(self.output_mode).foreachBatch(process)
-
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         """The job's queries, by the names of their checkpoints."""
-        return {"main": self.main_writer(self.transform(source))}
+        process = self._process_totals if self.output_mode == "update" else self.process
+        return {"main": self.transform(source).writeStream.outputMode(self.output_mode).foreachBatch(process)}
 
     def _process_totals(self, batch: DataFrame, batch_id: int) -> None:
         """Spark's state advances only as the batch is read, so read all of it even where a replay writes nothing."""
@@ -107,7 +104,7 @@ class StreamingJob(ABC):
 
 
 class AdJob(StreamingJob):
-    """A job on ad records. Malformed lines never stop it: a second query keeps them in ``quarantine``."""
+    """A job on ad records. Malformed lines never stop it: they are kept in ``quarantine``."""
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
@@ -116,7 +113,15 @@ class AdJob(StreamingJob):
     def transform(self, source: DataFrame) -> DataFrame:
         return parse_ad_clicks(source)
 
+    def process_records(self, records: DataFrame, batch_id: int) -> None:
+        """Split one batch between the quarantine and :meth:`process`, so that no record can miss both."""
+        self.quarantine.write(rejected_ad_records(records), batch_id)
+        self.process(self.transform(records), batch_id)
+
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
+        if self.output_mode == "append":
+            return {"main": source.writeStream.foreachBatch(self.process_records)}
+        # A running aggregate hands over only its totals, so here the quarantine needs a query of its own.
         rejects = rejected_ad_records(source).writeStream.foreachBatch(self.quarantine.write)
         return {**super().writers(source), "quarantine": rejects}
 

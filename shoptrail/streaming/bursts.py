@@ -24,7 +24,7 @@ class ClickBursts(AdJob):
         super().__init__(spark, location)
         self.gap_ms, self.min_clicks = gap_seconds * 1000, min_clicks
         schema = "click_date date, user_id string, first_ms bigint, last_ms bigint, clicks bigint, ads array<string>"
-        self.runs = self.keyed_table("runs", schema, _USER_DAY, day="click_date", partitioned=True)
+        self.runs = self.keyed_table("runs", schema, _USER_DAY, order=_USER_DAY, partitioned=True)
 
     def _merged(self, pieces: DataFrame, keys: Sequence[str]) -> DataFrame:
         return (

@@ -14,10 +14,18 @@ from shoptrail.plans.trails import page_hops, session_steps
 from shoptrail.streaming.base import StreamingJob
 from shoptrail.workspace import cached
 
+_SESSION_HOUR = ["action_day", "hour", "session_id"]
 _POSITION = ["session_id", "hour", "second", "page_id"]
 _POSITION_SCHEMA = "session_id string, hour bigint, second bigint, page_id bigint"
 
 
+def _rims(steps: DataFrame) -> DataFrame:
+    """The first and the last step of each hour of a session."""
+    position = F.struct("second", "page_id")
+    rims = steps.groupBy("session_id", "hour").agg(F.array(F.min(position), F.max(position)).alias("rim"))
+    return rims.select("session_id", "hour", F.inline(F.array_distinct("rim")))
+
+
 class LiveConversion(StreamingJob):
     """Daily single-hop conversion along ``path``.
 
@@ -30,11 +38,11 @@ class LiveConversion(StreamingJob):
         super().__init__(spark, location)
         self.path = path
         self.steps = self.append_table(
-            "steps", f"action_day date, {_POSITION_SCHEMA}", day="action_day", partitioned=True
+            "steps", f"action_day date, {_POSITION_SCHEMA}", order=_SESSION_HOUR, partitioned=True
         )
-        self.rims = self.append_table("rims", _POSITION_SCHEMA)
+        self.rims = self.keyed_table("rims", _POSITION_SCHEMA, ["session_id", "hour"], order=["session_id"])
         schema = "action_day date, from_page bigint, to_page bigint, hop_count bigint, from_views bigint"
-        self.counts = self.keyed_table("counts", schema, ["action_day", *HOP], day="action_day")
+        self.counts = self.keyed_table("counts", schema, ["action_day", *HOP], order=["action_day"])
 
     def transform(self, source: DataFrame) -> DataFrame:
         return timed(normalize_actions(source)).select("action_day", "session_id", "second", "page_id")
@@ -46,7 +54,7 @@ class LiveConversion(StreamingJob):
     def _hop_changes(self, new: DataFrame, batch_id: int) -> DataFrame:
         if self.rims.last_batch(before=batch_id) is None:
             return self._path_hops(new, +1)
-        same_hours = self.steps.matching(new, ["action_day", "session_id", "hour"], before=batch_id)
+        same_hours = self.steps.matching(new, _SESSION_HOUR, before=batch_id)
         other_rims = self.rims.matching(new, ["session_id"], before=batch_id)
         around = same_hours.select(_POSITION).unionByName(other_rims).distinct().withColumn("repeats", F.lit(1))
         merged = around.unionByName(new.select(around.columns)).groupBy(*_POSITION).agg(*sums("repeats"))
@@ -55,9 +63,7 @@ class LiveConversion(StreamingJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with cached(session_steps(batch).withColumn("action_day", day_of("second"))) as new:
             self.steps.write(new, batch_id)
-            position = F.struct("second", "page_id")
-            rims = new.groupBy("session_id", "hour").agg(F.array(F.min(position), F.max(position)).alias("rim"))
-            self.rims.write(rims.select("session_id", "hour", F.inline(F.array_distinct("rim"))), batch_id)
+            self.rims.merge(new, _rims, batch_id)
             views = path_views(batch, self.path, ["action_day"])
             changes = self._hop_changes(new, batch_id).unionByName(views, allowMissingColumns=True).fillna(0)
             self.counts.add(changes.groupBy(*self.counts.keys).agg(*sums("hop_count", "from_views")), batch_id)

@@ -2,9 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
 from shoptrail.functions.ad_lines import TEXT_FIELDS
+from shoptrail.functions.times import MINUTE, slot_number
 from shoptrail.streaming.base import AdJob
 
 CLICK_SCHEMA = (
@@ -14,39 +14,38 @@ CLICK_SCHEMA = (
 
 
 class ClickLanding(AdJob):
-    """Puts every record exactly once in either a typed table, partitioned by day, or the quarantine.
+    """Puts every record exactly once in either a typed table, partitioned by day, or the quarantine."""
 
-    The table is written by Spark's own file sink, so anyone can read ``<location>/clicks`` as Parquet.
-    """
+    def __init__(self, spark: SparkSession, location: str):
+        super().__init__(spark, location)
+        self.clicks = self.append_table("clicks", CLICK_SCHEMA, order=["click_date"], partitioned=True)
 
-    def main_writer(self, stream: DataFrame) -> DataStreamWriter:
-        writer = stream.drop("event_ms", "second").writeStream.format("parquet").partitionBy("click_date")
-        return writer.option("path", f"{self.location}/clicks")
+    def process(self, batch: DataFrame, batch_id: int) -> None:
+        self.clicks.write(batch, batch_id)
 
     def result(self) -> DataFrame:
-        landed = self.spark.read.schema(CLICK_SCHEMA).parquet(f"{self.location}/clicks")
-        return landed.select("record_id", "received_at", "event_time", "click_date", *TEXT_FIELDS)
+        return self.clicks.read()
 
 
 class ClickDeduplication(AdJob):
     """Keeps one row per distinct click, however much later it is sent again.
 
-    The output table doubles as the memory of what was seen. A copy carries the day of its original, so a batch
-    looks at its own days only, and Spark's state does not have to hold every click there has ever been.
+    The output table doubles as the memory of what was seen. A copy carries the time of its original, so a batch
+    looks at its own minutes only, and Spark's state does not have to hold every click there has ever been.
     """
 
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         schema = (
-            "click_date date, event_time timestamp, area string, city string, user_id string, ad_id string, "
-            "record_id bigint"
+            "click_date date, minute bigint, event_time timestamp, area string, city string, user_id string, "
+            "ad_id string, record_id bigint"
         )
-        self.clicks = self.append_table("clicks", schema, day="click_date", partitioned=True)
+        self.clicks = self.append_table("clicks", schema, order=["click_date", "minute"], partitioned=True)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        identity = ["click_date", "event_time", *TEXT_FIELDS]
-        distinct = batch.groupBy(*identity).agg(F.min("record_id").alias("record_id"))
-        self.clicks.write_new(distinct, identity, batch_id)
+        identity = ["click_date", "minute", "event_time", *TEXT_FIELDS]
+        clicks = batch.withColumn("minute", slot_number("second", MINUTE))
+        self.clicks.write_new(clicks.groupBy(*identity).agg(F.min("record_id").alias("record_id")), identity, batch_id)
 
     def result(self) -> DataFrame:
-        return self.clicks.read().drop("click_date")
+        return self.clicks.read().drop("click_date", "minute")

@@ -26,12 +26,12 @@ class UnpaidOrders(StreamingJob):
     def __init__(self, spark: SparkSession, location: str, wait_seconds: int = 30 * MINUTE):
         super().__init__(spark, location)
         self.wait_seconds = wait_seconds
-        by_day = {"day": "slot_day", "partitioned": True}
+        layout = {"order": ["slot_day", "slot", "session_id"], "partitioned": True}
         self.payments = self.append_table(
-            "payments", f"{_MEETING_SCHEMA}, last_in_slot bigint, first_in_next bigint", **by_day
+            "payments", f"{_MEETING_SCHEMA}, last_in_slot bigint, first_in_next bigint", **layout
         )
         self.alerts = self.keyed_table(
-            "alerts", f"{_MEETING_SCHEMA}, second bigint, user_id bigint", [*_MEETING, "second"], **by_day
+            "alerts", f"{_MEETING_SCHEMA}, second bigint, user_id bigint", [*_MEETING, "second"], **layout
         )
 
     def transform(self, source: DataFrame) -> DataFrame:

@@ -4,14 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.ad_lines import counter_field
-from shoptrail.functions.times import parse_date
 from shoptrail.plans.abuse import BAN_THRESHOLD
 from shoptrail.plans.ads import AREA_AD, CITY_AD, DAY_AREA, ad_order, click_counts, summed_counts, top_ads
-from shoptrail.plans.store_layout import ranking_entries
-from shoptrail.sinks.batch_tables import OPENING_BATCH
+from shoptrail.plans.store_layout import GEO_COUNTERS_KEY, field_entries, ranking_entries
 from shoptrail.sinks.key_value import KeyValueSink, TableSink
 from shoptrail.streaming.bans import BanFeedback
 from shoptrail.streaming.base import AdJob
+from shoptrail.streaming.named_counters import NamedCounters
 from shoptrail.streaming.rankings import update_rankings
 from shoptrail.streaming.totals import daily_totals
 
@@ -23,45 +22,85 @@ _SKETCH_BITS = 13
 
 
 class PlaceCounters(AdJob):
-    """Adds each batch to stored counters named ``<date>_<area>_<city>_<ad>``. Spark itself holds no state."""
+    """Adds each batch to stored counters named ``<date>_<area>_<city>_<ad>``. Spark itself holds no state.
 
-    def __init__(self, spark: SparkSession, location: str):
+    Counters that change are sent to ``sink``, if there is one.
+    """
+
+    def __init__(self, spark: SparkSession, location: str, sink: KeyValueSink | None = None):
         super().__init__(spark, location)
-        schema = "click_date date, counter_field string, click_count bigint"
-        self.counters = self.keyed_table("counters", schema, ["click_date", "counter_field"], day="click_date")
+        self.counters = NamedCounters(spark, f"{self.location}/counters", GEO_COUNTERS_KEY, CITY_AD, sink)
 
     def open(self, counters: DataFrame) -> None:
         """Take over existing counters. Does nothing once the job has state."""
-        dated = counters.withColumn("click_date", parse_date("left(counter_field, 10)"))
-        self.counters.write(dated.withColumnRenamed("stored_count", "click_count"), OPENING_BATCH)
+        self.counters.open(counters)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        self.counters.add(click_counts(batch, ["click_date", counter_field(*CITY_AD).alias("counter_field")]), batch_id)
+        self.counters.count(batch, F.count("*"), batch_id)
 
     def result(self) -> DataFrame:
-        return self.counters.read().drop("click_date")
+        return self.counters.read().selectExpr("counter_field", "stored_count AS click_count")
 
 
 class PlaceTotals(AdJob):
-    """Keeps daily totals per area, city and ad in Spark's state, and upserts those that change."""
+    """Keeps daily totals per area, city and ad in Spark's state, and upserts those that change.
+
+    They are also sent to ``sink``, if there is one.
+    """
 
     output_mode = "update"
 
-    def __init__(self, spark: SparkSession, location: str, max_lateness: str | None = None):
+    def __init__(
+        self, spark: SparkSession, location: str, max_lateness: str | None = None, sink: KeyValueSink | None = None
+    ):
         super().__init__(spark, location)
-        self.max_lateness = max_lateness
-        self.totals = self.keyed_table("totals", _CITY_COUNTS, CITY_AD, day="click_date")
+        self.max_lateness, self.sink = max_lateness, sink
+        self.totals = self.keyed_table("totals", _CITY_COUNTS, CITY_AD, order=["click_date"])
 
     def transform(self, source: DataFrame) -> DataFrame:
         return daily_totals(super().transform(source), ["area", "city", "ad_id"], self.max_lateness)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         self.totals.write(batch, batch_id)
+        if self.sink:
+            # Places whose names hold underscores can share a field, which then has the sum of their totals.
+            field = counter_field(*CITY_AD).alias("counter_field")
+            changed = self.totals.written_by(batch_id).select("click_date", field)
+            fields = summed_counts(self.totals.matching(changed, ["click_date"]), [field])
+            fields = fields.join(changed, "counter_field", "left_semi")
+            self.sink.put(field_entries(GEO_COUNTERS_KEY, fields, "click_count"))
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
 
+class LiveStore(BanFeedback):
+    """Keeps the blacklist, the user counters and the place counters of a key-value store current, batch by batch.
+
+    Place counters take every click, banned or not.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        location: str,
+        sink: KeyValueSink,
+        threshold: int = BAN_THRESHOLD,
+        accept_late: bool = False,
+    ):
+        super().__init__(spark, location, threshold, sink=sink, accept_late=accept_late)
+        self.places = NamedCounters(spark, f"{self.location}/place_counters", GEO_COUNTERS_KEY, CITY_AD, sink)
+
+    def open(self, blacklist: DataFrame, counters: DataFrame, place_counters: DataFrame | None = None) -> None:
+        """Take over what the store holds when the job first starts."""
+        super().open(blacklist, counters)
+        if place_counters is not None:
+            self.places.open(place_counters)
+
+    def after_bans(self, clicks: DataFrame, bans: DataFrame, batch_id: int) -> None:
+        self.places.count(clicks, F.count("*"), batch_id)
+
+
 class AreaRanking(AdJob):
     """Keeps each day's ``k`` most clicked ads per area, and publishes changed rankings as JSON to ``sink``."""
 
@@ -78,7 +117,7 @@ class AreaRanking(AdJob):
         super().__init__(spark, location)
         self.k, self.max_lateness = k, max_lateness
         self.sink = sink or TableSink(spark, f"{self.location}/published")
-        self.ranking = self.keyed_table("ranking", _RANKING, DAY_AREA, day="click_date")
+        self.ranking = self.keyed_table("ranking", _RANKING, DAY_AREA, order=["click_date"])
 
     def transform(self, source: DataFrame) -> DataFrame:
         return daily_totals(super().transform(source), ["area", "ad_id"], self.max_lateness)
@@ -94,15 +133,17 @@ class AreaRanking(AdJob):
 class RankingAfterBans(BanFeedback):
     """Banning, place counts and area rankings as one application, so that banned users stop moving the rankings."""
 
-    def __init__(self, spark: SparkSession, location: str, threshold: int = BAN_THRESHOLD, k: int = 3):
-        super().__init__(spark, location, threshold)
+    def __init__(
+        self, spark: SparkSession, location: str, threshold: int = BAN_THRESHOLD, k: int = 3, accept_late: bool = False
+    ):
+        super().__init__(spark, location, threshold, accept_late=accept_late)
         self.k = k
-        self.place_counts = self.keyed_table("place_counts", _CITY_COUNTS, CITY_AD, day="click_date")
-        self.ranking = self.keyed_table("ranking", _RANKING, DAY_AREA, day="click_date")
+        self.place_counts = self.keyed_table("place_counts", _CITY_COUNTS, CITY_AD, order=["click_date"])
+        self.ranking = self.keyed_table("ranking", _RANKING, DAY_AREA, order=["click_date"])
 
-    def count(self, clicks: DataFrame, batch_id: int) -> None:
-        super().count(clicks, batch_id)
-        self.place_counts.add(click_counts(self.accepted(clicks), CITY_AD), batch_id)
+    def after_bans(self, clicks: DataFrame, bans: DataFrame, batch_id: int) -> None:
+        accepted = self.accepted(click_counts(clicks, [*CITY_AD, "user_id", "slot"]), bans)
+        self.place_counts.add(summed_counts(accepted, CITY_AD), batch_id)
         changed_areas = self.place_counts.matching(self.place_counts.written_by(batch_id), DAY_AREA)
         self.ranking.write(top_ads(summed_counts(changed_areas, AREA_AD), self.k), batch_id)
 
@@ -119,7 +160,7 @@ class AreaReach(AdJob):
         super().__init__(spark, location)
         self.max_lateness = max_lateness
         schema = "click_date date, area string, ad_id string, click_count bigint, approx_users bigint"
-        self.reach = self.keyed_table("reach", schema, AREA_AD, day="click_date")
+        self.reach = self.keyed_table("reach", schema, AREA_AD, order=["click_date"])
 
     def transform(self, source: DataFrame) -> DataFrame:
         users = F.hll_sketch_estimate(F.hll_sketch_agg("user_id", _SKETCH_BITS)).alias("approx_users")

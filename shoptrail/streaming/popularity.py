@@ -28,7 +28,7 @@ class CategoryLeaderboard(StreamingJob):
             "action_day date, hour_start timestamp, category_id string, "
             "click_count bigint, order_count bigint, pay_count bigint, rank int"
         )
-        self.board = self.keyed_table("board", schema, ["action_day", "hour_start"], day="action_day")
+        self.board = self.keyed_table("board", schema, ["action_day", "hour_start"], order=["action_day"])
 
     def transform(self, source: DataFrame) -> DataFrame:
         facts, counts = category_actions(timed(normalize_actions(source))), kind_counts(CLICK, ORDER, PAY)

@@ -6,19 +6,27 @@ live source, or to resume, use the job classes or the command line.
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.sources.streams import stream_table
+from shoptrail.plans.store_layout import snapshot_entries
+from shoptrail.sinks.key_value import TableSink
+from shoptrail.sources.streams import replay_by_arrival, stream_table
 from shoptrail.sources.tables import read_table
 from shoptrail.streaming.audience import AudienceCounts, OrderMatches, clicks_and_orders
-from shoptrail.streaming.bans import BanFeedback, OffenderWatch
+from shoptrail.streaming.ban_expiry import ExpiringBans
+from shoptrail.streaming.bans import BanFeedback, BanningJob, OffenderWatch
+from shoptrail.streaming.base import await_all
 from shoptrail.streaming.bursts import ClickBursts
 from shoptrail.streaming.conversion import LiveConversion
 from shoptrail.streaming.landing import ClickDeduplication, ClickLanding
+from shoptrail.streaming.monitor import StreamMonitor
 from shoptrail.streaming.payments import UnpaidOrders
-from shoptrail.streaming.places import AreaRanking, AreaReach, PlaceCounters, PlaceTotals, RankingAfterBans
+from shoptrail.streaming.places import AreaRanking, AreaReach, LiveStore, PlaceCounters, PlaceTotals, RankingAfterBans
 from shoptrail.streaming.popularity import CategoryLeaderboard, HotProducts
 from shoptrail.streaming.trends import ClickTrend, DailyClose, LastHourTrend
 from shoptrail.workspace import run_folder
 
+# When the bans that the expiring-ban query starts with lapse.
+OPENING_BANS_EXPIRE = "2024-01-23 12:00:00"
+
 
 def _ads(spark: SparkSession, folder: str) -> DataFrame:
     return stream_table(spark, folder, "ad_click_log")
@@ -28,10 +36,20 @@ def _actions(spark: SparkSession, folder: str) -> DataFrame:
     return stream_table(spark, folder, "user_visit_action")
 
 
-def _run_with_bans(job: BanFeedback, folder: str) -> DataFrame:
-    job.open(read_table(job.spark, folder, "ad_blacklist"), read_table(job.spark, folder, "ad_user_counters"))
-    # A table's files need not be in order of arrival. Within one batch, the job orders the slots itself.
-    return job.catch_up(stream_table(job.spark, folder, "ad_click_log", bytes_per_batch=None))
+def _replay_in_order(job: BanningJob, folder: str) -> DataFrame:
+    """A table's files need not be in order of arrival, which the banning jobs depend on."""
+    for _, stream in replay_by_arrival(read_table(job.spark, folder, "ad_click_log")):
+        await_all(job.start(stream, interval=None))
+    return job.result()
+
+
+def _opening_state(spark: SparkSession, folder: str, *more: str) -> list[DataFrame]:
+    return [read_table(spark, folder, table) for table in ("ad_blacklist", "ad_user_counters", *more)]
+
+
+def _run_with_bans(job: BanFeedback | ExpiringBans, folder: str) -> DataFrame:
+    job.open(*_opening_state(job.spark, folder))
+    return _replay_in_order(job, folder)
 
 
 def ad_blacklist_feedback(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,7 +61,7 @@ def ad_feedback_counts(spark: SparkSession, folder: str) -> DataFrame:
     """The daily counters per user and ad that banning leaves; they stop growing at a user's ban."""
     job = BanFeedback(spark, run_folder(spark, "ban-feedback"))
     _run_with_bans(job, folder)
-    return job.counters.read()
+    return job.user_counters()
 
 
 def ad_area_ranking_after_bans(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,6 +69,26 @@ def ad_area_ranking_after_bans(spark: SparkSession, folder: str) -> DataFrame:
     return _run_with_bans(RankingAfterBans(spark, run_folder(spark, "ranking-after-bans")), folder)
 
 
+def ad_ban_expiry(spark: SparkSession, folder: str, opening_expiry: str = OPENING_BANS_EXPIRE) -> DataFrame:
+    """Ban heavy clickers for two days at a time, and return every ban with the clicks that it dropped."""
+    return _run_with_bans(ExpiringBans(spark, run_folder(spark, "ban-expiry"), opening_expiry=opening_expiry), folder)
+
+
+def ad_live_store(spark: SparkSession, folder: str) -> DataFrame:
+    """Keep a key-value store's blacklist and counters current after every batch, and return what it then holds."""
+    store, opening = TableSink(spark, run_folder(spark, "key-value")), _opening_state(spark, folder, "ad_geo_counters")
+    store.put(snapshot_entries(*opening))
+    job = LiveStore(spark, run_folder(spark, "live-store"), store)
+    job.open(*opening)
+    _replay_in_order(job, folder)
+    return store.read()
+
+
+def ad_stream_monitor(spark: SparkSession, folder: str) -> DataFrame:
+    """The volume, malformed lines, worst delay and first clicks of every five seconds of the ad stream."""
+    return StreamMonitor(spark, run_folder(spark, "stream-monitor")).catch_up(_ads(spark, folder))
+
+
 def ad_blacklist_stateful(spark: SparkSession, folder: str) -> DataFrame:
     """Add users with more than 100 clicks on one ad in a day to the blacklist, and return it with their peaks."""
     job = OffenderWatch(spark, run_folder(spark, "offender-watch"))

@@ -42,7 +42,7 @@ class ClickTrend(AdJob):
         schema = (
             "window_day date, window_end timestamp, bucket_start timestamp, label string, click_count bigint, rank int"
         )
-        self.windows = self.keyed_table("windows", schema, ["window_day", "window_end"], day="window_day")
+        self.windows = self.keyed_table("windows", schema, ["window_day", "window_end"], order=["window_day"])
 
     def transform(self, source: DataFrame) -> DataFrame:
         count = F.count("*").alias("click_count")
@@ -65,7 +65,7 @@ class ClickTrend(AdJob):
 
     def window_ending(self, end: datetime) -> DataFrame:
         """The buckets of the one window that ends at the time-zone-aware ``end``, newest first."""
-        that_day = self.windows.read(days=[end.astimezone(UTC).date()])
+        that_day = self.windows.read().where(F.col("window_day") == end.astimezone(UTC).date())
         return that_day.where(F.col("window_end") == end).drop("window_day").orderBy("rank")
 
 
@@ -114,9 +114,9 @@ class DailyClose(AdJob):
         super().__init__(spark, location)
         self.grace_seconds = grace_seconds
         self.clock = StreamClock(self)
-        self.late_clicks = self.append_table("late_clicks", CLICK_SCHEMA, day="click_date")
+        self.late_clicks = self.append_table("late_clicks", CLICK_SCHEMA, order=["click_date"])
         schema = "click_date date, ad_id string, on_time_clicks bigint, late_clicks bigint, closed boolean"
-        self.totals = self.keyed_table("totals", schema, ["click_date", "ad_id"], day="click_date")
+        self.totals = self.keyed_table("totals", schema, ["click_date", "ad_id"], order=["click_date"])
 
     def transform(self, source: DataFrame) -> DataFrame:
         """Malformed records move the clock as well, so parsing is left to the batch."""

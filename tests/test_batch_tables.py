@@ -5,7 +5,7 @@ import pytest
 
 from shoptrail.sinks import batch_tables
 from shoptrail.sinks.batch_tables import OPENING_BATCH, AppendTable, KeyedTable, SnapshotTable
-from tests.support import assert_rows, physical_plan
+from tests.support import assert_rows, physical_plan, rows_scanned
 
 SCHEMA = "name string, total bigint"
 
@@ -72,9 +72,24 @@ def test_a_snapshot_is_its_last_batch(spark, tmp_path, values, monkeypatch):
 
 
 def test_a_lookup_reads_only_the_days_that_it_needs(spark, tmp_path):
-    table = AppendTable(spark, str(tmp_path), "day date, name string", day="day", partitioned=True)
+    table = AppendTable(spark, str(tmp_path), "day date, name string", order=["day"], partitioned=True)
     stored = spark.sql("SELECT * FROM VALUES (DATE '2024-01-01', 'a'), (DATE '2024-01-02', 'a') AS t(day, name)")
     table.write(stored, 0)
     found = table.matching(stored.where("day = DATE '2024-01-02'"), ["day", "name"])
     assert_rows(found, [(date(2024, 1, 2), "a")])
     assert "2024-01-02" in physical_plan(found).split("PartitionFilters")[1].split("\n")[0]
+
+
+def test_a_lookup_reads_no_more_as_unrelated_history_grows_tenfold(spark, tmp_path):
+    scanned, keys = [], ["day", "name"]
+    for users in (40_000, 400_000):
+        table = KeyedTable(spark, str(tmp_path / str(users)), f"day date, {SCHEMA}", keys, order=keys)
+        history = spark.range(users).selectExpr(
+            "DATE '2024-01-02' AS day", "format_string('é%07d', id) AS name", "1 AS total"
+        )
+        table.write(history, 0)
+        probe = history.where("right(name, 4) IN ('0500', '3500', '6500') AND name < 'é0040000'")
+        found = table.matching(probe, table.keys)
+        assert len(found.collect()) == 12
+        scanned.append(rows_scanned(found) / len(table.read().inputFiles()))
+    assert 0 < min(scanned) and max(scanned) <= 12 * 1000

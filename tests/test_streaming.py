@@ -1,21 +1,16 @@
 """Streaming results do not depend on how the input is cut, nor on where a job is stopped."""
 
 from collections import Counter
-from functools import partial
-from itertools import batched
 
 import pytest
-from pyspark.errors import StreamingQueryException
 
 from shoptrail.params import InvalidParameters
 from shoptrail.plans.queries import ad_area_ranking_json
-from shoptrail.sinks.batch_tables import AppendTable
-from shoptrail.sources.streams import stream_folder, stream_table, topic_records
+from shoptrail.sources.streams import stream_table, topic_records
 from shoptrail.sources.tables import read_table
 from shoptrail.streaming import queries
-from shoptrail.streaming.audience import AudienceCounts, OrderMatches, clicks_and_orders
+from shoptrail.streaming.audience import AudienceCounts, OrderMatches
 from shoptrail.streaming.bans import BanFeedback, OffenderWatch
-from shoptrail.streaming.base import AdJob
 from shoptrail.streaming.bursts import ClickBursts
 from shoptrail.streaming.conversion import LiveConversion
 from shoptrail.streaming.landing import ClickDeduplication, ClickLanding
@@ -23,6 +18,7 @@ from shoptrail.streaming.payments import UnpaidOrders
 from shoptrail.streaming.places import AreaRanking, AreaReach, PlaceCounters, PlaceTotals, RankingAfterBans
 from shoptrail.streaming.popularity import CategoryLeaderboard, HotProducts
 from shoptrail.streaming.trends import ClickTrend, DailyClose, LastHourTrend
+from tests.feeds import MIDNIGHT, Feed
 from tests.odd_shop import odd_tables
 from tests.support import (
     action,
@@ -38,8 +34,6 @@ from tests.support import (
 
 pytestmark = pytest.mark.side_by_side
 
-MIDNIGHT = 1556582400000  # 2019-04-30 00:00:00
-
 # Three batches of lines; the last one is corrupt on purpose.
 BATCHES = [
     ["1556582401000 N bj 1 1", "1556582402000 N bj 1 1", "1556582412000 N tj 2 1"],
@@ -48,61 +42,6 @@ BATCHES = [
 ]
 
 
-class Feed:
-    """Two folders that streams follow, one file per batch."""
-
-    def __init__(self, spark, root):
-        self.spark, self.root, self.state = spark, root, str(root / "state")
-
-    def add(self, table, records):
-        drop_file(self.root / table, table, list(records))
-
-    def add_lines(self, *batches):
-        for number, lines in enumerate(batches):
-            self.add("ad_click_log", ad_records((line, MIDNIGHT + number * 5000) for line in lines))
-
-    def stream(self, table):
-        return stream_folder(self.spark, str(self.root / table), table, files_per_batch=1)
-
-    def source_for(self, job):
-        if isinstance(job, OrderMatches):
-            return clicks_and_orders(self.stream("ad_click_log"), self.stream("user_visit_action"))
-        return self.stream("ad_click_log" if isinstance(job, AdJob) else "user_visit_action")
-
-    def run(self, job):
-        return job.catch_up(self.source_for(job))
-
-    def run_roughly(self, job_type, *opening, in_arrival_order=False, stop_in_quarantine=False, **settings):
-        """Run a job over the odd shop in three batches, stopping it after every write of the second one."""
-        for table in ("ad_click_log", "user_visit_action"):
-            records = odd_tables()[table]
-            if in_arrival_order and table == "ad_click_log":
-                records = sorted(records, key=lambda record: record["received_at"])
-            for part in batched(records, len(records) // 3 + 1):
-                self.add(table, part)
-        for stops in range(10):
-            job = job_type(self.spark, self.state, **settings)
-            for name, table in vars(job).items():
-                if isinstance(table, AppendTable) and (name == "quarantine") == stop_in_quarantine:
-                    table._save = partial(save_then_stop, table)
-            if opening:
-                job.open(*(frame(self.spark, table, odd_tables()[table]) for table in opening))
-            try:
-                self.run(job)
-            except StreamingQueryException as error:
-                assert "stopped by the test" in str(error)
-            else:
-                assert stops
-                return job
-        raise AssertionError("the job makes no progress")
-
-
-def save_then_stop(table, stored, first, last, level):
-    AppendTable._save(table, stored, first, last, level)
-    if first == 1:
-        raise RuntimeError("stopped by the test")
-
-
 @pytest.mark.parametrize(
     ("job_type", "query", "opening"),
     [
@@ -125,7 +64,7 @@ def test_shuffled_batches_and_stops_change_nothing(spark, tmp_path, odd_shop, jo
 def test_all_outputs_of_the_ban_application_agree_after_stops(spark, tmp_path, odd_shop):
     job = Feed(spark, tmp_path).run_roughly(RankingAfterBans, "ad_blacklist", "ad_user_counters", in_arrival_order=True)
     assert_matches_definition(job.blacklist.read(), queries.ad_blacklist_feedback, odd_shop)
-    assert_matches_definition(job.counters.read(), queries.ad_feedback_counts, odd_shop)
+    assert_matches_definition(job.user_counters(), queries.ad_feedback_counts, odd_shop)
     assert_matches_definition(job.result(), queries.ad_area_ranking_after_bans, odd_shop)
     places = "SELECT click_date, area, city, ad_id, count(*) FROM accepted_clicks GROUP BY ALL"
     assert_rows(job.place_counts.read(), select(odd_shop, places))
