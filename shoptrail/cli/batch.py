@@ -1,22 +1,34 @@
 """The batch commands."""
 
 from argparse import Namespace
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.catalog import QUERIES
-from shoptrail.cli.options import add_command, input_table, result_options, result_store, source_options, target_options
+from shoptrail.cli.options import (
+    add_command,
+    input_table,
+    key_value_store,
+    result_options,
+    result_store,
+    source_options,
+    store_options,
+    target_options,
+)
 from shoptrail.jobs import ad_counters, category_daily, loading, visitor_sketches
-from shoptrail.jobs.reports import REPORTS, ReportRun, run_reports
+from shoptrail.jobs.counter_archive import CounterArchive
+from shoptrail.jobs.reports import REPORT_COLUMNS, REPORTS, ReportRun, run_reports
 from shoptrail.jobs.task_reports import TASK_REPORTS, answer_tasks
 from shoptrail.params import PURCHASE_PATH, Period, ReportParams, parse_page_path
 from shoptrail.plans.ingest import normalize_actions, parse_ad_clicks
-from shoptrail.sinks.key_value import TableSink, redis_sink
 from shoptrail.sinks.warehouse import Warehouse
 
 
 def _action_log(spark: SparkSession, args: Namespace) -> DataFrame:
-    return input_table(spark, args, loading.TYPED_ACTIONS if args.typed else "user_visit_action")
+    if args.typed:
+        return input_table(spark, args, loading.TYPED_ACTIONS)
+    return input_table(spark, args, "user_visit_action", REPORT_COLUMNS)
 
 
 def _query(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -69,9 +81,10 @@ def _refresh(spark: SparkSession, args: Namespace) -> DataFrame:
 
 
 def _visitors(spark: SparkSession, args: Namespace) -> DataFrame:
-    """Store visitor sketches for the log's days, and estimate each page's weekly visitors."""
+    """Merge one delivery of the log into the visitor sketches, and estimate each page's weekly visitors."""
     actions = normalize_actions(input_table(spark, args, "user_visit_action"))
-    return visitor_sketches.weekly_visitors(visitor_sketches.store_sketches(actions, Warehouse(spark, args.target)))
+    sketches = visitor_sketches.store_sketches(actions, args.delivery_id, Warehouse(spark, args.target))
+    return visitor_sketches.weekly_visitors(sketches)
 
 
 def _rejects(spark: SparkSession, args: Namespace) -> DataFrame:
@@ -83,16 +96,24 @@ def _backfill(spark: SparkSession, args: Namespace) -> DataFrame:
     """Merge logged ad clicks with the stored per-user counters."""
     clicks = parse_ad_clicks(input_table(spark, args, "ad_click_log"))
     stored = input_table(spark, args, "ad_user_counters")
-    return ad_counters.backfill_user_counts(clicks, stored, Warehouse(spark, args.target))
+    return ad_counters.backfill_user_counts(clicks, stored, args.backfill_id, Warehouse(spark, args.target))
 
 
 def _export(spark: SparkSession, args: Namespace) -> None:
     """Rebuild the key-value store's blacklist and click counters."""
-    sink = redis_sink(args.redis_url) if args.redis_url else TableSink(spark, args.output)
+    sink = key_value_store(spark, args, writer="export")
     clicks = parse_ad_clicks(input_table(spark, args, "ad_click_log"))
     ad_counters.export_store(clicks, input_table(spark, args, "ad_blacklist"), sink)
 
 
+def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Move past days' click counters from the key-value store to an archive."""
+    store, cities = key_value_store(spark, args, writer="archive"), input_table(spark, args, "city_info")
+    archive = CounterArchive(spark, store, args.archive, cities)
+    archive.move_days_before(args.keep_from)
+    return archive.whereabouts().groupBy("store_key", "kept_in").count()
+
+
 def _log_options(parser) -> None:
     source_options(parser)
     parser.add_argument("--typed", action="store_true", help="read the table made by 'normalize', which skips days")
@@ -109,9 +130,9 @@ def add_commands(commands) -> None:
     load.add_argument("--input", required=True, metavar="FOLDER", help="the folder of <table>.parquet inputs")
     add_command(commands, "normalize", _normalize, source_options, target_options)
     add_command(commands, "audit", _audit, source_options, target_options)
-    add_command(commands, "visitors", _visitors, source_options, target_options)
     add_command(commands, "rejects", _rejects, source_options, target_options)
-    add_command(commands, "backfill", _backfill, source_options, target_options)
+    backfill = add_command(commands, "backfill", _backfill, source_options, target_options)
+    backfill.add_argument("--backfill-id", required=True, help="names the outage, so that its clicks count once")
 
     report = add_command(commands, "report", _report, _log_options)
     report.add_argument("name", choices=REPORTS)
@@ -125,9 +146,11 @@ def add_commands(commands) -> None:
 
     add_command(commands, "tasks", _tasks, _log_options).add_argument("name", choices=TASK_REPORTS)
 
-    refresh = add_command(commands, "refresh", _refresh, source_options, target_options)
-    refresh.add_argument("--delivery-id", required=True, help="names the delivery, so that it counts once")
+    for name, merge in (("refresh", _refresh), ("visitors", _visitors)):
+        delivery = add_command(commands, name, merge, source_options, target_options)
+        delivery.add_argument("--delivery-id", required=True, help="names the delivery, so that it counts once")
 
-    store = add_command(commands, "export", _export, source_options).add_mutually_exclusive_group(required=True)
-    store.add_argument("--redis-url", help="deliver to this Redis server")
-    store.add_argument("--output", metavar="FOLDER", help="deliver to a keyed Parquet table in this folder")
+    add_command(commands, "export", _export, source_options, store_options)
+    archive = add_command(commands, "archive", _archive, source_options, store_options)
+    archive.add_argument("--archive", required=True, metavar="FOLDER", help="where the counters go")
+    archive.add_argument("--keep-from", required=True, type=date.fromisoformat, help="the first day that stays")

@@ -2,11 +2,12 @@
 
 import json
 from argparse import ArgumentParser, Namespace
-from collections.abc import Callable
+from collections.abc import Callable, Collection
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
+from shoptrail.sinks.key_value import KeyValueSink, TableSink, redis_sink
 from shoptrail.sinks.results import JdbcResults, ResultStore, WarehouseResults
 from shoptrail.sinks.warehouse import Warehouse
 from shoptrail.sources.tables import read_database_table, read_table
@@ -31,9 +32,9 @@ def source_options(parser: ArgumentParser, required: bool = True) -> None:
     source.add_argument("--database", help="read the input tables from this warehouse database")
 
 
-def input_table(spark: SparkSession, args: Namespace, table: str) -> DataFrame:
+def input_table(spark: SparkSession, args: Namespace, table: str, needed: Collection[str] | None = None) -> DataFrame:
     if args.database:
-        return read_database_table(spark, args.database, table)
+        return read_database_table(spark, args.database, table, needed)
     return read_table(spark, args.input, table)
 
 
@@ -41,15 +42,30 @@ def target_options(parser: ArgumentParser) -> None:
     parser.add_argument("--target", required=True, metavar="DATABASE", help="write to this warehouse database")
 
 
+def store_options(parser: ArgumentParser, required: bool = True) -> None:
+    store = parser.add_mutually_exclusive_group(required=required)
+    store.add_argument("--redis-url", help="the key-value store is this Redis server")
+    store.add_argument("--store", "--output", metavar="FOLDER", help="the key-value store is kept in this folder")
+
+
+def key_value_store(spark: SparkSession, args: Namespace, writer: str) -> KeyValueSink | None:
+    if args.redis_url:
+        return redis_sink(args.redis_url)
+    return TableSink(spark, args.store, writer) if args.store else None
+
+
 def result_options(parser: ArgumentParser) -> None:
     store = parser.add_mutually_exclusive_group(required=True)
     store.add_argument("--target", metavar="DATABASE", help="keep the result tables in this warehouse database")
     store.add_argument("--jdbc-url", help="keep the result tables in this JDBC database")
     parser.add_argument("--jdbc-properties", type=Path, metavar="FILE", help="JSON file with the user and password")
+    parser.add_argument(
+        "--jdbc-columns", type=json.loads, metavar="JSON", help='for other layouts: {"table": {"its column": "ours"}}'
+    )
 
 
 def result_store(spark: SparkSession, args: Namespace) -> ResultStore:
     if args.target:
         return WarehouseResults(Warehouse(spark, args.target))
     properties = json.loads(args.jdbc_properties.read_text("utf-8")) if args.jdbc_properties else {}
-    return JdbcResults(spark, args.jdbc_url, properties)
+    return JdbcResults(spark, args.jdbc_url, properties, columns=args.jdbc_columns)

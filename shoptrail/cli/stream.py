@@ -5,22 +5,27 @@ from argparse import ArgumentParser, Namespace
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.cli.options import add_command, input_table, source_options
-from shoptrail.sinks.key_value import redis_sink
+from shoptrail.cli.options import add_command, input_table, key_value_store, source_options, store_options
 from shoptrail.sources.streams import stream_folder, stream_topic
 from shoptrail.streaming.audience import AudienceCounts, OrderMatches, clicks_and_orders
-from shoptrail.streaming.bans import BanFeedback, OffenderWatch
+from shoptrail.streaming.ban_expiry import ExpiringBans
+from shoptrail.streaming.bans import AccountedBans, BanFeedback, OffenderWatch
 from shoptrail.streaming.base import DEFAULT_INTERVAL, AdJob, StreamingJob, await_all
 from shoptrail.streaming.bursts import ClickBursts
 from shoptrail.streaming.conversion import LiveConversion
 from shoptrail.streaming.landing import ClickDeduplication, ClickLanding
+from shoptrail.streaming.monitor import StreamMonitor
 from shoptrail.streaming.payments import UnpaidOrders
-from shoptrail.streaming.places import AreaRanking, AreaReach, PlaceCounters, PlaceTotals, RankingAfterBans
+from shoptrail.streaming.places import AreaRanking, AreaReach, LiveStore, PlaceCounters, PlaceTotals, RankingAfterBans
 from shoptrail.streaming.popularity import CategoryLeaderboard, HotProducts
 from shoptrail.streaming.trends import ClickTrend, DailyClose, LastHourTrend
 
 JOBS: dict[str, type[StreamingJob]] = {
     "ban": BanFeedback,
+    "ban-with-accounts": AccountedBans,
+    "ban-for-a-while": ExpiringBans,
+    "live-store": LiveStore,
+    "monitor": StreamMonitor,
     "watch-offenders": OffenderWatch,
     "place-counters": PlaceCounters,
     "place-totals": PlaceTotals,
@@ -44,6 +49,9 @@ JOBS: dict[str, type[StreamingJob]] = {
 # The input tables that a job can take over as its opening state.
 _OPENING_TABLES = {
     BanFeedback: ("ad_blacklist", "ad_user_counters"),
+    AccountedBans: ("ad_blacklist", "ad_user_counters"),
+    ExpiringBans: ("ad_blacklist", "ad_user_counters"),
+    LiveStore: ("ad_blacklist", "ad_user_counters", "ad_geo_counters"),
     RankingAfterBans: ("ad_blacklist", "ad_user_counters"),
     OffenderWatch: ("ad_blacklist",),
     PlaceCounters: ("ad_geo_counters",),
@@ -51,11 +59,11 @@ _OPENING_TABLES = {
 
 
 def _settings(job: type[StreamingJob]) -> dict[str, object]:
-    """The job's numeric parameters and its lateness limit, with their defaults. Each becomes an option."""
+    """The job's numbers, switches and optional texts, with their defaults. Each becomes an option."""
     return {
         name: parameter.default
         for name, parameter in inspect.signature(job).parameters.items()
-        if isinstance(parameter.default, int | float) or name == "max_lateness"
+        if isinstance(parameter.default, int | float) or parameter.annotation == str | None
     }
 
 
@@ -74,8 +82,8 @@ def _run(spark: SparkSession, args: Namespace) -> DataFrame:
     settings = {name: getattr(args, name) for name in _settings(args.job)}
     if args.job is AudienceCounts:
         settings["users"] = input_table(spark, args, "user_info")
-    if args.job is AreaRanking and args.redis_url:
-        settings["sink"] = redis_sink(args.redis_url, connections=1)
+    if "sink" in inspect.signature(args.job).parameters:
+        settings["sink"] = key_value_store(spark, args, writer=args.job.__name__)
     job = args.job(spark, args.state, **settings)
     if args.job in _OPENING_TABLES and (args.input or args.database):
         job.open(*(input_table(spark, args, table) for table in _OPENING_TABLES[args.job]))
@@ -97,12 +105,12 @@ def _add_job_options(parser: ArgumentParser, job: type[StreamingJob]) -> None:
     parser.add_argument("--interval", default=DEFAULT_INTERVAL, help="time between batches (default %(default)s)")
     parser.add_argument("--catch-up", action="store_true", help="stop once the input available now is processed")
     for name, default in _settings(job).items():
-        kind = str if default is None else type(default)
-        parser.add_argument(f"--{name.replace('_', '-')}", type=kind, default=default, help="default %(default)s")
+        kind = {"action": "store_true"} if default is False else {"type": str if default is None else type(default)}
+        parser.add_argument(f"--{name.replace('_', '-')}", default=default, help="default %(default)s", **kind)
     if job in _OPENING_TABLES or job is AudienceCounts:
         source_options(parser, required=job is AudienceCounts)
-    if job is AreaRanking:
-        parser.add_argument("--redis-url", help="publish rankings to this Redis server instead of a table")
+    if sink := inspect.signature(job).parameters.get("sink"):
+        store_options(parser, required=sink.default is not None)
 
 
 def add_commands(commands) -> None:

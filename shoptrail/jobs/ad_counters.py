@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.functions.columns import sums
 from shoptrail.plans.ads import USER_AD
 from shoptrail.plans.ingest import parse_user_counters
 from shoptrail.plans.store_layout import blacklist_entries, counter_entries
@@ -10,26 +11,37 @@ from shoptrail.sinks.key_value import KeyValueSink
 from shoptrail.sinks.warehouse import Warehouse
 
 USER_COUNTS_TABLE = "ad_user_counts"
+BACKFILL_TABLE = "ad_backfill_counts"
 COUNTER_QUARANTINE = "ad_counter_quarantine"
 
 
-def backfill_user_counts(clicks: DataFrame, stored_counters: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Merge the clicks logged during an outage with the counters stored before it, into one keyed table.
+def backfill_user_counts(
+    clicks: DataFrame, stored_counters: DataFrame, backfill_id: str, warehouse: Warehouse
+) -> DataFrame:
+    """Merge the clicks logged during an outage, and the counters stored before it, into one keyed table.
 
-    The table is a function of those two inputs and is replaced whole, so no rerun can add a click twice.
-    Stored fields that can't be read go to a quarantine table.
+    Each backfill's counts are kept under its id, and the days that it touches are recomputed from all backfills. So
+    earlier ones stand, and running one again adds nothing twice. Logged clicks add up; of several readings of a
+    stored counter, the highest is the latest. Stored fields that can't be read go to a quarantine table.
     """
     stored, unreadable = parse_user_counters(stored_counters), F.col("click_date").isNull()
-    warehouse.replace(COUNTER_QUARANTINE, stored.where(unreadable).select(stored_counters.columns))
-    merged = (
-        stored.where(~unreadable)
-        .select(*USER_AD, "stored_count", F.lit(0).alias("log_count"))
-        .unionByName(clicks.select(*USER_AD, F.lit(0).alias("stored_count"), F.lit(1).alias("log_count")))
-        .groupBy(*USER_AD)
-        .agg(F.sum("stored_count").alias("stored_count"), F.sum("log_count").alias("log_count"))
-        .withColumn("click_count", F.col("stored_count") + F.col("log_count"))
-    )
-    return warehouse.replace(USER_COUNTS_TABLE, merged, partition_by="click_date")
+    name = F.lit(backfill_id).alias("backfill_id")
+    rejects = stored.where(unreadable).select(*stored_counters.columns, name)
+    warehouse.replace_partitions(COUNTER_QUARANTINE, rejects, "backfill_id")
+
+    def merged(counts: DataFrame) -> DataFrame:
+        return counts.groupBy(*USER_AD).agg(F.max("stored_count").alias("stored_count"), *sums("log_count"))
+
+    readings = stored.where(~unreadable).select(*USER_AD, "stored_count", F.lit(0).alias("log_count"))
+    logged = clicks.select(*USER_AD, F.lit(None).alias("stored_count"), F.lit(1).alias("log_count"))
+    warehouse.replace_partitions(BACKFILL_TABLE, merged(readings.union(logged)).select("*", name), "backfill_id")
+
+    backfills = warehouse.read(BACKFILL_TABLE)
+    touched = backfills.where(F.col("backfill_id") == backfill_id).select("click_date").distinct()
+    days = merged(backfills.join(touched, "click_date", "left_semi")).fillna({"stored_count": 0})
+    days = days.withColumn("click_count", F.col("stored_count") + F.col("log_count"))
+    warehouse.replace_partitions(USER_COUNTS_TABLE, days, "click_date")
+    return warehouse.read(USER_COUNTS_TABLE).select(days.columns)
 
 
 def export_store(clicks: DataFrame, blacklist: DataFrame, sink: KeyValueSink) -> None:

@@ -4,13 +4,17 @@ Outputs go to a database in the shared folder, and what is returned is read back
 they go, call the jobs themselves or use the command line.
 """
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.jobs import ad_counters, category_daily, loading, visitor_sketches
+from shoptrail.jobs.counter_archive import CounterArchive
 from shoptrail.jobs.reports import ReportRun, run_reports
 from shoptrail.jobs.task_reports import answer_tasks
 from shoptrail.params import DEFAULT_REPORT, ReportParams
 from shoptrail.plans.ingest import load_actions, load_ad_clicks
+from shoptrail.plans.store_layout import snapshot_entries
 from shoptrail.sinks.key_value import TableSink
 from shoptrail.sinks.results import WarehouseResults
 from shoptrail.sinks.warehouse import Warehouse
@@ -19,6 +23,8 @@ from shoptrail.workspace import run_folder
 
 # Runs of the standard reports accumulate here, each under its own task id.
 REPORT_DATABASE = "shoptrail_reports"
+# Counters of earlier days are archived.
+FIRST_KEPT_DAY = date(2024, 1, 21)
 
 
 def _report_store(spark: SparkSession) -> WarehouseResults:
@@ -103,14 +109,25 @@ def category_daily_refresh(spark: SparkSession, folder: str, deliveries: int = 3
 
 def rolling_visitors_approx(spark: SparkSession, folder: str) -> DataFrame:
     """Store a visitor sketch per day and page, and estimate daily and weekly visitors from those alone."""
-    sketches = visitor_sketches.store_sketches(load_actions(spark, folder), Warehouse.for_run(spark, "visitors"))
+    warehouse = Warehouse.for_run(spark, "visitors")
+    sketches = visitor_sketches.store_sketches(load_actions(spark, folder), "whole-log", warehouse)
     return visitor_sketches.weekly_visitors(sketches)
 
 
 def ad_user_counts_backfill(spark: SparkSession, folder: str) -> DataFrame:
     """Merge the logged ad clicks into the stored per-user counters."""
-    stored = read_table(spark, folder, "ad_user_counters")
-    return ad_counters.backfill_user_counts(load_ad_clicks(spark, folder), stored, Warehouse.for_run(spark, "backfill"))
+    clicks, stored = load_ad_clicks(spark, folder), read_table(spark, folder, "ad_user_counters")
+    return ad_counters.backfill_user_counts(clicks, stored, "whole-log", Warehouse.for_run(spark, "backfill"))
+
+
+def ad_counter_archive(spark: SparkSession, folder: str, first_kept: date = FIRST_KEPT_DAY) -> DataFrame:
+    """Move past days' counters from the key-value store to an archive, and list where each counter then is."""
+    store = TableSink(spark, run_folder(spark, "key-value"))
+    snapshot = (read_table(spark, folder, table) for table in ("ad_blacklist", "ad_user_counters", "ad_geo_counters"))
+    store.put(snapshot_entries(*snapshot))
+    archive = CounterArchive(spark, store, run_folder(spark, "archive"), read_table(spark, folder, "city_info"))
+    archive.move_days_before(first_kept)
+    return archive.whereabouts()
 
 
 def kv_export(spark: SparkSession, folder: str) -> DataFrame:

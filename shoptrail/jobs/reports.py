@@ -7,7 +7,7 @@ from contextlib import ExitStack
 from functools import cached_property, reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import or_zero
@@ -16,12 +16,15 @@ from shoptrail.plans import categories, pages
 from shoptrail.plans.ingest import select_period
 from shoptrail.plans.trails import page_hops, session_steps
 from shoptrail.sinks.results import ResultStore
+from shoptrail.sources.tables import read_database_table
 from shoptrail.workspace import cached
 
 logger = logging.getLogger(__name__)
 
 # Has a row for each report that a resumable run has stored in full.
 PROGRESS_TABLE = "report_progress"
+# All that the reports read of the raw log.
+REPORT_COLUMNS = ("session_id", "page_id", "action_time", "click_category_id", "order_category_ids", "pay_category_ids")
 
 
 class ReportRun:
@@ -42,15 +45,21 @@ class ReportRun:
 
     @cached_property
     def _hop_totals(self) -> DataFrame:
-        return self._shared(pages.hop_totals(page_hops(session_steps(self.actions))))
+        """Where only one report needs them they are not cached, so its filters reach below the aggregation."""
+        return pages.hop_totals(page_hops(session_steps(self.actions)))
+
+    @cached_property
+    def click_total(self) -> int:
+        """How many click rows of the period lie in its top categories."""
+        return categories.click_total(categories.top_categories(self.actions)).first().click_total
 
     def category_top10(self) -> DataFrame:
         return self._top_categories
 
     def category_top_sessions(self) -> DataFrame:
-        total = categories.click_total(self._top_categories).first().click_total
-        logger.info("task %s: %d click rows lie in the top categories", self.task_id, total)
-        return categories.top_sessions(self.actions, self._top_categories)
+        sessions = categories.top_sessions(self.actions, self._top_categories)
+        logger.info("task %s: %d click rows lie in the top categories", self.task_id, self.click_total)
+        return sessions
 
     def page_conversion(self) -> DataFrame:
         rates = pages.conversion(self.actions, self._hop_totals, self.params.path)
@@ -90,6 +99,7 @@ class ReportRun:
         missing = [name for name in REPORTS if name not in finished]
         logger.info("task %s: storing %s", self.task_id, ", ".join(missing) or "nothing more")
         with self._caches:
+            self._shared(self._hop_totals)
             for name in missing:
                 self.store.clear(REPORTS[name].table, [self.task_id])
                 self._store(name)
@@ -128,3 +138,20 @@ REPORTS = {
 def run_reports(log: DataFrame, store: ResultStore, params_json: str, task_id: str | None = None) -> DataFrame:
     """Run all four reports for JSON parameters. Pass the id of an interrupted run to finish it."""
     return ReportRun(log, store, ReportParams.from_json(params_json), task_id).complete()
+
+
+def report_on_database(spark: SparkSession, database: str, store: ResultStore, params: ReportParams) -> DataFrame:
+    """Store all four reports on a warehouse's log under a new task id, and list their rows as one table."""
+    run = ReportRun(read_database_table(spark, database, "user_visit_action", REPORT_COLUMNS), store, params)
+    run.complete()
+    listed = {
+        "category_top10": ("category_id", "click_count", "rank"),
+        "category_top_sessions": ("concat_ws('_', category_id, session_id)", "click_count", "rank"),
+        "page_conversion": ("page_flow", "rate_pct", "NULL"),
+        "page_avg_dwell": ("page_id", "avg_dwell_ms", "NULL"),
+    }
+    parts = (
+        run.stored(name).selectExpr(f"'{name}'", f"string({item})", f"double({measure})", f"int({rank})")
+        for name, (item, measure, rank) in listed.items()
+    )
+    return reduce(DataFrame.union, parts).toDF("report", "item", "measure", "rank")

@@ -12,19 +12,32 @@ from shoptrail.plans.ingest import timed
 from shoptrail.sinks.warehouse import Warehouse
 
 SKETCH_TABLE = "page_visitor_sketches"
+DELIVERY_TABLE = "page_visitor_delivery_sketches"
 
 # 2^13 registers: 4 KB per sketch at most, and a standard error near 1.1%.
 _SKETCH_BITS = 13
 
 
-def store_sketches(actions: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Store one sketch per page for each day in ``actions``, replacing those days, and return the whole table."""
+def store_sketches(actions: DataFrame, delivery_id: str, warehouse: Warehouse) -> DataFrame:
+    """Merge one delivery of ``actions`` into the sketch of each day and page, and return the whole table.
+
+    Each delivery's own sketches are kept, and a day is always the union of them. So a late row adds to its day,
+    and applying a delivery twice changes nothing.
+    """
     sketches = (
         timed(actions)
         .groupBy("action_day", "page_id")
         .agg(F.count("*").alias("views"), F.hll_sketch_agg("user_id", _SKETCH_BITS).alias("visitors"))
     )
-    warehouse.replace_partitions(SKETCH_TABLE, sketches, "action_day")
+    warehouse.replace_partitions(DELIVERY_TABLE, sketches.withColumn("delivery_id", F.lit(delivery_id)), "delivery_id")
+    delivered = warehouse.read(DELIVERY_TABLE)
+    touched = delivered.where(F.col("delivery_id") == delivery_id).select("action_day").distinct()
+    days = (
+        delivered.join(touched, "action_day", "left_semi")
+        .groupBy("action_day", "page_id")
+        .agg(F.sum("views").alias("views"), F.hll_union_agg("visitors").alias("visitors"))
+    )
+    warehouse.replace_partitions(SKETCH_TABLE, days, "action_day")
     return warehouse.read(SKETCH_TABLE)
 
 

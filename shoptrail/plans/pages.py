@@ -56,7 +56,8 @@ def conversion_columns() -> list[Column | str]:
 
 def conversion(actions: DataFrame, totals: DataFrame, path: Sequence[int]) -> DataFrame:
     """For each hop of ``path`` that occurs, the share of its first page's views that go straight on to the next."""
-    return totals.join(path_views(actions, path), HOP).select(*conversion_columns())
+    on_path = totals.where(F.col("from_page").isin(list(path[:-1])) & F.col("to_page").isin(list(path[1:])))
+    return on_path.join(path_views(actions, path), HOP).select(*conversion_columns())
 
 
 def average_dwell(totals: DataFrame) -> DataFrame:

@@ -1,7 +1,7 @@
 """Relational result tables, in which every row carries the ``task_id`` of the run that wrote it."""
 
 import hashlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from contextlib import closing, contextmanager
 from itertools import batched
 from typing import Any, Protocol
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shoptrail.sinks.warehouse import Warehouse
+from shoptrail.sources.schemas import SchemaMismatch
 from shoptrail.sources.tables import checked_name
 
 _IDS_PER_STATEMENT = 500
@@ -60,14 +61,40 @@ class WarehouseResults:
         return (rows if task_id is None else rows.where(F.col("task_key") == self._key(task_id))).drop("task_key")
 
 
+def column_sources(targets: Sequence[str], renamed: Mapping[str, str]) -> list[str]:
+    """The result column that fills each of a table's columns: the one that ``renamed`` gives it, else its namesake."""
+    given = {target.lower(): source for target, source in renamed.items()}
+    return [given.get(target.lower(), target.lower()) for target in targets]
+
+
 class JdbcResults:
     """Result tables in a JDBC database such as MySQL. ``properties`` are connection settings like ``user``.
 
-    A table that already exists keeps its layout: it receives the columns that it has, matched by name.
+    A table that already exists keeps its layout, and a write that would leave one of its columns unfilled is refused.
+    ``columns`` says, by table, which result column fills a column of another name, as in
+    ``{"category_top10": {"taskid": "task_id"}}``.
     """
 
-    def __init__(self, spark: SparkSession, url: str, properties: dict[str, str] | None = None, connections: int = 8):
+    def __init__(
+        self,
+        spark: SparkSession,
+        url: str,
+        properties: dict[str, str] | None = None,
+        connections: int = 8,
+        columns: Mapping[str, Mapping[str, str]] | None = None,
+    ):
         self.spark, self.url, self.properties, self.connections = spark, url, dict(properties or {}), connections
+        self.columns = columns or {}
+
+    def _stored(self, table: str) -> DataFrame:
+        return self.spark.read.jdbc(self.url, checked_name(table), properties=self.properties)
+
+    def _sources(self, table: str) -> dict[str, str]:
+        targets = self._stored(table).columns
+        sources = column_sources(targets, self.columns.get(table, {}))
+        if "task_id" not in sources:
+            raise SchemaMismatch(f"{table}: none of {targets} takes the task_id")
+        return dict(zip(targets, sources))
 
     @contextmanager
     def _connection(self, table: str) -> Iterator[tuple[Any, Any, Any]]:
@@ -84,17 +111,21 @@ class JdbcResults:
             return getattr(self.spark._jvm, f"{_JDBC_SOURCE}.JdbcUtils").tableExists(connection, options)
 
     def append(self, table: str, rows: DataFrame) -> None:
+        options = {"numPartitions": str(self.connections)}
         if self.has(table):
-            present = {name.lower() for name in self.read(table).columns}
-            rows = rows.select("task_id", *(name for name in rows.columns if name in present - {"task_id"}))
-        # Text defaults to a large-object type, which some databases can't compare.
-        options = {"createTableColumnTypes": "task_id VARCHAR(255)", "numPartitions": self.connections}
+            sources = self._sources(table)
+            if unfilled := [target for target, source in sources.items() if source not in rows.columns]:
+                raise SchemaMismatch(f"{table}: nothing fills {unfilled}; map each to one of {rows.columns}")
+            rows = rows.select(*sources.values()).toDF(*sources)
+        else:
+            # Text defaults to a large-object type, which some databases can't compare.
+            options["createTableColumnTypes"] = "task_id VARCHAR(255)"
         rows.write.options(**options).jdbc(self.url, checked_name(table), "append", self.properties)
 
     def clear(self, table: str, task_ids: Iterable[str]) -> None:
         if not self.has(table):
             return
-        column = next(name for name in self.read(table).columns if name.lower() == "task_id")
+        column = next(target for target, source in self._sources(table).items() if source == "task_id")
         with self._connection(table) as (connection, dialect, _):
             sql = f"DELETE FROM {checked_name(table)} WHERE {dialect.quoteIdentifier(column)} = ?"
             with closing(connection.prepareStatement(sql)) as statement:
@@ -103,5 +134,5 @@ class JdbcResults:
                     statement.executeUpdate()
 
     def read(self, table: str, task_id: str | None = None) -> DataFrame:
-        rows = self.spark.read.jdbc(self.url, checked_name(table), properties=self.properties)
+        rows = self._stored(table).toDF(*self._sources(table).values())
         return rows if task_id is None else rows.where(F.col("task_id") == task_id)

@@ -1,6 +1,9 @@
 """The declared schemas of the inputs."""
 
+from collections.abc import Collection
+
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 COLUMNS: dict[str, dict[str, str]] = {
     "user_visit_action": {
@@ -52,6 +55,9 @@ COLUMNS: dict[str, dict[str, str]] = {
     "analysis_tasks": {"task_id": "string", "params": "string"},
 }
 
+# The names that other loaders give to some of these columns.
+OTHER_NAMES = {"action_date": "date", "full_name": "name"}
+
 
 class SchemaMismatch(ValueError):
     """An input does not have its declared columns."""
@@ -68,3 +74,19 @@ def check_schema(rows: DataFrame, table: str) -> None:
         raise SchemaMismatch(
             f"{table}: missing {sorted(declared - found)}, unexpected {sorted(found - declared)}"
         )
+
+
+def conform(rows: DataFrame, table: str, needed: Collection[str] | None = None) -> DataFrame:
+    """``rows`` with exactly the columns declared for ``table``, found under their own or their other names.
+
+    Raises if one that is ``needed``, by default any, is missing or has another type. The others become null then.
+    """
+    found, columns, missing = {(name.lower(), data_type) for name, data_type in rows.dtypes}, [], []
+    for name, data_type in COLUMNS[table].items():
+        source = next((known for known in (name, OTHER_NAMES.get(name)) if (known, data_type) in found), None)
+        columns.append((F.col(source) if source else F.lit(None).cast(data_type)).alias(name))
+        if not source and (needed is None or name in needed):
+            missing.append((name, data_type))
+    if missing:
+        raise SchemaMismatch(f"{table}: missing {missing}")
+    return rows.select(columns)

@@ -1,11 +1,12 @@
 """Batch inputs: a folder of ``<table>.parquet`` files or directories, or a warehouse database."""
 
 import re
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 
 from shoptrail.params import InvalidParameters
-from shoptrail.sources.schemas import check_schema, declared_schema
+from shoptrail.sources.schemas import check_schema, conform, declared_schema
 
 
 def table_path(folder: str, table: str) -> str:
@@ -34,8 +35,8 @@ def qualified_name(*parts: str) -> str:
     return ".".join(f"`{checked_name(part)}`" for part in parts)
 
 
-def read_database_table(spark: SparkSession, database: str, table: str) -> DataFrame:
-    """An input table of a warehouse database, checked against its declared schema."""
-    rows = spark.table(qualified_name(database, table))
-    check_schema(rows, table)
-    return rows
+def read_database_table(
+    spark: SparkSession, database: str, table: str, needed: Collection[str] | None = None
+) -> DataFrame:
+    """An input table of a warehouse database, which another loader may have written, in its declared schema."""
+    return conform(spark.table(qualified_name(database, table)), table, needed)

@@ -57,9 +57,9 @@ def test_from_files_through_the_warehouse_to_a_jdbc_table(spark, odd_shop, datab
     [
         (["audit"], "action_quarantine"),
         (["rejects"], "ad_click_quarantine"),
-        (["backfill"], "ad_user_counts"),
+        (["backfill", "--backfill-id", "all"], "ad_user_counts"),
         (["refresh", "--delivery-id", "all"], "category_daily"),
-        (["visitors"], "page_visitor_sketches"),
+        (["visitors", "--delivery-id", "all"], "page_visitor_sketches"),
         (["tasks", "task_category_top10"], "task_category_top10"),
         (["reports", "--params", DEFAULT_REPORT.to_json(), "--task-id", "t1"], "page_avg_dwell"),
     ],
@@ -74,6 +74,12 @@ def test_export(spark, odd_shop, tmp_path):
     assert_matches_definition(TableSink(spark, str(tmp_path)).read(), QUERIES["kv_export"], odd_shop)
 
 
+def test_archiving_every_day_leaves_only_the_blacklist(spark, odd_shop, tmp_path):
+    run("export", "--input", odd_shop, "--store", tmp_path)
+    run("archive", "--input", odd_shop, "--store", tmp_path, "--archive", tmp_path / "old", "--keep-from", "2100-01-01")
+    assert {row.store_key for row in TableSink(spark, str(tmp_path)).read().collect()} == {"blacklist"}
+
+
 def test_bad_parameters_end_with_a_message(odd_shop, database, capsys):
     assert main(["report", "category_top10", "--input", odd_shop, "--target", database, "--end-date", "soon"]) == 2
     assert "'soon' is neither" in capsys.readouterr().err

@@ -7,13 +7,14 @@ import uuid
 import pytest
 
 from shoptrail.jobs.loading import store_typed_actions
-from shoptrail.jobs.reports import PROGRESS_TABLE, REPORTS, ReportRun, run_reports
+from shoptrail.jobs.reports import PROGRESS_TABLE, REPORTS, ReportRun, report_on_database, run_reports
 from shoptrail.jobs.task_reports import REFUSED_TASKS, answer_tasks
 from shoptrail.params import InvalidParameters, Period, ReportParams
 from shoptrail.plans.ingest import select_period
 from shoptrail.plans.tasks import covering_period, parse_tasks
-from shoptrail.sinks.results import JdbcResults, WarehouseResults
+from shoptrail.sinks.results import JdbcResults, WarehouseResults, column_sources
 from shoptrail.sinks.warehouse import Warehouse
+from shoptrail.sources.schemas import SchemaMismatch
 from tests.support import action, assert_rows, frame, physical_plan, rows
 
 LOG = [
@@ -59,7 +60,7 @@ def test_hand_worked_reports(log, store, caplog):
     with caplog.at_level(logging.INFO, "shoptrail"):
         sessions = run.append("category_top_sessions")
     assert_rows(sessions, [("1", "s1", 2, 1), ("1", "s_3", 1, 2), ("2", "s2", 2, 1), ("2", "s4", 1, 2)])
-    assert "6 click rows" in caplog.text
+    assert "6 click rows" in caplog.text and run.click_total == 6
     assert_rows(run.append("page_conversion"), [("1_2", 1, 2, 2, 4, 50.0), ("2_3", 2, 3, 1, 3, 100 / 3)])
     assert_rows(run.append("page_avg_dwell"), [(1, 3, 5333), (2, 2, 11000), (3, 1, 1000)])
 
@@ -135,3 +136,46 @@ def test_a_period_selects_the_same_rows_of_the_raw_and_the_typed_log(spark, log)
         assert len(expected) == count
         assert_rows(select_period(typed, period), expected)
         assert "action_day" in physical_plan(select_period(typed, period)).split("PartitionFilters")[1].split("\n")[0]
+
+
+def test_a_column_is_filled_by_its_namesake_or_as_mapped():
+    renamed = {"taskid": "task_id", "clickCount": "click_count"}
+    assert column_sources(["TASKID", "Category_Id", "clickcount"], renamed) == ["task_id", "category_id", "click_count"]
+
+
+def test_a_jdbc_table_with_other_names_is_refused_unless_they_are_mapped(spark, log):
+    store = embedded_database(spark)
+    layout = spark.sql("SELECT '' AS task_id, '' AS categoryid, 0L AS clickCount").limit(0)
+    store.append("category_top10", layout)
+    with pytest.raises(SchemaMismatch, match="categoryid"):
+        ReportRun(log, store, PARAMS).append("category_top10")
+    store.columns = {"category_top10": {"categoryid": "category_id", "clickCount": "click_count"}}
+    assert_rows(ReportRun(log, store, PARAMS).append("category_top10"), [("2", 3), ("1", 3), ("4", 0)])
+    assert store.read("category_top10").count() == 3
+
+
+def test_both_parsers_agree_on_what_is_a_json_object(spark):
+    flow = '"targetPageFlow": "1,2"'
+    valid = [f'{{{flow}, "a": 1, "a": 2}}', f' {{{flow}, "endDate": "soon", "endDate": "2024-01-01"}} ']
+    # These are corrupt on purpose.
+    invalid = [f'{{{flow}}}, "end"', f'{{{flow}}}, "end"] junk', f'{{{flow}}}, {{"marker": "x"}}]', f"[{{{flow}}}]"]
+    invalid += ["null", "1", '""', f'{{{flow}, "a": NaN}}', f"{{{flow},}}", f'{{{flow}, "endDate": 5}}']
+    parsed = parse_tasks(frame(spark, "analysis_tasks", [{"params": text} for text in valid + invalid]))
+    assert_rows(parsed.where("refusal IS NULL").select("params", "flow"), [(text, "1,2") for text in valid])
+    assert [ReportParams.from_json(text).period.end for text in valid] == [None, "2024-01-01"]
+    for text in invalid:
+        with pytest.raises(InvalidParameters):
+            ReportParams.from_json(text)
+
+
+def test_reports_run_on_another_loaders_table_unless_it_lacks_what_they_read(spark, log):
+    warehouse = Warehouse.for_run(spark, "test")
+    store, foreign = WarehouseResults(warehouse), log.withColumnRenamed("action_date", "date").drop("city_id")
+    warehouse.replace("user_visit_action", foreign.drop("page_id"))
+    with pytest.raises(SchemaMismatch, match="page_id"):
+        report_on_database(spark, warehouse.database, store, PARAMS)
+    assert not store.has("category_top10")
+    warehouse.replace("user_visit_action", foreign.selectExpr("1 AS extra", "*"))
+    listed = rows(report_on_database(spark, warehouse.database, store, PARAMS))
+    assert len(listed) == 12
+    assert {("category_top_sessions", "1_s_3", 1, 2), ("page_conversion", "1_2", 50, None)} < set(listed)

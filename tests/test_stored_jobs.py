@@ -15,7 +15,17 @@ from shoptrail.sinks.key_value import ClientSink, TableSink
 from shoptrail.sinks.warehouse import Warehouse
 from shoptrail.sources.schemas import SchemaMismatch
 from shoptrail.sources.tables import read_database_table, read_table
-from tests.support import action, assert_matches_definition, assert_rows, frame, rows, select, write_tables
+from tests.support import (
+    action,
+    assert_matches_definition,
+    assert_rows,
+    frame,
+    rows,
+    select,
+    typed_actions,
+    typed_clicks,
+    write_tables,
+)
 
 pytestmark = pytest.mark.side_by_side
 
@@ -70,10 +80,10 @@ def test_a_second_backfill_adds_nothing(spark, odd_shop):
     warehouse = Warehouse.for_run(spark, "test")
     clicks, stored = load_ad_clicks(spark, odd_shop), read_table(spark, odd_shop, "ad_user_counters")
     for _ in range(2):
-        merged = ad_counters.backfill_user_counts(clicks, stored, warehouse)
+        merged = ad_counters.backfill_user_counts(clicks, stored, "outage", warehouse)
     assert_matches_definition(merged, queries.ad_user_counts_backfill, odd_shop)
     unreadable = {"2024-01-22_6_1_", "2024-01-22 10:00:00_6_1", "2024-02-30_6_1", "2024-01-22__1", ""}
-    assert {field for field, _ in rows(warehouse.read(ad_counters.COUNTER_QUARANTINE))} == unreadable
+    assert {field for field, *_ in rows(warehouse.read(ad_counters.COUNTER_QUARANTINE))} == unreadable
 
 
 def test_a_client_and_a_twice_written_table_get_the_same_entries(spark, odd_shop, tmp_path):
@@ -94,6 +104,7 @@ def test_a_client_and_a_twice_written_table_get_the_same_entries(spark, odd_shop
 
         def execute(self):
             Path(folder, f"{uuid.uuid4()}.json").write_text(json.dumps(self.commands))
+            return [1] * len(self.commands)
 
         def close(self):
             self.commands = None
@@ -124,6 +135,25 @@ def test_visitor_estimates_count_returning_users_once(spark):
         visits = spark.range(day * 25_000, day * 25_000 + 50_000).selectExpr(
             "id AS user_id", "1L AS page_id", f"timestamp_seconds({day * DAY}) AS action_ts"
         )
-        sketches = visitor_sketches.store_sketches(visits, warehouse)
+        sketches = visitor_sketches.store_sketches(visits, f"day {day}", warehouse)
     _, _, views, daily, weekly = max(rows(visitor_sketches.weekly_visitors(sketches)))
     assert (views, daily, weekly) == (50_000, pytest.approx(50_000, rel=0.05), pytest.approx(75_000, rel=0.05))
+
+
+def test_different_backfills_both_survive_and_neither_counts_twice(spark):
+    warehouse = Warehouse.for_run(spark, "test")
+    stored = frame(spark, "ad_user_counters", [{"counter_field": "1970-01-01_u_1", "stored_count": 10}])
+    outages = {"first": [0, 1], "second": [0, 0, 5]}
+    for name in ("first", "second", "first"):
+        clicks = typed_clicks(spark, [f"{day * DAY * 1000} a c u 1" for day in outages[name]])
+        merged = ad_counters.backfill_user_counts(clicks, stored, name, warehouse)
+    counts = merged.selectExpr("day(click_date)", "stored_count", "log_count", "click_count")
+    assert_rows(counts, [(1, 10, 3, 13), (2, 0, 1, 1), (6, 0, 1, 1)])
+
+
+def test_a_late_visitor_raises_their_day_once(spark):
+    warehouse = Warehouse.for_run(spark, "test")
+    for name, users in (("on time", range(100)), ("late", [5, 500]), ("late", [5, 500])):
+        visits = typed_actions(spark, [action("s", 1, 0, user=user) for user in users])
+        sketches = visitor_sketches.store_sketches(visits, name, warehouse)
+    assert_rows(visitor_sketches.weekly_visitors(sketches), [(date(2024, 1, 10), 1, 102, 101, 101)])
