@@ -91,9 +91,9 @@ def _marked_article(page: str) -> str | None:
 def label_by_markup(pages: DataFrame, sample_rows: int = 5000) -> DataFrame:
     """Labelled pages ``html``, ``text`` for want of hand-made ones: those that mark their ``<article>`` or ``<main>``.
 
-    They come from a sample of about ``sample_rows`` pages, picked by the hash of their html.
+    They come from a sample of at most about ``sample_rows`` distinct pages, picked by the hash of their html.
     """
-    sample = pages.select("html").where(draw("html") * pages.count() < sample_rows)
+    sample = pages.select("html").where(draw("html") * pages.count() < sample_rows).distinct()
     article = map_texts("html", lambda: lambda batch: [_marked_article(decode(page)) for page in batch], pa.string())
     return sample.withColumn("text", article).where("text IS NOT NULL")
 

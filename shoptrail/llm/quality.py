@@ -158,7 +158,7 @@ def train_quality(
     chosen = F.broadcast(sample_per_label(known, counts, sample_rows))
     examples = docs.select("doc_id", "text").join(chosen, "doc_id").where("text != ''")
     examples = examples.groupBy("place", "label").agg(F.min(excerpt("text", sample_bytes)).alias("text"))
-    sample, population = sorted(examples.collect()), dict(counts.collect())
+    sample, population = sorted(examples.collect()), dict(counts.drop("variety").collect())
     prior_log_odds = math.log((population.get(True, 0) + 1) / (population.get(False, 0) + 1))
     return _fit([bytes(row.text) for row in sample], np.array([row.label for row in sample], bool), prior_log_odds)
 

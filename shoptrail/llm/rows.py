@@ -37,8 +37,9 @@ def excerpt(text: str, most_bytes: int) -> Column:
 
 
 def label_counts(rows: DataFrame) -> DataFrame:
-    """The stored ``population`` of each non-null ``label``."""
-    return materialize(rows.where("label IS NOT NULL").groupBy("label").agg(F.count("*").alias("population")))
+    """The stored ``population`` of each non-null ``label``, and its ``variety``: about how many rows are distinct."""
+    counts = F.count("*").alias("population"), F.approx_count_distinct(F.xxhash64(*rows.columns)).alias("variety")
+    return materialize(rows.where("label IS NOT NULL").groupBy("label").agg(*counts))
 
 
 def sample_per_label(rows: DataFrame, counts: DataFrame, most: int) -> DataFrame:
@@ -47,6 +48,6 @@ def sample_per_label(rows: DataFrame, counts: DataFrame, most: int) -> DataFrame
     A threshold on the hash, set from :func:`label_counts`, leaves a few times as many before anything is shuffled.
     """
     drawn = lookup_join(rows.withColumn("lot", draw(*rows.columns)), counts, ["label"])
-    likely = drawn.where(F.col("lot") * F.col("population") < 4 * most + 32).distinct()
+    likely = drawn.where(F.col("lot") * F.col("variety") < 4 * most + 32).distinct()
     place = F.row_number().over(Window.partitionBy("label").orderBy("lot"))
     return likely.select(*rows.columns, place.alias("place")).where(F.col("place") <= most)
