@@ -139,3 +139,17 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
     docs, held_out = read_corpus_table(spark, folder, "documents"), _in_fold(2, 4)
     identified = languages.identify_languages(docs, languages.train_languages(docs.where(~held_out)))
     return identified.select("doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+QUERIES = (
+    page_articles,
+    document_languages,
+    quality_scores,
+    near_duplicate_components,
+    repeated_passages,
+    benchmark_leaks,
+    token_counts,
+    source_mix,
+    shard_manifest,
+    embedding_neighbours,
+)
