@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from shoptrail.llm.rows import boxed, draw
 from shoptrail.operators.skew import lookup_join
-from shoptrail.workspace import materialize
+from shoptrail.workspace import Scratch, materialize
 
 
 def word_count(text: str = "text") -> Column:
@@ -33,12 +33,14 @@ class Mixture:
     """The sources share ``budget`` times the corpus's size by ``weight``, but none repeats over ``max_repeats`` times.
 
     ``weight`` is an expression over a table with one row per ``source``, which also has its ``source_size``.
+    Chance alone can leave a small source far from its target, so each takes the closest of ``attempts`` seeds.
     """
 
     weight: Column
     budget: float = 1.0
     max_repeats: float = 4.0
     seed: int = 0
+    attempts: int = 16
 
 
 def source_targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
@@ -59,25 +61,43 @@ def source_targets(sizes: DataFrame, mixture: Mixture) -> DataFrame:
         per_weight = raised
 
 
+def _copies(lot: Column) -> Column:
+    """The whole part of the source's rate, and one more with the probability of its fraction."""
+    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
+    return F.floor(rate) + (draw(lot, "attempt") < rate - F.floor(rate)).cast("long")
+
+
+def _plan(tickets: DataFrame, mixture: Mixture) -> DataFrame:
+    """The stored target and best ``attempt`` of each source ``key``, from its documents' ``size`` and ``lot``."""
+    with Scratch() as scratch:
+        tickets = scratch.keep(tickets)
+        targets = source_targets(tickets.groupBy("key.source").agg(F.sum("size").alias("source_size")), mixture)
+        targets = scratch.keep(targets.select(F.struct("source").alias("key"), "source_size", "target"))
+        attempt = F.explode(F.lit(list(range(max(mixture.attempts, 1)))))
+        tried = lookup_join(tickets, targets, ["key"]).withColumn("attempt", attempt)
+        outcomes = tried.groupBy(*targets.columns, "attempt")
+        outcomes = outcomes.agg(F.sum(F.col("size") * _copies(F.col("lot"))).alias("taken"))
+        closest = F.expr("min_by(attempt, struct(abs(taken - target), attempt)) AS attempt")
+        return materialize(outcomes.groupBy(targets.columns).agg(closest))
+
+
 def allot_copies(docs: DataFrame, mixture: Mixture, size: Column | None = None) -> DataFrame:
     """``docs`` with their ``size``, their source's ``source_size`` and ``target``, and their ``copies`` in the mix.
 
     ``size`` counts a document's tokens, by default its words. A source's rate is its target over its size. Each of
     its documents gets the rate's whole part, and one more copy with the probability of the fraction, by a hash of
-    the seed, its id and its text. So reruns agree, and a source meets its target on average.
+    the seed, its id and its text. So reruns agree, and the documents are never shuffled.
 
     A null source is a source, and a null text has size 0. A source without size gets no copies. Ids may be null.
     Repeated rows each count and get equally many copies; equal texts under other ids draw on their own. Texts of
     any length count whole. Columns named like the four new ones are replaced, and no rows give no rows.
     """
     sized = docs.withColumn("size", word_count() if size is None else F.coalesce(size.cast("long"), F.lit(0)))
-    targets = source_targets(sized.groupBy("source").agg(F.sum("size").alias("source_size")), mixture)
-    by_source = materialize(targets.select(F.struct("source").alias("key"), "source_size", "target"))
-    joined = lookup_join(boxed(sized, F.struct("source"), "source_size", "target", "copies"), by_source, ["key"])
-
-    rate = F.coalesce(F.try_divide("target", "source_size"), F.lit(0.0))
-    one_more = draw(F.lit(mixture.seed), "row.doc_id", "row.text") < rate - F.floor(rate)
-    return joined.select("row.*", "source_size", "target", (F.floor(rate) + one_more.cast("long")).alias("copies"))
+    rows = boxed(sized, F.struct("source"), "source_size", "target", "copies")
+    lot = F.xxhash64(F.lit(mixture.seed), "row.doc_id", "row.text")
+    plan = _plan(rows.select("key", "row.size", lot.alias("lot")), mixture)
+    planned = lookup_join(rows, plan, ["key"])
+    return planned.select("row.*", "source_size", "target", _copies(lot).alias("copies"))
 
 
 def mix(docs: DataFrame, mixture: Mixture, size: Column | None = None) -> DataFrame:
