@@ -16,7 +16,7 @@ from shoptrail.cli.options import (
     store_options,
     target_options,
 )
-from shoptrail.jobs import ad_counters, category_daily, loading, visitor_sketches
+from shoptrail.jobs import ad_counters, category_daily, erasure, loading, visitor_sketches
 from shoptrail.jobs.counter_archive import CounterArchive
 from shoptrail.jobs.reports import REPORT_COLUMNS, REPORTS, ReportRun, run_reports
 from shoptrail.jobs.task_reports import TASK_REPORTS, answer_tasks
@@ -114,6 +114,11 @@ def _archive(spark: SparkSession, args: Namespace) -> DataFrame:
     return archive.whereabouts().groupBy("store_key", "kept_in").count()
 
 
+def _erase(spark: SparkSession, args: Namespace) -> DataFrame:
+    """Store the tables that name users without the rows of some of them."""
+    return erasure.erase_users(spark, args.input, args.output, spark.read.parquet(args.users))
+
+
 def _log_options(parser) -> None:
     source_options(parser)
     parser.add_argument("--typed", action="store_true", help="read the table made by 'normalize', which skips days")
@@ -150,6 +155,11 @@ def add_commands(commands) -> None:
         delivery = add_command(commands, name, merge, source_options, target_options)
         delivery.add_argument("--delivery-id", required=True, help="names the delivery, so that it counts once")
 
+    erase = add_command(commands, "erase", _erase)
+    erase.add_argument("--input", required=True, metavar="FOLDER", help="the folder of <table>.parquet inputs")
+    erase.add_argument("--output", required=True, metavar="FOLDER", help="where the cleaned tables go")
+    erase.add_argument("--users", required=True, metavar="PARQUET", help="a table with the user_id of each to erase")
+
     add_command(commands, "export", _export, source_options, store_options)
     archive = add_command(commands, "archive", _archive, source_options, store_options)
     archive.add_argument("--archive", required=True, metavar="FOLDER", help="where the counters go")

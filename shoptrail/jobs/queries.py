@@ -8,7 +8,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shoptrail.jobs import ad_counters, category_daily, loading, visitor_sketches
+from shoptrail.jobs import ad_counters, category_daily, erasure, loading, visitor_sketches
 from shoptrail.jobs.counter_archive import CounterArchive
 from shoptrail.jobs.reports import ReportRun, run_reports
 from shoptrail.jobs.task_reports import answer_tasks
@@ -130,6 +130,12 @@ def ad_counter_archive(spark: SparkSession, folder: str, first_kept: date = FIRS
     return archive.whereabouts()
 
 
+def user_erasure(spark: SparkSession, folder: str) -> DataFrame:
+    """Store the tables without the accounts of children aged 1 to 13, and count what was left out."""
+    children = read_table(spark, folder, "user_info").where("age BETWEEN 1 AND 13")
+    return erasure.erase_users(spark, folder, run_folder(spark, "erasure"), children)
+
+
 def kv_export(spark: SparkSession, folder: str) -> DataFrame:
     """Rebuild the key-value store's blacklist and click counters, and return what the store then holds."""
     sink = TableSink(spark, run_folder(spark, "key-value"))

@@ -8,8 +8,9 @@ from pathlib import Path
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import SparkRuntimeException
 
-from shoptrail.jobs import ad_counters, category_daily, loading, queries, visitor_sketches
+from shoptrail.jobs import ad_counters, category_daily, erasure, loading, queries, visitor_sketches
 from shoptrail.plans.ingest import load_ad_clicks
 from shoptrail.sinks.key_value import ClientSink, TableSink
 from shoptrail.sinks.warehouse import Warehouse
@@ -17,6 +18,7 @@ from shoptrail.sources.schemas import SchemaMismatch
 from shoptrail.sources.tables import read_database_table, read_table
 from tests.support import (
     action,
+    ad_records,
     assert_matches_definition,
     assert_rows,
     frame,
@@ -157,3 +159,20 @@ def test_a_late_visitor_raises_their_day_once(spark):
         visits = typed_actions(spark, [action("s", 1, 0, user=user) for user in users])
         sketches = visitor_sketches.store_sketches(visits, name, warehouse)
     assert_rows(visitor_sketches.weekly_visitors(sketches), [(date(2024, 1, 10), 1, 102, 101, 101)])
+
+
+def test_erasure_takes_exact_ids_can_be_repeated_and_verifies_what_is_stored(spark, tmp_path):
+    kept_lines, kept_fields = ["1 a b 007 1", "1 a b guest_7 1", "1 a 7", None], ["d_guest_7_1", "d_7", "d_7_1_"]
+    folder = write_tables(
+        tmp_path / "given",
+        user_visit_action=[action("s", 1, 0, user=user) for user in (7, 7, 70)],
+        ad_click_log=ad_records((line, 0) for line in ["1 a b 7 1", " soon  a b 8", *kept_lines]),
+        ad_user_counters=[{"counter_field": field} for field in ["_7_", *kept_fields]],
+    )
+    target, empty = str(tmp_path / "stored"), [(name, 0, 0, 0, 0) for name in ("user_info", "ad_blacklist")]
+    expected = [("user_visit_action", 3, 2, 1, 1), ("ad_click_log", 6, 2, 4, 2), ("ad_user_counters", 4, 1, 3, 1)]
+    for _ in range(2):
+        assert_rows(erasure.erase_users(spark, folder, target, spark.range(7, 9).toDF("user_id")), expected + empty)
+    assert_rows(read_table(spark, target, "ad_click_log").select("line"), [(line,) for line in kept_lines])
+    with pytest.raises(SparkRuntimeException, match="user_visit_action"):
+        erasure.erase_users(spark, folder, target, spark.range(7, 71).toDF("user_id"))
