@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.times import HOUR, MINUTE, slot_number
 from shoptrail.models.classifier import Classifier
 from shoptrail.plans.ads import USER_AD, click_counts
+from shoptrail.workspace import materialize
 
 # The UTC hours before this one count as night.
 _NIGHT_ENDS = 6
@@ -25,6 +26,7 @@ FEATURES = (
 
 def user_behaviour(clicks: DataFrame, blacklist: DataFrame) -> DataFrame:
     """One example per user: how many, how concentrated and how bursty their clicks are; ``label`` 1 if listed."""
+    clicks = materialize(clicks.select(*USER_AD, "area", "city", "second"))
     targets = (
         click_counts(clicks, USER_AD)
         .groupBy("user_id")
