@@ -7,7 +7,7 @@ compares a tile returns only enough links to connect it.
 2. The smallest id of a bucket leads it, and all who follow one leader are a *crew*. A crew that fits in a tile is
    compared in full. A larger one is split into tiles that each hold the leader, which is linear work and connects a
    crowd of near copies of any size.
-3. A split crew's bucket that still spans several components may hide a link. Its documents are bucketed again by
+3. A split crew that still spans several components may hide a link. Its documents are bucketed again by
    their rarest shingles, which loses no link and parts those that share only boilerplate. The crews that remain
    are compared tile against tile, except within their largest component. Only this can be quadratic, for a crowd
    whose members all just miss the threshold.
@@ -79,11 +79,16 @@ def _confirm(seats: DataFrame, texts: DataFrame, similarity: Similarity) -> Data
     return seated.groupBy("tile").applyInArrow(link_tile, "source long, target long")
 
 
-def _crews(members: DataFrame, differ_in: str, scratch: Scratch) -> DataFrame:
+def _with_leader(members: DataFrame, bucket: str, differ_in: str, scratch: Scratch) -> DataFrame:
     """The ``members`` of each ``bucket`` in which they are not all the same in ``differ_in``, with its ``leader``."""
     mixed = (F.min(differ_in) != F.max(differ_in)).alias("mixed")
-    buckets = members.groupBy("bucket").agg(F.min("doc_id").alias("leader"), mixed).where("mixed").drop("mixed")
-    return lookup_join(members, scratch.keep(buckets), ["bucket"])
+    buckets = members.groupBy(bucket).agg(F.min("doc_id").alias("leader"), mixed).where("mixed").drop("mixed")
+    return lookup_join(members, scratch.keep(buckets), [bucket])
+
+
+def _crews(members: DataFrame, bucket: str, differ_in: str, scratch: Scratch) -> DataFrame:
+    """Each of those members once for every leader that it follows, however many buckets they share."""
+    return scratch.keep(_with_leader(members, bucket, differ_in, scratch).drop(bucket).distinct())
 
 
 def _part_count() -> Column:
@@ -98,7 +103,7 @@ def _own_part(parts: str) -> Column:
 def _seats_with_leader(crews: DataFrame) -> DataFrame:
     """Each follower in one of its crew's ``parts``, and the leader in all."""
     parts = F.when(F.expr("doc_id = leader"), F.expr("sequence(0L, parts - 1)")).otherwise(F.array(_own_part("parts")))
-    seats = crews.select("leader", "doc_id", "parts").distinct().withColumn("part", F.explode(parts))
+    seats = crews.withColumn("part", F.explode(parts))
     return seats.select(F.xxhash64("leader", "part").alias("tile"), "doc_id")
 
 
@@ -120,19 +125,19 @@ def _seats_across_components(crews: DataFrame, scratch: Scratch) -> DataFrame:
 
 
 def _rarest_shingles(texts: DataFrame, similarity: Similarity, scratch: Scratch) -> DataFrame:
-    """A ``bucket`` for each of a document's rarest shingles: so many that two alike documents share one."""
+    """A row per document and ``shingle`` for its rarest ones: so many that two alike documents share one."""
 
     def start() -> Converter:
         return lambda batch: [similarity.shingles(text).view(np.int64) for text in batch]
 
     sets = texts.withColumns({"shingles": map_texts("text", start, pa.list_(pa.int64())), "text": F.xxhash64("text")})
     sets = sets.withColumn("n_shingles", F.size("shingles").cast("long"))
-    held = scratch.keep(sets.withColumn("bucket", F.explode("shingles")).drop("shingles"))
-    shared = lookup_join(held, scratch.keep(held.groupBy("bucket").count().where("count > 1")), ["bucket"])
+    held = scratch.keep(sets.withColumn("shingle", F.explode("shingles")).drop("shingles"))
+    shared = lookup_join(held, scratch.keep(held.groupBy("shingle").count().where("count > 1")), ["shingle"])
     # Two alike sets share at least this many shingles, and the rarest of those is at least so far from the commonest.
-    from_commonest = F.row_number().over(Window.partitionBy("doc_id", "text").orderBy(F.desc("count"), "bucket"))
+    from_commonest = F.row_number().over(Window.partitionBy("doc_id", "text").orderBy(F.desc("count"), "shingle"))
     rare = from_commonest.cast("long") * 100 >= F.col("n_shingles") * similarity.percent
-    return shared.withColumn("rare", rare).where("rare").select("doc_id", "component_id", "n_shingles", "bucket")
+    return shared.withColumn("rare", rare).where("rare").select("doc_id", "component_id", "n_shingles", "shingle")
 
 
 def _components(links: DataFrame, scratch: Scratch) -> DataFrame:
@@ -151,12 +156,12 @@ def _settle(
     split: DataFrame, texts: DataFrame, components: DataFrame, similarity: Similarity, scratch: Scratch
 ) -> DataFrame:
     """``components``, merged along the links that lay between the tiles of the ``split`` crews."""
-    divided = _crews(_with_component(split, components), "component_id", scratch)
+    divided = _with_leader(_with_component(split, components), "crew", "component_id", scratch)
     unsettled = scratch.keep(divided.select("doc_id", "component_id").distinct())
     if unsettled.isEmpty():
         return components
     members = scratch.keep(_rarest_shingles(texts.join(broadcast_if_small(unsettled), "doc_id"), similarity, scratch))
-    crews = scratch.keep(_crews(members, "component_id", scratch).drop("bucket").distinct())
+    crews = _crews(members, "shingle", "component_id", scratch)
     links = _confirm(_seats_across_components(crews, scratch), texts, similarity)
     return _components(scratch.keep(links.union(components).where("source != target").distinct()), scratch)
 
@@ -175,13 +180,13 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     with Scratch() as scratch:
         sketches = scratch.keep(_sketches(docs, similarity))
         linkable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-        copies = _crews(linkable.select("doc_id", F.col("set_hash").alias("bucket")), "doc_id", scratch)
-        copies = scratch.keep(copies.where("doc_id != leader").selectExpr("doc_id", "leader", "bucket AS set_hash"))
+        copies = _with_leader(linkable.select("doc_id", "set_hash"), "set_hash", "doc_id", scratch)
+        copies = scratch.keep(copies.where("doc_id != leader"))
         distinct = linkable.join(broadcast_if_small(copies), ["doc_id", "set_hash"], "left_anti")
 
         members = distinct.select("doc_id", "n_shingles", F.explode("buckets").alias("bucket"))
-        crews = scratch.keep(_crews(members, "doc_id", scratch))
-        sizes = scratch.keep(crews.drop("bucket").distinct().groupBy("leader").agg(_part_count().alias("parts")))
+        crews = _crews(members, "bucket", "doc_id", scratch)
+        sizes = scratch.keep(crews.groupBy("leader").agg(_part_count().alias("parts")))
         candidates = scratch.keep(crews.select("doc_id").distinct())
         texts = scratch.keep(docs.join(broadcast_if_small(candidates), "doc_id", "left_semi").distinct())
 
@@ -189,7 +194,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
         links = _confirm(_seats_with_leader(crews), texts, similarity).union(copies.select("doc_id", "leader"))
         components = _components(scratch.keep(links), scratch)
         if not sizes.where("parts > 1").isEmpty():
-            split = crews.where("parts > 1").select("bucket", "doc_id")
+            split = crews.where("parts > 1").selectExpr("leader AS crew", "doc_id")
             components = _settle(split, texts, components, similarity, scratch)
 
         groups = _with_component(sketches.select("doc_id", "n_shingles"), components)
