@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from shoptrail.llm.batches import Converter, map_texts
 from shoptrail.llm.rows import excerpt, label_counts, sample_per_label
 
-_DICTIONARY_BYTES = 2**16
+# In a larger dictionary, which words each side happens to know would outweigh how the text is put together.
+_DICTIONARY_BYTES = 2**14
 _LEVEL = 3
 # A text is compressed in frames of this size. In one long frame it would soon serve as its own dictionary.
 _FRAME_BYTES = 1024
@@ -25,7 +26,7 @@ _HEADER_BYTES = 9
 # A text counts as if this many bytes of typical text were added, so a few words alone do not condemn it.
 _PRIOR_BYTES = 128
 _FOLDS = 4
-_RIDGE = 1e-3
+_RIDGE = 0.03
 
 
 def _frames(text: bytes) -> list[memoryview]:
@@ -69,23 +70,22 @@ def _sigmoid(logits: np.ndarray) -> np.ndarray:
 
 
 def _calibrate(measures: np.ndarray, good: np.ndarray) -> tuple[np.ndarray, float]:
-    """Platt scaling: the slopes and intercept of a logistic fit, by Newton's method with step halving.
+    """The slopes and intercept of a logistic fit, by Newton's method with step halving.
 
-    The targets are drawn in a little from 0 and 1, so the fit stays finite when the measures separate the labels.
+    A small ridge penalty keeps the fit finite when the measures separate the labels.
     """
     centre, spread = measures.mean(axis=0), measures.std(axis=0).clip(min=1e-6)
     inputs = np.column_stack([(measures - centre) / spread, np.ones(len(measures))])
-    targets = np.where(good, 1 - 1 / (good.sum() + 2), 1 / ((~good).sum() + 2))
 
     def loss(weights: np.ndarray) -> float:
         logits = inputs @ weights
-        return (np.logaddexp(0, logits) - targets * logits).sum() + _RIDGE * (weights @ weights) / 2
+        return (np.logaddexp(0, logits) - good * logits).sum() + _RIDGE * (weights @ weights) / 2
 
     weights, step = np.zeros(inputs.shape[1]), np.ones(inputs.shape[1])
     while np.abs(step).max() > 1e-7:
         chance = _sigmoid(inputs @ weights)
         curvature = inputs.T * (chance * (1 - chance)) @ inputs + _RIDGE * np.eye(len(weights))
-        step = np.linalg.solve(curvature, inputs.T @ (targets - chance) - _RIDGE * weights)
+        step = np.linalg.solve(curvature, inputs.T @ (good - chance) - _RIDGE * weights)
         while loss(weights + step) > loss(weights):
             step /= 2
         weights += step
