@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.columns import sums
-from shoptrail.sinks.layout import SMALL_PAGES, laid_out, pruning_filter
+from shoptrail.sinks.layout import SMALL_PAGES, laid_out, pruned
 from shoptrail.workspace import cached, hadoop_path
 
 # The id under which a job stores the state that it starts from.
@@ -103,7 +103,7 @@ class AppendTable:
         segments = self._segments(before)
         if not segments:
             return self._empty
-        rows = self._scan(segments).where(pruning_filter(probe, [name for name in self.order if name in on]))
+        rows = pruned(self._scan(segments), probe, [name for name in self.order if name in on])
         return self._current(rows.join(probe.select(*on).distinct(), list(on), "left_semi"), segments)
 
     def written_by(self, batch_id: int) -> DataFrame:

@@ -7,11 +7,15 @@ from itertools import batched
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from shoptrail.operators.skew import stored_bytes
+
 # Every partition is dealt out this many ways. Spark then merges small parts and splits large ones further.
 _WAYS = 8
 
 # A page is the least that a lookup in a sorted Parquet file reads.
 SMALL_PAGES = {"parquet.page.row.count.limit": "1000"}
+# Reading a table up to this size is quicker than finding out what to skip.
+UNPRUNED_BYTES = 2**20
 # The most keys that a filter spells out.
 _LISTED_KEYS = 1000
 # For a longer list than this, Parquet would read every page between its least and greatest value.
@@ -34,7 +38,7 @@ def _literal(value: str | date | int) -> str:
     return f"DATE '{value}'" if isinstance(value, date) else f"{value:d}"
 
 
-def pruning_filter(probe: DataFrame, columns: Sequence[str]) -> Column:
+def _pruning_filter(probe: DataFrame, columns: Sequence[str]) -> Column:
     """A filter that Parquet can skip pages by, and that passes every row which agrees with ``probe`` on ``columns``.
 
     The columns hold text, dates or integers, and go from coarse to fine. The finer ones are left out while the probe
@@ -50,3 +54,8 @@ def pruning_filter(probe: DataFrame, columns: Sequence[str]) -> Column:
                 conditions.append(" OR ".join(f"{name} IN ({', '.join(listed)})" for listed in lists))
             return F.expr(" AND ".join(f"({condition})" for condition in conditions) or "false")
     return F.lit(True)
+
+
+def pruned(stored: DataFrame, probe: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """The pages of a table sorted by ``columns`` that can hold rows which agree with ``probe`` on them."""
+    return stored.where(_pruning_filter(probe, columns)) if stored_bytes(stored) > UNPRUNED_BYTES else stored

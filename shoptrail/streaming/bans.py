@@ -16,7 +16,7 @@ from shoptrail.streaming.named_counters import NamedCounters
 from shoptrail.streaming.totals import daily_totals
 from shoptrail.workspace import cached
 
-_OUT_OF_ORDER = "clicks that change a ban came after later ones; feed them in order of arrival or accept late clicks"
+_OUT_OF_ORDER = "late clicks may change a ban; feed the batches in order of arrival, or accept late clicks"
 
 
 class BanningJob(AdJob):
@@ -58,6 +58,7 @@ class BanningJob(AdJob):
         named, field = slots.withColumn("counter_field", counter_field(*USER_AD)), self.opening_counters.keys
         return (
             named.join(self.opening_counters.matching(named, field), field, "left")
+            .repartition(*USER_AD)
             .join(self.counters.matching(slots, USER_AD, before=batch_id), USER_AD, "left")
             .selectExpr(
                 *slots.columns,
@@ -115,7 +116,7 @@ class BanFeedback(BanningJob):
     """Bans users who reach ``threshold`` clicks on one ad in a day, and drops their later clicks.
 
     With a ``sink``, its blacklist is shared: every batch honours the bans that others have added to it, and sends
-    it the job's new bans and changed counters. Late clicks count as usual, but one that would have banned its user
+    it the job's new bans and changed counters. Late clicks count as usual, but one that may have banned its user
     before clicks that are already accepted stops the job, unless ``accept_late`` is set.
     """
 
@@ -143,27 +144,26 @@ class BanFeedback(BanningJob):
             self.published.open(counters)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        if self.sink and self.published.last_batch(batch_id) != batch_id - 1 and batch_id:
+        if self.sink and batch_id and self.published.last_batch(before=batch_id) != batch_id - 1:
             raise InvalidParameters("this job has run without a sink, so the counters that it would send are short")
         with cached(slot_counts(batch)) as counts, cached(self.with_counters(counts, batch_id)) as slots:
-            known = self.blacklist.matching(counts, ["user_id"], before=batch_id)
-            with cached(first_offences(self.offences(slots))) as offences:
-                self.blacklist.write(self._new_bans(counts, offences, known, batch_id), batch_id)
+            known = self.blacklist.matching(slots, ["user_id"], before=batch_id)
+            self.blacklist.write(self._new_bans(slots, known, batch_id), batch_id)
             new = self.blacklist.written_by(batch_id)
             bans = known.unionByName(new)
             self.count(self.accepted(slots, bans), batch_id)
             if self.sink:
                 self.sink.put(blacklist_entries(new.where("banned_batch IS NOT NULL")))
-                self.published.count(self.accepted(counts, bans), F.sum("clicks"), batch_id)
+                self.published.count(self.accepted(slots, bans), F.sum("clicks"), batch_id)
         self.after_bans(batch, bans, batch_id)
 
-    def _new_bans(self, counts: DataFrame, offences: DataFrame, known: DataFrame, batch_id: int) -> DataFrame:
+    def _new_bans(self, slots: DataFrame, known: DataFrame, batch_id: int) -> DataFrame:
         """The batch's users whom others have listed, without a slot, and those who offend in it; all but ``known``."""
         listed = known.where("banned_batch IS NULL").select("user_id")
         if self.sink:
-            members = self.sink.members_among(blacklist_entries(counts.select("user_id").distinct()))
+            members = self.sink.members_among(blacklist_entries(slots.select("user_id").distinct()))
             listed = listed.union(members.select("store_field"))
-        own = self.in_order(offences.join(listed, "user_id", "left_anti"), batch_id)
+        own = self.in_order(first_offences(self.offences(slots)).join(listed, "user_id", "left_anti"), batch_id)
         # Grouping checks the order for known users too, whose bans a late click could move.
         bans = own.unionByName(listed, allowMissingColumns=True).withColumn("is_new", F.lit(True))
         bans = bans.unionByName(known.withColumn("is_new", F.lit(False))).groupBy("user_id")

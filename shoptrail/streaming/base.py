@@ -3,8 +3,10 @@
 import threading
 from abc import ABC, abstractmethod
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import ExitStack
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -109,14 +111,19 @@ class AdJob(StreamingJob):
     def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
         self.quarantine = self.append_table("quarantine", f"{declared_schema('ad_click_log')}, reason string")
+        self._beside = ThreadPoolExecutor(max_workers=1)
 
     def transform(self, source: DataFrame) -> DataFrame:
         return parse_ad_clicks(source)
 
     def process_records(self, records: DataFrame, batch_id: int) -> None:
         """Split one batch between the quarantine and :meth:`process`, so that no record can miss both."""
-        self.quarantine.write(rejected_ad_records(records), batch_id)
-        self.process(self.transform(records), batch_id)
+        quarantine = inheritable_thread_target(self.spark)(self.quarantine.write)
+        quarantined = self._beside.submit(quarantine, rejected_ad_records(records), batch_id)
+        try:
+            self.process(self.transform(records), batch_id)
+        finally:
+            quarantined.result()
 
     def writers(self, source: DataFrame) -> dict[str, DataStreamWriter]:
         if self.output_mode == "append":

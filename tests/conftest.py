@@ -7,6 +7,7 @@ import pytest
 
 from shoptrail.operators import skew
 from shoptrail.session import build_session
+from shoptrail.sinks import layout
 from tests.odd_shop import odd_tables
 from tests.support import write_tables
 
@@ -52,9 +53,10 @@ def odd_shop(tmp_path_factory) -> str:
 
 @pytest.fixture
 def as_if_large(monkeypatch):
-    """Make small tables take the paths meant for large ones: nothing is broadcast, and keys are soon hot."""
+    """Make small tables take the paths meant for large ones: no broadcast, pruned lookups, keys soon hot."""
     monkeypatch.setattr(skew, "BROADCAST_BYTES", -1)
     monkeypatch.setattr(skew, "MIN_SHARD_ROWS", 5)
+    monkeypatch.setattr(layout, "UNPRUNED_BYTES", -1)
 
 
 @pytest.fixture(scope="module", autouse=True)

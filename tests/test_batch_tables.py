@@ -71,7 +71,7 @@ def test_a_snapshot_is_its_last_batch(spark, tmp_path, values, monkeypatch):
     assert_rows(table.read(before=2), [("b", 1)])
 
 
-def test_a_lookup_reads_only_the_days_that_it_needs(spark, tmp_path):
+def test_a_lookup_reads_only_the_days_that_it_needs(spark, tmp_path, as_if_large):
     table = AppendTable(spark, str(tmp_path), "day date, name string", order=["day"], partitioned=True)
     stored = spark.sql("SELECT * FROM VALUES (DATE '2024-01-01', 'a'), (DATE '2024-01-02', 'a') AS t(day, name)")
     table.write(stored, 0)
@@ -80,7 +80,7 @@ def test_a_lookup_reads_only_the_days_that_it_needs(spark, tmp_path):
     assert "2024-01-02" in physical_plan(found).split("PartitionFilters")[1].split("\n")[0]
 
 
-def test_a_lookup_reads_no_more_as_unrelated_history_grows_tenfold(spark, tmp_path):
+def test_a_lookup_reads_no_more_as_unrelated_history_grows_tenfold(spark, tmp_path, as_if_large):
     scanned, keys = [], ["day", "name"]
     for users in (40_000, 400_000):
         table = KeyedTable(spark, str(tmp_path / str(users)), f"day date, {SCHEMA}", keys, order=keys)

@@ -6,6 +6,7 @@ import pytest
 
 from shoptrail.params import InvalidParameters
 from shoptrail.plans.queries import ad_area_ranking_json
+from shoptrail.sinks import layout
 from shoptrail.sources.streams import stream_table, topic_records
 from shoptrail.sources.tables import read_table
 from shoptrail.streaming import queries
@@ -26,7 +27,6 @@ from tests.support import (
     assert_matches_definition,
     assert_rows,
     drop_file,
-    frame,
     rows,
     select,
     utc,
@@ -42,6 +42,14 @@ BATCHES = [
 ]
 
 
+@pytest.fixture(scope="module", autouse=True)
+def pruned_lookups():
+    """These tables are tiny, but their lookups should skip pages as those of large ones do."""
+    with pytest.MonkeyPatch.context() as patch:
+        patch.setattr(layout, "UNPRUNED_BYTES", -1)
+        yield
+
+
 @pytest.mark.parametrize(
     ("job_type", "query", "opening"),
     [
