@@ -3,7 +3,7 @@
 import html
 import re
 from collections import Counter
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Set
 from typing import NamedTuple
 
 # Comments, declarations and elements whose content is not text, or else a tag: its slash, name and attributes.
@@ -22,7 +22,8 @@ _LONG_REFERENCE = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 
 # HTML elements by their part in a page.
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_PROSE = frozenset("p h1 h2 h3 h4 h5 h6 blockquote pre".split())
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+_PROSE = _HEADINGS | {"p", "blockquote", "pre"}
 _LISTS = frozenset("ul ol li dl dt dd table thead tbody tfoot tr td th caption figure figcaption".split())
 _FURNITURE = frozenset("nav aside header footer form menu dialog button select label svg template video audio".split())
 _LAYOUT = frozenset("html head body main article section div center address details summary hgroup fieldset hr".split())
@@ -51,7 +52,7 @@ class Token(NamedTuple):
     words: int
     # Whether it lies in a menu, advert, form or the like.
     furniture: bool
-    # The position of the token that opened the nearest <article> or <main> around it, or -1.
+    # Where in the page the nearest <article> or <main> around it starts, or -1.
     landmark: int
 
 
@@ -61,14 +62,17 @@ class _Element(NamedTuple):
     link: bool
     furniture: bool
     landmark: int
+    offset: int
 
 
-def _named_as_furniture(attributes: str, in_article: bool) -> bool:
+def _named_as_furniture(element: str, attributes: str, in_article: bool) -> bool:
+    # A heading's id is made from its own words, as in related-work.
+    naming = ("class", "role") if element in _HEADINGS else ("class", "role", "id")
     for name, *quoted in _ATTRIBUTE.findall(attributes):
         name, value = name.lower(), "".join(quoted)
         if name == "hidden" or name == "style" and _HIDING_STYLE.search(value):
             return True
-        for label in value.split() if name in ("class", "id", "role") else ():
+        for label in value.split() if name in naming else ():
             words = {word.lower() for word in _NAME_PART.findall(label.partition("-with-")[0])}
             if in_article or words & _ARTICLE_WORDS:
                 words.discard("header")
@@ -80,14 +84,21 @@ def _named_as_furniture(attributes: str, in_article: bool) -> bool:
 class _OpenElements:
     """The elements around the current place. Like a browser, it ends those that a page leaves open."""
 
-    def __init__(self) -> None:
-        self._stack = [_Element("", "", False, False, -1)]
+    def __init__(self, wrappers: Set[int]):
+        self._wrappers = wrappers
+        self._stack = [_Element("", "", False, False, -1, -1)]
         self._depths: Counter[str] = Counter()
 
     @property
     def top(self) -> _Element:
         return self._stack[-1]
 
+    def mistaken_wrappers(self) -> set[int]:
+        """Where the open elements start, if they would hide an article's title, as a form around a whole page does."""
+        hidden = self.top.furniture and self.top.landmark < 0 and self._depths["article"]
+        aside = any(self._depths[name] for name in ("aside", "nav", "footer"))
+        return {element.offset for element in self._stack} if hidden and not aside else set()
+
     def close(self, name: str) -> _Element:
         """End the nearest element of this name and return it. A stray end tag ends nothing."""
         if not self._depths[name]:
@@ -98,17 +109,17 @@ class _OpenElements:
             if element.name == name:
                 return element
 
-    def open(self, name: str, attributes: str, position: int) -> tuple[_Element, _Element]:
+    def open(self, name: str, attributes: str, offset: int) -> tuple[_Element, _Element]:
         """Start an element; return its parent and itself."""
         if name in _BLOCKS and self.top.block == "p":
             self.close("p")
         if name in _ENDED_BY_NEXT and self.top.block == name:
             self.close(name)
         parent = self.top
-        furniture = self._is_furniture(name, attributes)
-        landmark = position if name in ("article", "main") and not furniture else parent.landmark
+        furniture = offset not in self._wrappers and self._is_furniture(name, attributes)
+        landmark = offset if name in ("article", "main") and not furniture else parent.landmark
         link = parent.link or name == "a" and "href" in attributes.lower()
-        element = _Element(name, name if name in _BLOCKS else parent.block, link, furniture, landmark)
+        element = _Element(name, name if name in _BLOCKS else parent.block, link, furniture, landmark, offset)
         if name not in _VOID and not (attributes.endswith("/") and name not in _BLOCKS and name != "a"):
             self._stack.append(element)
             self._depths[name] += 1
@@ -123,7 +134,7 @@ class _OpenElements:
             return True
         if name in _FURNITURE and not (name == "header" and in_article):
             return True
-        return bool(attributes) and _named_as_furniture(attributes, in_article)
+        return bool(attributes) and _named_as_furniture(name, attributes, in_article)
 
 
 def _tag_kind(name: str) -> str:
@@ -141,9 +152,12 @@ def _run(source: str, around: _Element) -> Token:
     return Token(kind, text.replace("\n", " "), len(text.split()), around.furniture, around.landmark)
 
 
-def tokenize(page: str) -> list[Token]:
-    """The tokens of a page in order. Of a piece of furniture, only the outermost tags count."""
-    tokens, elements, done = [], _OpenElements(), 0
+def tokenize(page: str, wrappers: Set[int] = frozenset()) -> list[Token]:
+    """The tokens of a page in order. Of a piece of furniture, only the outermost tags count.
+
+    The elements that start at the offsets ``wrappers`` are not furniture, whatever they are called.
+    """
+    tokens, elements, done = [], _OpenElements(wrappers), 0
     for found in _MARKUP.finditer(page):
         if found.start() > done:
             tokens.append(_run(page[done : found.start()], elements.top))
@@ -155,7 +169,9 @@ def tokenize(page: str) -> list[Token]:
         if slash:
             element, parent = elements.close(name), elements.top
         else:
-            parent, element = elements.open(name, attributes, len(tokens))
+            parent, element = elements.open(name, attributes, found.start())
+            if name == "h1" and not wrappers and (mistaken := elements.mistaken_wrappers()):
+                return tokenize(page, mistaken)
         if not (parent.furniture and element.furniture):
             kind = "furniture tag" if element.furniture else _tag_kind(name)
             stands_for = "\n" if name in _BLOCKS else " " if name == "br" else ""

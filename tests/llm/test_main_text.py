@@ -26,6 +26,8 @@ LAYOUTS = {
     "unnamed": f"<div class=x1>{LINKS}</div><div class=x2>{TITLE}{BODY}</div><div>{LINKS}</div><div>Site 2024</div>",
     "table": f"<TABLE><TR><TD>{LINKS}<TD>{TITLE}{BODY}<TD>{LINKS}</TR><TR><TD>Site 2024</TABLE>",
     "teasers": f"<article><p>Another story</p></article><article>{TITLE}{BODY}</article><div><p>{CHATTER}</p></div>",
+    "wrapped": f"<form><div class=sidebar-left><div class=sidebar>{CHATTER}</div><article class=comments-open>"
+    f"{TITLE.replace('<h1>', '<h1 id=side-dishes>')}{BODY}</article></div></form>",
     "unclosed": f"<p class=notice>We moved<form><main>{TITLE}<p hidden>Not shown{BODY}<script>cut off",
 }
 

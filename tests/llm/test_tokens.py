@@ -12,7 +12,8 @@ from tests.llm.corpus import assert_other_columns_survive, documents, prose
 from tests.support import assert_rows
 
 # Parts of made-up texts that are hard to split: runs of spaces, special strings, combining marks and rare scripts.
-AWKWARD = [" ", " ", "   ", "\n", "\t", "▁", "<s>", "<|endoftext|>", "the", "ing", "'s", "é", "é", "山水", "🙂", "12", "."]
+AWKWARD = [" ", " ", "   ", "\n", "\t", "▁", "<s>", "<|endoftext|>"]
+AWKWARD += ["the", "ing", "'s", "é", "é", "山水", "🙂", "12", "."]
 
 
 def whole_text_counts(file: Path, texts: list[str]) -> list[int]:
