@@ -93,7 +93,7 @@ def _merged_windows(pieces: DataFrame, window_bytes: int, scratch: Scratch) -> D
 
 
 def _seen_in_other_pieces(distinct: DataFrame, window_bytes: int, scratch: Scratch) -> DataFrame:
-    """The bytes ``seen_from`` up to ``seen_to`` of each piece that a document before its ``first_doc`` holds.
+    """The bytes ``seen_from`` up to ``seen_to`` of each piece that an ``earliest`` document, before its first, holds.
 
     They make one range for each ``stretch`` of positions that is so short that all its windows touch.
     """
@@ -106,7 +106,11 @@ def _seen_in_other_pieces(distinct: DataFrame, window_bytes: int, scratch: Scrat
         windows = windows.unionByName(merged, allowMissingColumns=True)
     stretch = F.expr(f"position div {window_bytes} AS stretch")
     seen = windows.where("earliest < first_doc").groupBy("anchor", "piece_hash", stretch)
-    return seen.agg(F.min("position").alias("seen_from"), (F.max("position") + window_bytes).alias("seen_to"))
+    return seen.agg(
+        F.min("earliest").alias("earliest"),
+        F.min("position").alias("seen_from"),
+        (F.max("position") + window_bytes).alias("seen_to"),
+    ).drop("stretch")
 
 
 def _repeated_ranges(texts: DataFrame, total_bytes: int, window_bytes: int, scratch: Scratch) -> DataFrame:
@@ -114,17 +118,16 @@ def _repeated_ranges(texts: DataFrame, total_bytes: int, window_bytes: int, scra
     places = scratch.keep(anchors.shared_places(texts, total_bytes, window_bytes))
     pieces = scratch.keep(anchors.cut_pieces(texts, places, window_bytes).withColumn("piece_hash", F.xxhash64("piece")))
     scratch.release(places)
-    distinct = pieces.groupBy("anchor", "piece").agg(F.min("doc_id").alias("first_doc"))
+    holders = F.min("doc_id").alias("first_doc"), F.max("doc_id").alias("last_doc")
+    distinct = pieces.groupBy("anchor", "piece").agg(*holders)
     distinct = scratch.keep(distinct.withColumn("piece_hash", F.xxhash64("piece")))
-    seen = scratch.keep(_seen_in_other_pieces(distinct, window_bytes, scratch))
 
     identity = ["anchor", "piece_hash"]
-    verdicts = distinct.select(*identity, "first_doc", F.length("piece").alias("length")).join(seen, identity, "left")
-    verdicts = scratch.keep(verdicts.drop("stretch"))
+    seen_whole = distinct.where("first_doc < last_doc").select(*identity, "first_doc", F.lit(0), F.length("piece"))
+    seen = scratch.keep(_seen_in_other_pieces(distinct.drop("last_doc"), window_bytes, scratch).union(seen_whole))
     scratch.release(distinct)
-    judged = lookup_join(pieces.drop("piece"), verdicts, identity).where("doc_id > first_doc OR seen_from IS NOT NULL")
-    start, end = "start + if(doc_id > first_doc, 0, seen_from)", "start + if(doc_id > first_doc, length, seen_to)"
-    return judged.selectExpr("doc_id", "text_hash", f"{start} AS start", f"{end} AS end")
+    repeated = lookup_join(pieces.drop("piece"), seen, identity).where("doc_id > earliest")
+    return repeated.selectExpr("doc_id", "text_hash", "start + seen_from AS start", "start + seen_to AS end")
 
 
 def _spans(docs: DataFrame, window_bytes: int) -> DataFrame:
