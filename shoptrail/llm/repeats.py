@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from shoptrail.llm import anchors
 from shoptrail.llm.batches import utf8
 from shoptrail.llm.rows import boxed, document_key
+from shoptrail.operators.intervals import with_run_number
 from shoptrail.operators.skew import broadcast_if_small, lookup_join, stored_bytes
 from shoptrail.workspace import Scratch, materialize
 
@@ -57,6 +58,15 @@ def _rerank(suffixes: DataFrame) -> DataFrame:
     return ranked.where("earliest < latest").drop("ahead", "latest")
 
 
+def _with_rank_ahead(suffixes: DataFrame, step: int) -> DataFrame:
+    """Pair each suffix with the one ``step`` bytes ``ahead`` in its piece, and drop it if that has been dropped."""
+    in_strides = Window.partitionBy("anchor").orderBy("piece_hash", "lane", "position")
+    following = {f"next_{name}": F.lead(name).over(in_strides) for name in ("rank", "piece_hash", "position")}
+    paired = suffixes.withColumn("lane", F.col("position") % step).withColumns(following)
+    paired = paired.where(f"next_piece_hash = piece_hash AND next_position = position + {step}")
+    return paired.select(*suffixes.columns, F.col("next_rank").alias("ahead"))
+
+
 def _sorted_windows(pieces: DataFrame, window_bytes: int) -> DataFrame:
     """Prefix doubling: the ``earliest`` document with the window at each ``position`` that is not unique.
 
@@ -71,15 +81,14 @@ def _sorted_windows(pieces: DataFrame, window_bytes: int) -> DataFrame:
         .sortWithinPartitions("anchor")
         .withColumn("last_window", F.length("piece") - window_bytes)
         .withColumn("position", F.explode(F.sequence(F.lit(0), F.length("piece") - lengths[1])))
-        .withColumn("rank", F.substring("piece", F.col("position") + 1, seed))
-        .withColumn("ahead", F.substring("piece", F.col("position") + (1 + steps[0]), seed))
+        # Strings are compared byte by byte as well, and unlike binary values without being copied first.
+        .withColumn("rank", F.substring("piece", F.col("position") + 1, seed).cast("string"))
+        .withColumn("ahead", F.substring("piece", F.col("position") + (1 + steps[0]), seed).cast("string"))
         .drop("piece")
     )
-    along_piece = Window.partitionBy("anchor", "piece_hash").orderBy("position")
     for done, step in enumerate(steps):
         if done:
-            ahead = F.max("rank").over(along_piece.rangeBetween(step, step))
-            suffixes = suffixes.drop("earliest").withColumn("ahead", ahead).where("ahead IS NOT NULL")
+            suffixes = _with_rank_ahead(suffixes.drop("earliest"), step)
         suffixes = _rerank(suffixes.where(_feeds_a_window(steps[done + 1 :])))
     return suffixes
 
@@ -146,16 +155,11 @@ def _spans(docs: DataFrame, window_bytes: int) -> DataFrame:
         total_bytes = whole.agg(F.sum("end")).first()[0] or 0
         ranges = copies.union(_repeated_ranges(others, total_bytes, window_bytes, scratch))
 
-        # With starts and ends sorted apart, a span stops wherever an end lies before the next start.
-        bounds = ranges.groupBy(F.struct("doc_id", "text_hash").alias("key")).agg(
-            F.expr("sort_array(collect_list(start)) AS starts"), F.expr("sort_array(collect_list(end)) AS ends")
-        )
-        merged = bounds.selectExpr(
-            "key",
-            "filter(starts, (at, i) -> i = 0 OR at > get(ends, i - 1)) AS start",
-            "filter(ends, (at, i) -> i = size(ends) - 1 OR at < get(starts, i + 1)) AS end",
-        )
-        return materialize(merged.select("key", F.arrays_zip("start", "end").alias("spans")))
+        runs = with_run_number(ranges, ["doc_id", "text_hash"], "start", "end", max_gap=0)
+        span = F.expr("struct(min(start) AS start, max(end) AS end) AS span")
+        merged = runs.groupBy("doc_id", "text_hash", "run").agg(span)
+        listed = merged.groupBy("doc_id", "text_hash").agg(F.sort_array(F.collect_list("span")).alias("spans"))
+        return materialize(listed.select(F.struct("doc_id", "text_hash").alias("key"), "spans"))
 
 
 def _cut_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
