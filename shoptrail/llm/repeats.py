@@ -17,13 +17,13 @@ from shoptrail.llm import anchors
 from shoptrail.llm.batches import utf8
 from shoptrail.llm.rows import boxed, document_key
 from shoptrail.operators.intervals import with_run_number
-from shoptrail.operators.skew import broadcast_if_small, lookup_join, stored_bytes
+from shoptrail.operators.skew import Salt, broadcast_if_small, lookup_join, stored_bytes
 from shoptrail.workspace import Scratch, materialize
 
 # A prefix of up to this many bytes serves as its own rank.
 _SEED_BYTES = 8
 # The suffixes of about this many stored bytes of pieces are sorted by one task.
-_SORT_BYTES = 2**20
+_SORT_BYTES = 2**21
 # An anchor with more distinct pieces than this is split, as at the edge of a passage that many documents quote.
 CROWD_PIECES = 1000
 
@@ -78,13 +78,15 @@ def _sorted_windows(pieces: DataFrame, window_bytes: int) -> DataFrame:
     tasks = max(pieces.sparkSession.sparkContext.defaultParallelism, stored_bytes(pieces) // _SORT_BYTES)
     suffixes = (
         pieces.repartition(tasks, "anchor")
-        .sortWithinPartitions("anchor")
+        # The suffixes of a piece that has its anchor to itself are unique from the start.
+        .withColumn("rivals", F.count("*").over(Window.partitionBy("anchor")))
+        .where("rivals > 1")
         .withColumn("last_window", F.length("piece") - window_bytes)
         .withColumn("position", F.explode(F.sequence(F.lit(0), F.length("piece") - lengths[1])))
         # Strings are compared byte by byte as well, and unlike binary values without being copied first.
         .withColumn("rank", F.substring("piece", F.col("position") + 1, seed).cast("string"))
         .withColumn("ahead", F.substring("piece", F.col("position") + (1 + steps[0]), seed).cast("string"))
-        .drop("piece")
+        .drop("piece", "rivals")
     )
     for done, step in enumerate(steps):
         if done:
@@ -106,12 +108,10 @@ def _seen_in_other_pieces(distinct: DataFrame, window_bytes: int, scratch: Scrat
 
     They make one range for each ``stretch`` of positions that is so short that all its windows touch.
     """
-    variants = scratch.keep(distinct.groupBy("anchor").agg(F.count("*").alias("variants")).where("variants > 1"))
-    rivals = scratch.keep(lookup_join(distinct, variants, ["anchor"]))
-    crowded = F.col("variants") > CROWD_PIECES
-    windows = _sorted_windows(rivals.where(~crowded).drop("variants"), window_bytes)
-    if not rivals.where(crowded).isEmpty():
-        merged = _merged_windows(rivals.where(crowded), window_bytes, scratch)
+    crowds = scratch.keep(distinct.groupBy("anchor").count().where(F.col("count") > CROWD_PIECES))
+    windows = _sorted_windows(lookup_join(distinct, crowds, ["anchor"], "left_anti"), window_bytes)
+    if not crowds.isEmpty():
+        merged = _merged_windows(lookup_join(distinct, crowds, ["anchor"], "left_semi"), window_bytes, scratch)
         windows = windows.unionByName(merged, allowMissingColumns=True)
     stretch = F.expr(f"position div {window_bytes} AS stretch")
     seen = windows.where("earliest < first_doc").groupBy("anchor", "piece_hash", stretch)
@@ -135,7 +135,9 @@ def _repeated_ranges(texts: DataFrame, total_bytes: int, window_bytes: int, scra
     seen_whole = distinct.where("first_doc < last_doc").select(*identity, "first_doc", F.lit(0), F.length("piece"))
     seen = scratch.keep(_seen_in_other_pieces(distinct.drop("last_doc"), window_bytes, scratch).union(seen_whole))
     scratch.release(distinct)
-    repeated = lookup_join(pieces.drop("piece"), seen, identity).where("doc_id > earliest")
+    # Both sides grow in step with the corpus, so neither is ever broadcast.
+    salt = Salt(pieces, identity)
+    repeated = salt.scatter(pieces.drop("piece")).join(salt.replicate(seen), salt.keys).where("doc_id > earliest")
     return repeated.selectExpr("doc_id", "text_hash", "start + seen_from AS start", "start + seen_to AS end")
 
 
