@@ -21,7 +21,7 @@ from shoptrail.operators.skew import Salt, broadcast_if_small, lookup_join, stor
 from shoptrail.workspace import Scratch, materialize
 
 # A prefix of up to this many bytes serves as its own rank.
-_SEED_BYTES = 8
+_SEED_BYTES = 16
 # The suffixes of about this many stored bytes of pieces are sorted by one task.
 _SORT_BYTES = 2**21
 # An anchor with more distinct pieces than this is split, as at the edge of a passage that many documents quote.
@@ -29,7 +29,7 @@ CROWD_PIECES = 1000
 
 
 def _prefix_lengths(window_bytes: int) -> list[int]:
-    """Lengths that at most double from the seed's to the window's, such as 7, 13, 25, 50."""
+    """Lengths that at most double from the seed's to the window's, such as 13, 25, 50."""
     lengths = [window_bytes]
     while len(lengths) < 2 or lengths[-1] > _SEED_BYTES:
         lengths.append(math.ceil(lengths[-1] / 2))
