@@ -159,11 +159,14 @@ class BanFeedback(BanningJob):
 
     def _new_bans(self, slots: DataFrame, known: DataFrame, batch_id: int) -> DataFrame:
         """The batch's users whom others have listed, without a slot, and those who offend in it; all but ``known``."""
-        listed = known.where("banned_batch IS NULL").select("user_id")
+        offences = first_offences(self.offences(self.accepted(slots, known)))
+        listed = known.select("user_id").limit(0)
         if self.sink:
             members = self.sink.members_among(blacklist_entries(slots.select("user_id").distinct()))
-            listed = listed.union(members.select("store_field"))
-        own = self.in_order(first_offences(self.offences(slots)).join(listed, "user_id", "left_anti"), batch_id)
+            listed = members.selectExpr("store_field AS user_id")
+        if offences.isEmpty():
+            return listed.join(known, "user_id", "left_anti").withColumn("banned_batch", F.lit(None))
+        own = self.in_order(offences.join(listed, "user_id", "left_anti"), batch_id)
         # Grouping checks the order for known users too, whose bans a late click could move.
         bans = own.unionByName(listed, allowMissingColumns=True).withColumn("is_new", F.lit(True))
         bans = bans.unionByName(known.withColumn("is_new", F.lit(False))).groupBy("user_id")
