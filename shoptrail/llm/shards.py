@@ -16,7 +16,9 @@ def _fingerprint(rows: DataFrame) -> Column:
     for name, kind in rows.dtypes:
         value = column_named(name)
         parts += [value.isNull(), value.cast("string") if "map<" in kind or "variant" in kind else value]
-    return F.struct(F.xxhash64(F.lit(1), *parts).alias("high"), F.xxhash64(F.lit(2), *parts).alias("low"))
+    halves = F.struct(F.xxhash64(F.lit(1), *parts), F.xxhash64(F.lit(2), *parts))
+    # This is its type once stored. A join would otherwise cast it, and shuffle the rows again for that.
+    return halves.cast("struct<high: long, low: long>")
 
 
 def _ranked(rows: DataFrame, groups: list[str], total: int) -> DataFrame:
