@@ -1,8 +1,9 @@
 """Benchmark decontamination by the q-gram lemma (Rasmussen, Stoye and Myers, "Efficient q-gram filters", 2006).
 
 A passage of m characters that matches a text with at most k edits shares at least m + 1 - q (k + 1) of its q-grams
-with it, on k + 1 neighbouring diagonals. So shared q-grams are counted in overlapping bands of diagonals, and only
-bands that reach the bound are aligned. The filter loses no match, and the alignment admits no false one.
+with it, on k + 1 neighbouring diagonals. So the q-grams shared with a whole item are counted in overlapping bands of
+diagonals, and only bands that reach the bound are aligned. The alignment is local: a passage may start and end
+anywhere in the item. The filter loses no match, and the alignment admits no false one.
 """
 
 import math
@@ -22,33 +23,42 @@ from shoptrail.workspace import Scratch, materialize
 
 # A text is searched in halves if it shares more q-grams than this, which bounds a task's memory.
 _HITS_AT_ONCE = 2**20
-_BANDS_AT_ONCE = 4096
+_SEEDS_AT_ONCE = 4096
 _SIEVE_BITS = 22
-# Folded text never holds this character.
+# Folded text never holds these characters.
 _NO_TEXT = "\0"
+_NO_ITEM = "\1"
 
 
 @dataclass(frozen=True)
 class LeakRule:
     """What counts as a leak, in characters of folded text: case, punctuation and spacing are ignored.
 
-    An item is cut into passages of ``passage_chars``, one starting every ``stride_chars`` and one ending with it; a
-    shorter item is one passage. A document leaks the item if it holds a passage with edits to at most
-    ``edit_percent`` of its characters. Items under ``min_chars`` turn up by chance and are not looked for.
+    A passage is any stretch of an item that has at least ``passage_chars`` characters or ``passage_words`` whole
+    words, or else the whole item. A document leaks the item if it holds a passage with edits to at most
+    ``edit_percent`` of its characters. Passages under ``min_chars`` turn up by chance and are not looked for.
+
+    A leak's edits are those of its best passage: of all up to ``deciding_chars``, the one that stays furthest within
+    its budget, and then has fewest. So an edit counts if enough matching text lies beyond it.
     """
 
-    passage_chars: int = 120
-    stride_chars: int = 30
+    passage_chars: int = 70
+    passage_words: int = 13
     edit_percent: int = 8
     min_chars: int = 30
     gram_chars: int = 9
 
     def __post_init__(self) -> None:
-        if not 0 < self.min_chars <= self.passage_chars or self.stride_chars < 1:
+        if not 0 < self.min_chars <= self.passage_chars or self.passage_words < 1:
             raise ValueError("lengths must be positive, and min_chars at most passage_chars")
-        if self.shared_grams(np.arange(self.min_chars, self.passage_chars + 1)).min() < 1:
+        if self.shared_grams(np.arange(self.min_chars, self.deciding_chars + 1)).min() < 1:
             raise ValueError("so many edits can destroy every q-gram of a passage; lower gram_chars")
 
+    @property
+    def deciding_chars(self) -> int:
+        """No longer passage need be aligned: if it matches, then one of its halves is a passage that matches too."""
+        return 2 * self.passage_chars - 1
+
     def edit_budget(self, chars: np.ndarray | int) -> np.ndarray | int:
         return chars * self.edit_percent // 100
 
@@ -56,12 +66,13 @@ class LeakRule:
         """The q-grams of a passage that survive any edits within the budget."""
         return chars + 1 - self.gram_chars * (self.edit_budget(chars) + 1)
 
-    def passages(self, item: str) -> list[str]:
-        folded = fold(item)
-        if len(folded) < self.min_chars:
-            return []
-        last = max(0, len(folded) - self.passage_chars)
-        return [folded[at : at + self.passage_chars] for at in (*range(0, last, self.stride_chars), last)]
+    def shortest_passages(self, item: str) -> np.ndarray:
+        """For each end from 0 to the length of a folded item, the shortest passage there; over the end if none fits."""
+        ends = np.arange(len(item) + 1)
+        gaps = np.flatnonzero(_code_points(f" {item} ") == ord(" "))
+        first_word = np.searchsorted(gaps[1:] - 1, ends, side="right") - self.passage_words
+        lengths = np.where(first_word >= 0, ends - gaps.take(first_word, mode="clip"), len(item))
+        return lengths.clip(self.min_chars, self.passage_chars)
 
 
 def _code_points(text: str) -> np.ndarray:
@@ -69,48 +80,55 @@ def _code_points(text: str) -> np.ndarray:
 
 
 class PassageIndex:
-    """The q-grams of a block of passages, and the search for those passages in folded texts."""
+    """The q-grams of a block of folded items of at least ``min_chars``, and the search for their passages in texts."""
 
-    def __init__(self, passages: list[str], rule: LeakRule):
+    def __init__(self, items: list[str], rule: LeakRule):
         self._rule = rule
-        self._lengths = np.array([len(passage) for passage in passages])
-        padded = "".join(passage.ljust(rule.passage_chars, _NO_TEXT) for passage in passages)
-        self._chars = _code_points(padded).reshape(len(passages), rule.passage_chars)
+        lengths = np.array([len(item) for item in items])
+        self._chars = _code_points(_NO_ITEM.join(["", *items, ""]))
+        self._item_ends = np.cumsum(lengths + 1)
+        self._item_starts = self._item_ends - lengths
         # The diagonals of a match lie within two neighbouring cells of this width, which make up a band.
-        self._cell = rule.edit_budget(rule.passage_chars) + 1
+        self._cell = rule.edit_budget(rule.deciding_chars) + 1
+        self._reach = rule.deciding_chars + self._cell
+
+        self._shortest = np.concatenate([[rule.passage_chars], *map(rule.shortest_passages, items)])
+        # The lemma's bound does not rise steadily with the length, so an item takes the least of all its passages.
+        bounds = np.minimum.accumulate(rule.shared_grams(np.arange(rule.deciding_chars, -1, -1)))[::-1]
+        self._demanded = bounds[np.minimum.reduceat(self._shortest, self._item_starts)]
 
-        places = ranges(np.arange(len(passages)) * rule.passage_chars, self._lengths - rule.gram_chars + 1)
-        hashes = gram_hashes(self._chars.ravel(), rule.gram_chars)[places]
+        places = ranges(self._item_starts, lengths - rule.gram_chars + 1)
+        hashes = gram_hashes(self._chars, rule.gram_chars)[places]
         self._places = places[np.argsort(hashes)]
+        self._items = np.searchsorted(self._item_ends, self._places)
         self._grams, self._counts = np.unique(hashes, return_counts=True)
         self._starts = np.cumsum(self._counts) - self._counts
         self._sieve = np.zeros(2**_SIEVE_BITS, bool)
         self._sieve[self._grams >> (32 - _SIEVE_BITS)] = True
 
     def search(self, texts: list[str]) -> dict[tuple[int, int], int]:
-        """The fewest edits for each text and passage, by their positions, that match within the budget."""
+        """For each folded text and item that it leaks, by their positions, the edits of the best passage."""
         # No alignment within the budget can bridge this gap between two texts.
         gap = _NO_TEXT * self._cell
         bounds = np.cumsum([len(text) + len(gap) for text in texts])
-        fewest: dict[tuple[int, int], int] = {}
-        for passages, ends, edits in self._matches(gap.join(texts), 0):
-            rows = np.searchsorted(bounds, ends, side="right")
-            for row, passage, cost in np.unique(np.column_stack([rows, passages, edits]), axis=0).tolist():
-                fewest[row, passage] = min(cost, fewest.get((row, passage), cost))
-        return fewest
+        best: dict[tuple[int, int], int] = {}
+        for items, positions, costs in self._matches(gap.join(texts), 0):
+            rows = np.searchsorted(bounds, positions, side="right")
+            for row, item, cost in np.unique(np.column_stack([rows, items, costs]), axis=0).tolist():
+                best[row, item] = min(cost, best.get((row, item), cost))
+        return {pair: cost % self._cell for pair, cost in best.items()}
 
     def _matches(self, text: str, offset: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-        """The passage, last character and edits of every match in ``text``, which starts at ``offset``."""
-        reach = self._rule.passage_chars + self._cell
+        """The item, a matching character and the cost of every match in ``text``, which starts at ``offset``."""
+        reach = self._reach
         if len(text) <= max(2 * BATCH_BYTES, 4 * reach):
-            chars = _code_points(text)
-            positions, grams = self._known_grams(chars)
+            chars = _code_points(_NO_TEXT * reach + text + _NO_TEXT * reach)
+            positions, grams = self._known_grams(chars[reach:-reach])
             if self._counts[grams].sum() <= _HITS_AT_ONCE or len(text) <= 4 * reach:
-                passages, diagonals = self._full_bands(positions, grams)
-                for first in range(0, len(passages), _BANDS_AT_ONCE):
-                    some = slice(first, first + _BANDS_AT_ONCE)
-                    matched, ends, edits = self._align(chars, passages[some], diagonals[some])
-                    yield matched, ends + offset, edits
+                seeds = self._seeds(chars, positions + reach, grams)
+                for first in range(0, len(seeds), _SEEDS_AT_ONCE):
+                    items, matched, costs = self._align(chars, *seeds[first : first + _SEEDS_AT_ONCE].T)
+                    yield items, matched - reach + offset, costs
                 return
         middle = len(text) // 2
         yield from self._matches(text[: middle + reach], offset)
@@ -124,70 +142,102 @@ class PassageIndex:
         known = self._grams[grams] == hashes[positions]
         return positions[known], grams[known]
 
-    def _full_bands(self, positions: np.ndarray, grams: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The passage and lowest diagonal of each band that has as many shared q-grams as the lemma demands."""
-        width = self._rule.passage_chars
-        passages, offsets = np.divmod(self._places[ranges(self._starts[grams], self._counts[grams])], width)
-        cells = (np.repeat(positions, self._counts[grams]) - offsets + width) // self._cell
-        bands, shared = np.unique(passages << 32 | cells, return_counts=True)
+    def _seeds(self, chars: np.ndarray, positions: np.ndarray, grams: np.ndarray) -> np.ndarray:
+        """Where runs of shared q-grams start in bands that have as many as the lemma demands: item, place, position.
+
+        Any one run of a match leads to all of it, so those in the lower cell of a band are enough.
+        """
+        hits = ranges(self._starts[grams], self._counts[grams])
+        items, places, positions = self._items[hits], self._places[hits], np.repeat(positions, self._counts[grams])
+        cells = items << 32 | (positions - places + len(self._chars)) // self._cell
+        bands, shared = np.unique(cells, return_counts=True)
         shared[:-1] += shared[1:] * (np.diff(bands) == 1)
-        passages, cells = np.divmod(bands[shared >= self._rule.shared_grams(self._lengths[bands >> 32])], 2**32)
-        return passages, cells * self._cell - width
+        runs = np.flatnonzero(chars[positions - 1] != self._chars[places - 1])
+        runs = runs[np.isin(cells[runs], bands[shared >= self._demanded[bands >> 32]])]
+        return np.column_stack([items[runs], places[runs], positions[runs]])
 
-    def _align(self, chars: np.ndarray, passages: np.ndarray, diagonals: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Edit distances of whole passages to any stretch of the text, for all bands at once.
+    def _align(
+        self, chars: np.ndarray, items: np.ndarray, places: np.ndarray, positions: np.ndarray
+    ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The item, position and least cost of the seeds that lie in a matching passage.
 
-        A band is widened by the budget on both sides, for edits before the first or after the last shared q-gram.
+        Every way of sharing the edits between the two sides of a seed is tried, each with its longest stretch.
+        A cost orders passages from best to worst, and its remainder by the cell width is their edits.
+        """
+        before = self._extend(chars, places - 1, positions - 1, places - self._item_starts[items], -1)
+        after = self._extend(chars, places, positions, self._item_ends[items] - places, 1)
+        lengths = np.minimum(before[:, None] + after, self._rule.deciding_chars)
+        edits = np.add.outer(np.arange(self._cell), np.arange(self._cell))[:, :, None]
+        spare = lengths * self._rule.edit_percent - 100 * edits
+        matches = (lengths >= self._shortest[places + after]) & (spare >= 0)
+        costs = np.where(matches, edits - spare * self._cell, self._cell).min(axis=(0, 1))
+        found = costs < self._cell
+        return items[found], positions[found], costs[found]
+
+    def _extend(
+        self, chars: np.ndarray, places: np.ndarray, positions: np.ndarray, room: np.ndarray, direction: int
+    ) -> np.ndarray:
+        """For 0, 1, 2 ... edits and each seed, how many of the item's next ``room`` characters align with the text.
+
+        This is Ukkonen's banded alignment: an edit widens the band by a diagonal on either side, and each diagonal
+        keeps only its furthest point.
         """
-        lanes = np.arange(4 * self._cell, dtype=np.int32)[:, None]
-        starts, lengths = diagonals - self._cell, self._lengths[passages]
-        at = starts + np.arange(self._rule.passage_chars + len(lanes))[:, None]
-        text = np.where((at >= 0) & (at < len(chars)), chars.take(at, mode="clip"), ord(_NO_TEXT))
-        costs = np.zeros((len(lanes), len(passages)), np.int32)
-        for done, wanted in enumerate(self._chars[passages].T):
-            step = costs + (text[done : done + len(lanes)] != wanted)
-            np.minimum(step[:-1], costs[1:] + 1, out=step[:-1])
-            step = np.minimum.accumulate(step - lanes) + lanes
-            costs = np.where(done < lengths, step, costs)
-        lane, band = np.nonzero(costs <= self._rule.edit_budget(lengths))
-        return passages[band], starts[band] + lane + lengths[band] - 1, costs[lane, band]
-
-
-def _scan(texts: DataFrame, passages: list[str], rule: LeakRule) -> DataFrame:
-    """The ``key``, ``passage`` and ``edits`` of every match of ``passages`` in the ``text`` of a ``key``."""
+        room = np.minimum(room, self._rule.deciding_chars)
+        front, furthest = np.zeros((1, len(places)), np.int64), []
+        for edits in range(self._cell):
+            shifted = positions + direction * np.arange(-edits, edits + 1)[:, None]
+            same = self._chars[places + direction * front] == chars[shifted + direction * front]
+            lanes, seeds = np.nonzero(same & (front < room))
+            while len(seeds):
+                front[lanes, seeds] = done = front[lanes, seeds] + 1
+                same = self._chars[places[seeds] + direction * done] == chars[shifted[lanes, seeds] + direction * done]
+                going = same & (done < room[seeds])
+                lanes, seeds = lanes[going], seeds[going]
+            furthest.append(front.max(axis=0))
+            wider = np.zeros((len(front) + 2, len(places)), np.int64)
+            wider[:-2] = front + 1
+            np.maximum(wider[1:-1], front + 1, out=wider[1:-1])
+            np.maximum(wider[2:], front, out=wider[2:])
+            front = np.minimum(wider, room)
+        return np.array(furthest)
+
+
+def _scan(texts: DataFrame, items: list[str], rule: LeakRule) -> DataFrame:
+    """The ``key``, ``item`` and ``edits`` of every leak of the folded ``items`` in the ``text`` of a ``key``."""
 
     def find_passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         index = None
         for batch in batches:
-            index, first = index or PassageIndex(passages, rule), 0
+            index, first = index or PassageIndex(items, rule), 0
             for some in balanced(text.as_py() for text in batch["text"]):
                 if found := index.search([fold(decode(text)) for text in some]):
                     keys = batch["key"].take([first + row for row, _ in found])
-                    matched, edits = [passages[passage] for _, passage in found], pa.array(found.values(), pa.int32())
-                    yield pa.record_batch({"key": keys, "passage": matched, "edits": edits})
+                    matched, edits = [items[item] for _, item in found], pa.array(found.values(), pa.int32())
+                    yield pa.record_batch({"key": keys, "item": matched, "edits": edits})
                 first += len(some)
 
-    schema = texts.selectExpr("key", "string(NULL) AS passage", "int(NULL) AS edits").schema
+    schema = texts.selectExpr("key", "string(NULL) AS item", "int(NULL) AS edits").schema
     return texts.mapInArrow(find_passages, schema)
 
 
 def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, block_passages: int) -> DataFrame:
     """The stored list of ``leaks`` of each document ``key`` that has any."""
 
-    def cut(items: list[bytes]) -> list[list[str]]:
-        return [rule.passages(decode(item)) for item in items]
+    def fold_items(items: list[bytes]) -> list[str]:
+        return [fold(decode(item)) for item in items]
 
     texts = docs.select(document_key(), utf8("text").alias("text"))
     with Scratch() as scratch:
-        items = benchmark.select("item_id", map_texts("text", lambda: cut, pa.list_(pa.string())).alias("passages"))
-        owners = scratch.keep(items.select("item_id", F.explode("passages").alias("passage")).distinct())
-        passages = owners.select("passage").distinct()
-        blocks = math.ceil(passages.count() / block_passages)
-        found = [texts.selectExpr("key", "'' AS passage", "0 AS edits").where("false")]
+        folded = benchmark.select("item_id", map_texts("text", lambda: fold_items, pa.string()).alias("item"))
+        owners = scratch.keep(folded.where(F.length("item") >= rule.min_chars).distinct())
+        items = owners.select("item").distinct()
+        (chars,) = items.selectExpr("coalesce(sum(length(item)), 0)").first()
+        blocks = math.ceil(chars / (block_passages * rule.passage_chars))
+        found = [texts.selectExpr("key", "'' AS item", "0 AS edits").where("false")]
         for block in range(blocks):
-            if rows := passages.where(F.pmod(F.xxhash64("passage"), F.lit(blocks)) == block).collect():
-                found.append(scratch.keep(_scan(texts, [row.passage for row in rows], rule)))
-        matches = lookup_join(reduce(DataFrame.union, found), owners, ["passage"])
+            if rows := items.where(F.pmod(F.xxhash64("item"), F.lit(blocks)) == block).collect():
+                found.append(scratch.keep(_scan(texts, [row.item for row in rows], rule)))
+        matches = lookup_join(reduce(DataFrame.union, found), owners, ["item"])
         closest = matches.groupBy("key", "item_id").agg(F.min("edits").alias("edits"))
         listed = F.expr("sort_array(collect_list(struct(item_id, edits))) AS leaks")
         return materialize(closest.groupBy("key").agg(listed))
@@ -196,10 +246,10 @@ def _leaks(docs: DataFrame, benchmark: DataFrame, rule: LeakRule, block_passages
 def find_leaks(
     docs: DataFrame, benchmark: DataFrame, rule: LeakRule = LeakRule(), block_passages: int = 20_000
 ) -> DataFrame:
-    """``docs`` with ``leaks``: each leaked ``item_id`` of ``benchmark``, with the fewest ``edits`` of a passage.
+    """``docs`` with ``leaks``: each leaked ``item_id`` of ``benchmark``, with the ``edits`` of its best passage.
 
-    The documents are scanned where they lie, once for every ``block_passages`` distinct passages of the benchmark.
-    Only one such block is sent to the tasks at a time, and it takes about 5 KB of their memory for each passage.
+    The documents are scanned where they lie, once for every block of distinct items, which together are about as long
+    as ``block_passages`` passages of ``passage_chars``. Only one such block is sent to the tasks at a time.
 
     Whole texts are searched, however long. A null or empty text leaks nothing, and a null or empty item, like an
     empty benchmark, is leaked by nothing; the list is then empty. Ids may be null or repeated, and repeated rows

@@ -1,4 +1,6 @@
 import random
+import re
+from itertools import product
 
 import pytest
 
@@ -32,6 +34,60 @@ def test_the_filter_and_the_band_lose_no_match(alphabet, hits_at_once, monkeypat
     assert 20 < len(expected) < 90 and PassageIndex(passages, rule).search(texts) == expected
 
 
+def edits_of_best_passage(item: str, text: str, rule: LeakRule) -> int | None:
+    """Aligns every stretch of the item with the whole text."""
+    words, matching = [word.span() for word in re.finditer(r"\S+", item)], []
+    for start in range(len(item)):
+        costs = [0] * (len(text) + 1)
+        for end in range(start + 1, len(item) + 1):
+            above, costs = costs, [end - start]
+            for at, char in enumerate(text):
+                costs.append(min(above[at] + (char != item[end - 1]), above[at + 1] + 1, costs[-1] + 1))
+            chars, held = end - start, sum(start <= first and last <= end for first, last in words)
+            is_passage = chars >= min(rule.passage_chars, len(item)) or held >= rule.passage_words
+            if is_passage and chars >= rule.min_chars and min(costs) <= rule.edit_budget(chars):
+                matching.append((chars > rule.deciding_chars, 100 * min(costs) - chars * rule.edit_percent, min(costs)))
+    return min(matching)[-1] if matching else None
+
+
+@pytest.mark.parametrize(("letters", "hits_at_once"), [("ab", 2**20), ("ab", 10), ("abcdefgh", 2**20)])
+def test_passages_of_every_offset_and_length_agree_with_brute_force(letters, hits_at_once, monkeypatch):
+    monkeypatch.setattr(leaks, "_HITS_AT_ONCE", hits_at_once)
+    rng = random.Random(2)
+    rule = LeakRule(passage_chars=20, passage_words=5, edit_percent=15, min_chars=14, gram_chars=4)
+    items = [prose(seed, words, list(letters)) for seed, words in enumerate([6, 12, 18])]
+    # The quotes and their damage are made up for the test.
+    quotes = [rng.choice(items)[rng.randrange(15) :][: rng.randint(12, 60)] for _ in range(50)]
+    texts = [mutated(f"{prose(n, n % 3)} {quote} b", n % 8, rng) for n, quote in enumerate(quotes)]
+    pairs = product(enumerate(texts), enumerate(items))
+    costs = {(t, i): edits_of_best_passage(item, text, rule) for (t, text), (i, item) in pairs}
+    expected = {pair: cost for pair, cost in costs.items() if cost is not None}
+    assert 10 < len(expected) < 100 and PassageIndex(items, rule).search(texts) == expected
+
+
+def test_a_long_passage_may_have_all_its_edits_in_the_middle():
+    item = prose(1, 60)
+    # The damage is made up for the test.
+    texts = [item[15:70] + "x" * edits + item[70 + edits : 135] for edits in (9, 10)]
+    assert PassageIndex([item], LeakRule()).search(texts) == {(0, 0): 9}
+
+
+def test_partial_quotes_leak_wherever_they_start(spark):
+    items = [prose(1, 60), prose(2, 28), prose(3, 40, list("chjwy"))]
+    quotes = [(0, items[0][at : at + chars]) for chars in (70, 120) for at in range(45)]
+    for number, item in enumerate(items):
+        words, middle = item.split(), len(item) // 2
+        quotes += [(number, item[:middle]), (number, item[middle:])]
+        quotes += [(number, " ".join(words[at : at + 13])) for at in range(len(words) - 12)]
+    clean = [prose(4, 300), items[0][20:60], f"{items[0][:40]} {prose(5, 30)} {items[0][40:80]}"]
+    texts = [f"{prose(6, 20)} {text} {prose(7, 20)}" for text in [*clean, *(quote for _, quote in quotes)]]
+    docs, benchmark = documents(spark, list(enumerate(texts))), corpus_table(spark, "benchmark", list(enumerate(items)))
+    expected = [([], [])] * len(clean) + [([number], [0]) for number, _ in quotes]
+    found = find_leaks(docs, benchmark).select("doc_id", "leaks.item_id", "leaks.edits")
+    assert_rows(found, [(doc_id, *listed) for doc_id, listed in enumerate(expected)])
+    assert_rows(drop_leaks(docs, benchmark).select("doc_id"), [(doc_id,) for doc_id in range(len(clean))])
+
+
 def test_a_budget_that_the_lemma_cannot_filter_is_refused():
     with pytest.raises(ValueError, match="gram_chars"):
         LeakRule(edit_percent=20)
