@@ -3,10 +3,9 @@
 An entry with a value is a field of the hash ``store_key``; one without is a member of the set ``store_key``.
 """
 
-import time
+import uuid
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import closing
-from functools import reduce
 from itertools import batched, chain
 from typing import Any, Protocol
 
@@ -14,8 +13,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shoptrail.operators.ranking import top_k
-from shoptrail.sinks.batch_tables import KeyedTable
+from shoptrail.sinks.layout import laid_out
 from shoptrail.sources.tables import checked_name
 from shoptrail.workspace import hadoop_path
 
@@ -107,43 +105,49 @@ def redis_sink(url: str, connections: int = 32) -> ClientSink:
 
 
 class TableSink:
-    """Keeps the entries in keyed Parquet tables, for sites without a key-value server.
+    """Keeps the entries in one Parquet table, for sites without a key-value server. The highest ``version`` wins.
 
-    Jobs that share a store each take another ``writer`` name, and so a table of their own. The latest write wins.
+    Every write appends a partition of its own, named after its ``writer``: jobs that appended to the same folder at
+    once would clear each other's unfinished files.
     """
 
     def __init__(self, spark: SparkSession, location: str, writer: str = "main"):
-        self.spark, self.location = spark, str(location).rstrip("/")
-        self._own = self._table(f"writer-{checked_name(writer)}")
-
-    def _table(self, name: str) -> KeyedTable:
-        schema = f"{_ENTRY}, present boolean, written_ns bigint"
-        return KeyedTable(self.spark, f"{self.location}/{name}", schema, ADDRESS, order=ADDRESS)
-
-    def _write(self, entries: DataFrame, present: bool) -> None:
-        last = self._own.last_batch()
-        stamped = entries.withColumns({"present": F.lit(present), "written_ns": F.lit(time.time_ns())})
-        self._own.write(stamped, 0 if last is None else last + 1)
-
-    def _of_all_writers(self, select: Callable[[KeyedTable], DataFrame]) -> DataFrame:
-        files, pattern = hadoop_path(self.spark, f"{self.location}/writer-*")
-        tables = [self._table(found.getPath().getName()) for found in files.globStatus(pattern) or []] or [self._own]
-        entries = reduce(DataFrame.unionByName, map(select, tables))
-        if len(tables) > 1:
-            entries = top_k(entries, ADDRESS, [F.desc("written_ns")], 1)
-        return entries.where("present").select(*ADDRESS, "store_value")
+        self.spark, self.location, self.writer = spark, str(location).rstrip("/"), checked_name(writer)
+        if self._folders("writer-*"):
+            raise RuntimeError(f"{self.location} holds a table per writer; put its entries into a new store")
+
+    def _folders(self, pattern: str) -> list[str]:
+        files, path = hadoop_path(self.spark, f"{self.location}/{pattern}")
+        return [found.getPath().getName() for found in files.globStatus(path) or []]
+
+    def _append(self, entries: DataFrame, present: bool) -> None:
+        version = 1 + max((int(name.removeprefix("version=")) for name in self._folders("version=*")), default=0)
+        rows = entries.select(*(F.col(name).cast("string") for name in (*ADDRESS, "store_value")))
+        partition = f"{self.location}/version={version}/write={self.writer}-{uuid.uuid4().hex}"
+        laid_out(rows.withColumn("present", F.lit(present)), None, ADDRESS).write.parquet(partition)
+
+    def _stored(self) -> DataFrame:
+        schema = f"{_ENTRY}, present boolean, version bigint, write string"
+        if not self._folders("version=*"):
+            return self.spark.createDataFrame([], schema).limit(0)
+        return self.spark.read.schema(schema).option("basePath", self.location).parquet(f"{self.location}/version=*")
+
+    @staticmethod
+    def _current(stored: DataFrame) -> DataFrame:
+        latest = F.expr("max_by(struct(present, store_value), struct(version, write)) AS latest")
+        return stored.groupBy(ADDRESS).agg(latest).where("latest.present").select(*ADDRESS, "latest.store_value")
 
     def put(self, entries: DataFrame) -> None:
-        self._write(entries, present=True)
+        self._append(entries, present=True)
 
     def remove_fields(self, addresses: DataFrame) -> None:
-        self._write(addresses.withColumn("store_value", F.lit(None)), present=False)
+        self._append(addresses.withColumn("store_value", F.lit(None)), present=False)
 
     def fields(self, keys: Sequence[str]) -> DataFrame:
         return self.read().where(F.col("store_key").isin(*keys))
 
     def members_among(self, addresses: DataFrame) -> DataFrame:
-        return self._of_all_writers(lambda table: table.matching(addresses, ADDRESS)).select(ADDRESS)
+        return self._current(self._stored().join(addresses.select(ADDRESS), ADDRESS, "left_semi")).select(ADDRESS)
 
     def read(self) -> DataFrame:
-        return self._of_all_writers(KeyedTable.read)
+        return self._current(self._stored())
