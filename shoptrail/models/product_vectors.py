@@ -1,23 +1,39 @@
 """Product vectors learned from click sequences, and each product's nearest neighbours among them."""
 
+import math
+
+import numpy as np
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shoptrail.functions.columns import sums
 from shoptrail.mining.product_graph import product_graph
 from shoptrail.operators.graphs import both_ways, sender
-from shoptrail.operators.ordered import SlicedOrder, with_neighbours
 from shoptrail.operators.ranking import top_k
 from shoptrail.operators.skew import lookup_join
-from shoptrail.workspace import Scratch, materialize
+from shoptrail.workspace import Scratch, materialize, setting
 
 DIMENSIONS = 32
+_AXES = [f"x{axis}" for axis in range(DIMENSIONS)]
+
+# Each part of the graph sends on one sum for every product that it links to, so the parts are few and large.
+_MIN_PARTS = 8
+_PART_PRODUCTS = 750_000
+# Rows that arrive in order of their group are then summed as they pass, without a hash table.
+_ORDERED_SUMS_SETTING = "spark.sql.execution.replaceHashWithSortAgg"
+
+# The centres of the search's cells are fitted on a sample of this size.
+_SAMPLE_PER_CELL = 64
+_MAX_SAMPLE = 100_000
+_FITTING_STEPS = 10
+# One task compares about this many searching products with this many members of a cell, at most.
+_TILE_SEARCHERS = 65_536
+_TILE_MEMBERS = 16_384
+_SCORES_AT_ONCE = 2**18
 
-# The first neighbours come from this many shuffled lists of the products, each cut into slices by leading bits.
-_ORDERINGS = 2
-_SLICE_BITS = 12
-# The search ends once a pass replaces less than this share of all neighbours.
-_SETTLED = 0.05
+
+def _starting_point(node: str) -> list[str]:
+    return [f"xxhash64({node}, '{axis}') / pow(2, 63) AS {axis}" for axis in _AXES]
 
 
 def learn_vectors(actions: DataFrame, min_clicks: int = 20, steps: int = 4) -> DataFrame:
@@ -28,64 +44,119 @@ def learn_vectors(actions: DataFrame, min_clicks: int = 20, steps: int = 4) -> D
     Unlike Word2Vec, this never needs the whole vocabulary in one place.
     """
     nodes, edges = product_graph(actions)
+    nodes = materialize(nodes)
+    wanted = materialize(nodes.where(F.col("clicks") >= min_clicks).selectExpr("node", "true AS is_wanted"))
     loops = nodes.selectExpr("node AS source", "node AS target", "1L AS weight")
-    links = materialize(both_ways(edges).groupBy("source", "target").agg(*sums("weight")).unionByName(loops))
-    axes = [f"x{axis}" for axis in range(DIMENSIONS)]
-    vectors = nodes.selectExpr("node", *(f"xxhash64(node, '{axis}') / pow(2, 63) AS {axis}" for axis in axes))
-    means = [F.expr(f"sum({axis} * weight) / sum(weight) AS {axis}") for axis in axes]
-    with sender(links) as send:
-        for _ in range(steps):
-            vectors = send(vectors).groupBy(F.expr("target AS node")).agg(*means)
+    links = lookup_join(both_ways(edges).unionByName(loops), wanted.toDF("target", "is_wanted"), ["target"], "left")
+    parts = max(_MIN_PARTS, math.ceil(nodes.count() / _PART_PRODUCTS))
+    vectors = nodes.selectExpr("node", *_starting_point("node"))
+    means = [F.expr(f"sum({axis} * weight) / sum(weight) AS {axis}") for axis in _AXES]
+    with sender(links, parts, by_target=True) as send, setting(actions.sparkSession, _ORDERED_SUMS_SETTING, "true"):
+        for step in range(1, steps + 1):
+            if step == 1:
+                # Links run both ways, so a product can work out its neighbours' starting points from its own links.
+                heard = send(nodes.select("node")).selectExpr("source AS node", "weight", *_starting_point("target"))
+            else:
+                heard = send(vectors).withColumnRenamed("target", "node")
+                heard = heard.where("is_wanted") if step == steps else heard
+            vectors = heard.groupBy("node").agg(*means)
         return materialize(
-            vectors.join(nodes.where(F.col("clicks") >= min_clicks), "node", "left_semi")
-            .select("node", F.array(*axes).alias("raw"))
+            vectors.join(wanted, "node", "left_semi")
+            .select("node", F.array(*_AXES).alias("raw"))
             .withColumn("norm", F.expr("sqrt(aggregate(raw, 0D, (total, x) -> total + x * x))"))
             .selectExpr("node AS product_id", "transform(raw, x -> x / norm) AS vector")
         )
 
 
-def _random_pairs(vectors: DataFrame, reach: int) -> DataFrame:
-    """Each product with the ``reach`` on either side of it in each shuffled list."""
-    shuffled = vectors.selectExpr("product_id", f"explode(sequence(1, {_ORDERINGS})) AS ordering")
-    shuffled = shuffled.withColumn("draw", F.xxhash64("product_id", "ordering"))
-    shuffled = shuffled.withColumn("cell", F.shiftright("draw", 64 - _SLICE_BITS))
-    ahead = {f"ahead_{distance}": ("product_id", distance) for distance in range(1, reach + 1)}
-    lists = with_neighbours(shuffled, SlicedOrder(["ordering"], "cell", ["draw", "product_id"]), ahead)
-    targets = F.explode(F.array_compact(F.array(*ahead))).alias("target")
-    return both_ways(lists.select(F.expr("product_id AS source"), targets))
-
-
-def _best(pairs: DataFrame, count: int) -> DataFrame:
-    return top_k(pairs, ["source"], [F.desc("similarity"), "target"], count)
-
-
-def _scored(pairs: DataFrame, vectors: DataFrame) -> DataFrame:
-    """The cosine ``similarity`` of each distinct pair, which is ``fresh`` if all its rows are."""
-    cosine = " + ".join(f"one[{axis}] * other[{axis}]" for axis in range(DIMENSIONS))
-    pairs = pairs.groupBy("source", "target").agg(F.every("fresh").alias("fresh"))
-    for end, vector in (("source", "one"), ("target", "other")):
-        pairs = lookup_join(pairs, vectors.toDF(end, vector), [end])
-    return pairs.selectExpr("source", "target", "fresh", f"greatest(-1D, least(1D, {cosine})) AS similarity")
-
-
-def nearest_products(vectors: DataFrame, k: int = 5) -> DataFrame:
-    """For each product of the stored ``vectors``, ``k`` others with a high cosine ``similarity``, best first.
-
-    A neighbour's neighbour is likely a neighbour. So each product keeps a list of a few more than ``k``, random at
-    first, and improves it from its neighbours' lists until they settle. A pass is linear in the catalogue.
+def _closest(points: np.ndarray, centres: np.ndarray) -> np.ndarray:
+    chunks = np.array_split(points, math.ceil(len(points) * len(centres) / _SCORES_AT_ONCE))
+    return np.concatenate([(chunk @ centres.T).argmax(axis=1) for chunk in chunks])
+
+
+def _fit_centres(vectors: DataFrame, products: int, cells: int) -> np.ndarray:
+    """Up to ``cells`` unit centres, by k-means on a bounded sample. Each is the closest one of some product."""
+    size = min(cells * _SAMPLE_PER_CELL, _MAX_SAMPLE)
+    drawn = vectors.withColumn("lot", F.pmod(F.xxhash64("product_id"), F.lit(products))).where(F.col("lot") < 2 * size)
+    points = np.array([row.vector for row in drawn.orderBy("lot", "product_id").take(size)])
+    centres = points[:cells]
+    for _ in range(_FITTING_STEPS):
+        totals = np.zeros_like(centres)
+        np.add.at(totals, _closest(points, centres), points)
+        lengths = np.linalg.norm(totals, axis=1, keepdims=True)
+        centres = np.divide(totals, lengths, out=centres.copy(), where=lengths > 0)
+    return centres[np.unique(_closest(points, centres))]
+
+
+def _with_cells(vectors: DataFrame, centres: np.ndarray, probes: int) -> DataFrame:
+    """Add the ``probes`` ``cells`` whose centres are closest to each product, its own cell first."""
+
+    @F.pandas_udf("array<int>")
+    def closest_cells(batch: pd.Series) -> pd.Series:
+        order = np.argsort(-np.stack(batch) @ centres.T, axis=1, kind="stable")
+        return pd.Series(list(order[:, :probes].astype(np.int32)))
+
+    return vectors.select("product_id", "vector", closest_cells("vector").alias("cells"))
+
+
+def _tiled(rows: DataFrame, own: str, other: str) -> DataFrame:
+    """Deal a cell's products over its ``own`` side of the tiles, and copy them along the ``other`` side."""
+    places = (f"pmod(xxhash64(product_id), {own}s) AS {own}", f"explode(sequence(0L, {other}s - 1)) AS {other}")
+    tiled = rows.selectExpr("product_id", "vector", "cell", *places)
+    # Both sides come from one table, and Spark can only tell their columns apart once they are named anew.
+    return tiled.toDF(*tiled.columns)
+
+
+def _best_in_tiles(searchers: DataFrame, members: DataFrame, k: int) -> DataFrame:
+    """For each searching product of a tile, its ``k`` most similar other members, the smaller id on ties."""
+
+    def compare(searching: pd.DataFrame, held: pd.DataFrame) -> pd.DataFrame:
+        if searching.empty or held.empty:
+            return pd.DataFrame()
+        held = held.sort_values("product_id")
+        sources, targets = searching["product_id"].to_numpy(), held["product_id"].to_numpy()
+        points, others = np.stack(searching["vector"]), np.stack(held["vector"]).T
+        found = []
+        for chunk in np.array_split(np.arange(len(sources)), math.ceil(len(sources) * len(targets) / _SCORES_AT_ONCE)):
+            scores, lines = points[chunk] @ others, np.arange(len(chunk))
+            places = np.searchsorted(targets, sources[chunk]) % len(targets)
+            is_member = targets[places] == sources[chunk]
+            scores[lines[is_member], places[is_member]] = -np.inf
+            for _ in range(k):
+                best = scores.argmax(axis=1)
+                found.append((sources[chunk], targets[best], scores[lines, best]))
+                scores[lines, best] = -np.inf
+        source, target, score = map(np.concatenate, zip(*found))
+        return pd.DataFrame({"source": source, "target": target, "similarity": score.clip(-1, 1)})[score > -np.inf]
+
+    tile, id_type = ("cell", "searcher_part", "member_part"), dict(members.dtypes)["product_id"]
+    tiles = searchers.groupBy(*tile).cogroup(members.groupBy(*tile))
+    return tiles.applyInPandas(compare, f"source {id_type}, target {id_type}, similarity double")
+
+
+def nearest_products(vectors: DataFrame, k: int = 5, cell_products: int = 4096, probes: int = 16) -> DataFrame:
+    """For each product of the stored unit ``vectors``, ``k`` others with a high cosine ``similarity``, best first.
+
+    Every product is a member of the cell with the closest centre, and cells hold ``cell_products`` on average, at
+    most. It is compared with all members of its ``probes`` closest cells, so a vector moves once per cell that it
+    searches and never once per pair. While there are no more cells than that, the result is exact.
     """
-    width = k + 10
+    products, probes = vectors.count(), max(probes, k + 1)
+    if not products or k < 1:
+        nothing = vectors.limit(0)
+        return nothing.selectExpr("product_id", "0 AS rank", "product_id AS similar_product_id", "0D AS similarity")
+    centres = _fit_centres(vectors, products, max(probes, math.ceil(products / cell_products)))
     with Scratch() as scratch:
-        lists = scratch.keep(_best(_scored(_random_pairs(vectors, k).withColumn("fresh", F.lit(True)), vectors), width))
-        while lists.selectExpr(f"avg(int(fresh)) >= {_SETTLED}").first()[0]:
-            reverse = _best(lists.selectExpr("target AS source", "source AS target", "similarity"), width)
-            near = lists.select("source", "target").union(reverse.select("source", "target"))
-            circles = scratch.keep(near.groupBy("source").agg(F.collect_set("target")).toDF("target", "circle"))
-            itself = vectors.selectExpr("product_id AS source", "product_id AS target")
-            offers = lookup_join(lists.select("source", "target").union(itself), circles, ["target"])
-            offers = offers.selectExpr("source", "explode(circle) AS target", "true AS fresh").where("source != target")
-            pairs, previous = offers.union(lists.selectExpr("source", "target", "false")), lists
-            lists = scratch.keep(_best(_scored(pairs, vectors), width))
-            scratch.release(previous, circles)
-        nearest = lists.where(F.col("rank") <= k).select("source", "rank", "target", "similarity")
+        placed = scratch.keep(_with_cells(vectors, centres, probes))
+        visits = placed.selectExpr("product_id", "vector", "posexplode(cells) AS (choice, cell)")
+        layout = scratch.keep(
+            visits.groupBy("cell").agg(
+                F.expr(f"ceil(count(*) / {_TILE_SEARCHERS}) AS searcher_parts"),
+                F.expr(f"greatest(1, ceil(count_if(choice = 0) / {_TILE_MEMBERS})) AS member_parts"),
+            )
+        )
+        homes = placed.selectExpr("product_id", "vector", "cells[0] AS cell")
+        searchers = _tiled(lookup_join(visits, layout, ["cell"]), "searcher_part", "member_part")
+        members = _tiled(lookup_join(homes, layout, ["cell"]), "member_part", "searcher_part")
+        nearest = top_k(_best_in_tiles(searchers, members, k), ["source"], [F.desc("similarity"), "target"], k)
+        nearest = nearest.select("source", "rank", "target", "similarity")
         return materialize(nearest.toDF("product_id", "rank", "similar_product_id", "similarity"))

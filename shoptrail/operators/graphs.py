@@ -27,22 +27,26 @@ def both_ways(edges: DataFrame) -> DataFrame:
 
 
 @contextmanager
-def sender(edges: DataFrame) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def sender(
+    edges: DataFrame, partitions: int | None = None, by_target: bool = False
+) -> Iterator[Callable[[DataFrame], DataFrame]]:
     """Yield a function that joins a table with one row per ``node`` to those nodes' outgoing edges.
 
     The stored ``edges`` are partitioned and cached once, those of a hub over several tasks, so a step of an
-    iteration only moves the nodes' values.
+    iteration only moves the nodes' values. With ``by_target``, each of the ``partitions`` is in order of target.
     """
     salt, spark = Salt(edges, ["source"]), edges.sparkSession
-    # Adaptive execution can't merge the partitions of a cache, so a small graph is given few from the start.
-    wanted = max(spark.sparkContext.defaultParallelism, stored_bytes(edges) // _BYTES_PER_PARTITION)
-    partitions = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    if partitions is None:
+        # Adaptive execution can't merge the partitions of a cache, so a small graph is given few from the start.
+        wanted = max(spark.sparkContext.defaultParallelism, stored_bytes(edges) // _BYTES_PER_PARTITION)
+        partitions = min(wanted, int(spark.conf.get("spark.sql.shuffle.partitions")))
 
     def send(nodes: DataFrame) -> DataFrame:
         values = salt.replicate(nodes.withColumnRenamed("node", "source")).repartition(partitions, *salt.keys)
         return laid_out.join(values.hint("shuffle_hash"), salt.keys)
 
-    with cached(salt.scatter(edges).repartition(partitions, *salt.keys)) as laid_out:
+    dealt = salt.scatter(edges).repartition(partitions, *salt.keys)
+    with cached(dealt.sortWithinPartitions("target") if by_target else dealt) as laid_out:
         yield send
 
 

@@ -155,3 +155,20 @@ def rows_made(result, operator: str) -> int:
 
 def rows_scanned(result) -> int:
     return rows_made(result, "FileSourceScanExec")
+
+
+def shuffles(result) -> list[dict[str, int]]:
+    """The ``rows``, ``bytes`` and ``partitions`` of each shuffle that collecting ``result`` takes."""
+    metrics = {"rows": "shuffleRecordsWritten", "bytes": "dataSize", "partitions": "numPartitions"}
+
+    def found(step) -> list[dict[str, int]]:
+        name, children = step.getClass().getSimpleName(), step.children()
+        if name == "AdaptiveSparkPlanExec" or name.endswith("QueryStageExec"):
+            return found(step.executedPlan() if name == "AdaptiveSparkPlanExec" else step.plan())
+        below = [shuffle for number in range(children.size()) for shuffle in found(children.apply(number))]
+        if name == "ShuffleExchangeExec":
+            below.append({key: step.longMetric(metric).value() for key, metric in metrics.items()})
+        return below
+
+    result.collect()
+    return found(result._jdf.queryExecution().executedPlan())

@@ -2,16 +2,19 @@
 
 from types import SimpleNamespace
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from shoptrail import workspace
 from shoptrail.catalog import QUERIES
+from shoptrail.models import product_vectors
 from shoptrail.operators.skew import lookup_join
 from shoptrail.plans import categories, queries
 from shoptrail.plans.ingest import load_actions
 from shoptrail.plans.trails import page_hops, session_steps
 from shoptrail.workspace import materialize, shared_folder
-from tests.support import assert_matches_definition, physical_plan, rows
+from tests.support import assert_matches_definition, physical_plan, rows, shuffles
 
 ANALYSES = [name for name, query in QUERIES.items() if query.__module__ == queries.__name__]
 
@@ -79,3 +82,44 @@ def test_a_cluster_must_name_its_shared_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(conf={}, sparkContext=context))
+
+
+@pytest.fixture
+def stored_shuffles(monkeypatch) -> list[tuple[list[str], list[dict[str, int]]]]:
+    """The columns of each intermediate table that is stored during the test, and the shuffles behind it."""
+    seen, store = [], workspace._store
+
+    def observed(table):
+        seen.append((table.columns, shuffles(table)))
+        return store(table)
+
+    monkeypatch.setattr(workspace, "_store", observed)
+    return seen
+
+
+def random_vectors(spark, count: int):
+    """A table of unit vectors in loose clusters, and the five nearest of each as ``(product, rank, other)``."""
+    rng = np.random.default_rng(3)
+    points = rng.normal(size=(12, product_vectors.DIMENSIONS))[rng.integers(12, size=count)]
+    points += rng.normal(size=points.shape)
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    nearest = np.argsort(2 * np.eye(count) - points @ points.T)[:, :5].tolist()
+    vectors = spark.createDataFrame(list(enumerate(points.tolist())), "product_id long, vector array<double>")
+    return vectors, {(one, *place) for one, others in enumerate(nearest) for place in enumerate(others, start=1)}
+
+
+def test_vectors_too_large_to_broadcast_are_not_shuffled_once_per_pair(spark, as_if_large, stored_shuffles):
+    vectors, exact = random_vectors(spark, 100)
+    found = rows(product_vectors.nearest_products(vectors).drop("similarity"))
+    moved = sum(shuffle["bytes"] for _, behind in stored_shuffles for shuffle in behind)
+    assert moved < 64 * 100 * product_vectors.DIMENSIONS * 8
+    assert sorted(found) == sorted(exact)
+
+
+def test_a_search_of_some_cells_in_many_tiles_finds_nearly_all_nearest_products(spark, monkeypatch):
+    monkeypatch.setattr(product_vectors, "_TILE_SEARCHERS", 300)
+    monkeypatch.setattr(product_vectors, "_TILE_MEMBERS", 20)
+    vectors, exact = random_vectors(spark, 1200)
+    found = rows(product_vectors.nearest_products(vectors, cell_products=20).drop("similarity"))
+    assert len({(one, other) for one, _, other in found if one != other}) == len(found) == len(exact)
+    assert len(exact.intersection(found)) >= 0.9 * len(exact)
