@@ -13,6 +13,8 @@ BROADCAST_BYTES = 16 * 2**20
 PARTS = 10_000
 # No key is split into shards smaller than this.
 MIN_SHARD_ROWS = 10_000
+# The stored bytes that go to a task which must hold all its rows; in memory they take some thirty times as much.
+TASK_BYTES = 4 * 2**20
 
 
 class Salt:
@@ -49,6 +51,18 @@ def stored_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Partition ``rows`` by ``keys``, over a number of tasks that grows with the tables that they are read from.
+
+    Grouping by these keys, alone or with others, then needs no further shuffle, and no more memory as tables grow.
+    """
+    conf, leaves = rows.sparkSession.conf, rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(leaves.apply(number).stats().sizeInBytes())) for number in range(leaves.size()))
+    # A source of unknown size reports the largest one possible.
+    known = sum(size for size in sizes if size < 2**63 - 1)
+    return rows.repartition(max(int(conf.get("spark.sql.shuffle.partitions")), known // TASK_BYTES), *keys)
+
+
 def broadcast_if_small(table: DataFrame) -> DataFrame:
     """A stored ``table``, marked for broadcast while its files are small. For joins on keys that are not hot."""
     return F.broadcast(table) if stored_bytes(table) <= BROADCAST_BYTES else table

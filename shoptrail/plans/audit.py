@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shoptrail.functions.actions import KIND_EVIDENCE, NO_ID
 from shoptrail.functions.columns import evaluated_once, sum_where
 from shoptrail.functions.times import parse_second
-from shoptrail.operators.skew import lookup_join
+from shoptrail.operators.skew import lookup_join, spread
 from shoptrail.plans.ingest import ID_LISTS
 
 REPEATED_ROW = "repeated_row"
@@ -41,7 +41,8 @@ def failing_rows(raw: DataFrame, users: DataFrame, products: DataFrame, cities:
     A row stands for ``copies`` equal rows of the log: the first copy is listed alone, and all further ones,
     which fail ``repeated_row`` too, together.
     """
-    rows = raw.groupBy(*raw.columns).agg(F.count("*").alias("occurrences"))
+    # Nearly all rows differ, so grouping them before the shuffle would only hold a whole input split in memory.
+    rows = spread(raw, raw.columns).groupBy(*raw.columns).agg(F.count("*").alias("occurrences"))
     for column, dimension, key, known in (
         ("city_id", cities, "city_id", "known_city"),
         ("click_product_id", products, "product_id", "known_product"),

@@ -8,11 +8,15 @@ from pyspark.sql import functions as F
 
 from shoptrail import workspace
 from shoptrail.catalog import QUERIES
+from shoptrail.jobs.loading import SHOP_TABLES
 from shoptrail.models import product_vectors
+from shoptrail.operators import skew
 from shoptrail.operators.skew import lookup_join
 from shoptrail.plans import categories, queries
+from shoptrail.plans.audit import failing_rows
 from shoptrail.plans.ingest import load_actions
 from shoptrail.plans.trails import page_hops, session_steps
+from shoptrail.sources.tables import read_table
 from shoptrail.workspace import materialize, shared_folder
 from tests.support import assert_matches_definition, physical_plan, rows, shuffles
 
@@ -123,3 +127,11 @@ def test_a_search_of_some_cells_in_many_tiles_finds_nearly_all_nearest_products(
     found = rows(product_vectors.nearest_products(vectors, cell_products=20).drop("similarity"))
     assert len({(one, other) for one, _, other in found if one != other}) == len(found) == len(exact)
     assert len(exact.intersection(found)) >= 0.9 * len(exact)
+
+
+def test_the_audit_groups_rows_only_in_tasks_whose_number_grows_with_the_log(spark, odd_shop, monkeypatch):
+    log, *dimensions = (read_table(spark, odd_shop, table) for table in SHOP_TABLES)
+    monkeypatch.setattr(skew, "TASK_BYTES", skew.stored_bytes(log) // 20)
+    (shuffle,) = shuffles(failing_rows(log, *dimensions))
+    assert (shuffle["rows"], shuffle["partitions"]) == (log.count(), 20)
+    assert shuffles(failing_rows(log.union(log), *dimensions))[0]["partitions"] == 40
