@@ -1,10 +1,13 @@
 """Traffic, retention and profiles of users."""
 
+from itertools import product
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.actions import CLICK, ORDER, PAY, kind_counts, sales_kind
-from shoptrail.functions.columns import exact_number, most_frequent, or_zero, percent
+from shoptrail.functions.columns import exact_number, most_frequent, or_zero, percent, sums
+from shoptrail.operators.skew import spread
 from shoptrail.plans.dimensions import with_area
 from shoptrail.plans.ingest import timed
 from shoptrail.workspace import materialize
@@ -14,14 +17,18 @@ def traffic_cube(actions: DataFrame, cities: DataFrame) -> DataFrame:
     """Actions, distinct users and distinct sessions by every subset of day, area and kind; null means all.
 
     The cube multiplies its input by eight, so that input is reduced first, once for users and once for sessions.
+    All rows of a user or session then meet in one task, which counts them in every subset without another shuffle.
     """
     dimensions = ["action_day", "area", "kind"]
     finest = timed(actions).groupBy("action_day", "city_id", "kind", "user_id", "session_id").count()
     finest = materialize(with_area(finest, cities).drop("city_id"))
+    kept_or_all = ((F.col(name), F.lit(None).cast(finest.schema[name].dataType).alias(name)) for name in dimensions)
+    subsets = F.array(*(F.struct(*subset) for subset in product(*kept_or_all)))
 
     def cube_by(entity: str, name: str) -> DataFrame:
-        reduced = finest.groupBy(*dimensions, entity).agg(F.sum("count").alias("count"))
-        return reduced.cube(*dimensions).agg(F.sum("count").alias("action_count"), F.count_distinct(entity).alias(name))
+        reduced = spread(finest.groupBy(*dimensions, entity).agg(*sums("count")), [entity])
+        cells = reduced.select(entity, "count", F.inline(subsets)).groupBy(*dimensions, entity).agg(*sums("count"))
+        return cells.groupBy(*dimensions).agg(F.sum("count").alias("action_count"), F.count(entity).alias(name))
 
     return (
         cube_by("user_id", "user_count")

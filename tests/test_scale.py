@@ -18,7 +18,7 @@ from shoptrail.plans.ingest import load_actions
 from shoptrail.plans.trails import page_hops, session_steps
 from shoptrail.sources.tables import read_table
 from shoptrail.workspace import materialize, shared_folder
-from tests.support import assert_matches_definition, physical_plan, rows, shuffles
+from tests.support import action, assert_matches_definition, physical_plan, rows, shuffles, write_tables
 
 ANALYSES = [name for name, query in QUERIES.items() if query.__module__ == queries.__name__]
 
@@ -135,3 +135,11 @@ def test_the_audit_groups_rows_only_in_tasks_whose_number_grows_with_the_log(spa
     (shuffle,) = shuffles(failing_rows(log, *dimensions))
     assert (shuffle["rows"], shuffle["partitions"]) == (log.count(), 20)
     assert shuffles(failing_rows(log.union(log), *dimensions))[0]["partitions"] == 40
+
+
+def test_the_cube_does_not_shuffle_a_session_once_per_subset(spark, tmp_path):
+    log = [action(f"s{number}", 1, 0, user=number) for number in range(1000)] + [action(None, 1, 86400)]
+    folder = write_tables(tmp_path, user_visit_action=log)
+    cube = queries.traffic_cube(spark, folder)
+    assert max(shuffle["rows"] for shuffle in shuffles(cube)) <= len(log)
+    assert_matches_definition(cube, queries.traffic_cube, folder)
