@@ -1,8 +1,11 @@
 """Community detection by the Louvain method (Blondel et al., 2008), with all nodes moving in parallel."""
 
 import math
+from collections.abc import Iterator
 from itertools import count
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -17,16 +20,49 @@ _MOVING_PERCENT = 75
 _SETTLED = 0.002
 # Size counts against a community more at first, or a hub would capture nodes before their own groups have formed.
 _FIRST_LEVEL_RESOLUTION = 2
+# A task weighs about this many offers at most. A hub's are split by community into shards of a tenth of that.
+_TASK_OFFERS = 500_000
+_SHARD_OFFERS = 50_000
 
 
-def _sweep(offers: DataFrame, total_weight: int, level: int, sweep: int) -> DataFrame:
+def _shortlist(offers: DataFrame, tasks: int, total_weight: int, resolution: int) -> DataFrame:
+    """Each ``node``'s own community and the best one in each shard of its offers, with their ``worth`` to it.
+
+    The offers, one for each edge, are shuffled once, and all others go no further than the task that weighs them.
+    """
+    named = ["node", "degree", "label", "size"]
+
+    def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if not (held := list(batches)):
+            return
+        rows = pa.Table.from_batches(held)
+        node, label = (np.unique(rows[name].to_numpy(), return_inverse=True)[1] for name in ("node", "label"))
+        choice = node * len(rows) + label
+        order = np.argsort(choice)
+        starts = np.flatnonzero(np.diff(choice[order], prepend=-1))
+        weight = np.add.reduceat(rows["weight"].to_numpy()[order], starts)
+        is_own = np.logical_or.reduceat(rows["is_own"].to_numpy()[order], starts)
+        first = order[starts]
+        node, degree, volume = node[first], rows["degree"].to_numpy()[first], rows["volume"].to_numpy()[first]
+        worth = weight - resolution * degree / total_weight * (volume - is_own * degree)
+        highest = np.maximum.reduceat(worth, np.flatnonzero(np.diff(node, prepend=-1)))
+        best = np.flatnonzero(worth == highest[node])
+        # Of equally good communities, the one with the largest label comes last and stays.
+        kept = np.union1d(np.flatnonzero(is_own), best[np.diff(node[best], append=-1) != 0])
+        listed = rows.select(named).take(first[kept]).append_column("is_own", pa.array(is_own[kept]))
+        yield from listed.append_column("worth", pa.array(worth[kept].astype(float))).to_batches()
+
+    offers = offers.selectExpr("target AS node", *named[1:], "volume", "weight", "source = target AS is_own")
+    shard = F.expr(f"pmod(xxhash64(label), greatest(1, ceil(degree / {_SHARD_OFFERS})))")
+    schema = offers.selectExpr(*named, "is_own", "0D AS worth").schema
+    return offers.repartition(tasks, "node", shard).mapInArrow(weigh, schema)
+
+
+def _sweep(offers: DataFrame, tasks: int, total_weight: int, level: int, sweep: int) -> DataFrame:
     """Each node's ``label`` after a share of the nodes has made its best move, and what that move would ``gain``."""
-    resolution = 1 if level else _FIRST_LEVEL_RESOLUTION
-    worth = f"weight - {resolution} * degree / {total_weight} * (volume - if(is_own, degree, 0))"
     choices = (
-        offers.groupBy(F.expr("target AS node"), "degree", "label", "volume", "size")
-        .agg(*sums("weight"), F.expr("bool_or(source = target) AS is_own"))
-        .withColumn("choice", F.expr(f"struct({worth} AS worth, is_own, label, size)"))
+        _shortlist(offers, tasks, total_weight, 1 if level else _FIRST_LEVEL_RESOLUTION)
+        .withColumn("choice", F.struct("worth", "is_own", "label", "size"))
         .groupBy("node", "degree")
         .agg(F.expr("max(choice) AS best"), F.expr("max(choice) FILTER (WHERE is_own) AS own"))
     )
@@ -51,9 +87,12 @@ def _move_nodes(graph: DataFrame, total_weight: int, level: int) -> DataFrame:
         links = lookup_join(graph.where("source != target"), degrees.withColumnRenamed("node", "target"), ["target"])
         members = degrees.selectExpr("node", "node AS label", "degree AS volume", "1L AS size")
         earlier, left = [], [math.inf, math.inf]
-        with sender(scratch.keep(links.unionByName(loops))) as send:
+        links = scratch.keep(links.unionByName(loops))
+        offers, cores = links.count(), graph.sparkSession.sparkContext.defaultParallelism
+        tasks = max(math.ceil(offers / _TASK_OFFERS), min(cores, math.ceil(offers / _SHARD_OFFERS)))
+        with sender(links) as send:
             for sweep in count():
-                labels = scratch.keep(_sweep(send(members), total_weight, level, sweep))
+                labels = scratch.keep(_sweep(send(members), tasks, total_weight, level, sweep))
                 scratch.release(*earlier)
                 left.append(2 * labels.agg(F.sum("gain")).first()[0] / total_weight)
                 if left[-1] < _SETTLED or sweep > 2 and min(left[-2:]) >= min(left[3:-2]):

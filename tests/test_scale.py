@@ -10,7 +10,7 @@ from shoptrail import workspace
 from shoptrail.catalog import QUERIES
 from shoptrail.jobs.loading import SHOP_TABLES
 from shoptrail.models import product_vectors
-from shoptrail.operators import skew
+from shoptrail.operators import communities, skew
 from shoptrail.operators.skew import lookup_join
 from shoptrail.plans import categories, queries
 from shoptrail.plans.audit import failing_rows
@@ -143,3 +143,13 @@ def test_the_cube_does_not_shuffle_a_session_once_per_subset(spark, tmp_path):
     cube = queries.traffic_cube(spark, folder)
     assert max(shuffle["rows"] for shuffle in shuffles(cube)) <= len(log)
     assert_matches_definition(cube, queries.traffic_cube, folder)
+
+
+def test_a_sweep_shuffles_each_edge_once_even_where_hubs_are_split(spark, stored_shuffles, monkeypatch):
+    monkeypatch.setattr(communities, "_SHARD_OFFERS", 20)
+    pairs = spark.range(80 * 80).selectExpr("id div 80 AS source", "id % 80 AS target", "1L AS weight")
+    cliques = pairs.where("source < target AND source % 2 = target % 2")
+    found = rows(communities.find_communities(cliques).select("node", "label"))
+    assert len(found) == 80 and len({(node % 2, label) for node, label in found}) == len({row[1] for row in found}) == 2
+    sweeps = [behind for columns, behind in stored_shuffles if "gain" in columns]
+    assert sweeps and all(behind[-1]["rows"] <= 2 * 80 for behind in sweeps)
