@@ -63,7 +63,7 @@ class ExpiringBans(BanningJob):
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
         with Scratch() as scratch, cached(slot_counts(batch)) as counts:
-            slots = scratch.keep(self.with_counters(counts, batch_id))
+            slots = scratch.keep(self.with_counters(counts, counts, batch_id))
             bans = self.history.matching(counts, ["user_id"], before=batch_id).select(_BAN)
             bans = self._with_new_bans(bans, slots, scratch, batch_id)
             self.count(self.accepted(slots, bans), batch_id)

ad_live_store: work through each batch's clicks once

Symptom: The job parsed every batch twice, and worked out its users, known bans and offenders again for each step that needed them.
Evidence: On 2M ad records it read 16,090,104 rows, ran 154 stages and shuffled 501 MB; the offence window ran up to four times a batch.
Fix: Bans and place counters share the parsed batch, cached in place of the slot counts; per-user lookups are kept for the batch; opening counters join by user and ad, so the slot counts are not shuffled again for them.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2078 -> 1738 s, shuffle 6.45 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 14.41 -> 8.72 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 576 -> 336 MB; at 6 GB of input CPU 8275 -> 6125 s, shuffle 43.41 -> 23.42 GB, spill 1.89 -> 1.70 GB, read 89.74 -> 53.68 GB, longest task 16 -> 17 s, peak JVM execution memory of a task 1445 -> 1443 MB; with hot keys, at 1 GB of input CPU 1854 -> 1520 s, shuffle 6.45 -> 4.06 GB, spill 0.00 -> 0.00 GB, read 14.42 -> 8.71 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 475 -> 336 MB.

@@ -53,13 +53,16 @@ class BanningJob(AdJob):
     def transform(self, source: DataFrame) -> DataFrame:
         return super().transform(source).select(*USER_AD, "area", "city", self.slot())
 
-    def with_counters(self, slots: DataFrame, batch_id: int) -> DataFrame:
-        """Add to :func:`slot_counts` each counter's values before the batch."""
-        named, field = slots.withColumn("counter_field", counter_field(*USER_AD)), self.opening_counters.keys
+    def with_counters(self, slots: DataFrame, probe: DataFrame, batch_id: int) -> DataFrame:
+        """Add to :func:`slot_counts` each counter's values before the batch.
+
+        They are looked up by ``probe``: the slots or their clicks, whichever are cached.
+        """
+        named = probe.withColumn("counter_field", counter_field(*USER_AD))
+        opening = _by_user_and_ad(self.opening_counters.matching(named, self.opening_counters.keys))
         return (
-            named.join(self.opening_counters.matching(named, field), field, "left")
-            .repartition(*USER_AD)
-            .join(self.counters.matching(slots, USER_AD, before=batch_id), USER_AD, "left")
+            slots.join(opening, USER_AD, "left")
+            .join(self.counters.matching(probe, USER_AD, before=batch_id), USER_AD, "left")
             .selectExpr(
                 *slots.columns,
                 "last_slot",
@@ -103,8 +106,23 @@ class BanningJob(AdJob):
 
 
 def slot_counts(clicks: DataFrame) -> DataFrame:
-    """``clicks`` per counter and slot. However hard a user clicks, a counter is left with one row per slot."""
-    return clicks.groupBy(*USER_AD, "slot").agg(F.count("*").alias("clicks"))
+    """``clicks`` per counter and slot. However hard a user clicks, a counter is left with one row per slot.
+
+    The rows are partitioned by counter, which serves the joins, windows and sums that follow.
+    """
+    return clicks.groupBy(*USER_AD, "slot").agg(F.count("*").alias("clicks")).repartition(*USER_AD)
+
+
+def _by_user_and_ad(counters: DataFrame) -> DataFrame:
+    """Each ``<date>_<user>_<ad>`` counter under every user and ad that it can name, as both may hold underscores."""
+    ids = counters.withColumn("ids", F.expr("substr(counter_field, length('yyyy-MM-dd_') + 1)"))
+    cuts = ids.withColumn("parts", F.expr("size(split(ids, '_'))"))
+    return cuts.withColumn("cut", F.expr("explode(sequence(1, parts - 1))")).selectExpr(
+        "click_date",
+        "substring_index(ids, '_', cut) AS user_id",
+        "substring_index(ids, '_', cut - parts) AS ad_id",
+        "stored_count",
+    )
 
 
 def first_offences(offences: DataFrame) -> DataFrame:
@@ -120,6 +138,9 @@ class BanFeedback(BanningJob):
     before clicks that are already accepted stops the job, unless ``accept_late`` is set.
     """
 
+    # Whether a batch is cached as single clicks, for the sake of :meth:`after_bans`, rather than as slot counts.
+    keeps_clicks = False
+
     def __init__(
         self,
         spark: SparkSession,
@@ -146,24 +167,32 @@ class BanFeedback(BanningJob):
     def process(self, batch: DataFrame, batch_id: int) -> None:
         if self.sink and batch_id and self.published.last_batch(before=batch_id) != batch_id - 1:
             raise InvalidParameters("this job has run without a sink, so the counters that it would send are short")
-        with cached(slot_counts(batch)) as counts, cached(self.with_counters(counts, batch_id)) as slots:
-            known = self.blacklist.matching(slots, ["user_id"], before=batch_id)
-            self.blacklist.write(self._new_bans(slots, known, batch_id), batch_id)
+        counts = slot_counts(batch)
+        with (
+            cached(batch if self.keeps_clicks else counts) as probe,
+            cached(self.with_counters(counts, probe, batch_id)) as slots,
+            cached(probe.select("user_id").distinct()) as users,
+            cached(self.blacklist.matching(users, ["user_id"], before=batch_id)) as known,
+            cached(self._listed_among(users)) as listed,
+            cached(first_offences(self.offences(self.accepted(slots, known)))) as offences,
+        ):
+            self.blacklist.write(self._new_bans(offences, listed, known, batch_id), batch_id)
             new = self.blacklist.written_by(batch_id)
             bans = known.unionByName(new)
             self.count(self.accepted(slots, bans), batch_id)
             if self.sink:
                 self.sink.put(blacklist_entries(new.where("banned_batch IS NOT NULL")))
                 self.published.count(self.accepted(slots, bans), F.sum("clicks"), batch_id)
-        self.after_bans(batch, bans, batch_id)
+            self.after_bans(batch, bans, batch_id)
 
-    def _new_bans(self, slots: DataFrame, known: DataFrame, batch_id: int) -> DataFrame:
+    def _listed_among(self, users: DataFrame) -> DataFrame:
+        """Those of ``users`` who are on the shared blacklist."""
+        if not self.sink:
+            return users.limit(0)
+        return self.sink.members_among(blacklist_entries(users)).selectExpr("store_field AS user_id")
+
+    def _new_bans(self, offences: DataFrame, listed: DataFrame, known: DataFrame, batch_id: int) -> DataFrame:
         """The batch's users whom others have listed, without a slot, and those who offend in it; all but ``known``."""
-        offences = first_offences(self.offences(self.accepted(slots, known)))
-        listed = known.select("user_id").limit(0)
-        if self.sink:
-            members = self.sink.members_among(blacklist_entries(slots.select("user_id").distinct()))
-            listed = members.selectExpr("store_field AS user_id")
         if offences.isEmpty():
             return listed.join(known, "user_id", "left_anti").withColumn("banned_batch", F.lit(None))
         own = self.in_order(offences.join(listed, "user_id", "left_anti"), batch_id)

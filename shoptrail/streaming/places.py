@@ -80,6 +80,8 @@ class LiveStore(BanFeedback):
     Place counters take every click, banned or not.
     """
 
+    keeps_clicks = True
+
     def __init__(
         self,
         spark: SparkSession,

@@ -10,13 +10,14 @@ from pyspark.errors import StreamingQueryException
 
 from shoptrail.jobs.counter_archive import CounterArchive
 from shoptrail.jobs.queries import ad_counter_archive
-from shoptrail.plans.store_layout import GEO_COUNTERS_KEY, blacklist_entries, snapshot_entries
+from shoptrail.plans.store_layout import GEO_COUNTERS_KEY, USER_COUNTERS_KEY, blacklist_entries, snapshot_entries
 from shoptrail.sinks.key_value import ClientSink, TableSink
 from shoptrail.sources.streams import replay_by_arrival
 from shoptrail.sources.tables import read_table
 from shoptrail.streaming import queries
 from shoptrail.streaming.ban_expiry import ExpiringBans
 from shoptrail.streaming.bans import AccountedBans, BanFeedback, OffenderWatch
+from shoptrail.streaming.base import await_all
 from shoptrail.streaming.monitor import StreamMonitor
 from shoptrail.streaming.places import LiveStore, PlaceCounters, PlaceTotals
 from tests.feeds import MIDNIGHT, Feed
@@ -36,6 +37,21 @@ def clicks(user: str, *arrival_seconds: int) -> list[dict]:
     return ad_records((f"{MIDNIGHT} N bj {user} 1", MIDNIGHT + second * 1000) for second in arrival_seconds)
 
 
+def opening_state(spark, users: list, counters: list[tuple]):
+    return (
+        spark.createDataFrame([(user,) for user in users], "user_id string"),
+        spark.createDataFrame(counters, "counter_field string, stored_count bigint"),
+    )
+
+
+def times_read(feed: Feed, job, records: list[dict]) -> float:
+    """How often ``job`` reads a batch of ``records``. A stream's progress counts a row anew at every read."""
+    feed.add("ad_click_log", records)
+    (query,) = job.start(feed.source_for(job), interval=None)
+    await_all([query])
+    return sum(progress.numInputRows for progress in query.recentProgress) / len(records)
+
+
 def key_value_store(kind: str, spark, folder: Path, writer: str = "main"):
     if kind == "table":
         return TableSink(spark, str(folder), writer)
@@ -117,6 +133,30 @@ def test_the_store_ends_the_same_after_stops(spark, tmp_path, odd_shop):
     assert_matches_definition(store.read(), queries.ad_live_store, odd_shop)
 
 
+def test_the_live_store_reads_a_batch_once_for_its_clicks_and_once_for_the_quarantine(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    job = LiveStore(spark, feed.state, TableSink(spark, str(tmp_path / "store")), threshold=2)
+    assert times_read(feed, job, clicks("bot", 0, 5, 10) + clicks("human", 5)) == 2
+    assert_rows(job.places.read().select("counter_field", "stored_count"), [("2019-04-30_N_bj_1", 4)])
+
+
+def test_opening_fields_that_are_shared_repeated_or_null_reach_their_counters(spark, tmp_path):
+    feed, store = Feed(spark, tmp_path), TableSink(spark, str(tmp_path / "store"))
+    job = LiveStore(spark, feed.state, store, threshold=10)
+    stored = [("a_b_c", 9), ("_南__", 4), ("twice_1", 2), ("twice_1", 2), ("blank_1", None)]
+    # The malformed fields and lines are made up for this test.
+    fields = [(f"2019-04-30_{ids}", count) for ids, count in stored] + [(None, 9), ("2019-04-30-blank_1", 9)]
+    job.open(*opening_state(spark, [None, "old", "old"], fields))
+    pairs = ("a_b c", "a b_c", "_南 _", "twice 1", "blank 1", "old 1")
+    feed.add_lines([None, "", *(f"{MIDNIGHT} N bj {pair}" for pair in pairs)], [None])
+    assert_rows(feed.run(job).where("banned_batch IS NOT NULL"), [("a", at(0)), ("a_b", at(0))])
+    counters = job.user_counters().select("user_id", "click_count")
+    assert_rows(counters, [("a", 10), ("a_b", 10), ("_南", 5), ("twice", 4), ("blank", 1)])
+    sent = store.fields([USER_COUNTERS_KEY]).selectExpr("substr(store_field, 12) AS ids", "store_value")
+    assert_rows(sent, [("a_b_c", "11"), ("_南__", "5"), ("twice_1", "6"), ("blank_1", "1")])
+    assert job.quarantine.read().count() == 3
+
+
 @pytest.mark.parametrize(
     ("job_type", "settings", "entry"),
     [
