ad_shared_blacklist: keep accounts from the counts already made

Symptom: To account for accepted and dropped clicks, the job read and parsed every batch again, and regrouped it by user and slot.
Evidence: On 2M ad records it read 14,518,407 rows, 6M of them from the stream, ran 155 stages and shuffled 347 MB, 55 MB of that for the accounts.
Fix: The accounts start from the slot counts that banning has cached, and are summed per user before they are merged with the stored ones.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2149 -> 1967 s, shuffle 5.64 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 11.30 -> 6.37 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 508 -> 285 MB; at 6 GB of input CPU 7323 -> 6039 s, shuffle 33.92 -> 20.65 GB, spill 0.00 -> 0.00 GB, read 69.31 -> 38.98 GB, longest task 15 -> 22 s, peak JVM execution memory of a task 1309 -> 1309 MB; with hot keys, at 1 GB of input CPU 2584 -> 1572 s, shuffle 5.64 -> 3.45 GB, spill 0.00 -> 0.00 GB, read 11.30 -> 6.33 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 508 -> 285 MB.

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.ad_lines import counter_field
+from shoptrail.functions.columns import sums
 from shoptrail.functions.times import slot_start
 from shoptrail.params import InvalidParameters
 from shoptrail.plans.abuse import BAN_THRESHOLD
@@ -225,11 +226,12 @@ class AccountedBans(BanFeedback):
         self.accounts = self.keyed_table("accounts", schema, ["user_id"], order=["user_id"])
 
     def after_bans(self, clicks: DataFrame, bans: DataFrame, batch_id: int) -> None:
-        slots = clicks.groupBy("user_id", "slot").count()
+        # The slot counts are still cached, so the batch is not read again.
+        slots = slot_counts(clicks).selectExpr("user_id", "slot", "clicks AS count")
         marked = slots.join(bans.withColumn("is_banned", F.lit(True)), "user_id", "left")
         dropped = f"if(is_banned AND ({self.in_force}), count, 0)"
         changes = marked.selectExpr("user_id", f"count - {dropped} AS accepted_clicks", f"{dropped} AS dropped_clicks")
-        self.accounts.add(changes, batch_id)
+        self.accounts.add(changes.groupBy("user_id").agg(*sums("accepted_clicks", "dropped_clicks")), batch_id)
 
     def accounts_of(self, listed: DataFrame) -> DataFrame:
         """For each listed ``user_id``: whether the ``job`` or someone ``outside`` was first, and their account."""

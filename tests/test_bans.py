@@ -126,6 +126,25 @@ def test_a_ban_that_another_writer_adds_is_enforced_from_the_next_batch(spark, t
     assert_rows(feed.run(job), [("bot", "job", at(0), 3, 1), ("reported", "outside", None, 1, 3)])
 
 
+def test_keeping_accounts_does_not_read_a_batch_again(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    job = AccountedBans(spark, feed.state, threshold=2, sink=TableSink(spark, str(tmp_path / "store")))
+    assert times_read(feed, job, clicks("bot", 0, 5, 10) + clicks("human", 5)) == 2
+    assert times_read(feed, job, clicks("bot", 15) + clicks("human", 15, 20)) == 2
+    assert_rows(job.result(), [("bot", "job", at(5), 2, 2), ("human", "job", at(15), 2, 1)])
+
+
+def test_accounts_add_up_over_ads_with_null_lines_and_repeated_rows(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    job = AccountedBans(spark, feed.state, threshold=10)
+    job.open(*opening_state(spark, [None, "old", "twice", "twice"], [("2019-04-30_human_1", 1)] * 2))
+    lines = [f"{MIDNIGHT} N bj {user} {ad}" for user in ("human", "old", "twice") for ad in (1, 1, 2)]
+    feed.add_lines([None, *lines], [None])
+    feed.run(job)
+    # A user who is listed twice has each click dropped by both entries.
+    assert_rows(job.accounts.read(), [("human", 3, 0), ("old", 0, 3), ("twice", 0, 6)])
+
+
 def test_the_store_ends_the_same_after_stops(spark, tmp_path, odd_shop):
     store = TableSink(spark, str(tmp_path / "store"))
     store.put(snapshot_entries(*(read_table(spark, odd_shop, name) for name in SNAPSHOT)))
