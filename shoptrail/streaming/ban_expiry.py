ad_ban_expiry: stop going over the whole batch for every ban

Symptom: Every pass for the next bans read all of the batch's slots, the ban history and the stored counters again, and the clock read the batch once more.
Evidence: On 2M ad records it read 19,481,024 rows, ran 181 stages and shuffled 472 MB, though only a tenth of the slots belong to counters that can reach the threshold.
Fix: Counters and earlier bans are looked up once, and the passes see only counters that can reach the threshold; the clock comes from the slot counts and the quarantine, and only offences behind it are compared with earlier clicks.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 2116 -> 1312 s, shuffle 7.27 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 11.22 -> 6.35 GB, longest task 10 -> 6 s, peak JVM execution memory of a task 310 -> 201 MB; at 6 GB of input CPU 7342 -> 4270 s, shuffle 45.48 -> 18.89 GB, spill 0.00 -> 0.00 GB, read 72.55 -> 42.05 GB, longest task 14 -> 17 s, peak JVM execution memory of a task 587 -> 705 MB; with hot keys, at 1 GB of input CPU 1989 -> 1362 s, shuffle 7.26 -> 3.06 GB, spill 0.00 -> 0.00 GB, read 11.29 -> 6.36 GB, longest task 8 -> 9 s, peak JVM execution memory of a task 310 -> 201 MB.

@@ -1,11 +1,12 @@
 """Bans that lapse, so that reformed and recycled accounts are not blocked for ever."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shoptrail.functions.times import DAY
 from shoptrail.params import InvalidParameters, Period
 from shoptrail.plans.abuse import BAN_THRESHOLD
+from shoptrail.plans.ads import USER_AD
 from shoptrail.sinks.batch_tables import OPENING_BATCH
 from shoptrail.streaming.bans import BanningJob, first_offences, slot_counts
 from shoptrail.streaming.base import StreamClock
@@ -55,17 +56,21 @@ class ExpiringBans(BanningJob):
 
     def process_records(self, records: DataFrame, batch_id: int) -> None:
         """Malformed records move the clock as well, and bans lapse whether or not their users click again."""
-        super().process_records(records, batch_id)
-        now = self.clock.advance(records.select(self.slot()), "unix_seconds(slot)", batch_id)
+        with cached(slot_counts(self.transform(records))) as counts:
+            super().process_records(records, batch_id)
+            slots = counts.select("slot").union(self.quarantine.written_by(batch_id).select(self.slot()))
+            now = self.clock.advance(slots, "unix_seconds(slot)", batch_id)
         lapsed = F.col("expires_at") <= F.timestamp_seconds(F.lit(now).cast("long"))
         expired = self.blacklist.read(before=batch_id).where(lapsed)
         self.blacklist.write(self.history.written_by(batch_id).where(~lapsed), batch_id, removed=expired)
 
     def process(self, batch: DataFrame, batch_id: int) -> None:
-        with Scratch() as scratch, cached(slot_counts(batch)) as counts:
-            slots = scratch.keep(self.with_counters(counts, counts, batch_id))
-            bans = self.history.matching(counts, ["user_id"], before=batch_id).select(_BAN)
-            bans = self._with_new_bans(bans, slots, scratch, batch_id)
+        # Cached by process_records, which needs them for the clock too.
+        counts = slot_counts(batch)
+        with Scratch() as scratch:
+            slots = self.with_counters(counts, counts, batch_id, scratch)
+            bans = scratch.keep(self.history.matching(counts, ["user_id"], before=batch_id).select(_BAN))
+            bans = self._with_new_bans(bans, scratch.keep(self._suspects(slots)), scratch, batch_id)
             self.count(self.accepted(slots, bans), batch_id)
 
             dropped = F.expr(f"sum(if({self.in_force}, clicks, 0)) AS dropped_clicks")
@@ -73,14 +78,24 @@ class ExpiringBans(BanningJob):
             changes = bans.join(counts, "user_id").groupBy(_BAN).agg(dropped)
             self.history.merge(changes, lambda rows: rows.groupBy(_BAN).agg(totals), batch_id)
 
+    def _suspects(self, slots: DataFrame) -> DataFrame:
+        """The slots of the counters that reach the threshold if no click is dropped. No others can lead to a ban."""
+        counter = Window.partitionBy(*USER_AD)
+        reaches = F.max("count_before").over(counter) >= self.threshold - F.sum("clicks").over(counter)
+        return slots.withColumn("reaches", reaches).where("reaches").select(*USER_AD, "slot", "clicks", "count_before")
+
     def _with_new_bans(self, bans: DataFrame, slots: DataFrame, scratch: Scratch, batch_id: int) -> DataFrame:
         """Each pass finds every user's next ban, so a batch takes about one pass for each ban length that it spans."""
         expiry = F.timestamp_seconds(F.unix_seconds("banned_batch") + self.ban_seconds)
+        # Earlier batches accepted nothing beyond their clock, so an offence from then on is in order.
+        clock = F.lit(self.clock.now(before=batch_id)).cast("long")
+        on_time = F.coalesce(F.unix_seconds("banned_batch") >= clock, F.lit(False))
         while True:
             punished = bans.selectExpr("user_id", "banned_batch AS slot")
             offences = self.offences(self.accepted(slots, bans)).join(punished, punished.columns, "left_anti")
             with cached(first_offences(offences)) as first:
-                new = self.in_order(first, batch_id).join(bans, first.columns, "left_anti")
+                ordered = first.where(on_time).unionByName(self.in_order(first.where(~on_time), batch_id))
+                new = ordered.join(bans, first.columns, "left_anti")
                 new = scratch.keep(new.withColumn("expires_at", expiry))
             if new.isEmpty():
                 return bans

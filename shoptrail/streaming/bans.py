@@ -15,7 +15,7 @@ from shoptrail.sinks.key_value import KeyValueSink
 from shoptrail.streaming.base import STATE_ON_DISK, AdJob
 from shoptrail.streaming.named_counters import NamedCounters
 from shoptrail.streaming.totals import daily_totals
-from shoptrail.workspace import cached
+from shoptrail.workspace import Scratch, cached
 
 _OUT_OF_ORDER = "late clicks may change a ban; feed the batches in order of arrival, or accept late clicks"
 
@@ -54,16 +54,22 @@ class BanningJob(AdJob):
     def transform(self, source: DataFrame) -> DataFrame:
         return super().transform(source).select(*USER_AD, "area", "city", self.slot())
 
-    def with_counters(self, slots: DataFrame, probe: DataFrame, batch_id: int) -> DataFrame:
+    def with_counters(
+        self, slots: DataFrame, probe: DataFrame, batch_id: int, scratch: Scratch | None = None
+    ) -> DataFrame:
         """Add to :func:`slot_counts` each counter's values before the batch.
 
-        They are looked up by ``probe``: the slots or their clicks, whichever are cached.
+        They are looked up by ``probe``: the slots or their clicks, whichever are cached. Given a ``scratch``, the
+        counters that are found are kept there, so that reading the result again does not repeat the lookups.
         """
         named = probe.withColumn("counter_field", counter_field(*USER_AD))
         opening = _by_user_and_ad(self.opening_counters.matching(named, self.opening_counters.keys))
+        own = self.counters.matching(probe, USER_AD, before=batch_id)
+        if scratch:
+            opening, own = scratch.keep(opening), scratch.keep(own)
         return (
             slots.join(opening, USER_AD, "left")
-            .join(self.counters.matching(probe, USER_AD, before=batch_id), USER_AD, "left")
+            .join(own, USER_AD, "left")
             .selectExpr(
                 *slots.columns,
                 "last_slot",

@@ -222,6 +222,43 @@ def test_a_ban_lapses_on_time_and_a_reoffender_is_banned_again(spark, tmp_path):
     assert_rows(job.blacklist.read(), [second])
 
 
+def test_expiring_bans_search_only_counters_within_reach_and_do_not_read_a_batch_again(spark, tmp_path):
+    searched = set()
+
+    class Watched(ExpiringBans):
+        def offences(self, slots):
+            searched.update(rows(slots.select("user_id")))
+            return super().offences(slots)
+
+    feed = Feed(spark, tmp_path)
+    job = Watched(spark, feed.state, threshold=2, ban_seconds=20)
+    assert times_read(feed, job, clicks("bot", 0, 5, 10, 25) + clicks("human", 5)) == 2
+    assert searched == {("bot",)}
+    assert_rows(job.result(), [("bot", at(5), at(25), 1), ("bot", at(25), at(45), 0)])
+
+
+def test_a_late_click_that_would_move_an_expiring_ban_is_refused_unless_accepted(spark, tmp_path):
+    feed, settings = Feed(spark, tmp_path), {"threshold": 2, "ban_seconds": 20}
+    feed.add("ad_click_log", clicks("late", 10) + clicks("slow", 0))
+    feed.add("ad_click_log", clicks("late", 5) + clicks("slow", 5) + clicks("prompt", 10, 10))
+    with pytest.raises(StreamingQueryException, match="order of arrival"):
+        feed.run(ExpiringBans(spark, feed.state, **settings))
+    bans = feed.run(ExpiringBans(spark, feed.state, accept_late=True, **settings))
+    assert_rows(bans, [("late", at(10), at(30), 0), ("slow", at(5), at(25), 0), ("prompt", at(10), at(30), 0)])
+
+
+def test_expiring_bans_take_null_and_repeated_rows_and_a_dropped_click_moves_the_clock(spark, tmp_path):
+    feed = Feed(spark, tmp_path)
+    job = ExpiringBans(spark, feed.state, threshold=10, ban_seconds=60, opening_expiry="2019-04-30 00:00:20")
+    fields = [("2019-04-30_twice_1", 0), ("2019-04-30_twice_1", 8), ("2019-04-30_blank_1", None), (None, 9)]
+    job.open(*opening_state(spark, [None, "old", "old"], fields))
+    records = clicks("twice", 0, 30) + clicks("blank", 0) + clicks("old", 0) + ad_records([(None, MIDNIGHT)])
+    feed.add("ad_click_log", records)
+    assert_rows(feed.run(job), [(None, None, at(20), 0), ("old", None, at(20), 2), ("twice", at(0), at(60), 1)])
+    assert_rows(job.blacklist.read(), [("twice", at(0), at(60))])
+    assert_rows(job.user_counters().select("user_id", "click_count"), [("twice", 10), ("blank", 1)])
+
+
 def test_the_monitor_shows_every_batch_and_keeps_every_slot(spark, tmp_path, odd_shop):
     shown = []
     job = Feed(spark, tmp_path).run_roughly(StreamMonitor, show=shown.append)
